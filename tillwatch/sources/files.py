@@ -1,0 +1,35 @@
+"""Questions about paths, answered by the Hadoop file system so that they work on any storage Spark can read."""
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+from tillwatch.errors import MissingInputError
+
+
+def matching_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The last path components of the files and folders that match a path or glob."""
+    file_system, path = _resolve(spark, pattern)
+    return [status.getPath().getName() for status in file_system.globStatus(path) or ()]
+
+
+def exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a path or glob."""
+    file_system, path = _resolve(spark, pattern)
+    return bool(file_system.globStatus(path))
+
+
+def require(spark: SparkSession, pattern: str, description: str) -> None:
+    """Raise ``MissingInputError`` unless the path exists."""
+    if not exists(spark, pattern):
+        raise MissingInputError(f"No {description} found at {pattern}")
+
+
+def touch(spark: SparkSession, location: str) -> None:
+    """Create an empty marker file unless it exists."""
+    file_system, path = _resolve(spark, location)
+    file_system.createNewFile(path)
+
+
+def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
