@@ -1,0 +1,49 @@
+"""State that incremental and streaming jobs keep in tables: the ids they have taken, and their running totals.
+
+A change is a micro-batch or a delivery. It may be repeated after a failure, under the same id, and counts once.
+"""
+
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillwatch.operators.dedup import first_unseen
+from tillwatch.scratch import cached
+from tillwatch.sources.tables import ParquetTable, Table
+
+SEEN_ID = "transaction_id string, change_id string"
+
+
+@contextmanager
+def first_arrivals(seen_ids: Table, change_id: str, rows: DataFrame, order: Sequence[str]) -> Iterator[DataFrame]:
+    """Yield the first row of each id that no other change has brought, and remember those ids if the block succeeds.
+
+    A repeated change is given the same rows again, wherever its first attempt stopped.
+    """
+    seen_ids.create_if_absent(SEEN_ID)
+    from_other_changes = seen_ids.read(SEEN_ID).where(F.col("change_id") != change_id)
+    with cached(first_unseen(rows, from_other_changes, order)) as fresh:
+        yield fresh
+        seen_ids.append(fresh.select("transaction_id", F.lit(change_id).alias("change_id")))
+
+
+def add_totals(
+    table: ParquetTable,
+    change_id: str,
+    totals: DataFrame,
+    keys: Sequence[str],
+    derive: Callable[[DataFrame], DataFrame] = lambda sums: sums,
+) -> bool:
+    """Add one change's ``totals`` to the stored ones, inserting unknown keys. Return false if it was added before.
+
+    Every column but the keys is summed. ``derive`` adds the columns that follow from the sums, such as rates.
+    """
+    sums = [F.sum(field.name).cast(field.dataType).alias(field.name) for field in totals.drop(*keys).schema]
+
+    def merged(stored: DataFrame) -> DataFrame:
+        touched = stored.where(table.partitions_of(totals)).select(*totals.columns)
+        return derive(touched.unionByName(totals).groupBy(*keys).agg(*sums))
+
+    return table.update(change_id, derive(totals).schema, merged)
