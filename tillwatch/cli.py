@@ -1,0 +1,97 @@
+"""Run transaction jobs on Spark.
+
+A TABLE is a Parquet folder, db:SCHEMA.NAME or catalog:NAME. ROWS are a TABLE or csv:PATH. A TOPIC is
+kafka://SERVERS/NAME or a folder. A NAMESPACE holds tables: a folder, db:SCHEMA or catalog:DATABASE.
+"""
+
+import argparse
+import logging
+from collections.abc import Callable, Sequence
+
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import SparkSession
+
+from tillwatch import commands
+from tillwatch.errors import TillwatchError
+from tillwatch.session import build_session
+
+log = logging.getLogger("tillwatch")
+
+Handler = Callable[[SparkSession, argparse.Namespace], None]
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return the exit status: 1 if the input, the set-up or a check failed."""
+    arguments = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    log.setLevel(logging.INFO)
+    try:
+        arguments.handler(build_session(f"tillwatch {arguments.command}"), arguments)
+    except (TillwatchError, StreamingQueryException) as failure:
+        log.error("%s", failure)
+        return 1
+    return 0
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser for all commands."""
+    parser = argparse.ArgumentParser(prog="tillwatch", description=__doc__)
+    subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+
+    def command(name: str, handler: Handler, **locations: str) -> argparse.ArgumentParser:
+        subparser = subparsers.add_parser(name, help=handler.__doc__, description=handler.__doc__)
+        subparser.set_defaults(handler=handler)
+        for option, kind in locations.items():
+            subparser.add_argument(f"--{option}", required=True, metavar=kind)
+        return subparser
+
+    def stream(name: str, handler: Handler, **locations: str) -> argparse.ArgumentParser:
+        subparser = command(name, handler, **locations, progress="FOLDER")
+        subparser.add_argument("--interval", help='such as "5 minutes"; without it, catch up and stop')
+        subparser.add_argument("--batch-size", type=int, help="the most Kafka messages, or files, in one batch")
+        return subparser
+
+    command("publish", commands.publish, source="ROWS", topic="TOPIC")
+    loader = stream("ingest", commands.ingest, source="TOPIC", staging="TABLE", rejects="TABLE")
+    auditor = stream("ingest-rejects", commands.ingest_rejects, source="TOPIC", rejects="TABLE")
+    for subparser in (loader, auditor):
+        subparser.add_argument("--strict", action="store_true", help="stop at the first invalid message")
+    command("backfill", commands.backfill, source="TABLE", staging="TABLE", rejects="TABLE")
+    command("merge-labels", commands.merge_labels, source="TABLE", staging="FOLDER", audit="TABLE")
+    command("scan-csv", commands.scan_csv, input="FOLDER", target="TABLE")
+    command("export-csv", commands.export_csv, source="ROWS", output="FOLDER")
+    command("copy", commands.copy, source="ROWS", target="TABLE")
+
+    command("mask", commands.mask, input="FOLDER", output="FOLDER")
+    leaks = command("check-leaks", commands.check_leaks, masked="TABLE", source="TABLE", report="TABLE")
+    gate = command("check-quality", commands.check_quality, source="ROWS", report="TABLE")
+    for subparser in (leaks, gate):
+        subparser.add_argument("--enforce", action="store_true", help="exit with status 1 if any file fails")
+    command("quarantine", commands.quarantine, source="ROWS", passing="TABLE", failing="TABLE")
+
+    command("rebuild", commands.rebuild, staging="TABLE", analytics="NAMESPACE")
+    command("hourly", commands.hourly, input="FOLDER", output="FOLDER", staging="TABLE", analytics="NAMESPACE")
+    command("governed", commands.governed, source="TABLE", output="FOLDER", analytics="NAMESPACE")
+    command("merge-risk", commands.merge_risk, source="TABLE", staging="TABLE", target="FOLDER")
+    command("refresh-dates", commands.refresh_dates, staging="TABLE", target="FOLDER")
+
+    trainer = command("train", commands.train, source="ROWS", model="FOLDER")
+    trainer.add_argument("--features", choices=("amount", "types", "history"), default="amount")
+    trainer.add_argument("--size", choices=tuple(commands.MODEL_SIZES), default="full")
+    command("score", commands.score, source="ROWS", model="FOLDER", target="TABLE")
+
+    stream("stream-feed", commands.stream_feed, source="TOPIC", target="FOLDER", rejects="TABLE")
+    stream("stream-merchant-risk", commands.stream_merchant_risk, source="TOPIC", target="FOLDER")
+    stream("stream-health", commands.stream_health, source="TOPIC", target="FOLDER")
+    stream("stream-alerts", commands.stream_alerts, source="TOPIC", staging="TABLE", target="FOLDER")
+    stream("stream-scores", commands.stream_scores, source="TOPIC", model="FOLDER", target="FOLDER")
+    dedup = stream("stream-dedup", commands.stream_dedup, source="TOPIC", target="FOLDER")
+    dedup.add_argument("--memory-minutes", type=int, help="forget ids after this long; without it, never")
+    stream("stream-hourly-fraud", commands.stream_hourly_fraud, source="FOLDER", target="FOLDER")
+    stream("stream-account-volume", commands.stream_account_volume, source="FOLDER", target="FOLDER")
+    stream("stream-bursts", commands.stream_bursts, source="FOLDER", target="TABLE")
+
+    query = command("query", commands.query, data="FOLDER")
+    query.add_argument("name", help="a function of tillwatch.plans, such as merchants.top_merchants")
+    query.add_argument("--target", metavar="TABLE", help="where to store the result; without it, show the first rows")
+    return parser

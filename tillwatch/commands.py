@@ -1,0 +1,240 @@
+"""One function per command: it opens the given locations and calls the job. The docstrings are the help texts."""
+
+import pkgutil
+from argparse import Namespace
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillwatch.analytics.merchants import risky_merchants
+from tillwatch.errors import DataError, SetupError
+from tillwatch.functions.times import MINUTE_US
+from tillwatch.jobs import staging
+from tillwatch.jobs.file_masking import MaskedFolder, mask_files
+from tillwatch.jobs.governed import publish_sound_files, quarantine_rows
+from tillwatch.jobs.hourly import COMPLETE, run_hourly_chain
+from tillwatch.jobs.incremental import DatedTransactions, IncrementalMerchantRisk
+from tillwatch.jobs.rebuild import AnalyticsTables, rebuild_analytics
+from tillwatch.jobs.reporting import report
+from tillwatch.ml import training
+from tillwatch.ml.evaluation import classification_report
+from tillwatch.ml.model import COMPACT, FULL, MEDIUM, FraudModel
+from tillwatch.operators.masking import enforce_no_leaks, leak_report
+from tillwatch.operators.quality import enforce_quality, quality_report
+from tillwatch.schema import FILE_TRANSACTION, STAGED_TRANSACTION
+from tillwatch.scratch import materialize
+from tillwatch.sources.csv_files import CsvFiles, write_csv
+from tillwatch.sources.locations import open_table, open_topic, read_transactions, table_in
+from tillwatch.sources.tables import ParquetTable
+from tillwatch.sources.topics import stream_folder
+from tillwatch.streaming import feeds, totals
+from tillwatch.streaming.bursts import start_burst_alerts
+from tillwatch.streaming.ingest import start_loader, start_quarantine
+from tillwatch.streaming.progress import Progress
+
+MODEL_SIZES = {"full": FULL, "medium": MEDIUM, "compact": COMPACT}
+
+
+def publish(spark: SparkSession, args: Namespace) -> None:
+    """Send transactions to a topic as JSON messages."""
+    report("publish", messages_sent=open_topic(spark, args.topic).publish(read_transactions(spark, args.source)))
+
+
+def ingest(spark: SparkSession, args: Namespace) -> None:
+    """Load the topic into staging, storing each transaction id once."""
+    target, rejects = open_table(spark, args.staging), open_table(spark, args.rejects)
+    start_loader(_messages(spark, args), target, rejects, _progress(args), strict=args.strict).awaitTermination()
+
+
+def ingest_rejects(spark: SparkSession, args: Namespace) -> None:
+    """Collect the topic's invalid messages without loading the rest."""
+    rejects = open_table(spark, args.rejects)
+    start_quarantine(_messages(spark, args), rejects, _progress(args), strict=args.strict).awaitTermination()
+
+
+def backfill(spark: SparkSession, args: Namespace) -> None:
+    """Add the file rows whose ids staging lacks."""
+    staging.backfill(_file_rows(spark, args), open_table(spark, args.staging), open_table(spark, args.rejects))
+
+
+def merge_labels(spark: SparkSession, args: Namespace) -> None:
+    """Merge fraud labels that came later in files into staging."""
+    staging.merge_labels(_file_rows(spark, args), ParquetTable(spark, args.staging), open_table(spark, args.audit))
+
+
+def scan_csv(spark: SparkSession, args: Namespace) -> None:
+    """Read raw CSV files into a typed table, marking each line that can't be read."""
+    lines = CsvFiles.from_folder(spark, args.input).parsed()
+    report("scan", lines_read=open_table(spark, args.target).replace(lines))
+
+
+def export_csv(spark: SparkSession, args: Namespace) -> None:
+    """Export transactions as CSV files."""
+    report("export", rows_written=write_csv(read_transactions(spark, args.source), args.output))
+
+
+def copy(spark: SparkSession, args: Namespace) -> None:
+    """Replace a table with the rows of another, for example to move them into or out of a database."""
+    report("copy", rows_written=open_table(spark, args.target).replace(read_transactions(spark, args.source)))
+
+
+def mask(spark: SparkSession, args: Namespace) -> None:
+    """Turn raw CSV files into masked ones. Fails, after writing the others, if a file would leak."""
+    enforce_no_leaks(mask_files(CsvFiles.from_folder(spark, args.input), MaskedFolder(spark, args.output)))
+
+
+def check_leaks(spark: SparkSession, args: Namespace) -> None:
+    """Compare masked rows with their source to find names and accounts left unchanged."""
+    target = open_table(spark, args.report)
+    masked = open_table(spark, args.masked).read(FILE_TRANSACTION)
+    report("leak check", files_checked=target.replace(leak_report(masked, _file_rows(spark, args))))
+    if args.enforce:
+        enforce_no_leaks(target.read())
+
+
+def check_quality(spark: SparkSession, args: Namespace) -> None:
+    """Run the five quality checks on masked rows: per file if they have a file_id, else on all together."""
+    target, masked = open_table(spark, args.report), read_transactions(spark, args.source)
+    by = ["file_id"] if "file_id" in masked.columns else []
+    report("quality gate", checks_run=target.replace(quality_report(masked, by)))
+    if args.enforce:
+        enforce_quality(target.read())
+
+
+def quarantine(spark: SparkSession, args: Namespace) -> None:
+    """Split masked rows into those that keep the quality rules and those that break them."""
+    passing, failing = open_table(spark, args.passing), open_table(spark, args.failing)
+    quarantine_rows(read_transactions(spark, args.source), passing, failing)
+
+
+def rebuild(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild clean_transactions and merchant_risk from staging."""
+    rebuild_analytics(open_table(spark, args.staging), _analytics(spark, args))
+
+
+def hourly(spark: SparkSession, args: Namespace) -> None:
+    """Mask new files, rebuild the analytics tables and check quality. Fails if a run is left incomplete."""
+    raw, output = CsvFiles.from_folder(spark, args.input), MaskedFolder(spark, args.output)
+    runs = run_hourly_chain(raw, open_table(spark, args.staging), _analytics(spark, args), output)
+    if failed := runs.where(F.col("status") != COMPLETE).orderBy("file_id").first():
+        raise DataError(f"Not all runs are complete; the first is {failed.asDict()}")
+
+
+def governed(spark: SparkSession, args: Namespace) -> None:
+    """Publish the analytics tables from the masked rows of the files that pass every check."""
+    output = MaskedFolder(spark, args.output)
+    publish_sound_files(_file_rows(spark, args), _analytics(spark, args), output.csv_path, output.verdicts)
+
+
+def merge_risk(spark: SparkSession, args: Namespace) -> None:
+    """Merge file rows into the merchant risk table, which starts from staging on first use."""
+    table = IncrementalMerchantRisk(spark, args.target)
+    table.start(_staged(spark, args))
+    table.merge(_file_rows(spark, args))
+
+
+def refresh_dates(spark: SparkSession, args: Namespace) -> None:
+    """Bring a clean table stored by event date up to date with staging, rewriting only the dates touched."""
+    DatedTransactions(spark, args.target).catch_up(_staged(spark, args))
+
+
+def train(spark: SparkSession, args: Namespace) -> None:
+    """Train and save a fraud model, and show its report on held-out rows."""
+    rows, settings = read_transactions(spark, args.source), MODEL_SIZES[args.size]
+    trainers = {"amount": training.train_on_amount, "types": training.train_on_types, "history": training.train_on_history}
+    classification_report(trainers[args.features](rows, args.model, settings)).show()
+
+
+def score(spark: SparkSession, args: Namespace) -> None:
+    """Score transactions with a saved model."""
+    training.score_table(read_transactions(spark, args.source), args.model, open_table(spark, args.target))
+
+
+def stream_feed(spark: SparkSession, args: Namespace) -> None:
+    """Turn the topic into a feed of clean, masked and classified transactions."""
+    rejects = open_table(spark, args.rejects)
+    feeds.start_masked_feed(_messages(spark, args), args.target, rejects, _progress(args)).awaitTermination()
+
+
+def stream_merchant_risk(spark: SparkSession, args: Namespace) -> None:
+    """Keep the merchant risk table current from the topic."""
+    totals.start_merchant_risk(_messages(spark, args), args.target, _progress(args)).awaitTermination()
+
+
+def stream_health(spark: SparkSession, args: Namespace) -> None:
+    """Keep hourly counts of the topic's invalid messages, retries, bad amounts and frauds."""
+    totals.start_quality_monitor(_messages(spark, args), args.target, _progress(args)).awaitTermination()
+
+
+def stream_alerts(spark: SparkSession, args: Namespace) -> None:
+    """Alert on payments at merchants whose staged fraud rate is at least twice the overall rate."""
+    watchlist = materialize(risky_merchants(_staged(spark, args)))
+    feeds.start_merchant_alerts(_messages(spark, args), watchlist, args.target, _progress(args)).awaitTermination()
+
+
+def stream_scores(spark: SparkSession, args: Namespace) -> None:
+    """Score the topic's messages with a saved model."""
+    model = FraudModel.load(spark, args.model)
+    feeds.start_scoring(_messages(spark, args), model, args.target, _progress(args)).awaitTermination()
+
+
+def stream_dedup(spark: SparkSession, args: Namespace) -> None:
+    """Pass the topic's messages on without their retries."""
+    messages, progress = _messages(spark, args), _progress(args)
+    if args.memory_minutes is None:
+        feeds.start_exact_dedup(messages, args.target, progress).awaitTermination()
+    else:
+        feeds.start_retry_filter(messages, args.target, progress, args.memory_minutes * MINUTE_US).awaitTermination()
+
+
+def stream_hourly_fraud(spark: SparkSession, args: Namespace) -> None:
+    """Keep volume and fraud per event hour as Parquet files of file rows land."""
+    rows = stream_folder(spark, args.source, FILE_TRANSACTION, args.batch_size)
+    totals.start_hourly_fraud(rows, args.target, _progress(args)).awaitTermination()
+
+
+def stream_account_volume(spark: SparkSession, args: Namespace) -> None:
+    """Keep each account's seven-day volume as a staging folder grows."""
+    rows = stream_folder(spark, args.source, STAGED_TRANSACTION, args.batch_size)
+    totals.start_account_volume(rows, args.target, _progress(args)).awaitTermination()
+
+
+def stream_bursts(spark: SparkSession, args: Namespace) -> None:
+    """Keep alerts on bursts of payments as a staging folder grows."""
+    rows = stream_folder(spark, args.source, STAGED_TRANSACTION, args.batch_size)
+    start_burst_alerts(rows, open_table(spark, args.target), _progress(args)).awaitTermination()
+
+
+def query(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made query on a data folder."""
+    try:
+        plan = pkgutil.resolve_name(f"tillwatch.plans.{args.name}")
+    except (AttributeError, ValueError):
+        plan = None
+    if not callable(plan):
+        raise SetupError(f"There is no query {args.name}; the README lists them.")
+    result = plan(spark, args.data)
+    if args.target:
+        report(args.name, rows_written=open_table(spark, args.target).replace(result))
+    else:
+        result.show()
+
+
+def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
+    return open_topic(spark, args.source, args.batch_size).stream()
+
+
+def _progress(args: Namespace) -> Progress:
+    return Progress(args.progress, args.interval)
+
+
+def _file_rows(spark: SparkSession, args: Namespace) -> DataFrame:
+    return open_table(spark, args.source).read(FILE_TRANSACTION)
+
+
+def _staged(spark: SparkSession, args: Namespace) -> DataFrame:
+    return open_table(spark, args.staging).read(STAGED_TRANSACTION)
+
+
+def _analytics(spark: SparkSession, args: Namespace) -> AnalyticsTables:
+    return AnalyticsTables(*(table_in(spark, args.analytics, name) for name in ("clean_transactions", "merchant_risk")))
