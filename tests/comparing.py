@@ -1,7 +1,9 @@
 """Compare Spark results with each other and with DuckDB's, regardless of row order."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -21,6 +23,13 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def physical_plan(frame: DataFrame, mode: str = "simple") -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain(mode)
+    return printed.getvalue()
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """The rows as sorted tuples."""
     return _in_order(frame.collect())

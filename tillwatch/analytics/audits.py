@@ -106,11 +106,12 @@ def column_profile(rows: DataFrame, columns: Sequence[str] = TRANSACTION_COLUMNS
 def token_collisions(staged: DataFrame) -> DataFrame:
     """Tokens that stand for several accounts or transactions, and would merge them in masked analytics."""
     accounts = staged.where(has("account_number")).groupBy("account_number").count()
-    by_account = accounts.select(F.lit("account").alias("kind"), account_token("account_number").alias("token"), "count")
+    by_account = accounts.select(F.lit("account"), account_token("account_number"), "count")
     # Staging holds each id once, so every row is a source of its own.
     by_id = staged.select(F.lit("name"), name_token("transaction_id"), F.lit(1))
     return (
         by_account.union(by_id)
+        .toDF("kind", "token", "count")
         .groupBy("kind", "token")
         .agg(F.count("*").alias("source_count"), F.sum("count").alias("row_count"))
         .where(F.col("source_count") > 1)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwatch.analytics import measures
 from tillwatch.functions.predicates import has, is_payment
 from tillwatch.functions.tiers import HIGH_RISK_AMOUNT
-from tillwatch.functions.times import HOUR_US, MINUTE_US, date_of, epoch_micros
+from tillwatch.functions.times import DAY_US, HOUR_US, MINUTE_US, date_of, epoch_micros
 from tillwatch.operators.ordered import with_previous
 from tillwatch.schema import MONEY_TOTAL
 
@@ -17,7 +17,7 @@ def location_jumps(transactions: DataFrame, max_gap_us: int = HOUR_US) -> DataFr
     """Payments made in another city soon after the account's previous payment with a known city."""
     located = transactions.where(is_payment() & has("account_number", "timestamp") & (F.col("location") != ""))
     return (
-        _quick_successors(located, ["account_number"], max_gap_us, also=["location"])
+        _successors(located, ["account_number"], max_gap_us, also=["location"])
         .withColumn("previous_location", F.col("previous.location"))
         .where(F.col("location") != F.col("previous_location"))
         .select("transaction_id", "account_number", "location", "previous_id", "previous_location", "gap_us")
@@ -28,7 +28,41 @@ def repeat_charges(transactions: DataFrame, max_gap_us: int = 5 * MINUTE_US) ->
     """Likely double charges: payments soon after one with the same account, merchant and amount but another id."""
     alike = ["account_number", "merchant", "amount"]
     payments = transactions.where(is_payment() & has("account_number", "merchant", "timestamp"))
-    return _quick_successors(payments, alike, max_gap_us).select("transaction_id", "previous_id", *alike, "gap_us")
+    return _successors(payments, alike, max_gap_us).select("transaction_id", "previous_id", *alike, "gap_us")
+
+
+def card_tests(
+    transactions: DataFrame, probe_up_to: int = 5, large_from: int = 500, max_gap_us: int = HOUR_US
+) -> DataFrame:
+    """Large payments that directly follow a tiny one on the same account, as when a thief first tries the card."""
+    payments = transactions.where(is_payment() & has("account_number", "timestamp"))
+    probe = F.col("probe_amount")
+    return (
+        _successors(payments, ["account_number"], max_gap_us, also=["amount"])
+        .withColumns({"probe_id": F.col("previous_id"), "probe_amount": F.col("previous.amount")})
+        .where((probe <= probe_up_to) & (F.col("amount") >= large_from))
+        .select("transaction_id", "account_number", "amount", "probe_id", probe, "gap_us")
+    )
+
+
+def standing_orders(transactions: DataFrame, period_us: int = 7 * DAY_US, slack_us: int = HOUR_US) -> DataFrame:
+    """Regular payments, which alerts on repeats and volume should discount.
+
+    They are the accounts, merchants and amounts for which a payment came one period, give or take the slack, after
+    the one before. ``renewals`` counts those payments.
+    """
+    alike = ["account_number", "merchant", "amount"]
+    payments = transactions.where(is_payment() & has("account_number", "merchant", "timestamp"))
+    return (
+        _successors(payments, alike, period_us + slack_us, also=["timestamp"])
+        .where(F.col("gap_us") >= period_us - slack_us)
+        .groupBy(*alike)
+        .agg(
+            F.count("*").alias("renewals"),
+            F.min("previous.timestamp").alias("first_at"),
+            F.max("timestamp").alias("last_at"),
+        )
+    )
 
 
 def split_payments(transactions: DataFrame, limit: int = HIGH_RISK_AMOUNT) -> DataFrame:
@@ -88,7 +122,7 @@ def merge_spans(spans: DataFrame, keys: Sequence[str], max_gap_us: int) -> DataF
     )
 
 
-def _quick_successors(payments: DataFrame, keys: Sequence[str], max_gap_us: int, also: Sequence[str] = ()) -> DataFrame:
+def _successors(payments: DataFrame, keys: Sequence[str], max_gap_us: int, also: Sequence[str] = ()) -> DataFrame:
     """The payments that follow their key's previous one, by time and then id, within the gap."""
     order = ["at", "transaction_id"]
     timed = payments.select(*keys, *also, "transaction_id", epoch_micros("timestamp").alias("at"))

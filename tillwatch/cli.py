@@ -7,12 +7,14 @@ kafka://SERVERS/NAME or a folder. A NAMESPACE holds tables: a folder, db:SCHEMA
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from itertools import permutations
+from pathlib import PurePosixPath
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 
 from tillwatch import commands
-from tillwatch.errors import TillwatchError
+from tillwatch.errors import SetupError, TillwatchError
 from tillwatch.session import build_session
 
 log = logging.getLogger("tillwatch")
@@ -26,6 +28,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
+        _check_separate([getattr(arguments, option) for option in arguments.locations])
         arguments.handler(build_session(f"tillwatch {arguments.command}"), arguments)
     except (TillwatchError, StreamingQueryException) as failure:
         log.error("%s", failure)
@@ -40,7 +43,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     def command(name: str, handler: Handler, **locations: str) -> argparse.ArgumentParser:
         subparser = subparsers.add_parser(name, help=handler.__doc__, description=handler.__doc__)
-        subparser.set_defaults(handler=handler)
+        subparser.set_defaults(handler=handler, locations=tuple(locations))
         for option, kind in locations.items():
             subparser.add_argument(f"--{option}", required=True, metavar=kind)
         return subparser
@@ -76,7 +79,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("refresh-dates", commands.refresh_dates, staging="TABLE", target="FOLDER")
 
     trainer = command("train", commands.train, source="ROWS", model="FOLDER")
-    trainer.add_argument("--features", choices=("amount", "types", "history"), default="amount")
+    trainer.add_argument("--features", choices=tuple(commands.TRAINERS), default="amount")
     trainer.add_argument("--size", choices=tuple(commands.MODEL_SIZES), default="full")
     command("score", commands.score, source="ROWS", model="FOLDER", target="TABLE")
 
@@ -95,3 +98,11 @@ def build_parser() -> argparse.ArgumentParser:
     query.add_argument("name", help="a function of tillwatch.plans, such as merchants.top_merchants")
     query.add_argument("--target", metavar="TABLE", help="where to store the result; without it, show the first rows")
     return parser
+
+
+def _check_separate(locations: Sequence[str]) -> None:
+    """Replacing a folder empties it, so no location of a command may lie inside another."""
+    paths = [PurePosixPath(location.removeprefix("csv:")) for location in locations]
+    for inner, outer in permutations(paths, 2):
+        if inner.is_relative_to(outer):
+            raise SetupError(f"Give each input and output a place of its own: {inner} is within {outer}")

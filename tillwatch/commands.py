@@ -32,6 +32,7 @@ from tillwatch.streaming.bursts import start_burst_alerts
 from tillwatch.streaming.ingest import start_loader, start_quarantine
 from tillwatch.streaming.progress import Progress
 
+TRAINERS = {"amount": training.train_on_amount, "types": training.train_on_types, "history": training.train_on_history}
 MODEL_SIZES = {"full": FULL, "medium": MEDIUM, "compact": COMPACT}
 
 
@@ -141,8 +142,7 @@ def refresh_dates(spark: SparkSession, args: Namespace) -> None:
 def train(spark: SparkSession, args: Namespace) -> None:
     """Train and save a fraud model, and show its report on held-out rows."""
     rows, settings = read_transactions(spark, args.source), MODEL_SIZES[args.size]
-    trainers = {"amount": training.train_on_amount, "types": training.train_on_types, "history": training.train_on_history}
-    classification_report(trainers[args.features](rows, args.model, settings)).show()
+    classification_report(TRAINERS[args.features](rows, args.model, settings)).show()
 
 
 def score(spark: SparkSession, args: Namespace) -> None:

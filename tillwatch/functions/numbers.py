@@ -16,7 +16,7 @@ def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
 def rounded_quotient(total: Column, count: Column, places: int) -> Column:
     """``total / count`` rounded half away from zero in one step; null when ``count`` is 0.
 
-    ``round(avg(x))`` rounds twice, which moves a mean of 0.0049999 up to a cent.
+    Rounding an ``avg``, which is rounded already, would move a mean of 0.0049999 up to a cent.
     """
     doubled = total.cast("decimal(28,2)") * (2 * 10**places)
     half = F.when(total < 0, -count).otherwise(count)

@@ -36,11 +36,3 @@ def parse_time(text: Column) -> Column:
 
 
 PARSERS = {"amount": parse_amount, "timestamp": parse_time, "is_fraud": parse_label}
-
-
-def evaluated_once(value: Column) -> Column:
-    """Generator that yields ``value`` as it is, behind a step that filters can't be pushed through.
-
-    Without it the optimizer copies a costly parse into every later condition that reads a field of the result.
-    """
-    return F.explode(F.array(value))

@@ -24,4 +24,4 @@ def is_fraud() -> Column:
 
 def has(*columns: str) -> Column:
     """None of the columns is null. Unlike ``dropna``, this condition is pushed down to the scan."""
-    return reduce(operator.and_, (F.col(name).isNotNull() for name in columns))
+    return reduce(operator.and_, (F.col(name).isNotNull() for name in columns), F.lit(True))

@@ -9,6 +9,8 @@ from datetime import UTC, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillwatch.functions.numbers import whole_quotient
+
 SECOND_US = 1_000_000
 MINUTE_US = 60 * SECOND_US
 HOUR_US = 60 * MINUTE_US
@@ -18,6 +20,7 @@ DAY_US = 24 * HOUR_US
 ISO_MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 _EPOCH = datetime(1970, 1, 1)
+_MICROSECOND = "INTERVAL 1 MICROSECOND"
 
 
 def time_literal(moment: datetime) -> Column:
@@ -37,13 +40,12 @@ def utc_minute() -> Column:
 
 def utc_clock(instant: Column) -> Column:
     """What a UTC clock reads at a zoned timestamp."""
-    return time_literal(_EPOCH) + F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND")
+    return time_literal(_EPOCH) + F.unix_micros(instant) * F.expr(_MICROSECOND)
 
 
 def epoch_micros(time: Column | str) -> Column:
     """Microseconds since 1970."""
-    elapsed = F.to_timestamp_ntz(time) - time_literal(_EPOCH)
-    return (elapsed.cast("decimal(18,6)") * SECOND_US).cast("bigint")
+    return whole_quotient(F.to_timestamp_ntz(time) - time_literal(_EPOCH), F.expr(_MICROSECOND))
 
 
 def date_of(time: Column | str) -> Column:

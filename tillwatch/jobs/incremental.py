@@ -92,7 +92,8 @@ class DatedTransactions:
         table, change_id = self._table, f"refresh-{uuid.uuid4().hex}"
         table.create_if_absent(_DATED_TRANSACTION)
         arriving = _dated(staged, change_id)
-        new_rows = materialize(first_unseen(arriving, self.read().where(table.partitions_of(arriving)), ["ingested_at"]))
+        same_dates = self.read().where(table.partitions_of(arriving))
+        new_rows = materialize(first_unseen(arriving, same_dates, ["ingested_at"]))
         if added := new_rows.count():
             touched = table.partitions_of(new_rows)
             table.update(change_id, _DATED_TRANSACTION, lambda stored: stored.where(touched).unionByName(new_rows))

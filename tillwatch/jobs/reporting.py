@@ -2,6 +2,11 @@
 
 import logging
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillwatch.functions.times import utc_minute
+
 log = logging.getLogger("tillwatch.jobs")
 
 Counts = dict[str, int]
@@ -11,3 +16,9 @@ def report(job: str, **counts: int) -> Counts:
     """Log a job's row counts on one line and return them."""
     log.info("%s: %s", job, ", ".join(f"{name}={count}" for name, count in counts.items()))
     return counts
+
+
+def summary_row(spark: SparkSession, counts: Counts) -> DataFrame:
+    """A finished job's counts and the current UTC minute as one row, to append to a history of runs."""
+    columns = [F.lit(count).cast("bigint").alias(name) for name, count in counts.items()]
+    return spark.range(1, numPartitions=1).select(*columns, utc_minute().alias("finished_at"))

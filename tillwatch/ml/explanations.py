@@ -84,11 +84,9 @@ def explain(model: FraudModel, transactions: DataFrame, baseline: Mapping[str, o
         return F.sum(F.when(includes(index), F.get(weights, size - 1)).otherwise(-F.get(weights, size)) * probability)
 
     flagged = model.score(transactions).where(F.col("prediction") == 1)
-    blends = flagged.withColumn("subset", F.explode(F.sequence(F.lit(0), F.lit(everything)))).select(
-        "transaction_id",
-        subset,
-        *[F.when(includes(index), F.col(name)).otherwise(baseline[name]).alias(name) for index, name in enumerate(inputs)],
-    )
+    blended = [F.when(includes(index), F.col(name)).otherwise(baseline[name]) for index, name in enumerate(inputs)]
+    subsets = flagged.withColumn("subset", F.explode(F.sequence(F.lit(0), F.lit(everything))))
+    blends = subsets.select("transaction_id", subset, *blended).toDF("transaction_id", "subset", *inputs)
     effects = [
         F.struct(
             contribution(index).alias("contribution"),

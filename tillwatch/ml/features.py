@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from tillwatch.errors import DataError
 from tillwatch.functions.numbers import ratio
@@ -12,6 +13,7 @@ from tillwatch.functions.times import DAY_US, HOUR_US, epoch_micros
 from tillwatch.operators.ordered import Change, with_totals_as_of
 from tillwatch.sources import files
 
+NEVER_FEATURES = frozenset({"row_id", "file_id", "transaction_id", "user_name", "account_number", "is_fraud"})
 TYPE_COLUMN = "transaction_type"
 INDICATOR_PREFIX = f"{TYPE_COLUMN}_"
 MAX_TYPES = 10_000
@@ -32,6 +34,12 @@ HISTORY_FEATURES = (
 )
 
 
+def numeric_features(transactions: DataFrame) -> list[str]:
+    """The numeric columns, without identifiers and the label."""
+    numeric = [field.name for field in transactions.schema if isinstance(field.dataType, NumericType)]
+    return [name for name in numeric if name not in NEVER_FEATURES]
+
+
 def type_indicators(transactions: DataFrame) -> list[str]:
     """The names of the indicator features: one per transaction type in code point order, except the first."""
     distinct = transactions.where(has(TYPE_COLUMN)).select(TYPE_COLUMN).distinct()
@@ -53,6 +61,11 @@ def feature_value(feature: str) -> Column:
     return F.col(feature).cast("double")
 
 
+def with_indicators(transactions: DataFrame, indicators: Sequence[str]) -> DataFrame:
+    """Replace the transaction type by one boolean column per indicator."""
+    return transactions.select("*", *[(feature_value(name) == 1).alias(name) for name in indicators]).drop(TYPE_COLUMN)
+
+
 def encode(file_rows: DataFrame, indicators: Sequence[str]) -> DataFrame:
     """Each row's model input in readable form: amount, one digit per indicator, the one that is set, and label."""
     name = F.concat(F.lit(INDICATOR_PREFIX), TYPE_COLUMN)
@@ -98,7 +111,7 @@ def with_history(payments: DataFrame, usable_label: Column) -> DataFrame:
 
     def totals(keys: list[str], changes: list[Change], *inputs: Column | str) -> DataFrame:
         narrow = timed.select("transaction_id", *keys, "at", *inputs)
-        return with_totals_as_of(narrow, keys, at, changes).drop(*narrow.columns[1:])
+        return with_totals_as_of(narrow, keys, at, changes, maxima=["latest_at"]).drop(*narrow.columns[1:])
 
     joined = (
         timed.join(totals(["account_number"], account_changes, "amount"), "transaction_id")

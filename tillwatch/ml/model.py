@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.errors import DataError
 from tillwatch.functions.predicates import has, is_fraud, is_labelled
-from tillwatch.ml.features import feature_value, load_feature_names, save_feature_names, source_column
+from tillwatch.ml.features import NEVER_FEATURES, feature_value, load_feature_names, save_feature_names, source_column
 from tillwatch.ml.splits import SEED
 from tillwatch.scratch import cached
 from tillwatch.sources import files
@@ -19,7 +19,6 @@ from tillwatch.sources import files
 COPIES = "copies"
 FLAG_ABOVE = 0.5
 
-_NEVER_FEATURES = frozenset({"transaction_id", "user_name", "account_number", "is_fraud"})
 _SIGNIFICANT_DIGITS = 3
 
 
@@ -58,10 +57,10 @@ class FraudModel:
         digits, which is finer than the bins that the trees split on. Every row still counts, but the data is read
         once instead of once per tree level.
         """
-        if forbidden := _NEVER_FEATURES.intersection(features):
-            raise DataError(f"Personal data and the label can't be features: {', '.join(sorted(forbidden))}")
+        if forbidden := NEVER_FEATURES.intersection(features):
+            raise DataError(f"Identifiers, names and the label can't be features: {', '.join(sorted(forbidden))}")
         numbers = _numeric(features)
-        usable = examples.where(is_labelled() & has("is_fraud", *numbers)).withColumn(COPIES, copies(examples))
+        usable = examples.where(is_labelled() & has(*numbers)).withColumn(COPIES, copies(examples))
         if numbers == ["amount"]:
             coarse = usable.withColumn("amount", _significant(F.col("amount").cast("double")))
             usable = coarse.groupBy(*_inputs(features), "is_fraud").agg(F.sum(COPIES).alias(COPIES))
@@ -116,7 +115,7 @@ class FraudModel:
             trees.predictionCol: "",
         }
         scored = trees.transform(transactions.withColumn("_features", _vector(self.features)), only_probability)
-        probability = F.when(has("_features", *_numeric(self.features)), vector_to_array("_probability")[1])
+        probability = F.when(has(*_numeric(self.features)), vector_to_array("_probability")[1])
         return scored.select(*transactions.columns, probability.alias("fraud_probability")).withColumn(
             "prediction", (F.col("fraud_probability") > FLAG_ABOVE).cast("int")
         )

@@ -7,9 +7,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.parsing import PARSERS, evaluated_once
+from tillwatch.functions.barrier import evaluated_once
+from tillwatch.functions.parsing import PARSERS
 from tillwatch.functions.predicates import has, is_payment
 from tillwatch.functions.tiers import amount_bucket, risk_level
+from tillwatch.functions.times import utc_now
 from tillwatch.operators.dedup import first_per_key
 from tillwatch.schema import TRANSACTION_COLUMNS
 
@@ -39,6 +41,11 @@ def accepted(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("reject_reason").isNull()).drop("reject_reason")
 
 
+def stamp_ingested_at(rows: DataFrame) -> DataFrame:
+    """Add ``ingested_at``: the current UTC time, with one value for all rows."""
+    return rows.withColumn("ingested_at", utc_now())
+
+
 def drop_invalid(transactions: DataFrame) -> DataFrame:
     """Keep the rows with an id and an amount above zero. Empty ids and nulls in other columns pass."""
     return transactions.where(is_payment() & has("transaction_id"))

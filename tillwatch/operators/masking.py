@@ -5,15 +5,12 @@ from pyspark.sql import functions as F
 
 from tillwatch.errors import MaskingLeakError
 from tillwatch.functions.masks import account_token, name_token
-from tillwatch.functions.predicates import has
 from tillwatch.operators.skew import lookup
 
 ACCOUNTS_NOT_MASKED = "accounts_not_masked"
 NAMES_NOT_MASKED = "names_not_masked"
 PASSED = "passed"
 
-_WORD_CHARACTERS = "A-Za-z0-9"
-
 
 def mask(transactions: DataFrame) -> DataFrame:
     """Replace names and account numbers by tokens, in a table or a stream. Nothing else changes."""
@@ -79,38 +76,5 @@ def enforce_no_leaks(report: DataFrame) -> None:
             raise MaskingLeakError(f"{leak} in {found[leak].files} file(s), first in file {found[leak].first_file}")
 
 
-def mask_accounts_in_text(transactions: DataFrame) -> DataFrame:
-    """The transactions whose merchant text holds anyone's account number as a whole word, with those words masked.
-
-    A word is a maximal run of ASCII letters and digits. Words are matched to accounts by a join, so the list of
-    accounts may be of any size. Words shorter than every account number can't match and are not shuffled.
-    """
-    accounts = transactions.where(has("account_number")).select(F.col("account_number").alias("word"))
-    shortest = accounts.where(F.col("word") != "").agg(F.min(F.length("word"))).first()[0] or 1
-    long_word = f"[{_WORD_CHARACTERS}]{{{shortest},}}"
-    texts = transactions.where(F.col("merchant").rlike(long_word)).select("transaction_id", "merchant")
-    words = texts.select("transaction_id", F.explode(F.array_distinct(_matches(long_word))).alias("word"))
-    leaks = (
-        lookup(words, accounts.distinct(), ["word"], "left_semi", salt_by="transaction_id")
-        .groupBy("transaction_id")
-        .agg(F.collect_set("word").alias("leaked"))
-    )
-    pieces = _matches(f"[{_WORD_CHARACTERS}]+|[^{_WORD_CHARACTERS}]+")
-
-    def is_leaked(piece: Column) -> Column:
-        return F.array_contains("leaked", piece)
-
-    masked_pieces = F.transform(pieces, lambda piece: F.when(is_leaked(piece), account_token(piece)).otherwise(piece))
-    return texts.join(leaks, "transaction_id").select(
-        "transaction_id",
-        F.size(F.filter(pieces, is_leaked)).alias("leak_count"),
-        F.array_join(masked_pieces, "").alias("masked_merchant"),
-    )
-
-
-def _matches(pattern: str) -> Column:
-    return F.regexp_extract_all("merchant", F.lit(pattern), 0)
-
-
 def _unchanged(column: str) -> Column:
     return F.count_if(F.col(column) == F.col("source")[column])

@@ -1,6 +1,6 @@
 """Window calculations that stay parallel when one key holds a large share of the rows.
 
-Each runs its window within slices (see ``skew.with_slices``) and then adds what a slice inherits from the other
+Each runs its window within slices (see ``skew.slice_hot_keys``) and then adds what a slice inherits from the other
 slices of its key. That takes one shuffle of the rows. The inherited values come from an aggregate with one row
 per slice of a hot key, which is small enough to broadcast at any data size.
 
@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import nearest_rank
-from tillwatch.operators.skew import SLICE, with_slices
+from tillwatch.functions.predicates import has
+from tillwatch.operators.skew import SLICE, bounded_sample, slice_hot_keys
 
 _INHERITED = "_inherited"
 
@@ -29,8 +30,8 @@ class Change(NamedTuple):
 
 def with_positions(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add each row's ``position`` within its key, counting from 1, and the key's ``group_size``."""
-    sliced = with_slices(rows, keys, order)
-    inherited = _per_slice(sliced, keys, F.count("*").alias("size")).withColumn(
+    sliced, hot = slice_hot_keys(rows, keys, order)
+    inherited = hot.groupBy(*keys, SLICE).agg(F.count("*").alias("size")).withColumn(
         _INHERITED,
         F.struct(
             F.sum("size").over(_earlier_slices(keys)).alias("offset"),
@@ -54,21 +55,27 @@ def percentile(value: str, percent: int) -> Column:
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Add ``previous``, a struct with the ``columns`` of the key's preceding row; null for its first row."""
-    sliced = with_slices(rows, keys, order)
+    sliced, hot = slice_hot_keys(rows, keys, order)
     values = F.struct(*columns)
-    last_rows = _per_slice(sliced, keys, F.max_by(values, F.struct(*order)).alias("last"))
+    last_rows = hot.groupBy(*keys, SLICE).agg(F.max_by(values, F.struct(*order)).alias("last"))
     inherited = last_rows.withColumn(_INHERITED, F.last("last").over(_earlier_slices(keys)))
     local = sliced.withColumn("previous", F.lag(values).over(_within_slice(keys, order)))
     return _combine(local, inherited, keys, {"previous": F.coalesce("previous", _INHERITED)})
 
 
 def accumulate(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], sums: Sequence[str], maxima: Sequence[str] = ()
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    sums: Sequence[str],
+    maxima: Sequence[str] = (),
+    *,
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """Replace columns by their running sum or maximum up to and including each row. An empty sum is 0."""
     aggregates = {**dict.fromkeys(sums, F.sum), **dict.fromkeys(maxima, F.max)}
-    sliced = with_slices(rows, keys, order)
-    totals = _per_slice(sliced, keys, *[total(name).alias(name) for name, total in aggregates.items()])
+    sliced, hot = slice_hot_keys(rows, keys, order, sample)
+    totals = hot.groupBy(*keys, SLICE).agg(*[total(name).alias(name) for name, total in aggregates.items()])
     earlier = [total(name).over(_earlier_slices(keys)).alias(name) for name, total in aggregates.items()]
     so_far = _within_slice(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = sliced.withColumns({name: total(name).over(so_far) for name, total in aggregates.items()})
@@ -94,23 +101,29 @@ def with_totals_as_of(
     """
     names = list(dict.fromkeys(name for change in changes for name in change.values))
     carried = [name for name in rows.columns if name not in keys]
-    keyed = F.lit(True)
-    for key in keys:
-        keyed &= F.col(key).isNotNull()
+    keyed = has(*keys)
 
     def event(instant: Column, row: Column | None, values: Mapping[str, Column | int]) -> Column:
         fields = [F.lit(values.get(name)).alias(name) for name in names]
         return F.struct(instant.alias("_at"), F.lit(row).alias("_row"), *fields)
 
-    reading = event(F.coalesce(at, F.lit(0)), F.struct(*carried), {})
-    writings = [event(F.when(keyed, change.at), None, change.values) for change in changes]
-    events = (
-        rows.select(*keys, F.hash(row_id).alias("_tie"), F.inline(F.array(reading, *writings)))
-        .where(F.col("_at").isNotNull())
-        .withColumn("_reads", F.col("_row").isNotNull())
+    def events(source: DataFrame) -> DataFrame:
+        reading = event(F.coalesce(at, F.lit(0)), F.struct(*carried), {})
+        writings = [event(F.when(keyed, change.at), None, change.values) for change in changes]
+        return (
+            source.select(*keys, F.hash(row_id).alias("_tie"), F.inline(F.array(reading, *writings)))
+            .where(has("_at"))
+            .withColumn("_reads", has("_row"))
+        )
+
+    totals = accumulate(
+        events(rows),
+        keys,
+        order=["_at", "_reads", "_tie"],
+        sums=[name for name in names if name not in maxima],
+        maxima=[name for name in names if name in maxima],
+        sample=events(bounded_sample(rows, fan_out=len(changes) + 1)),
     )
-    sums = [name for name in names if name not in maxima]
-    totals = accumulate(events, keys, ["_at", "_reads", "_tie"], sums, list(maxima))
     restored = totals.where("_reads").select(*keys, "_row.*", *names)
     return restored.select(*rows.columns, *[F.when(keyed & at.isNotNull(), F.col(name)).alias(name) for name in names])
 
@@ -127,10 +140,6 @@ def _earlier_slices(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _per_slice(sliced: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    return sliced.where(F.col(SLICE).isNotNull()).groupBy(*keys, SLICE).agg(*aggregates)
-
-
 def _combine(local: DataFrame, inherited: DataFrame, keys: Sequence[str], columns: dict[str, Column]) -> DataFrame:
     """Join each row to what its slice inherits and recompute ``columns`` from both."""
     per_slice = inherited.select(F.struct(*keys, SLICE).alias("_owner"), _INHERITED)

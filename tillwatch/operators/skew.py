@@ -12,13 +12,17 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tillwatch.functions.barrier import evaluated_once
+
 SLICE = "_slice"
 _SALT = "_salt"
+_KEY_HASH = "_key_hash"
 
 # The sample holds SAMPLE_PER_SHARE rows for each task-sized share of the input, whatever the input's size.
 SAMPLE_PER_SHARE = 24
@@ -52,9 +56,17 @@ class HotKeys:
         return joined.drop(_SALT)
 
 
+def bounded_sample(rows: DataFrame, fan_out: int = 1) -> DataFrame:
+    """A sample whose size follows the cluster's, not the data's; smaller if each row will become ``fan_out`` rows."""
+    spark = rows.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    shares = min(max(_SHARES_PER_TASK * tasks, _MIN_SHARES), _MAX_SHARES)
+    return rows.sample(min(1.0, shares * SAMPLE_PER_SHARE / max(rows.count() * fan_out, 1)), seed=0)
+
+
 def find_hot_keys(rows: DataFrame, *key_sets: Sequence[str]) -> list[HotKeys]:
     """The hot values of each set of key columns, all from one sample."""
-    sample = _sample(rows.select(*[_key_hash(keys) for keys in key_sets]))
+    sample = bounded_sample(rows).select(*[_key_hash(keys) for keys in key_sets]).collect()
     found = []
     for index, keys in enumerate(key_sets):
         counts = Counter(row[index] for row in sample)
@@ -86,40 +98,39 @@ def rows_with_keys(rows: DataFrame, wanted: DataFrame, *, salt_by: Column | str)
     return kept.select(*rows.columns)
 
 
-def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``SLICE``, which cuts each hot key into task-sized runs of ``order`` and is null for all other keys.
+class Sliced(NamedTuple):
+    """Rows with a ``SLICE`` column: all of them, and only those of hot keys."""
+
+    rows: DataFrame
+    hot_rows: DataFrame
+
+
+def slice_hot_keys(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], sample: DataFrame | None = None
+) -> Sliced:
+    """Cut each hot key into task-sized runs of ``order``. All rows of any other key share one slice.
 
     Within a key, a lower slice holds only earlier rows. The ``order`` columns are non-null numbers or text, and
-    rows that are equal in all of them stay together. The number of slices is bounded by the size of the sample.
+    rows that are equal in all of them stay together. The number of slices is bounded by the size of the sample,
+    which is a ``bounded_sample`` of the rows unless the caller has a cheaper way to draw one.
     """
-    place = [_key_hash(keys).alias("_key"), *order]
-    places = rows.select(*place)
+    places = (bounded_sample(rows) if sample is None else sample).select(_key_hash(keys).alias(_KEY_HASH), *order)
     cuts = []
-    for _, sampled in groupby(sorted(_sample(places)), key=itemgetter(0)):
+    for _, sampled in groupby(sorted(places.collect()), key=itemgetter(0)):
         cuts += list(sampled)[SAMPLE_PER_SHARE - 1 :: SAMPLE_PER_SHARE]
-    if not cuts:
-        return rows.withColumn(SLICE, F.lit(None).cast("int"))
     cut_array = F.from_json(F.lit(json.dumps([cut.asDict() for cut in cuts], default=str)), ArrayType(places.schema))
-    hot = _key_hash(keys).isin(*{cut[0] for cut in cuts})
-    return rows.withColumn(SLICE, F.when(hot, _count_below(cut_array, len(cuts), F.struct(*place))))
+
+    # A binary search for the number of cuts before the row, with one projection per step to stay in generated code.
+    sliced = rows.withColumns({_KEY_HASH: _key_hash(keys), SLICE: F.lit(0)})
+    for bit in reversed(range(len(cuts).bit_length())):
+        further = F.col(SLICE) + (1 << bit)
+        passed = F.try_element_at(cut_array, further) < F.struct(*places.columns)
+        sliced = sliced.withColumn(SLICE, F.when(passed, further).otherwise(F.col(SLICE)))
+    # The optimizer traces a join key back through projections, which here would triple its work with every step.
+    sliced = sliced.withColumn(SLICE, evaluated_once(F.col(SLICE)))
+    is_hot = F.col(_KEY_HASH).isin(sorted({cut[0] for cut in cuts}))
+    return Sliced(sliced.drop(_KEY_HASH), sliced.where(is_hot).drop(_KEY_HASH))
 
 
 def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys) if keys else F.lit(0)
-
-
-def _sample(rows: DataFrame) -> list[Row]:
-    spark = rows.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    shares = min(max(_SHARES_PER_TASK * tasks, _MIN_SHARES), _MAX_SHARES)
-    return rows.sample(min(1.0, shares * SAMPLE_PER_SHARE / max(rows.count(), 1)), seed=0).collect()
-
-
-def _count_below(ascending: Column, size: int, value: Column) -> Column:
-    """Binary search: how many elements of a sorted array are less than ``value``."""
-    strides = F.lit([1 << bit for bit in reversed(range(size.bit_length()))])
-
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.try_element_at(ascending, passed + stride) < value, passed + stride).otherwise(passed)
-
-    return F.aggregate(strides, F.lit(0), advance)

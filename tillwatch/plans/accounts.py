@@ -112,3 +112,31 @@ SPLIT_PAYMENTS_SQL = f"""
            max(amount) AS largest_amount, min(timestamp) AS first_at, max(timestamp) AS last_at, {FRAUDS} AS fraud_count
     FROM {_TIMED} WHERE amount <= 5000 AND merchant IS NOT NULL GROUP BY ALL HAVING total_amount > 5000
 """
+
+
+def card_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payments of 500 or more that come directly, and within an hour, after one of 5 or less."""
+    return patterns.card_tests(load(spark, data_dir, "raw_transactions"))
+
+
+CARD_TESTS_SQL = f"""
+    SELECT transaction_id, account_number, amount, lag(transaction_id) OVER w AS probe_id,
+           lag(amount) OVER w AS probe_amount, epoch_us(timestamp) - lag(epoch_us(timestamp)) OVER w AS gap_us
+    FROM {_TIMED} WINDOW w AS (PARTITION BY account_number ORDER BY timestamp, transaction_id)
+    QUALIFY probe_amount <= 5 AND amount >= 500 AND gap_us <= 3600000000
+"""
+
+
+def standing_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The amounts that an account pays to one merchant week after week."""
+    return patterns.standing_orders(load(spark, data_dir, "raw_transactions"))
+
+
+STANDING_ORDERS_SQL = f"""
+    SELECT account_number, merchant, amount, count(*) AS renewals, min(before) AS first_at, max(timestamp) AS last_at
+    FROM (
+        SELECT *, lag(timestamp) OVER (PARTITION BY account_number, merchant, amount ORDER BY timestamp) AS before
+        FROM {_TIMED} WHERE merchant IS NOT NULL
+    )
+    WHERE timestamp BETWEEN before + INTERVAL 167 HOUR AND before + INTERVAL 169 HOUR GROUP BY ALL
+"""

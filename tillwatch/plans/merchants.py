@@ -107,7 +107,8 @@ def merchant_risk_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MERCHANT_RISK_NORMALIZED_SQL = rf"""
-    SELECT nullif(trim(regexp_replace(lower(nfc_normalize(merchant)), '[ \t\n\r]+', ' ', 'g'), ' '), '') AS merchant_key,
+    SELECT nullif(trim(regexp_replace(lower(nfc_normalize(merchant)), '[ \t\n\r]+', ' ', 'g'), ' '), '')
+               AS merchant_key,
            first(merchant ORDER BY uses DESC, merchant) FILTER (merchant IS NOT NULL) AS display_name,
            count(DISTINCT merchant) AS spellings, count(*) AS txn_count, {TOTAL} AS total_amount,
            {FRAUDS} AS fraud_count, {FRAUD_RATE} AS fraud_rate

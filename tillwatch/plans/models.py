@@ -30,7 +30,8 @@ ENCODE_FEATURES_SQL = """
     )
     SELECT row_id, amount::DOUBLE AS amount,
            coalesce(array_to_string([if(name = transaction_type, '1', '0') FOR name IN types], ''), '') AS indicators,
-           if(list_contains(types, transaction_type), 'transaction_type_' || transaction_type, NULL) AS active_indicator,
+           if(list_contains(types, transaction_type), 'transaction_type_' || transaction_type, NULL)
+               AS active_indicator,
            is_fraud AS label
     FROM encoded
 """
@@ -86,14 +87,17 @@ AMOUNT_THRESHOLD_CURVE_SQL = f"""
 
 def amount_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per week, how far staged amounts drift from the files that the model learns from."""
-    return evaluation.amount_drift(load(spark, data_dir, "file_transactions"), load(spark, data_dir, "raw_transactions"))
+    baseline, live = load(spark, data_dir, "file_transactions"), load(spark, data_dir, "raw_transactions")
+    return evaluation.amount_drift(baseline, live)
 
 
 AMOUNT_DRIFT_SQL = f"""
     WITH baseline AS (SELECT amount FROM file_transactions WHERE amount > 0),
     sorted AS (SELECT list(amount ORDER BY amount) AS amounts, count(*) AS n FROM baseline),
     deciles AS (SELECT [amounts[(k * n + 9) // 10] FOR k IN range(1, 10)] AS edges, n FROM sorted),
-    live AS (SELECT date_trunc('week', timestamp)::DATE AS week_start, amount FROM {PAYMENTS} WHERE timestamp IS NOT NULL),
+    live AS (
+        SELECT date_trunc('week', timestamp)::DATE AS week_start, amount FROM {PAYMENTS} WHERE timestamp IS NOT NULL
+    ),
     cells AS (SELECT week_start, count(*) AS txn_count, unnest(range(10)) AS bin FROM live GROUP BY week_start),
     shares AS (
         SELECT week_start, txn_count,

@@ -12,7 +12,7 @@ def _account_groups_of(linked_rows: str) -> str:
     return f"""
         WITH RECURSIVE taken AS ({linked_rows}),
         members AS (SELECT DISTINCT account_number, link FROM taken),
-        pairs AS (SELECT DISTINCT a.account_number AS a, b.account_number AS b FROM members a JOIN members b USING (link)),
+        pairs AS (SELECT a.account_number AS a, b.account_number AS b FROM members a JOIN members b USING (link)),
         reach(account_number, other) AS (
             SELECT account_number, account_number FROM members
             UNION

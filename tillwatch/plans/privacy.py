@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.analytics import audits
 from tillwatch.jobs.file_masking import MaskedFolder, mask_files
-from tillwatch.operators import masking
+from tillwatch.operators import masking, text_masking
 from tillwatch.plans.shared_sql import ACCOUNT_TOKEN, CSV_RECORDS, LEAKS, MASKS, NAME_TOKEN
 from tillwatch.scratch import new_folder
 from tillwatch.sources.csv_files import CsvFiles
@@ -70,7 +70,8 @@ TOKEN_COLLISIONS_SQL = f"""
 
 def token_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts that appear under more than one masked value."""
-    return audits.token_consistency(load(spark, data_dir, "masked_extracts"), load(spark, data_dir, "file_transactions"))
+    masked, source = load(spark, data_dir, "masked_extracts"), load(spark, data_dir, "file_transactions")
+    return audits.token_consistency(masked, source)
 
 
 TOKEN_CONSISTENCY_SQL = """
@@ -86,7 +87,7 @@ TOKEN_CONSISTENCY_SQL = """
 
 def mask_accounts_in_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions with an account number inside their merchant text, and that text masked."""
-    return masking.mask_accounts_in_text(load(spark, data_dir, "raw_transactions"))
+    return text_masking.mask_accounts_in_text(load(spark, data_dir, "raw_transactions"))
 
 
 MASK_ACCOUNTS_IN_TEXT_SQL = f"""
@@ -97,6 +98,12 @@ MASK_ACCOUNTS_IN_TEXT_SQL = f"""
     )
     SELECT transaction_id, count(account_number)::INTEGER AS leak_count,
            string_agg(coalesce({ACCOUNT_TOKEN}, piece), '' ORDER BY place) AS masked_merchant
-    FROM pieces LEFT JOIN (SELECT DISTINCT account_number FROM raw_transactions) ON piece = account_number
+    FROM pieces LEFT JOIN (SELECT DISTINCT account_number FROM raw_transactions)
+      ON piece = account_number AND regexp_full_match(piece, '[A-Za-z0-9]+')
     GROUP BY transaction_id HAVING leak_count > 0
 """
+
+
+def mask_names_in_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transactions with an account holder's name inside their merchant text, and that text masked."""
+    return text_masking.mask_names_in_text(load(spark, data_dir, "raw_transactions"))

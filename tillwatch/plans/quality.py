@@ -5,18 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.analytics import audits
 from tillwatch.jobs.governed import quarantine_rows
 from tillwatch.operators.quality import quality_report
-from tillwatch.plans.shared_sql import FIRST_FILE_ROWS, REASONABLE
+from tillwatch.plans.shared_sql import BROKEN_RULES, FIRST_FILE_ROWS, REASONABLE
 from tillwatch.plans.workspace import Workspace
 from tillwatch.schema import TRANSACTION_TYPES, VALUE_COLUMNS
 from tillwatch.sources.dataset import load
 
-_BROKEN_RULES_SQL = {
-    "no_null_transaction_ids": "transaction_id IS NULL",
-    "no_negative_amounts": "amount <= 0",
-    "pii_masked_accounts": "NOT starts_with(account_number, 'ACC_')",
-    "pii_masked_names": "NOT starts_with(user_name, 'USER_')",
-}
-
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of each of the five quality checks on each masked file."""
@@ -26,7 +19,7 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 _ROW_CHECKS = " UNION ALL ".join(
     f"""SELECT file_id, '{name}' AS check_name, count(*) FILTER ({broken}) = 0 AS passed,
                count(*) FILTER ({broken})::DOUBLE AS observed FROM masked_extracts GROUP BY file_id"""
-    for name, broken in _BROKEN_RULES_SQL.items()
+    for name, broken in BROKEN_RULES.items()
 )
 QUALITY_GATE_SQL = f"""
     SELECT *, bool_and(passed) OVER (PARTITION BY file_id) AS file_passed
@@ -46,7 +39,7 @@ def quality_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.read("row_id bigint, file_id bigint, transaction_id string, failed_checks string")
 
 
-_BROKEN_NAMES = ", ".join(f"if({broken}, '{name}', NULL)" for name, broken in _BROKEN_RULES_SQL.items())
+_BROKEN_NAMES = ", ".join(f"if({broken}, '{name}', NULL)" for name, broken in BROKEN_RULES.items())
 QUALITY_QUARANTINE_SQL = f"""
     SELECT row_id, file_id, transaction_id, concat_ws(',', {_BROKEN_NAMES}) AS failed_checks
     FROM masked_extracts WHERE failed_checks <> ''

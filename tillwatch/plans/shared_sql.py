@@ -19,12 +19,22 @@ FRAUDS = "count(*) FILTER (is_fraud = 1)"
 LABELLED = "count(*) FILTER (is_fraud IN (0, 1))"
 FRAUD_RATE = f"{FRAUDS} / nullif({LABELLED}, 0)"
 REASONABLE = "coalesce(avg(is_fraud) > 0 AND avg(is_fraud) < 0.5, false)"
+BROKEN_RULES = {
+    "no_null_transaction_ids": "transaction_id IS NULL",
+    "no_negative_amounts": "amount <= 0",
+    "pii_masked_accounts": "NOT starts_with(account_number, 'ACC_')",
+    "pii_masked_names": "NOT starts_with(user_name, 'USER_')",
+}
 
 PAYMENTS = "(SELECT * FROM raw_transactions WHERE amount > 0)"
 FIRST_FILE_ROWS = """(
     SELECT * FROM file_transactions WHERE transaction_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY row_id) = 1
 )"""
+FIRST_VALID_FILE_ROWS = """(
+    SELECT * FROM file_transactions WHERE transaction_id IS NOT NULL AND amount > 0
+    QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY row_id) = 1
+)"""
 
 
 def rounded_mean(value: str, places: int) -> str:
@@ -59,7 +69,8 @@ def _typed(text_rows: str) -> str:
                         THEN make_timestamp(epoch_us(TRY_CAST(timestamp AS TIMESTAMPTZ)))
                         WHEN regexp_matches(timestamp, '^\d{{4}}-\d\d-\d\d')
                         THEN TRY_CAST(timestamp AS TIMESTAMP) END AS new_time,
-                   CASE WHEN regexp_full_match(is_fraud, '[+-]?\d+') THEN TRY_CAST(is_fraud AS SMALLINT) END AS new_label
+                   CASE WHEN regexp_full_match(is_fraud, '[+-]?\d+')
+                        THEN TRY_CAST(is_fraud AS SMALLINT) END AS new_label
             FROM ({text_rows})
         )
     )"""

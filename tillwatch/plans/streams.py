@@ -9,6 +9,7 @@ from tillwatch.plans.shared_sql import (
     COLUMNS,
     DECODED_MESSAGES,
     FIRST_MESSAGES,
+    FIRST_VALID_FILE_ROWS,
     FRAUDS,
     MASKS,
     MESSAGE_FIELDS,
@@ -61,11 +62,7 @@ def stream_hourly_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_HOURLY_FRAUD_SQL = f"""
     SELECT date_trunc('hour', timestamp) AS hour_start, {RISK_LEVEL} AS risk_level, count(*) AS txn_count,
            {TOTAL} AS total_amount, {FRAUDS} AS fraud_count
-    FROM (
-        SELECT * FROM file_transactions WHERE amount > 0 AND transaction_id IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY row_id) = 1
-    )
-    GROUP BY ALL
+    FROM {FIRST_VALID_FILE_ROWS} GROUP BY ALL
 """
 
 
@@ -98,7 +95,8 @@ STREAM_VELOCITY_ALERTS_SQL = f"""
                   AS after_pause
         FROM {PAYMENTS} WHERE account_number IS NOT NULL AND timestamp IS NOT NULL
     ), numbered AS (
-        SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY account_number ORDER BY timestamp) AS burst FROM paused
+        SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY account_number ORDER BY timestamp) AS burst
+        FROM paused
     )
     SELECT account_number, min(timestamp) AS first_at, max(timestamp) AS last_at, count(*) AS txn_count,
            {TOTAL} AS total_amount
@@ -131,7 +129,7 @@ def stream_risky_merchant_alerts(spark: SparkSession, data_dir: str) -> DataFram
     """The alerts on arriving payments at merchants whose staged fraud rate is at least twice the overall rate."""
     work = Workspace(spark, data_dir, "merchant-alerts")
     watchlist, feed = materialize(risky_merchants(load(spark, data_dir, "raw_transactions"))), work.path("alerts")
-    work.replay("topic_messages", lambda messages: feeds.start_merchant_alerts(messages, watchlist, feed, work.progress))
+    work.replay("topic_messages", lambda topic: feeds.start_merchant_alerts(topic, watchlist, feed, work.progress))
     return feeds.read_feed(spark, feed)
 
 

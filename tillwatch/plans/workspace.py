@@ -7,11 +7,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.scratch import new_folder
 from tillwatch.sources.dataset import ARRIVAL_COLUMNS, load
+from tillwatch.sources.jdbc import Database
 from tillwatch.sources.tables import ParquetTable
 from tillwatch.streaming.progress import Progress
 from tillwatch.streaming.replay import replay
 
 
+def trial_database(spark: SparkSession) -> Database:
+    """The database in the session's ``spark.tillwatch.jdbc.*`` settings, or else a new embedded one."""
+    return Database.from_session(spark) or Database.embedded(spark)
+
+
 class Workspace:
     """A new folder in the cluster's shared space, together with the data folder that the query reads."""
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.parsing import evaluated_once
+from tillwatch.functions.barrier import evaluated_once
 from tillwatch.functions.times import ISO_MICROSECONDS
 from tillwatch.operators.cleaning import accepted, conform_types
 from tillwatch.operators.skew import rows_with_keys

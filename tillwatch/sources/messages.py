@@ -1,12 +1,10 @@
 """The message format of the transaction topic: one JSON object with the nine transaction keys."""
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.parsing import evaluated_once
+from tillwatch.functions.barrier import evaluated_once
+from tillwatch.functions.predicates import has
 from tillwatch.functions.times import ISO_MICROSECONDS
 from tillwatch.operators.cleaning import conform_types
 from tillwatch.schema import TRANSACTION_AS_TEXT, TRANSACTION_COLUMNS
@@ -39,6 +37,12 @@ def with_fields(messages: DataFrame) -> DataFrame:
     return parsed.withColumn("fields", evaluated_once(F.when(intact, exact)))
 
 
+def lacks_a_key() -> Column:
+    """A condition on the objects from ``with_fields``. Only those with a null field have their keys listed."""
+    absent_keys = F.array_except(F.lit(list(TRANSACTION_COLUMNS)), F.json_object_keys("payload"))
+    return ~has(*[f"fields.{name}" for name in TRANSACTION_COLUMNS]) & (F.size(absent_keys) > 0)
+
+
 def decode(messages: DataFrame, *, require_id: bool = True) -> DataFrame:
     """Add the nine typed columns and ``reject_reason`` to a table or stream of messages.
 
@@ -46,11 +50,9 @@ def decode(messages: DataFrame, *, require_id: bool = True) -> DataFrame:
     (if ``require_id``) and ``bad_value`` that applies, or null. Extra keys are ignored, and numbers may be quoted.
     """
     fields = F.col("fields")
-    some_null = reduce(operator.or_, (fields[name].isNull() for name in TRANSACTION_COLUMNS))
-    absent_keys = F.array_except(F.lit(list(TRANSACTION_COLUMNS)), F.json_object_keys("payload"))
     reason = (
         F.when(fields.isNull(), MALFORMED_JSON)
-        .when(some_null & (F.size(absent_keys) > 0), MISSING_FIELD)
+        .when(lacks_a_key(), MISSING_FIELD)
         .when(fields["transaction_id"].isNull() & require_id, NULL_KEY)
     )
     return conform_types(with_fields(messages), "fields", reason)

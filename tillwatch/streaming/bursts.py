@@ -34,8 +34,8 @@ def start_burst_alerts(
         arriving = activity_spans(batch, max_gap_us).withColumn("event_week", week_of("event_date"))
 
         def with_arrivals(stored: DataFrame) -> DataFrame:
-            touched = stored.where(spans.partitions_of(arriving))
-            return merge_spans(touched.unionByName(arriving), ["account_number", "event_date", "event_week"], max_gap_us)
+            touched = stored.where(spans.partitions_of(arriving)).unionByName(arriving)
+            return merge_spans(touched, ["account_number", "event_date", "event_week"], max_gap_us)
 
         spans.update(batch_id, _SPAN, with_arrivals)
         # A small span can be part of an alert only if it continues on another date.

@@ -65,7 +65,7 @@ def start_account_volume(staged: DataFrame, path: str, progress: Progress) -> St
     the end date, and a batch rewrites only the weeks it touches.
     """
     table = progress.claim(ParquetTable(staged.sparkSession, path, partition_by="end_week"))
-    payments = staged.where(is_payment() & has("account_number", "timestamp"))
+    payments = staged.where(is_payment() & has("account_number", "timestamp")).withColumn("day", date_of("timestamp"))
 
     def update(batch: DataFrame, batch_id: str) -> None:
         windows = (
@@ -76,7 +76,7 @@ def start_account_volume(staged: DataFrame, path: str, progress: Progress) -> St
         )
         add_totals(table, batch_id, windows.drop("day"), ["account_number", "end_date", "end_week"])
 
-    return progress.for_each_batch(payments.select("account_number", date_of("timestamp").alias("day"), "amount"), update)
+    return progress.for_each_batch(payments.select("account_number", "day", "amount"), update)
 
 
 def start_quality_monitor(messages: DataFrame, path: str, progress: Progress) -> StreamingQuery:
