@@ -1,11 +1,12 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests import made_up
 from tillwatch.session import build_session
+from tillwatch.sources.tables import ParquetTable
 
 
 @pytest.fixture(scope="session")
@@ -51,3 +52,8 @@ def awkward_data(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory) -> str:
     return made_up.write_data_folder(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def new_table(spark, tmp_path) -> Callable[[str], ParquetTable]:
+    return lambda name: ParquetTable(spark, str(tmp_path / name))
