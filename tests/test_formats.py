@@ -64,7 +64,7 @@ def test_each_faulty_message_gets_the_first_reason_that_applies(spark):
     malformed = [None, "", "42", "null", f"[{sound}]", sound[:-1], sound + "x", sound * 2, f"{sound},{sound}"]
     malformed += [f"{sound}]", f"{sound},{sound}]", sound.replace('"', "'"), payload(txn("a"), amount=float("nan"))]
     missing = ["{}", sound.replace("amount", "Amount"), '{"transaction_id": null}', f'{{"inner": {sound}}}']
-    unfit = [{"amount": "n/a"}, {"amount": ""}, {"amount": 1e10}, {"amount": True}, {"amount": [1]}, {"amount": "1,0.005"}]
+    unfit = [{"amount": amount} for amount in ("n/a", "", 1e10, True, [1], "1,0.005")]
     unfit += [{"timestamp": "soon"}, {"timestamp": 20240101}, {"is_fraud": 0.5}, {"is_fraud": True}]
     expected = {
         **dict.fromkeys(malformed, "malformed_json"),

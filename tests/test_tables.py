@@ -42,7 +42,8 @@ def table(request, spark, tmp_path, database):
 
 
 def test_every_kind_of_table_creates_appends_and_replaces(spark, table):
-    odd = txn("", None, merchant="ü😀 \n" * 2000, location="", timestamp=datetime(2024, 3, 10, 2, 30, 0, 1), is_fraud=None)
+    exact_time = datetime(2024, 3, 10, 2, 30, 0, 1)
+    odd = txn("", None, merchant="ü😀 \n" * 2000, location="", timestamp=exact_time, is_fraud=None)
     first, second = frame(spark, [txn("a"), odd]), frame(spark, [txn("b", is_fraud=1)])
     table.create_if_absent(STAGED_TRANSACTION)
     assert table.read(STAGED_TRANSACTION).isEmpty()
