@@ -12,8 +12,10 @@ from tillwatch.functions.times import date_of, window_ends
 
 # HyperLogLog with 2^14 buckets has a standard error of 0.8%, and is sparse and nearly exact for small sets.
 _HLL_BITS = 14
-# Percentiles are within 1/10,000 of the wanted rank.
-_RANK_ACCURACY = 10_000
+# Percentiles are off by at most 1/4,000 of the rows.
+_RANK_ACCURACY = 4_000
+# All sketches of a group are merged in one task, so their number mustn't grow with the input.
+_SKETCHING_TASKS = 16_384
 _SKETCH_MERGERS = 256
 
 
@@ -21,6 +23,7 @@ def merchant_accounts(transactions: DataFrame) -> DataFrame:
     """Per merchant, the estimated number of distinct accounts, and of those defrauded there."""
     return (
         transactions.where(is_payment())
+        .coalesce(_SKETCHING_TASKS)
         .groupBy("merchant")
         .agg(
             measures.txn_count(),
@@ -34,6 +37,7 @@ def active_accounts(transactions: DataFrame, days: int = 7) -> DataFrame:
     """The estimated number of distinct accounts per date and over the trailing days, by merging daily sketches."""
     daily = (
         transactions.where(is_payment() & has("account_number", "timestamp"))
+        .coalesce(_SKETCHING_TASKS)
         .groupBy(date_of("timestamp").alias("day"))
         .agg(measures.txn_count(), _account_sketch(F.lit(True)).alias("accounts"))
     )
@@ -55,6 +59,7 @@ def amount_quantiles(transactions: DataFrame, percents: Sequence[int] = (25, 50,
     estimates = F.percentile_approx("amount", [percent / 100 for percent in percents], _RANK_ACCURACY)
     return (
         transactions.where(is_payment())
+        .coalesce(_SKETCHING_TASKS)
         .groupBy("transaction_type", "is_fraud")
         .agg(measures.txn_count(), estimates.alias("estimates"))
         .select("*", F.posexplode("estimates").alias("index", "amount_estimate"))

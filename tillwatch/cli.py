@@ -1,7 +1,7 @@
 """Run transaction jobs on Spark.
 
-A TABLE is a Parquet folder, db:SCHEMA.NAME or catalog:NAME. ROWS are a TABLE or csv:PATH. A TOPIC is
-kafka://SERVERS/NAME or a folder. A NAMESPACE holds tables: a folder, db:SCHEMA or catalog:DATABASE.
+A TABLE is a Parquet folder, db:SCHEMA.NAME or catalog:NAME. ROWS are a TABLE, csv:PATH or export:PATH. A TOPIC
+is kafka://SERVERS/NAME or a folder. A NAMESPACE holds tables: a folder, db:SCHEMA or catalog:DATABASE.
 """
 
 import argparse
@@ -102,7 +102,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _check_separate(locations: Sequence[str]) -> None:
     """Replacing a folder empties it, so no location of a command may lie inside another."""
-    paths = [PurePosixPath(location.removeprefix("csv:")) for location in locations]
+    paths = [PurePosixPath(location.removeprefix("csv:").removeprefix("export:")) for location in locations]
     for inner, outer in permutations(paths, 2):
         if inner.is_relative_to(outer):
             raise SetupError(f"Give each input and output a place of its own: {inner} is within {outer}")

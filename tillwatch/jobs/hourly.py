@@ -61,8 +61,8 @@ class RunJournal:
 def run_hourly_chain(raw: CsvFiles, staging: Table, tables: AnalyticsTables, output: MaskedFolder) -> DataFrame:
     """Take every file as far through the chain as it gets, and return one summary row per run.
 
-    A failed stage stops the later stages of its run only. Calling this again with the same output resumes each
-    unfinished run at the stage where it failed or was cut off, and leaves complete runs alone.
+    A failed stage stops the later stages of its run only. Give each hour its own output: calling this again with
+    the same one resumes each unfinished run at the stage where it stopped, and leaves complete runs alone.
     """
     journal = RunJournal.open(output.spark, f"{output.path}/journal")
     _mask_stage(raw, output, journal)

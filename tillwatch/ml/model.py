@@ -12,7 +12,6 @@ from tillwatch.errors import DataError
 from tillwatch.functions.predicates import has, is_fraud, is_labelled
 from tillwatch.ml.features import NEVER_FEATURES, feature_value, load_feature_names, save_feature_names, source_column
 from tillwatch.ml.splits import SEED
-from tillwatch.scratch import cached
 from tillwatch.sources import files
 
 # The column that says how many transactions a pre-counted row stands for.
@@ -38,7 +37,7 @@ class Boosting:
 FULL = Boosting()
 # A curve over the amount needs few splits, and leaves of some size keep it from following single frauds.
 COMPACT = Boosting(trees=10, depth=3, min_leaf_share=0.02)
-# Room for a dozen features to interact, at a fifth of the passes that FULL makes over the data.
+# Room for a dozen features to interact, at a sixth of the passes that FULL makes over the data.
 MEDIUM = Boosting(trees=20, depth=5, bins=64, min_leaf_share=0.005)
 
 
@@ -61,6 +60,8 @@ class FraudModel:
             raise DataError(f"Identifiers, names and the label can't be features: {', '.join(sorted(forbidden))}")
         numbers = _numeric(features)
         usable = examples.where(is_labelled() & has(*numbers)).withColumn(COPIES, copies(examples))
+        if usable.isEmpty():
+            raise DataError("There are no labelled rows to train on")
         if numbers == ["amount"]:
             coarse = usable.withColumn("amount", _significant(F.col("amount").cast("double")))
             usable = coarse.groupBy(*_inputs(features), "is_fraud").agg(F.sum(COPIES).alias(COPIES))
@@ -79,10 +80,7 @@ class FraudModel:
             minWeightFractionPerNode=settings.min_leaf_share,
             seed=settings.seed,
         )
-        with cached(weighted):
-            if weighted.isEmpty():
-                raise DataError("There are no labelled rows to train on")
-            return cls(classifier.fit(weighted), tuple(features))
+        return cls(classifier.fit(weighted), tuple(features))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FraudModel":

@@ -1,7 +1,7 @@
 """Keep the rows of a very frequent key from meeting in one task.
 
 A pooled account or a chain merchant can own a third of all rows. Plain aggregations absorb that, because they
-combine rows before the shuffle; joins and windows don't. The tools here find such keys in a sample of fixed size
+combine rows before the shuffle; joins and windows don't. The tools here find such keys in a sample of bounded size
 and then salt them (for joins) or cut them into ordered slices (for windows). The sample only decides where rows
 are processed: every row is processed, and results don't depend on it.
 """
@@ -24,11 +24,13 @@ SLICE = "_slice"
 _SALT = "_salt"
 _KEY_HASH = "_key_hash"
 
-# The sample holds SAMPLE_PER_SHARE rows for each task-sized share of the input, whatever the input's size.
+# The input is thought of as equal shares, a few per task, and the sample holds SAMPLE_PER_SHARE rows of each. A key
+# with more than one share is hot. Beyond the minimum number of shares, none has fewer than _WORTHWHILE_SHARE rows.
 SAMPLE_PER_SHARE = 24
 _SHARES_PER_TASK = 4
 _MIN_SHARES = 32
 _MAX_SHARES = 16_384
+_WORTHWHILE_SHARE = 20_000
 
 # The most 8-byte keys or key hashes that are ever broadcast.
 BROADCAST_KEYS = 4_000_000
@@ -57,11 +59,12 @@ class HotKeys:
 
 
 def bounded_sample(rows: DataFrame, fan_out: int = 1) -> DataFrame:
-    """A sample whose size follows the cluster's, not the data's; smaller if each row will become ``fan_out`` rows."""
+    """A sample that is limited by the size of the cluster, and smaller if each row will become ``fan_out`` rows."""
     spark = rows.sparkSession
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    shares = min(max(_SHARES_PER_TASK * tasks, _MIN_SHARES), _MAX_SHARES)
-    return rows.sample(min(1.0, shares * SAMPLE_PER_SHARE / max(rows.count() * fan_out, 1)), seed=0)
+    size = max(rows.count() * fan_out, 1)
+    shares = max(_MIN_SHARES, min(_MAX_SHARES, _SHARES_PER_TASK * tasks, size // _WORTHWHILE_SHARE))
+    return rows.sample(min(1.0, shares * SAMPLE_PER_SHARE / size), seed=0)
 
 
 def find_hot_keys(rows: DataFrame, *key_sets: Sequence[str]) -> list[HotKeys]:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.errors import SetupError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -49,7 +50,15 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a block. Their lineage stays, so lost blocks are recomputed."""
+    # By default a cached plan keeps every shuffle partition, so a short batch would be written as that many files.
+    settings = rows.sparkSession.conf
+    before = settings.get(_COALESCE_CACHED)
+    settings.set(_COALESCE_CACHED, "true")
     try:
-        yield rows.persist()
+        rows.persist()
+    finally:
+        settings.set(_COALESCE_CACHED, before)
+    try:
+        yield rows
     finally:
         rows.unpersist()

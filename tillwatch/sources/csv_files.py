@@ -28,7 +28,7 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",][^,]*+|)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD}){{{len(TRANSACTION_COLUMNS) - 1}}}\z"
 
 # With no quoting and a separator of Unicode noncharacters, the CSV reader skips the header and keeps lines whole.
-_WHOLE_LINES = {"header": "true", "quote": "", "sep": "﷐﷑"}
+_WHOLE_LINES = {"header": "true", "quote": "", "sep": "\ufdd0\ufdd1"}
 
 
 @dataclass(frozen=True)

@@ -5,7 +5,7 @@ from urllib.parse import parse_qsl, urlsplit
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.errors import SetupError
-from tillwatch.sources.csv_files import CsvFiles
+from tillwatch.sources.csv_files import CsvFiles, read_csv
 from tillwatch.sources.jdbc import SETTINGS_PREFIX, Database, JdbcTable
 from tillwatch.sources.tables import CatalogTable, ParquetTable, Table
 from tillwatch.sources.topics import DEFAULT_TOPIC, FolderTopic, KafkaTopic, Topic
@@ -44,7 +44,10 @@ def open_topic(spark: SparkSession, location: str, batch_size: int | None = None
 
 
 def read_transactions(spark: SparkSession, location: str) -> DataFrame:
-    """The readable records of the raw CSV files at ``csv:PATH``, or else the rows of a table."""
-    if location.startswith("csv:"):
-        return CsvFiles.from_folder(spark, location.removeprefix("csv:")).records()
+    """The readable lines of raw files at ``csv:PATH``, all rows of a CSV export at ``export:PATH``, or a table."""
+    kind, _, path = location.partition(":")
+    if kind == "csv":
+        return CsvFiles.from_folder(spark, path).records()
+    if kind == "export":
+        return read_csv(spark, path)
     return open_table(spark, location).read()

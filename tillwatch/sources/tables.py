@@ -70,6 +70,10 @@ class ParquetTable(Table):
         """Whether the folder exists."""
         return files.exists(self.spark, self.path)
 
+    def was_written(self) -> bool:
+        """Whether the folder, or the record of updates beside it, exists."""
+        return self.exists() or files.exists(self.spark, self._updates)
+
     def read(self, schema: Schema | None = None) -> DataFrame:
         files.require(self.spark, self.path, "table")
         if schema is None:

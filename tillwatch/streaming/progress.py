@@ -56,8 +56,8 @@ class Progress:
 
     def claim(self, table: ParquetTable) -> ParquetTable:
         """Return a table that is written by batch id, unless it was filled under another progress folder."""
-        if table.exists() and not files.exists(table.spark, self._checkpoint):
-            raise SetupError(f"{table.path} exists, but {self.path} has no progress for it; use a new target.")
+        if table.was_written() and not files.exists(table.spark, self._checkpoint):
+            raise SetupError(f"{table.path} was in use, but {self.path} has no progress for it; use a new target.")
         return table
 
     @property
