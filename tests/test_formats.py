@@ -17,6 +17,7 @@ from tillwatch.sources.csv_files import CsvFiles, read_csv, write_csv
 from tillwatch.sources.messages import decode, encode
 
 TROUBLESOME = [" a ", '"', '""', '"a"', 'a"', "\\", '\\"', "a\\", ",", "#a", "\t", "007", "null", "\\N", "😀", "\x00a"]
+TROUBLESOME += ["a\uffffb", ",\uffff", "\ufeffa", "\u2028"]
 LINE_BREAKS = ["\n", "a\r\nb", "\r", "a\r", "\n\n#"]
 
 
@@ -63,6 +64,7 @@ def test_each_faulty_message_gets_the_first_reason_that_applies(spark):
     sound = payload(txn("a"))
     malformed = [None, "", "42", "null", f"[{sound}]", sound[:-1], sound + "x", sound * 2, f"{sound},{sound}"]
     malformed += [f"{sound}]", f"{sound},{sound}]", sound.replace('"', "'"), payload(txn("a"), amount=float("nan"))]
+    malformed += [sound.replace("Northwick", r"\u12"), sound.replace('Northwick"', "\t")]
     missing = ["{}", sound.replace("amount", "Amount"), '{"transaction_id": null}', f'{{"inner": {sound}}}']
     unfit = [{"amount": amount} for amount in ("n/a", "", 1e10, True, [1], "1,0.005")]
     unfit += [{"timestamp": "soon"}, {"timestamp": 20240101}, {"is_fraud": 0.5}, {"is_fraud": True}]

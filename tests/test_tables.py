@@ -63,12 +63,13 @@ def test_a_database_table_is_read_in_even_parts(spark, database):
     assert len(sizes) == database.connections and sum(sizes) == 800 and max(sizes) < 150
 
 
-def test_a_table_made_elsewhere_is_divided_by_predicates_and_keeps_its_columns(spark, database):
+def test_a_table_made_elsewhere_is_divided_by_an_expression_and_keeps_its_columns(spark, database):
     name = new_name()
-    spark.range(10).write.jdbc(database.url, name)
-    table = JdbcTable(spark, database, name, predicates=['MOD("id", 2) = 0', 'MOD("id", 2) = 1'])
-    table.append(spark.range(10, 12))
-    assert rows_of(table.read().groupBy(F.spark_partition_id()).count()) == [(0, 6), (1, 6)]
+    spark.createDataFrame([(None,)], "id bigint").write.jdbc(database.url, name)
+    table = JdbcTable(spark, database, name, shard_by='"id"')
+    table.append(spark.range(-20, 20))
+    assert rows_of(table.read()) == [(number,) for number in [*range(-20, 20), None]]
+    assert table.read().select(F.spark_partition_id()).distinct().count() == database.connections
 
 
 def test_rows_that_a_retried_task_doubled_are_written_anew(spark, database, monkeypatch):

@@ -68,17 +68,20 @@ def _parents(names: DataFrame, dominance: int) -> DataFrame:
     Names meet on hashed signatures instead of being compared in pairs. Only the busiest name of a signature can
     be anyone's parent, so the join has one row per signature on that side.
     """
-    name = F.col("name")
-    established = names.where(F.col("txn_count") >= dominance)
-    longest = established.agg(F.max(F.length(name))).first()[0] or 0
-    whole = F.array(F.xxhash64(F.lit("stem"), name))
-    offered = F.concat(_typo_signatures(name), whole)
-    # Signatures that are longer than every established name can't match, and are not generated.
-    sought = F.concat(_typo_signatures(F.when(F.length(name) <= longest + 1, name)), _stem_signatures(name, longest))
+    name, length = F.col("name"), F.length("name")
+    described = names.withColumns({"digits": F.regexp_replace(name, r"\D", ""), "words": F.size(F.split(name, " "))})
+    established = described.where(F.col("txn_count") >= dominance)
+    longest, most_words = established.agg(F.max(length), F.max("words")).first()
+    offered = F.array_append(_typo_signatures(length >= _MIN_TYPO_LENGTH), F.xxhash64(name))
+    # Signatures of more text than any established name has can't match, and are not generated.
+    sought = F.concat(
+        _typo_signatures(length.between(_MIN_TYPO_LENGTH, (longest or 0) + 1)),
+        _stem_signatures(F.least(F.col("words") - 1, F.lit(most_words or 0))),
+    )
 
     busiest = F.min(F.struct((-F.col("txn_count")).alias("rank"), name, "txn_count")).alias("busiest")
     offers = established.withColumn("signature", F.explode(offered)).groupBy("signature").agg(busiest)
-    searches = materialize(names.withColumn("signature", F.explode(sought)))
+    searches = materialize(described.select(*names.columns, F.explode(sought).alias("signature")))
     return (
         lookup(searches, offers, ["signature"], salt_by="name")
         .where(F.col("busiest.txn_count") >= dominance * F.col("txn_count"))
@@ -87,33 +90,31 @@ def _parents(names: DataFrame, dominance: int) -> DataFrame:
     )
 
 
-def _typo_signatures(name: Column) -> Column:
+def _typo_signatures(eligible: Column) -> Column:
     """Hashes that two names share if one character was dropped, added or replaced, or two neighbours swapped.
 
     A signature is the text on both sides of the slip. The digits take part in each, because names with different
     numbers are different payees.
     """
-    digits = F.regexp_replace(name, r"\D", "")
+    name = F.col("name")
 
     def around(index: Column) -> Column:
         before = F.left(name, index)
         pair = F.sort_array(F.array(F.substring(name, index + 1, 1), F.substring(name, index + 2, 1)))
         return F.array(
-            F.xxhash64(digits, before, F.substr(name, index + 1)),
-            F.xxhash64(digits, before, F.substr(name, index + 2)),
-            F.xxhash64(digits, before, pair, F.substr(name, index + 3)),
+            F.xxhash64("digits", before, F.substr(name, index + 1)),
+            F.xxhash64("digits", before, F.substr(name, index + 2)),
+            F.xxhash64("digits", before, pair, F.substr(name, index + 3)),
         )
 
-    signatures = F.flatten(F.transform(F.sequence(F.lit(0), F.length(name)), around))
-    return F.when(F.length(name) >= _MIN_TYPO_LENGTH, signatures).otherwise(F.array())
+    return F.when(eligible, F.flatten(F.transform(F.sequence(F.lit(0), F.length(name)), around))).otherwise(F.array())
 
 
-def _stem_signatures(name: Column, max_words: int) -> Column:
-    """Hashes of the name's leading words, for every way of cutting words off its end."""
-    most_words = F.least(F.size(F.split(name, " ")) - 1, F.lit(max_words))
+def _stem_signatures(most_words: Column) -> Column:
+    """Hashes of the name's leading words, for every number of them up to ``most_words``."""
     stems = F.transform(
         F.sequence(F.lit(_MIN_STEM_WORDS), most_words),
-        lambda words: F.xxhash64(F.lit("stem"), F.call_function("substring_index", name, F.lit(" "), words)),
+        lambda words: F.xxhash64(F.call_function("substring_index", F.col("name"), F.lit(" "), words)),
     )
     return F.when(most_words >= _MIN_STEM_WORDS, stems).otherwise(F.array())
 

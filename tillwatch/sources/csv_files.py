@@ -9,21 +9,23 @@ from tillwatch.functions.barrier import evaluated_once
 from tillwatch.functions.times import ISO_MICROSECONDS
 from tillwatch.operators.cleaning import accepted, conform_types
 from tillwatch.operators.skew import rows_with_keys
-from tillwatch.schema import TRANSACTION, TRANSACTION_AS_TEXT, TRANSACTION_COLUMNS
+from tillwatch.schema import TRANSACTION, TRANSACTION_COLUMNS
 from tillwatch.sources import files
 from tillwatch.sources.tables import write_counted
 
 WRONG_FIELD_COUNT = "wrong_field_count"
 
-_DIALECT = {
+_FILE_OPTIONS = {
+    "header": "true",
+    "lineSep": "\n",
     "escape": '"',
+    "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": ISO_MICROSECONDS,
 }
-_FILE_OPTIONS = {**_DIALECT, "header": "true", "lineSep": "\n", "emptyValue": ""}
 
-# Spark's parser closes an unclosed quote silently, so the shape of a line is checked by pattern.
+# A field is quoted, or starts with anything but a quote, or is empty.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",][^,]*+|)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD}){{{len(TRANSACTION_COLUMNS) - 1}}}\z"
 
@@ -46,10 +48,13 @@ class CsvFiles:
     def from_folder(cls, spark: SparkSession, path: str) -> "CsvFiles":
         """The files at a path or glob, subfolders included. Blank lines are skipped. See ``file_id_of`` for ids."""
         files.require(spark, path, "CSV input")
-        text = spark.read.options(recursiveFileLookup=True, **_WHOLE_LINES).csv(path, "line_text string")
-        lines = text.select(file_id_of(F.col("_metadata.file_path")), "_metadata.file_path", "line_text")
+        file_path = F.col("_metadata.file_path")
+        # The one column is named as the expected header, so that Spark warns of each file that has another.
+        header = ",".join(TRANSACTION_COLUMNS)
+        text = spark.read.options(recursiveFileLookup=True, **_WHOLE_LINES).csv(path, f"`{header}` string")
+        lines = text.select(file_id_of(file_path), file_path, F.col(header).alias("line_text"))
         listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-        return cls(lines, listing.select(file_id_of(F.col("_metadata.file_path"))).distinct())
+        return cls(lines, listing.select(file_id_of(file_path)).distinct())
 
     @classmethod
     def from_lines(cls, numbered_lines: DataFrame) -> "CsvFiles":
@@ -65,9 +70,14 @@ class CsvFiles:
 
         An empty field is null. Text keeps its white space and leading zeros.
         """
-        line = F.col("line_text")
-        fields = F.when(line.rlike(_RECORD), F.from_csv(line, TRANSACTION_AS_TEXT, _DIALECT))
-        split = self.lines.withColumn("fields", evaluated_once(fields))
+        parts = F.col("parts")
+        named = [_unquoted(F.get(parts, index)).alias(name) for index, name in enumerate(TRANSACTION_COLUMNS)]
+        fields = F.when(F.size(parts) == len(TRANSACTION_COLUMNS), F.struct(*named))
+        split = (
+            self.lines.withColumn("parts", evaluated_once(_split(F.col("line_text"))))
+            .withColumn("fields", evaluated_once(fields))
+            .drop("parts")
+        )
         return conform_types(split, "fields", F.when(F.col("fields").isNull(), WRONG_FIELD_COUNT))
 
     def records(self) -> DataFrame:
@@ -111,6 +121,20 @@ def read_csv_per_file(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, f"{TRANSACTION}, file_id bigint").select("file_id", *TRANSACTION_COLUMNS)
 
 
+def _split(line: Column) -> Column:
+    """The line's fields with their quotes; null if it has quotes and isn't nine well-formed fields.
+
+    ``from_csv`` would close an unclosed quote silently, and lets a U+FFFF in one line garble the lines after it.
+    """
+    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), quoted_fields)
+
+
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+
+
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
     files.require(spark, path, "CSV files")
     return spark.read.options(multiLine=True, mode="FAILFAST", **_FILE_OPTIONS).csv(path, schema)

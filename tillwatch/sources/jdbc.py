@@ -1,7 +1,7 @@
 """Tables in a relational database."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
@@ -59,18 +59,25 @@ class JdbcTable(Table):
 
     Tables created here get one extra column, ``read_shard``, a hash of the row's first column. Readers divide the
     table by it, which stays even where ranges of time or amount would not, and never see it. To divide a table
-    that was created elsewhere, give ``predicates``: SQL conditions of which each row meets exactly one.
+    that was created elsewhere, give ``shard_by``: an integer expression in the database's own SQL, such as
+    ``hashtext(transaction_id)``.
     """
 
     database: Database
     name: str
-    predicates: Sequence[str] = ()
+    shard_by: str | None = None
 
     def read(self, schema: Schema | None = None) -> DataFrame:
-        rows = self._scan(self.name, self.predicates)
-        if SHARD in rows.columns and not self.predicates:
+        readers = self.database.connections
+        rows = self._scan(self.name)
+        if self.shard_by:
+            part = f"COALESCE(ABS(MOD({self.shard_by}, {readers})), 0)"
+            rows = self._scan(self.name, [f"{part} = {reader}" for reader in range(readers)])
+        elif SHARD in rows.columns:
             ranges = {"partitionColumn": SHARD, "lowerBound": "0", "upperBound": str(_SHARDS)}
-            rows = self._scan(self.name, numPartitions=str(self.database.connections), **ranges)
+            rows = self._scan(self.name, numPartitions=str(readers), **ranges)
+        else:
+            log.warning("Table %s is read over one connection; give shard_by to divide it", self.name)
         return rows.drop(SHARD) if schema is None else cast_to(rows, schema)
 
     def create_if_absent(self, schema: Schema) -> None:
@@ -98,10 +105,9 @@ class JdbcTable(Table):
             log.warning("Table %s holds %d rows after %d were sent", self.name, stored, sent)
         raise DataError(f"Table {self.name} didn't hold the rows sent to it after {_WRITE_ATTEMPTS} attempts")
 
-    def _scan(self, relation: str, predicates: Sequence[str] = (), **options: str) -> DataFrame:
+    def _scan(self, relation: str, predicates: list[str] | None = None, **options: str) -> DataFrame:
         properties = {**self.database.options, **options}
-        conditions = list(predicates) or None
-        return self.spark.read.jdbc(self.database.url, relation, predicates=conditions, properties=properties)
+        return self.spark.read.jdbc(self.database.url, relation, predicates=predicates, properties=properties)
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         limited = rows.write.option("numPartitions", self.database.connections)

@@ -12,15 +12,16 @@ from tillwatch.sources.topics import DEFAULT_TOPIC, FolderTopic, KafkaTopic, Top
 
 
 def open_table(spark: SparkSession, location: str) -> Table:
-    """``db:NAME`` in the session's database, ``catalog:NAME[?buckets=N]``, or else the path of a Parquet folder."""
+    """``db:NAME[?shard_by=SQL]`` in the session's database, ``catalog:NAME[?buckets=N]``, or a Parquet folder."""
     parts = urlsplit(location)
+    options = dict(parse_qsl(parts.query))
     if parts.scheme == "db":
         database = Database.from_session(spark)
         if database is None:
             raise SetupError(f"{location} needs the setting {SETTINGS_PREFIX}url.")
-        return JdbcTable(spark, database, parts.path)
+        return JdbcTable(spark, database, parts.path, options.get("shard_by"))
     if parts.scheme == "catalog":
-        buckets = dict(parse_qsl(parts.query)).get("buckets")
+        buckets = options.get("buckets")
         return CatalogTable(spark, parts.path, int(buckets) if buckets else None)
     return ParquetTable(spark, location)
 

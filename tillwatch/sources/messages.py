@@ -1,5 +1,8 @@
 """The message format of the transaction topic: one JSON object with the nine transaction keys."""
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,8 +34,11 @@ def with_fields(messages: DataFrame) -> DataFrame:
     sealed = F.concat(F.lit("["), payload, F.lit(',{"transaction_id":"'), seal, F.lit('"}]'))
     elements = F.from_json(sealed, f"array<struct<{TRANSACTION_AS_TEXT}>>", _STRICT_JSON)
     parsed = messages.withColumn("fields", evaluated_once(elements))
-    intact = (F.size("fields") == 2) & (F.get("fields", 1)["transaction_id"] == seal)
     fields = F.get("fields", 0)
+    nothing_follows = (F.size("fields") == 2) & (F.get("fields", 1)["transaction_id"] == seal)
+    # from_json also reads text with a broken escape as null, so a payload with a null field is checked once more.
+    no_nulls = reduce(operator.and_, (fields[name].isNotNull() for name in TRANSACTION_COLUMNS))
+    intact = nothing_follows & (no_nulls | F.json_object_keys(payload).isNotNull())
     exact = fields.withField("amount", _exact_amount(payload, fields["amount"]))
     return parsed.withColumn("fields", evaluated_once(F.when(intact, exact)))
 
