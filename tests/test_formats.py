@@ -17,7 +17,7 @@ from tillwatch.sources.csv_files import CsvFiles, read_csv, write_csv
 from tillwatch.sources.messages import decode, encode
 
 TROUBLESOME = [" a ", '"', '""', '"a"', 'a"', "\\", '\\"', "a\\", ",", "#a", "\t", "007", "null", "\\N", "😀", "\x00a"]
-TROUBLESOME += ["a\uffffb", ",\uffff", "\ufeffa", "\u2028"]
+TROUBLESOME += ["a\uffffb", ",\uffff", "\ufeffa", "\u2028", '"\x00']
 LINE_BREAKS = ["\n", "a\r\nb", "\r", "a\r", "\n\n#"]
 
 

@@ -19,6 +19,7 @@ _FILE_OPTIONS = {
     "header": "true",
     "lineSep": "\n",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -29,8 +30,8 @@ _FILE_OPTIONS = {
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",][^,]*+|)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD}){{{len(TRANSACTION_COLUMNS) - 1}}}\z"
 
-# With no quoting and a separator of Unicode noncharacters, the CSV reader skips the header and keeps lines whole.
-_WHOLE_LINES = {"header": "true", "quote": "", "sep": "\ufdd0\ufdd1"}
+# With Unicode noncharacters for quote and separator, the CSV reader skips the header and keeps lines whole.
+_WHOLE_LINES = {"header": "true", "quote": "\ufdd2", "sep": "\ufdd0\ufdd1"}
 
 
 @dataclass(frozen=True)
