@@ -10,7 +10,6 @@ from tests.made_up import frame, txn
 from tillwatch import scratch
 from tillwatch.errors import SetupError
 from tillwatch.jobs.staging import insert_absent
-from tillwatch.operators import skew
 from tillwatch.operators.dedup import first_unseen
 from tillwatch.schema import STAGED_TRANSACTION
 from tillwatch.sources.jdbc import Database, JdbcTable
@@ -83,8 +82,7 @@ def test_rows_that_a_retried_task_doubled_are_written_anew(spark, database, monk
     assert table.replace(spark.range(5)) == table.read().count() == 5
 
 
-def test_a_bucketed_history_is_not_shuffled_for_a_large_batch(spark, monkeypatch):
-    monkeypatch.setattr(skew, "BROADCAST_KEYS", 0)
+def test_a_bucketed_history_is_not_shuffled_for_a_large_batch(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     history = CatalogTable(session, new_name(), buckets=4)

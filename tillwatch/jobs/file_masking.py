@@ -10,7 +10,7 @@ from tillwatch.functions.predicates import has
 from tillwatch.jobs.reporting import report
 from tillwatch.operators.cleaning import accepted
 from tillwatch.operators.masking import PASSED, leak_verdict, mask_beside_source
-from tillwatch.operators.skew import lookup, rows_with_keys
+from tillwatch.operators.skew import lookup, rows_with_keys, value_and_task
 from tillwatch.schema import TRANSACTION_COLUMNS
 from tillwatch.scratch import cached, materialize
 from tillwatch.sources.csv_files import CsvFiles, read_csv_per_file, write_csv_per_file
@@ -63,7 +63,7 @@ def mask_files(raw: CsvFiles, output: MaskedFolder, *, keep_other_files: bool =
         verdicts = output.verdicts.read(all_files.schema)
 
         safe_files = verdicts.where(F.col("verdict") == PASSED).select("file_id")
-        masked = rows_with_keys(records, safe_files, salt_by=F.spark_partition_id())
+        masked = rows_with_keys(records, safe_files, salt_by=value_and_task("transaction_id"))
         masked_count = write_csv_per_file(masked, output.csv_path, keep_other_files=keep_other_files)
         _set_aside(lines.where(rejected).drop(*TRANSACTION_COLUMNS), output, verdicts if keep_other_files else None)
 
@@ -78,6 +78,6 @@ def _set_aside(lines: DataFrame, output: MaskedFolder, only_files: DataFrame | N
     """Replace the rejected lines: all of them, or those of ``only_files``."""
     if only_files is not None and output.rejected_lines.exists():
         earlier = output.rejected_lines.read(lines.schema)
-        others = lookup(earlier, only_files, ["file_id"], "left_anti", salt_by=F.spark_partition_id())
+        others = lookup(earlier, only_files, ["file_id"], "left_anti", salt_by=value_and_task("line_text"))
         lines = lines.unionByName(materialize(others))
     output.rejected_lines.replace(lines)

@@ -15,7 +15,7 @@ from tillwatch.jobs.rebuild import AnalyticsTables, rebuild_analytics
 from tillwatch.jobs.reporting import report
 from tillwatch.operators.masking import PASSED
 from tillwatch.operators.quality import FRAUD_RATE_CHECK, failed_checks
-from tillwatch.operators.skew import rows_with_keys
+from tillwatch.operators.skew import rows_with_keys, value_and_task
 from tillwatch.sources.csv_files import CsvFiles
 from tillwatch.sources.tables import ParquetTable, Table, cast_to
 
@@ -94,7 +94,7 @@ def _rebuild_stage(staging: Table, tables: AnalyticsTables, journal: RunJournal)
 
 def _gate_stage(output: MaskedFolder, journal: RunJournal) -> None:
     waiting = journal.runs(REBUILT, GATE_FAILED)
-    written = rows_with_keys(output.read(), waiting.select("file_id"), salt_by=F.spark_partition_id())
+    written = rows_with_keys(output.read(), waiting.select("file_id"), salt_by=value_and_task("transaction_id"))
     checked = written.groupBy("file_id").agg(F.count("*").alias("checked_rows"), failed_checks().alias("failures"))
     # A file without records breaks no row rule, but has no fraud rate.
     failures = F.when(F.col("checked_rows").isNull(), FRAUD_RATE_CHECK).otherwise(F.col("failures"))

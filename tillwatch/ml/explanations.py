@@ -58,9 +58,7 @@ def typical_inputs(model: FraudModel, examples: DataFrame) -> dict[str, object]:
     """A typical transaction: the median of each number that the model reads, and the most frequent category."""
     numbers = [name for name in model.inputs if isinstance(examples.schema[name].dataType, NumericType)]
     medians = examples.agg(F.count("*"), *[F.percentile_approx(name, 0.5).alias(name) for name in numbers]).first()
-    return {
-        name: medians[name] if name in numbers else _most_frequent(examples, name) for name in model.inputs
-    }
+    return {name: medians[name] if name in numbers else _most_frequent(examples, name) for name in model.inputs}
 
 
 def explain(model: FraudModel, transactions: DataFrame, baseline: Mapping[str, object]) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.operators import skew
+from tillwatch.operators.skew import fits_broadcast
 from tillwatch.scratch import materialize
 
 ID = ("transaction_id",)
@@ -30,10 +30,9 @@ def drop_rare_repeats(rows: DataFrame, order: Sequence[str], keys: Sequence[str]
     """
     hashes = rows.groupBy(F.xxhash64(*keys).alias(_HASH)).count()
     repeated = materialize(hashes.where(F.col("count") > 1).select(_HASH))
-    repeated_count = repeated.count()
-    if repeated_count == 0:
+    if repeated.isEmpty():
         return rows
-    if repeated_count > skew.BROADCAST_KEYS:
+    if not fits_broadcast(repeated):
         return first_per_key(rows, order, keys)
     suspect = F.xxhash64(*keys) == F.col(_HASH)
     unique, suspects = (rows.join(F.broadcast(repeated), suspect, how) for how in ("left_anti", "left_semi"))
@@ -47,7 +46,7 @@ def first_unseen(batch: DataFrame, stored: DataFrame, order: Sequence[str], keys
     them first, so that a long history isn't shuffled for every short batch. The batch is read more than once.
     """
     stored_keys = stored.select(*keys)
-    if batch.count() <= skew.BROADCAST_KEYS:
-        hashes = F.broadcast(batch.select(F.xxhash64(*keys).alias(_HASH)))
-        stored_keys = stored_keys.join(hashes, F.xxhash64(*keys) == F.col(_HASH), "left_semi")
+    hashes = batch.select(F.xxhash64(*keys).alias(_HASH))
+    if fits_broadcast(hashes):
+        stored_keys = stored_keys.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col(_HASH), "left_semi")
     return first_per_key(batch, order, keys).join(stored_keys, list(keys), "left_anti").select(*batch.columns)

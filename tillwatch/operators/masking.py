@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.errors import MaskingLeakError
 from tillwatch.functions.masks import account_token, name_token
-from tillwatch.operators.skew import lookup
+from tillwatch.operators.skew import lookup, value_and_task
 
 ACCOUNTS_NOT_MASKED = "accounts_not_masked"
 NAMES_NOT_MASKED = "names_not_masked"
@@ -35,9 +35,7 @@ def mask_beside_source(transactions: DataFrame) -> DataFrame:
 def pair_with_source(masked: DataFrame, source: DataFrame) -> DataFrame:
     """Add ``source``: the name and account of the source row with the same ``row_id``, or null if there is none."""
     originals = source.select("row_id", F.struct("account_number", "user_name").alias("source"))
-    # A masked row can repeat without limit and has no id of its own, so its copies are told apart by their task.
-    salt = F.struct("account_number", F.spark_partition_id())
-    return lookup(masked, originals, ["row_id"], "left", salt_by=salt)
+    return lookup(masked, originals, ["row_id"], "left", salt_by=value_and_task("account_number"))
 
 
 def leak_verdict() -> Column:

@@ -31,13 +31,9 @@ class Change(NamedTuple):
 def with_positions(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add each row's ``position`` within its key, counting from 1, and the key's ``group_size``."""
     sliced, hot = slice_hot_keys(rows, keys, order)
-    inherited = hot.groupBy(*keys, SLICE).agg(F.count("*").alias("size")).withColumn(
-        _INHERITED,
-        F.struct(
-            F.sum("size").over(_earlier_slices(keys)).alias("offset"),
-            F.sum("size").over(_all_slices(keys)).alias("size"),
-        ),
-    )
+    sizes = hot.groupBy(*keys, SLICE).agg(F.count("*").alias("size"))
+    offset, size = F.sum("size").over(_earlier_slices(keys)), F.sum("size").over(_all_slices(keys))
+    inherited = sizes.withColumn(_INHERITED, F.struct(offset.alias("offset"), size.alias("size")))
     within = _within_slice(keys, order)
     whole_slice = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     local = sliced.withColumns({"position": F.row_number().over(within), "group_size": F.count("*").over(whole_slice)})

@@ -58,6 +58,17 @@ class HotKeys:
         return joined.drop(_SALT)
 
 
+def value_and_task(column: str) -> Column:
+    """A salt for rows without an id. Copies of a value are told apart by the task that reads them, even if retried."""
+    return F.struct(column, F.spark_partition_id())
+
+
+def fits_broadcast(keys: DataFrame) -> bool:
+    """Whether a table of 8-byte keys is short enough to broadcast, in a session that allows broadcast joins."""
+    allowed = not keys.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return allowed and keys.count() <= BROADCAST_KEYS
+
+
 def bounded_sample(rows: DataFrame, fan_out: int = 1) -> DataFrame:
     """A sample that is limited by the size of the cluster, and smaller if each row will become ``fan_out`` rows."""
     spark = rows.sparkSession
@@ -94,7 +105,7 @@ def rows_with_keys(rows: DataFrame, wanted: DataFrame, *, salt_by: Column | str)
 
     The keys are broadcast if there are few enough of them, so that ``rows`` needn't be shuffled.
     """
-    if wanted.count() <= BROADCAST_KEYS:
+    if fits_broadcast(wanted):
         kept = rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
     else:
         kept = lookup(rows, wanted, wanted.columns, "left_semi", salt_by=salt_by)

@@ -77,11 +77,12 @@ def amount_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 AMOUNT_THRESHOLD_CURVE_SQL = f"""
-    SELECT DISTINCT amount AS threshold, count(*) OVER w AS flagged, {FRAUDS} OVER w AS caught,
-           (sum(amount * is_fraud) OVER w)::DECIMAL(22,2) AS caught_amount, caught / flagged AS precision,
-           caught / greatest({FRAUDS} OVER (), 1) AS recall,
-           (flagged - caught) / greatest(count(*) FILTER (is_fraud = 0) OVER (), 1) AS false_positive_rate
-    FROM {PAYMENTS} WHERE is_fraud IN (0, 1) WINDOW w AS (ORDER BY amount DESC)
+    SELECT amount AS threshold, (sum(n) OVER w)::BIGINT AS flagged, (sum(frauds) OVER w)::BIGINT AS caught,
+           (sum(amount * frauds) OVER w)::DECIMAL(22,2) AS caught_amount, caught / flagged AS precision,
+           caught / greatest(sum(frauds) OVER (), 1) AS recall,
+           (flagged - caught) / greatest(sum(n - frauds) OVER (), 1) AS false_positive_rate
+    FROM (SELECT amount, count(*) AS n, {FRAUDS} AS frauds FROM {PAYMENTS} WHERE is_fraud IN (0, 1) GROUP BY amount)
+    WINDOW w AS (ORDER BY amount DESC)
 """
 
 

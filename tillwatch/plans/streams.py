@@ -95,7 +95,7 @@ STREAM_VELOCITY_ALERTS_SQL = f"""
                   AS after_pause
         FROM {PAYMENTS} WHERE account_number IS NOT NULL AND timestamp IS NOT NULL
     ), numbered AS (
-        SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY account_number ORDER BY timestamp) AS burst
+        SELECT *, sum(if(after_pause, 1, 0)) OVER (PARTITION BY account_number ORDER BY timestamp) AS burst
         FROM paused
     )
     SELECT account_number, min(timestamp) AS first_at, max(timestamp) AS last_at, count(*) AS txn_count,

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.errors import SetupError
+from tillwatch.session import setting
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
@@ -51,22 +52,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a block. Their lineage stays, so lost blocks are recomputed."""
     # By default a cached plan keeps every shuffle partition, so a short batch would be written as that many files.
-    with _setting(rows.sparkSession, _COALESCE_CACHED, "true"):
+    with setting(rows.sparkSession, _COALESCE_CACHED, "true"):
         rows.persist()
     try:
         yield rows
     finally:
         rows.unpersist()
-
-
-@contextmanager
-def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, before)

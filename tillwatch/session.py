@@ -1,6 +1,7 @@
-"""The Spark session of the command line. Library functions work with any session the caller brings."""
+"""The command line's Spark session, and short-lived settings. Library functions work with any session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -18,3 +19,17 @@ _SETTINGS = {
 def build_session(app_name: str = "tillwatch", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master, memory and shuffle width are left to ``spark-submit`` or ``settings``."""
     return SparkSession.builder.appName(app_name).config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a session setting another value for the length of a block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)

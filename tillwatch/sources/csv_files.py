@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.barrier import evaluated_once
 from tillwatch.functions.times import ISO_MICROSECONDS
 from tillwatch.operators.cleaning import accepted, conform_types
-from tillwatch.operators.skew import rows_with_keys
+from tillwatch.operators.skew import rows_with_keys, value_and_task
 from tillwatch.schema import TRANSACTION, TRANSACTION_COLUMNS
 from tillwatch.sources import files
 from tillwatch.sources.tables import write_counted
@@ -64,7 +64,7 @@ class CsvFiles:
 
     def only(self, file_ids: DataFrame) -> "CsvFiles":
         """The files with the given ids."""
-        return CsvFiles(rows_with_keys(self.lines, file_ids, salt_by=F.spark_partition_id()), file_ids)
+        return CsvFiles(rows_with_keys(self.lines, file_ids, salt_by=value_and_task("line_text")), file_ids)
 
     def parsed(self) -> DataFrame:
         """Every line with its typed fields, or with a ``reject_reason``: ``wrong_field_count`` or ``bad_value``.

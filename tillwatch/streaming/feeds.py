@@ -15,12 +15,14 @@ from tillwatch.operators.masking import mask
 from tillwatch.operators.skew import lookup
 from tillwatch.schema import ARRIVAL_ORDER, MESSAGE_POSITION, TRANSACTION_COLUMNS
 from tillwatch.scratch import cached
+from tillwatch.session import setting
 from tillwatch.sources.messages import decode, with_fields
 from tillwatch.sources.tables import ParquetTable, Table, empty_frame
 from tillwatch.streaming.ingest import decoded, store_rejects
 from tillwatch.streaming.progress import Progress
 
 _ADMISSION = "transaction_id string, admitted_at bigint"
+_ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
@@ -102,9 +104,9 @@ def start_retry_filter(messages: DataFrame, path: str, progress: Progress, memor
 def start_exact_dedup(messages: DataFrame, path: str, progress: Progress) -> StreamingQuery:
     """Append the first message of each id, remembering all ids in Spark's state store.
 
-    A batch costs the same however long the history is, which suits short intervals, but the state grows for ever:
-    use the RocksDB state store. It is an aggregation rather than ``dropDuplicates`` so that the earliest copy in a
-    batch wins and copies are combined before the shuffle.
+    A batch costs the same however long the history is, which suits short intervals, but the state keeps a message
+    per id for ever, so it is held on disk in RocksDB. It is an aggregation rather than ``dropDuplicates`` so that
+    the earliest copy in a batch wins and copies are combined before the shuffle.
     """
     feed = progress.claim(ParquetTable(messages.sparkSession, path))
     identified = _identified(messages)
@@ -117,7 +119,8 @@ def start_exact_dedup(messages: DataFrame, path: str, progress: Progress) -> Str
         .where(F.col("batch_time") == F.current_timestamp())
         .select(*identified.columns)
     )
-    return progress.for_each_batch(new_ids, lambda batch, batch_id: _append(feed, batch_id, batch), "update")
+    with setting(messages.sparkSession, "spark.sql.streaming.stateStore.providerClass", _ROCKSDB_STATE):
+        return progress.for_each_batch(new_ids, lambda batch, batch_id: _append(feed, batch_id, batch), "update")
 
 
 def _identified(messages: DataFrame) -> DataFrame:
