@@ -70,6 +70,8 @@ def test_times_are_real_iso_times_converted_to_utc(evaluate):
     unfit = ["2024", "10:15", "now", "2024-1-1", "2023-02-29T00:00:00", "2024-01-01T25:00:00", "2024-01-01T10:00 UTC"]
     expected = {
         **{f"2024-03-10{rest}": in_a_daylight_saving_gap for rest in spellings},
+        "20240310T080000+0530": in_a_daylight_saving_gap,
+        "2024-03-10T02:30:00,5": datetime(2024, 3, 10, 2, 30, 0, 500_000),
         "2024-03-10": datetime(2024, 3, 10),
         "1969-12-31T23:59:59.999999": datetime(1969, 12, 31, 23, 59, 59, 999999),
         **dict.fromkeys([*unfit, "2024-01-01T10:00:00+25:00", None]),

@@ -36,20 +36,27 @@ def cleaning_funnel(file_rows: DataFrame) -> DataFrame:
 
 def conflicting_retries(file_rows: DataFrame) -> DataFrame:
     """Transactions that were delivered more than once, and how far their copies disagree."""
-    return (
-        file_rows.where(has("transaction_id"))
+    identified = file_rows.where(has("transaction_id"))
+    # Two distinct counts in one aggregation would shuffle every row three times, at full width.
+    deliveries = identified.groupBy("transaction_id").agg(
+        F.count("*").alias("copies"),
+        F.count_distinct("file_id").alias("file_count"),
+        F.min("row_id").alias("first_row_id"),
+        F.max("row_id").alias("last_row_id"),
+    )
+    versions = (
+        identified.select(*TRANSACTION_COLUMNS)
+        .distinct()
         .groupBy("transaction_id")
         .agg(
-            F.count("*").alias("copies"),
-            F.count_distinct("file_id").alias("file_count"),
-            F.count_distinct(F.struct(*VALUE_COLUMNS)).alias("versions"),
-            F.min("row_id").alias("first_row_id"),
-            F.max("row_id").alias("last_row_id"),
+            F.count("*").alias("versions"),
             (F.max("amount") - F.min("amount")).alias("amount_spread"),
             (~F.max("is_fraud").eqNullSafe(F.min("is_fraud"))).alias("label_conflict"),
         )
-        .where(F.col("copies") > 1)
     )
+    retried = deliveries.where(F.col("copies") > 1).join(versions, "transaction_id")
+    counts, row_ids = ["copies", "file_count", "versions"], ["first_row_id", "last_row_id"]
+    return retried.select("transaction_id", *counts, *row_ids, "amount_spread", "label_conflict")
 
 
 def reconcile(file_rows: DataFrame, staged: DataFrame) -> DataFrame:

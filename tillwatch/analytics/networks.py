@@ -10,8 +10,11 @@ from tillwatch.operators.components import connected_groups
 from tillwatch.operators.skew import find_hot_keys, lookup
 from tillwatch.schema import MONEY_TOTAL
 from tillwatch.scratch import materialize
+from tillwatch.session import setting
 
 _ITERATIONS_PER_PLAN = 5
+# Where each task's part of the scores is measured to be below this size, the pairs needn't be sorted for the join.
+_HASH_JOIN_LIMIT = "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold"
 
 
 def fraud_rings(transactions: DataFrame) -> DataFrame:
@@ -60,7 +63,8 @@ def propagate_risk(transactions: DataFrame, iterations: int = 10, own_weight: fl
         merchants = from_accounts.groupBy("merchant").agg(neighbour_mean.alias("risk_score"))
         # The iterations of one plan share their two shuffles of the pairs, so the lineage is cut only now and then.
         if iteration % _ITERATIONS_PER_PLAN == 0 or iteration == iterations:
-            merchants = materialize(merchants)
+            with setting(pairs.sparkSession, _HASH_JOIN_LIMIT, "64m"):
+                merchants = materialize(merchants)
         from_merchants = hot_merchants.join(pairs, merchants, salt_by="account_number")
         accounts = from_merchants.groupBy("account_number").agg(blended.alias("risk_score"))
 

@@ -16,8 +16,7 @@ NAME_CHARACTERS = 8
 
 def account_token(account: Column | str) -> Column:
     """``ACC_`` and the leading hex digits of the account's SHA-256. Nothing is trimmed; null stays null."""
-    digest = F.unhex(F.substring(F.sha2(account, 256), 1, ACCOUNT_DIGITS))
-    return F.concat(F.lit(ACCOUNT_PREFIX), F.hex(digest))
+    return F.concat(F.lit(ACCOUNT_PREFIX), F.upper(F.substring(F.sha2(account, 256), 1, ACCOUNT_DIGITS)))
 
 
 def name_token(transaction_id: Column | str) -> Column:

@@ -12,10 +12,11 @@ from tillwatch.schema import TRANSACTION_TYPES
 
 _NUMBER = r"\A\s*[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d{1,4})?\s*\z"
 _INTEGER = r"\A\s*[+-]?\d+\s*\z"
-_OFFSET = r"Z|[+-]\d{2}(:?\d{2})?"
-_ISO_TIME = rf"\A(?!0000)\d{{4}}-\d{{2}}-\d{{2}}([T ]\d{{2}}:\d{{2}}(:\d{{2}}(\.\d+)?)?({_OFFSET})?)?\z"
-_ENDS_IN_OFFSET = rf"\A.{{16,}}({_OFFSET})\z"
-_MINUTES_THEN_OFFSET = r"\A(.{16})(?=[Z+-])"
+_OFFSET = r"(Z|[+-]\d\d(:?\d\d)?)"
+_EXTENDED_TIME = rf"\A(?!0000)\d\d\d\d-\d\d-\d\d([T ]\d\d:\d\d(:\d\d([.,]\d+)?)?{_OFFSET}?)?\z"
+_BASIC_TIME = rf"\A(?!0000)(\d\d\d\d)(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d([.,]\d+)?{_OFFSET}?)\z"
+_ENDS_IN_OFFSET = rf":\d\d([.,]\d+)?{_OFFSET}\z"
+_OFFSET_WITHOUT_SECONDS = r"(?<=[T ]\d\d:\d\d)(?=[Z+-])"
 
 
 def parse_amount(text: Column) -> Column:
@@ -30,9 +31,14 @@ def parse_label(text: Column) -> Column:
 
 def parse_time(text: Column) -> Column:
     """An ISO-8601 date or time, converted to UTC. A time without an offset is taken to be UTC already."""
-    in_utc = utc_clock(F.regexp_replace(text, _MINUTES_THEN_OFFSET, "$1:00").try_cast("timestamp"))
-    parsed = F.when(text.rlike(_ENDS_IN_OFFSET), in_utc).otherwise(text.try_cast("timestamp_ntz"))
-    return F.when(text.rlike(_ISO_TIME), parsed)
+    with_separators = F.regexp_replace(text, _BASIC_TIME, "$1-$2-$3T$4:$5:$6")
+    return F.when(text.rlike(_EXTENDED_TIME), _in_utc(text)).when(text.rlike(_BASIC_TIME), _in_utc(with_separators))
 
 
 PARSERS = {"amount": parse_amount, "timestamp": parse_time, "is_fraud": parse_label}
+
+
+def _in_utc(extended_time: Column) -> Column:
+    text = F.replace(extended_time, F.lit(","), F.lit("."))
+    instant = F.regexp_replace(text, _OFFSET_WITHOUT_SECONDS, ":00").try_cast("timestamp")
+    return F.when(text.rlike(_ENDS_IN_OFFSET), utc_clock(instant)).otherwise(text.try_cast("timestamp_ntz"))

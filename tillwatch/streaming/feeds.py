@@ -1,4 +1,4 @@
-"""Streams that append rows to a feed. Each batch writes its own ``batch_id`` folder, so a replay repeats no row."""
+"""Streams that append rows to a feed. A replayed batch replaces its own earlier output, so no row repeats."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
