@@ -10,10 +10,10 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from tests.comparing import assert_same_rows, rows_of
-from tests.made_up import HEADER, csv_line, frame, message, payload, txn, write_csv_file
+from tests.made_up import HEADER, csv_line, file_rows, frame, message, payload, txn, write_csv_file
 from tillwatch.errors import MissingInputError
 from tillwatch.schema import CSV_LINE, MESSAGE, TRANSACTION, TRANSACTION_COLUMNS
-from tillwatch.sources.csv_files import CsvFiles, read_csv, write_csv
+from tillwatch.sources.csv_files import CsvFiles, read_csv, write_csv, write_csv_per_file
 from tillwatch.sources.messages import decode, encode
 
 TROUBLESOME = [" a ", '"', '""', '"a"', 'a"', "\\", '\\"', "a\\", ",", "#a", "\t", "007", "null", "\\N", "😀", "\x00a"]
@@ -120,6 +120,12 @@ def test_a_folder_is_read_file_by_file_and_a_bad_line_spoils_only_itself(spark,
     assert raw.file_ids.count() == 3
 
 
+def test_scattered_rows_of_a_file_are_written_together(spark, tmp_path):
+    scattered = file_rows(spark, [txn("a", file_id=number % 3) for number in range(60)]).repartition(4)
+    assert write_csv_per_file(scattered, str(tmp_path / "files")) == 60
+    assert len(list(tmp_path.rglob("part-*.csv"))) == 3
+
+
 def test_a_missing_folder_is_reported_by_name(spark, tmp_path):
     with pytest.raises(MissingInputError, match="nowhere"):
         CsvFiles.from_folder(spark, str(tmp_path / "nowhere"))

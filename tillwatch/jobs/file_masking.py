@@ -64,7 +64,9 @@ def mask_files(raw: CsvFiles, output: MaskedFolder, *, keep_other_files: bool =
 
         safe_files = verdicts.where(F.col("verdict") == PASSED).select("file_id")
         masked = rows_with_keys(records, safe_files, salt_by=value_and_task("transaction_id"))
-        masked_count = write_csv_per_file(masked, output.csv_path, keep_other_files=keep_other_files)
+        masked_count = write_csv_per_file(
+            masked, output.csv_path, keep_other_files=keep_other_files, in_file_order=raw.in_file_order
+        )
         _set_aside(lines.where(rejected).drop(*TRANSACTION_COLUMNS), output, verdicts if keep_other_files else None)
 
     leaking = file_count - safe_files.count()

@@ -39,11 +39,13 @@ class CsvFiles:
     """Incoming files with one record per line, so that a stray quote spoils one line and large files can be split.
 
     ``lines`` has ``file_id`` and ``line_text`` for each line after a header, and a column that locates the line.
-    ``file_ids`` also lists the files that have only a header.
+    ``file_ids`` also lists the files that have only a header. ``in_file_order`` holds if each task reads the lines
+    of only a few files.
     """
 
     lines: DataFrame
     file_ids: DataFrame
+    in_file_order: bool = False
 
     @classmethod
     def from_folder(cls, spark: SparkSession, path: str) -> "CsvFiles":
@@ -55,7 +57,7 @@ class CsvFiles:
         text = spark.read.options(recursiveFileLookup=True, **_WHOLE_LINES).csv(path, f"`{header}` string")
         lines = text.select(file_id_of(file_path), file_path, F.col(header).alias("line_text"))
         listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-        return cls(lines, listing.select(file_id_of(file_path)).distinct())
+        return cls(lines, listing.select(file_id_of(file_path)).distinct(), in_file_order=True)
 
     @classmethod
     def from_lines(cls, numbered_lines: DataFrame) -> "CsvFiles":
@@ -64,7 +66,8 @@ class CsvFiles:
 
     def only(self, file_ids: DataFrame) -> "CsvFiles":
         """The files with the given ids."""
-        return CsvFiles(rows_with_keys(self.lines, file_ids, salt_by=value_and_task("line_text")), file_ids)
+        lines = rows_with_keys(self.lines, file_ids, salt_by=value_and_task("line_text"))
+        return CsvFiles(lines, file_ids, self.in_file_order)
 
     def parsed(self) -> DataFrame:
         """Every line with its typed fields, or with a ``reject_reason``: ``wrong_field_count`` or ``bad_value``.
@@ -107,14 +110,20 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, TRANSACTION)
 
 
-def write_csv_per_file(transactions: DataFrame, path: str, *, keep_other_files: bool = False) -> int:
-    """Write the rows of each ``file_id`` to ``<path>/file_id=N``, in several parts if they are many."""
+def write_csv_per_file(
+    transactions: DataFrame, path: str, *, keep_other_files: bool = False, in_file_order: bool = False
+) -> int:
+    """Write the rows of each ``file_id`` to ``<path>/file_id=N``, in several parts if they are many.
+
+    Unless the rows are ``in_file_order``, they are gathered first, or every task would write a part of every file.
+    """
+    rows = transactions.select("file_id", *TRANSACTION_COLUMNS)
     scope = "dynamic" if keep_other_files else "static"
 
     def write(writer: DataFrameWriter) -> None:
         writer.options(partitionOverwriteMode=scope, **_FILE_OPTIONS).partitionBy("file_id").csv(path, "overwrite")
 
-    return write_counted(transactions.select("file_id", *TRANSACTION_COLUMNS), write)
+    return write_counted(rows if in_file_order else rows.hint("rebalance", "file_id"), write)
 
 
 def read_csv_per_file(spark: SparkSession, path: str) -> DataFrame:
