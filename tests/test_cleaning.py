@@ -1,3 +1,5 @@
+from datetime import UTC, datetime
+
 import pytest
 
 from tests.comparing import physical_plan, rows_of
@@ -6,7 +8,7 @@ from tillwatch.analytics.merchants import merchant_risk
 from tillwatch.operators import skew
 from tillwatch.operators.cleaning import clean
 from tillwatch.operators.dedup import drop_rare_repeats, first_unseen
-from tillwatch.plans.steps import merchants_by_fraud_rate
+from tillwatch.plans.steps import merchants_by_fraud_rate, stamp_ingested_at
 from tillwatch.sources.dataset import load
 
 
@@ -36,6 +38,12 @@ def test_only_the_first_row_of_each_new_id_is_unseen(spark):
     assert rows_of(first_unseen(batch, stored, ["row_id"]).select("row_id")) == [(1,), (3,)]
 
 
+def test_all_rows_are_stamped_with_one_utc_time(spark, awkward_data):
+    before = datetime.now(UTC)
+    ((stamp,),) = stamp_ingested_at(spark, awkward_data).select("ingested_at").distinct().collect()
+    assert before <= stamp.replace(tzinfo=UTC) <= datetime.now(UTC)
+
+
 def test_merchant_risk_reads_three_columns_and_filters_in_the_scan(spark, small_data):
     plan = physical_plan(merchant_risk(load(spark, small_data, "raw_transactions")), "formatted")
     assert "GreaterThan(amount,0.00)" in plan

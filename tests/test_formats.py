@@ -12,8 +12,10 @@ from hypothesis import strategies as st
 from tests.comparing import assert_same_rows, rows_of
 from tests.made_up import HEADER, csv_line, file_rows, frame, message, payload, txn, write_csv_file
 from tillwatch.errors import MissingInputError
+from tillwatch.plans import steps
 from tillwatch.schema import CSV_LINE, MESSAGE, TRANSACTION, TRANSACTION_COLUMNS
 from tillwatch.sources.csv_files import CsvFiles, read_csv, write_csv, write_csv_per_file
+from tillwatch.sources.dataset import load
 from tillwatch.sources.messages import decode, encode
 
 TROUBLESOME = [" a ", '"', '""', '"a"', 'a"', "\\", '\\"', "a\\", ",", "#a", "\t", "007", "null", "\\N", "😀", "\x00a"]
@@ -60,6 +62,24 @@ def test_messages_decode_to_what_was_encoded(spark, records):
     assert all(tuple(json.loads(row.payload)) == TRANSACTION_COLUMNS and "\n" not in row.payload for row in result)
 
 
+def test_the_encoding_and_decoding_steps_agree_with_python(spark, awkward_data):
+    def values(text):
+        record = json.loads(text, parse_float=Decimal)
+        return {**record, "timestamp": record["timestamp"] and datetime.fromisoformat(record["timestamp"])}
+
+    source = load(spark, awkward_data, "file_transactions").select(*TRANSACTION_COLUMNS).collect()
+    encoded = steps.json_encode(spark, awkward_data).collect()
+    assert [values(row.payload) for row in encoded] == [row.asDict() for row in source]
+
+    messages = load(spark, awkward_data, "topic_messages").collect()
+    for sent, decoded_row in zip(messages, steps.json_decode(spark, awkward_data).collect(), strict=True):
+        try:
+            expected = (True, json.loads(sent.payload)["transaction_id"])
+        except (TypeError, ValueError):
+            expected = (False, None)
+        assert (decoded_row.is_object, decoded_row.transaction_id) == expected
+
+
 def test_each_faulty_message_gets_the_first_reason_that_applies(spark):
     sound = payload(txn("a"))
     malformed = [None, "", "42", "null", f"[{sound}]", sound[:-1], sound + "x", sound * 2, f"{sound},{sound}"]

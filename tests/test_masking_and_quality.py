@@ -1,5 +1,7 @@
 """All names and account numbers here are made up for the tests."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from tillwatch.errors import MaskingLeakError, QualityError
 from tillwatch.operators.masking import enforce_no_leaks, leak_report, mask
 from tillwatch.operators.quality import enforce_quality, quality_report, row_rules
 from tillwatch.operators.text_masking import mask_names_in_text
+from tillwatch.plans import privacy
+from tillwatch.sources.dataset import load
 
 
 @pytest.fixture
@@ -63,3 +67,15 @@ def test_whole_names_of_any_holder_are_masked_in_text(spark):
         ("overlap", 1, "To USER_OVERLAP"),
         ("twice", 2, "USER_TWICE pays USER_TWICE!"),
     ]
+
+
+def test_masked_names_equal_those_from_one_large_pattern(spark, awkward_data, empty_data):
+    staged = load(spark, awkward_data, "raw_transactions").collect()
+    any_name = re.compile("|".join(rf"\b{re.escape(row.user_name)}\b" for row in staged if row.user_name))
+    expected = []
+    for row in staged:
+        text, count = any_name.subn(f"USER_{row.transaction_id[:8].upper()}", row.merchant or "")
+        if count:
+            expected.append((row.transaction_id, count, text))
+    assert expected and rows_of(privacy.mask_names_in_text(spark, awkward_data)) == sorted(expected)
+    assert privacy.mask_names_in_text(spark, empty_data).isEmpty()

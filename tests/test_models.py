@@ -73,6 +73,15 @@ def test_a_loaded_model_scores_as_the_fitted_one(spark, awkward, tmp_path):
         loaded.score(awkward.drop("transaction_type"))
 
 
+def test_models_do_not_depend_on_how_the_rows_are_laid_out(spark, large_data):
+    rows = load(spark, large_data, "raw_transactions").withColumn("hour", F.hour("timestamp"))
+    layouts = [rows, rows.repartition(3).sortWithinPartitions("merchant")]
+    fitted = [FraudModel.fit(layout, ["amount", "hour"], Boosting(trees=2, depth=3, bins=32)) for layout in layouts]
+    scores = [rows_of(model.score(rows).groupBy("fraud_probability").count()) for model in fitted]
+    assert scores[0] == scores[1]
+    assert rows_of(segment_accounts(layouts[0])) == rows_of(segment_accounts(layouts[1]))
+
+
 def test_unusable_input_is_refused(spark, awkward, tmp_path):
     with pytest.raises(DataError, match="account_number"):
         FraudModel.fit(awkward, ["amount", "account_number"])

@@ -12,8 +12,9 @@ from tests.comparing import assert_matches_sql, connect, rows_of
 from tests.made_up import NOON, frame, message, payload, txn, write_parquet
 from tillwatch.analytics.merchants import risky_merchants
 from tillwatch.errors import SetupError
-from tillwatch.ml.model import Boosting, FraudModel
+from tillwatch.ml.model import COMPACT, Boosting, FraudModel
 from tillwatch.plans import ingestion, streams
+from tillwatch.plans.shared_sql import DECODED_MESSAGES
 from tillwatch.schema import MERCHANT_RISK, MESSAGE, STAGED_TRANSACTION, TRANSACTION
 from tillwatch.sources.dataset import ARRIVAL_COLUMNS, load
 from tillwatch.sources.jdbc import Database, JdbcTable
@@ -204,3 +205,15 @@ def test_stream_scores_equal_batch_scores_and_come_once(spark, land, target, pro
     columns = ["transaction_id", "amount", "fraud_probability", "prediction"]
     streamed = feeds.read_feed(spark, target.path)
     assert rows_of(streamed.select(*columns)) == rows_of(model.score(examples).select(*columns))
+
+
+def test_every_message_with_an_id_and_an_amount_is_scored_as_in_batch(spark, awkward_data):
+    streamed = streams.stream_score_transactions(spark, awkward_data)
+    unscored = streamed.drop("fraud_probability", "prediction")
+    scorable = f"""
+        SELECT partition_id, msg_offset, transaction_id, amount FROM {DECODED_MESSAGES}
+        WHERE transaction_id IS NOT NULL AND amount IS NOT NULL
+    """
+    assert_matches_sql(unscored, scorable, awkward_data)
+    model = FraudModel.fit(load(spark, awkward_data, "file_transactions"), settings=COMPACT)
+    assert rows_of(streamed) == rows_of(model.score(unscored))

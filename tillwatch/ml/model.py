@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from tillwatch.errors import DataError
 from tillwatch.functions.predicates import has, is_fraud, is_labelled
 from tillwatch.ml.features import NEVER_FEATURES, feature_value, load_feature_names, save_feature_names, source_column
+from tillwatch.ml.layout import in_fixed_layout
 from tillwatch.ml.splits import SEED
+from tillwatch.scratch import materialize
 from tillwatch.sources import files
 
 # The column that says how many transactions a pre-counted row stands for.
@@ -52,20 +54,20 @@ class FraudModel:
     def fit(cls, examples: DataFrame, features: Sequence[str] = ("amount",), settings: Boosting = FULL) -> "FraudModel":
         """Fit with log loss on the examples that are labelled 0 or 1 and have every feature.
 
-        If the amount is the only number among the features, rows are first counted per amount to three significant
-        digits, which is finer than the bins that the trees split on. Every row still counts, but the data is read
-        once instead of once per tree level.
+        Equal rows are fitted as one weighted row. If the amount is the only number among the features, it is first
+        cut to three significant digits, which is finer than the bins that the trees split on. Every row still
+        counts, but the many passes of boosting then go over a few thousand rows however large the data is.
         """
         if forbidden := NEVER_FEATURES.intersection(features):
             raise DataError(f"Identifiers, names and the label can't be features: {', '.join(sorted(forbidden))}")
-        numbers = _numeric(features)
-        usable = examples.where(is_labelled() & has(*numbers)).withColumn(COPIES, copies(examples))
-        if usable.isEmpty():
-            raise DataError("There are no labelled rows to train on")
+        numbers, keys = _numeric(features), [*_inputs(features), "is_fraud"]
+        usable = examples.where(is_labelled() & has(*numbers))
         if numbers == ["amount"]:
-            coarse = usable.withColumn("amount", _significant(F.col("amount").cast("double")))
-            usable = coarse.groupBy(*_inputs(features), "is_fraud").agg(F.sum(COPIES).alias(COPIES))
-        weighted = usable.select(
+            usable = usable.withColumn("amount", _significant(F.col("amount").cast("double")))
+        distinct = materialize(usable.groupBy(*keys).agg(F.sum(copies(examples)).alias(COPIES)))
+        if distinct.isEmpty():
+            raise DataError("There are no labelled rows to train on")
+        weighted = in_fixed_layout(distinct, keys).select(
             _vector(features).alias("features"),
             F.col("is_fraud").cast("double").alias("label"),
             (F.col(COPIES) * F.when(is_fraud(), settings.fraud_weight).otherwise(1)).cast("double").alias("weight"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillwatch.analytics import measures
 from tillwatch.functions.numbers import ratio
 from tillwatch.functions.predicates import has, is_payment
+from tillwatch.ml.layout import in_fixed_layout
 from tillwatch.ml.splits import SEED
 from tillwatch.scratch import materialize
 
@@ -43,4 +44,4 @@ def segment_accounts(transactions: DataFrame, segments: int = 8) -> DataFrame:
         return accounts.withColumn("segment", F.lit(0))
     points = accounts.withColumn("features", array_to_vector(F.array(*scaled)))
     k_means = KMeans(k=segments, maxIter=_MAX_ITERATIONS, seed=SEED, predictionCol="segment")
-    return k_means.fit(points).transform(points).drop("features")
+    return k_means.fit(in_fixed_layout(points, ["account_number"])).transform(points).drop("features")

@@ -45,7 +45,9 @@ class Database:
         """A new Derby database that only this process sees. Spark bundles Derby, so local runs need no server."""
         if not is_local(spark):
             raise SetupError(f"Executors can't reach an embedded database; set {SETTINGS_PREFIX}url.")
-        return cls(f"jdbc:derby:{urlparse(new_folder(spark, 'database')).path};create=true")
+        folder = urlparse(new_folder(spark, "database"))
+        storage = "directory" if folder.scheme in ("", "file") else "memory"
+        return cls(f"jdbc:derby:{storage}:{folder.path};create=true")
 
     @property
     def options(self) -> dict[str, str]:
