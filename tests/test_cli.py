@@ -5,7 +5,8 @@ import shlex
 import pytest
 
 from tests.made_up import txn, write_csv_file
-from tillwatch.cli import main
+from tillwatch.cli.main import main
+from tillwatch.sources.dataset import load
 
 
 @pytest.fixture
@@ -36,6 +37,18 @@ def test_from_files_through_the_topic_to_analytics_and_scores(run, tmp_path, new
     assert new_table("live").read().where("prediction = 1").count() == 11
 
 
+def test_an_incomplete_hourly_run_fails_the_command(run, tmp_path, caplog):
+    write_csv_file(tmp_path / "raw" / "1.csv", [txn("a", 0)])
+    assert run("hourly --input @raw --output @hourly --staging %raw_transactions.parquet --analytics @analytics") == 1
+    assert "1 run(s) are not complete" in caplog.text
+
+
+def test_an_export_can_be_read_as_a_source(run, spark, small_data, new_table):
+    assert run("export-csv --source %raw_transactions.parquet --output @export") == 0
+    assert run("copy --source export:@export --target @out") == 0
+    assert new_table("out").read().count() == load(spark, small_data, "raw_transactions").count()
+
+
 @pytest.mark.parametrize(
     "line",
     [
@@ -50,7 +63,7 @@ def test_from_files_through_the_topic_to_analytics_and_scores(run, tmp_path, new
         "mask --input @raw --output @out",
         "quarantine --source %masked_extracts.parquet --passing @out --failing @failing",
         "check-leaks --masked %masked_extracts.parquet --source %file_transactions.parquet --report @out",
-        "query merchants.top_merchants --data % --target @out",
+        "query --name merchants.top_merchants --data % --target @out",
     ],
     ids=lambda line: line.split()[0],
 )
@@ -88,7 +101,7 @@ def test_each_stream_command_writes_its_output(run, new_table, command, table):
         ("score --source %raw_transactions.parquet --model @nowhere --target @out", "No fraud model found"),
         ("check-quality --source %file_transactions.parquet --report @out --enforce", "pii_masked_accounts"),
         ("export-csv --source @out/table --output @out", "a place of its own"),
-        ("query merchants.nothing --data %", "There is no query"),
+        ("query --name merchants.nothing --data %", "There is no query"),
     ],
 )
 def test_failures_exit_with_status_one_and_say_why(run, caplog, line, complaint):

@@ -2,6 +2,6 @@
 
 import sys
 
-from tillwatch.cli import main
+from tillwatch.cli.main import main
 
 sys.exit(main())

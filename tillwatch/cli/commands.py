@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.analytics.merchants import risky_merchants
+from tillwatch.cli.options import FOLDER, NAMESPACE, ROWS, TABLE, TOPIC, command, option, stream_command
 from tillwatch.errors import DataError, SetupError
 from tillwatch.functions.times import MINUTE_US
 from tillwatch.jobs import staging
@@ -32,58 +33,70 @@ from tillwatch.streaming.bursts import start_burst_alerts
 from tillwatch.streaming.ingest import start_loader, start_quarantine
 from tillwatch.streaming.progress import Progress
 
-TRAINERS = {"amount": training.train_on_amount, "types": training.train_on_types, "history": training.train_on_history}
-MODEL_SIZES = {"full": FULL, "medium": MEDIUM, "compact": COMPACT}
+_TRAINERS = {"amount": training.train_on_amount, "types": training.train_on_types, "history": training.train_on_history}
+_MODEL_SIZES = {"full": FULL, "medium": MEDIUM, "compact": COMPACT}
+_STRICT = option("strict", action="store_true", help="stop at the first invalid message")
+_ENFORCE = option("enforce", action="store_true", help="exit with status 1 if any file fails")
 
 
+@command(source=ROWS, topic=TOPIC)
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Send transactions to a topic as JSON messages."""
     report("publish", messages_sent=open_topic(spark, args.topic).publish(read_transactions(spark, args.source)))
 
 
+@stream_command(_STRICT, source=TOPIC, staging=TABLE, rejects=TABLE)
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Load the topic into staging, storing each transaction id once."""
     target, rejects = open_table(spark, args.staging), open_table(spark, args.rejects)
     start_loader(_messages(spark, args), target, rejects, _progress(args), strict=args.strict).awaitTermination()
 
 
+@stream_command(_STRICT, source=TOPIC, rejects=TABLE)
 def ingest_rejects(spark: SparkSession, args: Namespace) -> None:
     """Collect the topic's invalid messages without loading the rest."""
     rejects = open_table(spark, args.rejects)
     start_quarantine(_messages(spark, args), rejects, _progress(args), strict=args.strict).awaitTermination()
 
 
+@command(source=TABLE, staging=TABLE, rejects=TABLE)
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Add the file rows whose ids staging lacks."""
     staging.backfill(_file_rows(spark, args), open_table(spark, args.staging), open_table(spark, args.rejects))
 
 
+@command(source=TABLE, staging=FOLDER, audit=TABLE)
 def merge_labels(spark: SparkSession, args: Namespace) -> None:
     """Merge fraud labels that came later in files into staging."""
     staging.merge_labels(_file_rows(spark, args), ParquetTable(spark, args.staging), open_table(spark, args.audit))
 
 
+@command(input=FOLDER, target=TABLE)
 def scan_csv(spark: SparkSession, args: Namespace) -> None:
     """Read raw CSV files into a typed table, marking each line that can't be read."""
     lines = CsvFiles.from_folder(spark, args.input).parsed()
     report("scan", lines_read=open_table(spark, args.target).replace(lines))
 
 
+@command(source=ROWS, output=FOLDER)
 def export_csv(spark: SparkSession, args: Namespace) -> None:
     """Export transactions as CSV files."""
     report("export", rows_written=write_csv(read_transactions(spark, args.source), args.output))
 
 
+@command(source=ROWS, target=TABLE)
 def copy(spark: SparkSession, args: Namespace) -> None:
     """Replace a table with the rows of another, for example to move them into or out of a database."""
     report("copy", rows_written=open_table(spark, args.target).replace(read_transactions(spark, args.source)))
 
 
+@command(input=FOLDER, output=FOLDER)
 def mask(spark: SparkSession, args: Namespace) -> None:
     """Turn raw CSV files into masked ones. Fails, after writing the others, if a file would leak."""
     enforce_no_leaks(mask_files(CsvFiles.from_folder(spark, args.input), MaskedFolder(spark, args.output)))
 
 
+@command(_ENFORCE, masked=TABLE, source=TABLE, report=TABLE)
 def check_leaks(spark: SparkSession, args: Namespace) -> None:
     """Compare masked rows with their source to find names and accounts left unchanged."""
     target = open_table(spark, args.report)
@@ -93,6 +106,7 @@ def check_leaks(spark: SparkSession, args: Namespace) -> None:
         enforce_no_leaks(target.read())
 
 
+@command(_ENFORCE, source=ROWS, report=TABLE)
 def check_quality(spark: SparkSession, args: Namespace) -> None:
     """Run the five quality checks on masked rows: per file if they have a file_id, else on all together."""
     target, masked = open_table(spark, args.report), read_transactions(spark, args.source)
@@ -102,31 +116,38 @@ def check_quality(spark: SparkSession, args: Namespace) -> None:
         enforce_quality(target.read())
 
 
+@command(source=ROWS, passing=TABLE, failing=TABLE)
 def quarantine(spark: SparkSession, args: Namespace) -> None:
     """Split masked rows into those that keep the quality rules and those that break them."""
     passing, failing = open_table(spark, args.passing), open_table(spark, args.failing)
     quarantine_rows(read_transactions(spark, args.source), passing, failing)
 
 
+@command(staging=TABLE, analytics=NAMESPACE)
 def rebuild(spark: SparkSession, args: Namespace) -> None:
     """Rebuild clean_transactions and merchant_risk from staging."""
     rebuild_analytics(open_table(spark, args.staging), _analytics(spark, args))
 
 
+@command(input=FOLDER, output=FOLDER, staging=TABLE, analytics=NAMESPACE)
 def hourly(spark: SparkSession, args: Namespace) -> None:
     """Mask new files, rebuild the analytics tables and check quality. Fails if a run is left incomplete."""
     raw, output = CsvFiles.from_folder(spark, args.input), MaskedFolder(spark, args.output)
     runs = run_hourly_chain(raw, open_table(spark, args.staging), _analytics(spark, args), output)
-    if failed := runs.where(F.col("status") != COMPLETE).orderBy("file_id").first():
-        raise DataError(f"Not all runs are complete; the first is {failed.asDict()}")
+    is_complete = F.col("status") == COMPLETE
+    runs.orderBy(is_complete, "file_id").show(truncate=False)
+    if incomplete := runs.where(~is_complete).count():
+        raise DataError(f"{incomplete} run(s) are not complete; {args.output}/journal lists every run")
 
 
+@command(source=TABLE, output=FOLDER, analytics=NAMESPACE)
 def governed(spark: SparkSession, args: Namespace) -> None:
     """Publish the analytics tables from the masked rows of the files that pass every check."""
     output = MaskedFolder(spark, args.output)
     publish_sound_files(_file_rows(spark, args), _analytics(spark, args), output.csv_path, output.verdicts)
 
 
+@command(source=TABLE, staging=TABLE, target=FOLDER)
 def merge_risk(spark: SparkSession, args: Namespace) -> None:
     """Merge file rows into the merchant risk table, which starts from staging on first use."""
     table = IncrementalMerchantRisk(spark, args.target)
@@ -134,50 +155,68 @@ def merge_risk(spark: SparkSession, args: Namespace) -> None:
     table.merge(_file_rows(spark, args))
 
 
+@command(staging=TABLE, target=FOLDER)
 def refresh_dates(spark: SparkSession, args: Namespace) -> None:
     """Bring a clean table stored by event date up to date with staging, rewriting only the dates touched."""
     DatedTransactions(spark, args.target).catch_up(_staged(spark, args))
 
 
+@command(
+    option("features", choices=tuple(_TRAINERS), default="amount"),
+    option("size", choices=tuple(_MODEL_SIZES), default="full"),
+    source=ROWS,
+    model=FOLDER,
+)
 def train(spark: SparkSession, args: Namespace) -> None:
     """Train and save a fraud model, and show its report on held-out rows."""
-    rows, settings = read_transactions(spark, args.source), MODEL_SIZES[args.size]
-    classification_report(TRAINERS[args.features](rows, args.model, settings)).show()
+    rows, settings = read_transactions(spark, args.source), _MODEL_SIZES[args.size]
+    classification_report(_TRAINERS[args.features](rows, args.model, settings)).show()
 
 
+@command(source=ROWS, model=FOLDER, target=TABLE)
 def score(spark: SparkSession, args: Namespace) -> None:
     """Score transactions with a saved model."""
     training.score_table(read_transactions(spark, args.source), args.model, open_table(spark, args.target))
 
 
+@stream_command(source=TOPIC, target=FOLDER, rejects=TABLE)
 def stream_feed(spark: SparkSession, args: Namespace) -> None:
     """Turn the topic into a feed of clean, masked and classified transactions."""
     rejects = open_table(spark, args.rejects)
     feeds.start_masked_feed(_messages(spark, args), args.target, rejects, _progress(args)).awaitTermination()
 
 
+@stream_command(source=TOPIC, target=FOLDER)
 def stream_merchant_risk(spark: SparkSession, args: Namespace) -> None:
     """Keep the merchant risk table current from the topic."""
     totals.start_merchant_risk(_messages(spark, args), args.target, _progress(args)).awaitTermination()
 
 
+@stream_command(source=TOPIC, target=FOLDER)
 def stream_health(spark: SparkSession, args: Namespace) -> None:
     """Keep hourly counts of the topic's invalid messages, retries, bad amounts and frauds."""
     totals.start_quality_monitor(_messages(spark, args), args.target, _progress(args)).awaitTermination()
 
 
+@stream_command(source=TOPIC, staging=TABLE, target=FOLDER)
 def stream_alerts(spark: SparkSession, args: Namespace) -> None:
     """Alert on payments at merchants whose staged fraud rate is at least twice the overall rate."""
     watchlist = materialize(risky_merchants(_staged(spark, args)))
     feeds.start_merchant_alerts(_messages(spark, args), watchlist, args.target, _progress(args)).awaitTermination()
 
 
+@stream_command(source=TOPIC, model=FOLDER, target=FOLDER)
 def stream_scores(spark: SparkSession, args: Namespace) -> None:
     """Score the topic's messages with a saved model."""
     model = FraudModel.load(spark, args.model)
     feeds.start_scoring(_messages(spark, args), model, args.target, _progress(args)).awaitTermination()
 
 
+@stream_command(
+    option("memory-minutes", type=int, help="forget ids after this long; without it, never"),
+    source=TOPIC,
+    target=FOLDER,
+)
 def stream_dedup(spark: SparkSession, args: Namespace) -> None:
     """Pass the topic's messages on without their retries."""
     messages, progress = _messages(spark, args), _progress(args)
@@ -187,24 +226,32 @@ def stream_dedup(spark: SparkSession, args: Namespace) -> None:
         feeds.start_retry_filter(messages, args.target, progress, args.memory_minutes * MINUTE_US).awaitTermination()
 
 
+@stream_command(source=FOLDER, target=FOLDER)
 def stream_hourly_fraud(spark: SparkSession, args: Namespace) -> None:
     """Keep volume and fraud per event hour as Parquet files of file rows land."""
     rows = stream_folder(spark, args.source, FILE_TRANSACTION, args.batch_size)
     totals.start_hourly_fraud(rows, args.target, _progress(args)).awaitTermination()
 
 
+@stream_command(source=FOLDER, target=FOLDER)
 def stream_account_volume(spark: SparkSession, args: Namespace) -> None:
     """Keep each account's seven-day volume as a staging folder grows."""
     rows = stream_folder(spark, args.source, STAGED_TRANSACTION, args.batch_size)
     totals.start_account_volume(rows, args.target, _progress(args)).awaitTermination()
 
 
+@stream_command(source=FOLDER, target=TABLE)
 def stream_bursts(spark: SparkSession, args: Namespace) -> None:
     """Keep alerts on bursts of payments as a staging folder grows."""
     rows = stream_folder(spark, args.source, STAGED_TRANSACTION, args.batch_size)
     start_burst_alerts(rows, open_table(spark, args.target), _progress(args)).awaitTermination()
 
 
+@command(
+    option("name", required=True, help="a function of tillwatch.plans, such as merchants.top_merchants"),
+    option("target", metavar=TABLE, help="where to store the result; without it, the first rows are shown"),
+    data=FOLDER,
+)
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a data folder."""
     try:

@@ -4,7 +4,7 @@ The contributions are exact Shapley values against a typical transaction (baseli
 Najmi, 2020). They add up to the transaction's score minus the typical transaction's.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from math import comb
 
 from pyspark.sql import Column, DataFrame
@@ -66,51 +66,53 @@ def explain(model: FraudModel, transactions: DataFrame, baseline: Mapping[str, o
 
     Transaction ids must be unique. The indicators of a category are explained together, as its column.
     """
-    inputs = model.inputs
-    if len(inputs) > _MAX_INPUTS:
-        raise DataError(f"Exact explanations need a model with at most {_MAX_INPUTS} inputs, not {len(inputs)}")
-    subset, probability = F.col("subset"), F.col("fraud_probability")
-    everything = 2 ** len(inputs) - 1
-
-    def includes(index: int) -> Column:
-        return F.getbit(subset, F.lit(index)) == 1
+    if len(model.inputs) > _MAX_INPUTS:
+        raise DataError(f"Exact explanations need a model with at most {_MAX_INPUTS} inputs")
+    flagged = model.score(transactions).where(F.col("prediction") == 1)
+    everything = 2 ** len(model.inputs) - 1
 
-    def contribution(index: int) -> Column:
-        # The share of all orders of the inputs in which this one comes directly after a given set of the others.
-        weights = F.lit([1 / (len(inputs) * comb(len(inputs) - 1, others)) for others in range(len(inputs))])
-        size = F.bit_count(subset)
-        return F.sum(F.when(includes(index), F.get(weights, size - 1)).otherwise(-F.get(weights, size)) * probability)
+    def in_subset(subset: int, column: str) -> Column:
+        return F.max(F.when(F.col("subset") == subset, F.col(column)))
 
-    flagged = model.score(transactions).where(F.col("prediction") == 1)
-    blended = [F.when(includes(index), F.col(name)).otherwise(baseline[name]) for index, name in enumerate(inputs)]
-    subsets = flagged.withColumn("subset", F.explode(F.sequence(F.lit(0), F.lit(everything))))
-    blends = subsets.select("transaction_id", subset, *blended).toDF("transaction_id", "subset", *inputs)
     effects = [
         F.struct(
-            contribution(index).alias("contribution"),
+            _shapley_value(index, len(model.inputs)).alias("contribution"),
             F.lit(name).alias("feature"),
-            F.max(F.when(subset == everything, F.col(name))).cast("string").alias("feature_value"),
+            in_subset(everything, name).cast("string").alias("feature_value"),
         )
-        for index, name in enumerate(inputs)
+        for index, name in enumerate(model.inputs)
     ]
     explained = (
-        model.score(blends)
+        model.score(_blends(flagged, model.inputs, baseline))
         .groupBy("transaction_id")
         .agg(
-            F.max(F.when(subset == everything, probability)).alias("fraud_probability"),
-            F.max(F.when(subset == 0, probability)).alias("baseline_probability"),
-            F.sort_array(F.array(*effects), asc=False).alias("effects"),
+            in_subset(everything, "fraud_probability").alias("fraud_probability"),
+            in_subset(0, "fraud_probability").alias("baseline_probability"),
+            F.posexplode(F.sort_array(F.array(*effects), asc=False)).alias("index", "effect"),
         )
     )
-    return explained.select("*", F.posexplode("effects").alias("index", "effect")).select(
-        "transaction_id",
-        "fraud_probability",
-        "baseline_probability",
-        (F.col("index") + 1).alias("position"),
-        "effect.feature",
-        "effect.feature_value",
-        "effect.contribution",
-    )
+    details = [(F.col("index") + 1).alias("position"), "effect.feature", "effect.feature_value", "effect.contribution"]
+    return explained.select("transaction_id", "fraud_probability", "baseline_probability", *details)
+
+
+def _blends(transactions: DataFrame, inputs: Sequence[str], baseline: Mapping[str, object]) -> DataFrame:
+    """One row per ``subset`` of the inputs, as a bit mask: its inputs are the transaction's, the rest typical."""
+    subsets = transactions.withColumn("subset", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(inputs) - 1))))
+    values = {name: F.when(_includes(bit), F.col(name)).otherwise(baseline[name]) for bit, name in enumerate(inputs)}
+    return subsets.withColumns(values).select("transaction_id", "subset", *inputs)
+
+
+def _shapley_value(index: int, inputs: int) -> Column:
+    """Aggregate over a transaction's scored blends: what one input adds, averaged over all orders of the inputs."""
+    # By the number of other inputs in a set, the share of orders in which this input comes directly after that set.
+    weights = F.lit([1 / (inputs * comb(inputs - 1, others)) for others in range(inputs)])
+    size = F.bit_count("subset")
+    signed_weight = F.when(_includes(index), F.get(weights, size - 1)).otherwise(-F.get(weights, size))
+    return F.sum(signed_weight * F.col("fraud_probability"))
+
+
+def _includes(index: int) -> Column:
+    return F.getbit("subset", F.lit(index)) == 1
 
 
 def _most_frequent(rows: DataFrame, column: str) -> str | None:
