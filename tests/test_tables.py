@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import physical_plan, rows_of
 from tests.made_up import frame, txn
-from tillwatch import scratch
+from tillwatch import files, scratch
 from tillwatch.errors import SetupError
 from tillwatch.jobs.staging import insert_absent
 from tillwatch.operators.dedup import first_unseen
@@ -160,6 +160,17 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
 
+def test_temporary_scratch_discards_only_what_was_made_within_it(spark):
+    def still_stored(rows):
+        return [files.exists(spark, path) for path in rows.inputFiles()]
+
+    earlier = scratch.materialize(spark.range(3))
+    with scratch.temporary_scratch(spark):
+        within = scratch.materialize(spark.range(3))
+        assert all(still_stored(within))
+    assert all(still_stored(earlier)) and not any(still_stored(within))
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(SetupError, match="spark.checkpoint.dir"):

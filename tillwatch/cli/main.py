@@ -12,6 +12,7 @@ import tillwatch
 from tillwatch.cli import commands
 from tillwatch.cli.options import Command
 from tillwatch.errors import SetupError, TillwatchError
+from tillwatch.scratch import temporary_scratch
 from tillwatch.session import build_session
 
 log = logging.getLogger("tillwatch")
@@ -24,7 +25,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         _check_separate(args.command.locations(args))
-        args.command.run(build_session(f"tillwatch {args.command.name}"), args)
+        spark = build_session(f"tillwatch {args.command.name}")
+        with temporary_scratch(spark):
+            args.command.run(spark, args)
     except (TillwatchError, StreamingQueryException) as failure:
         log.error("%s", failure)
         return 1

@@ -1,4 +1,8 @@
-"""Questions about paths, answered by the Hadoop file system so that they work on any storage Spark can read."""
+"""Path operations through the Hadoop file system, so that they work on any storage that Spark can read."""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -30,6 +34,18 @@ def touch(spark: SparkSession, location: str) -> None:
     file_system.createNewFile(path)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new random name under ``parent``, and remove that folder, and only it, after the block."""
+    folder = f"{parent}/tillwatch-{uuid.uuid4().hex}"
+    file_system, path = _resolve(spark, folder)
+    file_system.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        file_system.delete(path, True)
+
+
 def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -6,13 +6,13 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch import files
 from tillwatch.functions.predicates import has, is_fraud, is_labelled, is_payment
 from tillwatch.ml.evaluation import rows_where
 from tillwatch.ml.model import COPIES, FULL, Boosting, FraudModel, count_copies
 from tillwatch.ml.splits import fold, is_held_out
 from tillwatch.ml.validation import out_of_fold_scores
 from tillwatch.scratch import materialize
-from tillwatch.sources import files
 
 
 @dataclass(frozen=True)

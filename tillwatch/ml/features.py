@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from tillwatch import files
 from tillwatch.errors import DataError
 from tillwatch.functions.numbers import ratio
 from tillwatch.functions.predicates import has
 from tillwatch.functions.times import DAY_US, HOUR_US, epoch_micros
 from tillwatch.operators.ordered import Change, with_totals_as_of
-from tillwatch.sources import files
 
 NEVER_FEATURES = frozenset({"row_id", "file_id", "transaction_id", "user_name", "account_number", "is_fraud"})
 TYPE_COLUMN = "transaction_type"

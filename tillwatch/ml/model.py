@@ -8,13 +8,13 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch import files
 from tillwatch.errors import DataError
 from tillwatch.functions.predicates import has, is_fraud, is_labelled
 from tillwatch.ml.features import NEVER_FEATURES, feature_value, load_feature_names, save_feature_names, source_column
 from tillwatch.ml.layout import in_fixed_layout
 from tillwatch.ml.splits import SEED
 from tillwatch.scratch import materialize
-from tillwatch.sources import files
 
 # The column that says how many transactions a pre-counted row stands for.
 COPIES = "copies"

@@ -133,6 +133,7 @@ def _all_slices(keys: Sequence[str]) -> WindowSpec:
 
 
 def _earlier_slices(keys: Sequence[str]) -> WindowSpec:
+    """A window over one row per slice. Without keys, Spark warns that it has a single partition; that is harmless."""
     return Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
 
 

@@ -7,10 +7,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch import files
 from tillwatch.errors import SetupError
 from tillwatch.session import setting
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_TEMPORARY_ROOT = "spark.tillwatch.temporaryRoot"
 _COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
@@ -33,8 +35,16 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in this application's part of the shared folder."""
-    return f"{shared_folder(spark)}/tillwatch-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder. It stays there unless it is taken within ``temporary_scratch``."""
+    lasting_root = f"{shared_folder(spark)}/tillwatch-{spark.sparkContext.applicationId}"
+    return f"{spark.conf.get(_TEMPORARY_ROOT, lasting_root)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Discard the intermediate results of a block at its end. Write its final results out within the block."""
+    with files.temporary_folder(spark, shared_folder(spark)) as folder, setting(spark, _TEMPORARY_ROOT, folder):
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -5,12 +5,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch import files
 from tillwatch.functions.barrier import evaluated_once
 from tillwatch.functions.times import ISO_MICROSECONDS
 from tillwatch.operators.cleaning import accepted, conform_types
 from tillwatch.operators.skew import rows_with_keys, value_and_task
 from tillwatch.schema import TRANSACTION, TRANSACTION_COLUMNS
-from tillwatch.sources import files
 from tillwatch.sources.tables import write_counted
 
 WRONG_FIELD_COUNT = "wrong_field_count"

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSe
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillwatch import files
 from tillwatch.errors import MissingInputError
-from tillwatch.sources import files
 
 Schema = StructType | str
 

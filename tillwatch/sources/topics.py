@@ -7,9 +7,9 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch import files
 from tillwatch.functions.times import utc_clock, utc_now
 from tillwatch.schema import MESSAGE
-from tillwatch.sources import files
 from tillwatch.sources.messages import encode
 from tillwatch.sources.tables import ParquetTable, Schema
 

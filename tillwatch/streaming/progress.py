@@ -7,11 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillwatch import files
 from tillwatch.errors import SetupError
 from tillwatch.jobs import state
 from tillwatch.schema import ARRIVAL_ORDER
 from tillwatch.scratch import cached
-from tillwatch.sources import files
 from tillwatch.sources.tables import ParquetTable, Table
 
 BatchHandler = Callable[[DataFrame, str], None]
