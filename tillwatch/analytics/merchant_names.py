@@ -7,9 +7,10 @@ from tillwatch.analytics import measures
 from tillwatch.functions.numbers import most_frequent, ratio
 from tillwatch.functions.predicates import has, is_payment
 from tillwatch.functions.text import plain_words, spelling_key
-from tillwatch.operators.skew import lookup
+from tillwatch.operators.skew import bounded_sample, find_hot_keys, lookup
 from tillwatch.schema import MONEY_TOTAL
 from tillwatch.scratch import materialize
+from tillwatch.session import task_count
 
 # In names shorter than this, one different letter is more likely another business than a typo.
 _MIN_TYPO_LENGTH = 8
@@ -37,7 +38,7 @@ def resolve_businesses(transactions: DataFrame, dominance: int = 5) -> DataFrame
     if dominance < 2:
         raise ValueError("dominance must be at least 2")
     spellings = materialize(_spellings(transactions).withColumn("name", plain_words("merchant")))
-    names = spellings.where(has("name")).groupBy("name").agg(F.sum("txn_count").alias("txn_count"))
+    names = materialize(spellings.where(has("name")).groupBy("name").agg(F.sum("txn_count").alias("txn_count")))
     roots = _follow_to_roots(materialize(_parents(names, dominance)))
     resolved = lookup(spellings, roots, ["name"], "left", salt_by="merchant")
     return resolved.withColumn("business_key", F.coalesce("parent", "name")).drop("name", "parent")
@@ -80,10 +81,14 @@ def _parents(names: DataFrame, dominance: int) -> DataFrame:
     )
 
     busiest = F.min(F.struct((-F.col("txn_count")).alias("rank"), name, "txn_count")).alias("busiest")
-    offers = established.withColumn("signature", F.explode(offered)).groupBy("signature").agg(busiest)
-    searches = materialize(described.select(*names.columns, F.explode(sought).alias("signature")))
+    # A name becomes dozens of signatures, so tasks that Spark sizes by the names would be far too few.
+    tasks = task_count(names.sparkSession)
+    offers = established.repartition(tasks).withColumn("signature", F.explode(offered))
+    search = [*names.columns, F.explode(sought).alias("signature")]
+    (hot_signatures,) = find_hot_keys(bounded_sample(described).select(*search), ["signature"])
+    searches = described.repartition(tasks).select(*search)
     return (
-        lookup(searches, offers, ["signature"], salt_by="name")
+        hot_signatures.join(searches, offers.groupBy("signature").agg(busiest), salt_by="name")
         .where(F.col("busiest.txn_count") >= dominance * F.col("txn_count"))
         .groupBy("name")
         .agg(F.min("busiest")["name"].alias("parent"))

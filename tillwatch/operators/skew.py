@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tillwatch.functions.barrier import evaluated_once
+from tillwatch.session import task_count
 
 SLICE = "_slice"
 _SALT = "_salt"
@@ -71,9 +72,7 @@ def fits_broadcast(keys: DataFrame) -> bool:
 
 def bounded_sample(rows: DataFrame, fan_out: int = 1) -> DataFrame:
     """A sample that is limited by the size of the cluster, and smaller if each row will become ``fan_out`` rows."""
-    spark = rows.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    size = max(rows.count() * fan_out, 1)
+    size, tasks = max(rows.count() * fan_out, 1), task_count(rows.sparkSession)
     shares = max(_MIN_SHARES, min(_MAX_SHARES, _SHARES_PER_TASK * tasks, size // _WORTHWHILE_SHARE))
     return rows.sample(min(1.0, shares * SAMPLE_PER_SHARE / size), seed=0)
 

@@ -21,6 +21,11 @@ def build_session(app_name: str = "tillwatch", settings: Mapping[str, str] | Non
     return SparkSession.builder.appName(app_name).config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks a wide stage should have: the shuffle width, or the number of cores if that is more."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Give a session setting another value for the length of a block."""
