@@ -16,7 +16,7 @@ from tillwatch.ml.calibration import CalibratedModel
 from tillwatch.ml.evaluation import classification_report
 from tillwatch.ml.model import Boosting, FraudModel
 from tillwatch.ml.segments import segment_accounts
-from tillwatch.ml.splits import is_held_out
+from tillwatch.ml.splits import fold, is_held_out
 from tillwatch.plans import models
 from tillwatch.sources.dataset import load
 
@@ -177,6 +177,14 @@ def test_heavier_fraud_weights_catch_more(spark, medium_data):
     assert set(by_weight.test_rows.sum()) == {labelled}
 
 
+def test_an_empty_fold_is_reported_and_ties_go_to_the_lightest_weight(spark):
+    rows = frame(spark, [txn(str(number)) for number in range(12)]).where(fold(3) != 1)
+    result = rows_of(validation.cross_validate_weights(rows, settings=QUICK))
+    assert [(row[0], row[1], row[2] == 0, row[-1]) for row in result] == [
+        (weight, number, number == 1, weight == 1) for weight in (1, 5, 20) for number in range(3)
+    ]
+
+
 def test_a_backtest_learns_only_from_earlier_weeks(spark):
     weeks = [[(5, 0)], [(5, 0), (9000, 1)], [(5, 1), (9000, 0), (9000, 1)]]
     rows = [

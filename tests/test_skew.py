@@ -75,6 +75,16 @@ def test_a_salted_join_equals_a_plain_join(spark, rows, how):
     assert rows_of(hot.join(rows, table, how, salt_by="id")) == rows_of(rows.join(table, "key", how))
 
 
+def test_a_salted_join_spreads_a_hot_key_over_the_tasks(spark):
+    session = spark.newSession()
+    for name, value in {"autoBroadcastJoinThreshold": -1, "adaptive.enabled": False, "shuffle.partitions": 16}.items():
+        session.conf.set(f"spark.sql.{name}", value)
+    facts = session.range(30_000).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
+    joined = skew.lookup(facts, session.range(30_000).toDF("key"), ["key"], salt_by="id")
+    per_task = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 30_000 and max(per_task) < 30_000 / 6
+
+
 def test_keys_are_broadcast_only_below_the_size_limit(spark, rows, monkeypatch):
     wanted = spark.range(45, 55).toDF("at")
     few = skew.rows_with_keys(rows, wanted, salt_by="id")

@@ -18,7 +18,7 @@ from tillwatch.functions.numbers import ratio_or_zero
 from tillwatch.functions.predicates import has, is_fraud, is_labelled, is_payment
 from tillwatch.functions.times import week_of
 from tillwatch.ml.evaluation import rows_where
-from tillwatch.ml.model import FULL, Boosting, FraudModel, count_copies
+from tillwatch.ml.model import COPIES, FULL, Boosting, FraudModel, count_copies
 from tillwatch.ml.splits import fold
 from tillwatch.scratch import materialize
 from tillwatch.sources.tables import empty_frame
@@ -47,7 +47,12 @@ def cross_validate_weights(
 ) -> DataFrame:
     """The outcome per fraud weight and fold. ``chosen`` marks the lightest weight with the highest mean F1."""
     payments = transactions.where(is_payment() & is_labelled())
-    counted = materialize(count_copies(payments, fold(folds).alias("fold")))
+    # A row that stands for no payments keeps each fold in the result, even if no id falls in it.
+    blanks = transactions.sparkSession.range(folds, numPartitions=1).select(
+        F.col("id").cast("int").alias("fold"), F.lit(0).alias(COPIES)
+    )
+    per_fold = count_copies(payments, fold(folds).alias("fold"))
+    counted = materialize(per_fold.unionByName(blanks, allowMissingColumns=True))
     scored = out_of_fold_scores(counted, folds, [replace(settings, fraud_weight=weight) for weight in weights])
     outcomes = _outcomes(scored, "fraud_weight", "fold")
     f1 = ratio_or_zero(2 * F.col("caught"), F.col("flagged") + F.col("test_frauds"))
