@@ -140,6 +140,15 @@ def test_a_folder_is_read_file_by_file_and_a_bad_line_spoils_only_itself(spark,
     assert raw.file_ids.count() == 3
 
 
+def test_files_of_one_name_in_different_subfolders_stay_apart(spark, tmp_path):
+    folder = tmp_path / "raw files"
+    for name in ("12.csv", "monday/12.csv", "tuesday/12.csv"):
+        write_csv_file(folder / name, [txn(name)])
+    raw = CsvFiles.from_folder(spark, f"{folder}/")
+    ids = rows_of(raw.records().select("file_id"))
+    assert ids == rows_of(raw.file_ids) and ids[0] == (12,) and len(set(ids)) == 3
+
+
 def test_scattered_rows_of_a_file_are_written_together(spark, tmp_path):
     scattered = file_rows(spark, [txn("a", file_id=number % 3) for number in range(60)]).repartition(4)
     assert write_csv_per_file(scattered, str(tmp_path / "files")) == 60

@@ -28,6 +28,12 @@ def require(spark: SparkSession, pattern: str, description: str) -> None:
         raise MissingInputError(f"No {description} found at {pattern}")
 
 
+def absolute_path(spark: SparkSession, location: str) -> str:
+    """The location's path from the root of its file system, escaped as in a URL."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toUri().getRawPath()
+
+
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty marker file unless it exists."""
     file_system, path = _resolve(spark, location)

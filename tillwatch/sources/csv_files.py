@@ -49,15 +49,19 @@ class CsvFiles:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, path: str) -> "CsvFiles":
-        """The files at a path or glob, subfolders included. Blank lines are skipped. See ``file_id_of`` for ids."""
+        """The files at a path or glob, subfolders included. Blank lines are skipped.
+
+        ``<path>/N.csv`` and the parts in ``<path>/file_id=N`` get the id N. Any other file's id is a hash of its path.
+        """
         files.require(spark, path, "CSV input")
         file_path = F.col("_metadata.file_path")
+        file_id = _file_id(file_path, files.absolute_path(spark, path))
         # The one column is named as the expected header, so that Spark warns of each file that has another.
         header = ",".join(TRANSACTION_COLUMNS)
         text = spark.read.options(recursiveFileLookup=True, **_WHOLE_LINES).csv(path, f"`{header}` string")
-        lines = text.select(file_id_of(file_path), file_path, F.col(header).alias("line_text"))
+        lines = text.select(file_id, file_path, F.col(header).alias("line_text"))
         listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-        return cls(lines, listing.select(file_id_of(file_path)).distinct(), in_file_order=True)
+        return cls(lines, listing.select(file_id).distinct(), in_file_order=True)
 
     @classmethod
     def from_lines(cls, numbered_lines: DataFrame) -> "CsvFiles":
@@ -89,13 +93,6 @@ class CsvFiles:
         return accepted(self.parsed()).select("file_id", *TRANSACTION_COLUMNS)
 
 
-def file_id_of(path: Column) -> Column:
-    """The number N of a file named ``N.csv`` or of the part files in a folder ``file_id=N``; else the path's hash."""
-    in_folder = F.regexp_extract(path, r"/file_id=(-?\d+)/[^/]+\z", 1).try_cast("bigint")
-    in_name = F.regexp_extract(path, r"/(\d+)\.csv(\.\w+)?\z", 1).try_cast("bigint")
-    return F.coalesce(in_folder, in_name, F.shiftrightunsigned(F.xxhash64(path), 1)).alias("file_id")
-
-
 def write_csv(transactions: DataFrame, path: str) -> int:
     """Replace the folder with CSV files of the nine columns, and return the number of rows.
 
@@ -131,6 +128,13 @@ def read_csv_per_file(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, f"{TRANSACTION}, file_id bigint").select("file_id", *TRANSACTION_COLUMNS)
 
 
+def _file_id(file_path: Column, folder: str) -> Column:
+    within_folder = F.substring_index(file_path, f"{folder}/", -1)
+    of_parts = F.regexp_extract(within_folder, r"\Afile_id=(-?\d+)/[^/]+\z", 1).try_cast("bigint")
+    of_name = F.regexp_extract(within_folder, r"\A(\d+)\.csv(\.\w+)?\z", 1).try_cast("bigint")
+    return F.coalesce(of_parts, of_name, F.shiftrightunsigned(F.xxhash64(file_path), 1)).alias("file_id")
+
+
 def _split(line: Column) -> Column:
     """The line's fields with their quotes; null if it has quotes and isn't nine well-formed fields.
 
