@@ -1,6 +1,9 @@
+import shutil
 import uuid
 from datetime import UTC, datetime
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -55,6 +58,18 @@ def test_every_kind_of_table_creates_appends_and_replaces(spark, table):
     assert [insert_absent(table, first.union(second), ["amount"]) for _ in range(2)] == [2, 0]
 
 
+@pytest.mark.parametrize("table", ["folder", "catalog"], indirect=True)
+def test_an_append_does_not_commit_what_a_killed_job_left_behind(spark, table):
+    table.append(frame(spark, [txn("a")]))
+    parts = [Path(urlparse(path).path) for path in table.read().inputFiles()]
+    left_behind = parts[0].parent / "_temporary" / "0" / "task_of_a_killed_job"
+    left_behind.mkdir(parents=True)
+    for part in parts:
+        shutil.copy(part, left_behind / f"part-uncommitted-{part.name}")
+    table.append(frame(spark, [txn("b")]))
+    assert rows_of(table.read().select("transaction_id")) == [("a",), ("b",)]
+
+
 def test_a_database_table_is_read_in_even_parts(spark, database):
     table = JdbcTable(spark, database, new_name())
     table.replace(frame(spark, [txn(str(number)) for number in range(800)]))

@@ -1,5 +1,6 @@
 """Tables that jobs read and write, in Parquet folders or in the session's catalog. Each has one writer at a time."""
 
+import secrets
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -11,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from tillwatch import files
 from tillwatch.errors import MissingInputError
+from tillwatch.session import setting
 
 Schema = StructType | str
 
@@ -18,7 +20,10 @@ Schema = StructType | str
 def write_counted(rows: DataFrame, write: Callable[[DataFrameWriter], None]) -> int:
     """Run a write to files and return the number of rows it wrote, without a second pass."""
     written = Observation()
-    write(rows.observe(written, F.count("*").alias("rows")).write)
+    # Hadoop commits whatever it finds under a job's attempt number, which Spark leaves at 0. With a number of its
+    # own, a write can't pick up the finished tasks of an earlier application that was killed.
+    with setting(rows.sparkSession, "mapreduce.job.application.attempt.id", str(secrets.randbits(31))):
+        write(rows.observe(written, F.count("*").alias("rows")).write)
     return written.get["rows"]
 
 
