@@ -1,5 +1,6 @@
 """What the batch jobs write, report and do when run again. All personal data here is made up for the tests."""
 
+import shutil
 from datetime import timedelta
 from decimal import Decimal
 
@@ -17,6 +18,7 @@ from tillwatch.jobs.rebuild import AnalyticsTables, rebuild_analytics
 from tillwatch.jobs.staging import backfill, merge_labels
 from tillwatch.operators.masking import mask
 from tillwatch.sources.csv_files import CsvFiles
+from tillwatch.sources.tables import ParquetTable
 
 SOUND = [txn("s1"), txn("s2"), txn("s3", is_fraud=1)]
 LEAKING = [txn("leak", user_name="USER_LEAK"), *SOUND]
@@ -81,6 +83,30 @@ def test_overlapping_and_repeated_deliveries_count_each_id_once(spark, tmp_path)
     assert rows_of(table.read()) == rows_of(merchant_risk(frame(spark, staged + first[:2] + second[:1])))
 
 
+def test_a_merge_killed_while_replacing_the_table_forgets_no_ids(spark, tmp_path, monkeypatch):
+    def remove_the_table_and_stop(self, rows, mode, **options):
+        shutil.rmtree(tmp_path / "merchant_risk")
+        raise InterruptedError
+
+    table, staged = IncrementalMerchantRisk(spark, str(tmp_path)), frame(spark, [txn("a")])
+    table.start(staged)
+    table.merge(file_rows(spark, [txn("b")]))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(ParquetTable, "_write", remove_the_table_and_stop)
+        table.merge(file_rows(spark, [txn("c")]))
+    table.start(staged)
+    for delivery in ([txn("c")], [txn("b"), txn("d")]):
+        table.merge(file_rows(spark, delivery))
+    assert table.read().first().total_transactions == 4
+
+
+def test_a_dated_table_whose_build_was_cut_off_is_built_again(spark, tmp_path):
+    (tmp_path / "dated" / "_temporary").mkdir(parents=True)
+    table = DatedTransactions(spark, str(tmp_path / "dated"))
+    table.catch_up(frame(spark, [txn("a", ingested_at=None), txn("b", ingested_at=NOON)]))
+    assert table.read().count() == 2
+
+
 def test_a_refresh_rewrites_only_the_dates_that_get_new_rows(spark, tmp_path):
     def on_day(name, day, stored_on):
         return txn(name, timestamp=day and NOON.replace(day=day), ingested_at=NOON.replace(day=stored_on))

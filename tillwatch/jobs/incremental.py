@@ -8,6 +8,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch import files
 from tillwatch.analytics import measures
 from tillwatch.analytics.merchants import merchant_totals, with_merchant_rates
 from tillwatch.functions.predicates import has
@@ -21,6 +22,7 @@ from tillwatch.scratch import materialize
 from tillwatch.sources.tables import ParquetTable
 
 _DATED_TRANSACTION = f"{STAGED_TRANSACTION}, added_by string, event_date date"
+_START = "start"
 _DAY = timedelta(hours=24)
 
 
@@ -45,9 +47,9 @@ class IncrementalMerchantRisk:
 
     def start(self, staged: DataFrame) -> None:
         """Create the table from staged transactions, which hold each id once. An existing table is kept."""
-        if not self._totals.exists():
-            self._seen_ids.replace(staged.select("transaction_id", F.lit("start").alias("change_id")))
-            self._add("start", staged)
+        if not self._totals.has_applied(_START):
+            self._seen_ids.replace(staged.select("transaction_id", F.lit(_START).alias("change_id")))
+            self._add(_START, staged)
 
     def merge(self, delivery: DataFrame, arrival_order: Sequence[str] = ("row_id",)) -> Counts:
         """Count the first row of each id that the table hasn't seen. Repeat a failed merge before the next one."""
@@ -82,7 +84,9 @@ class DatedTransactions:
 
     def build(self, staged: DataFrame) -> Counts:
         """Replace the table with the valid staged transactions."""
-        return report("dated build", rows_written=self._table.replace(_dated(staged, added_by=None)))
+        written = self._table.replace(_dated(staged, added_by=None))
+        files.touch(self.spark, self._built_marker)
+        return report("dated build", rows_written=written)
 
     def refresh(self, staged: DataFrame) -> Counts:
         """Add the valid staged rows that the table lacks, however old their dates. Other dates keep their files.
@@ -101,7 +105,7 @@ class DatedTransactions:
 
     def catch_up(self, staged: DataFrame, overlap: timedelta = _DAY) -> Counts:
         """Build the table, or refresh it with the rows ingested since ``overlap`` before the latest that it holds."""
-        if not self._table.exists():
+        if not files.exists(self.spark, self._built_marker):
             return self.build(staged)
         return self.refresh(staged.where(ingested_lately(self.read(), overlap)))
 
@@ -118,6 +122,10 @@ class DatedTransactions:
             .withColumn("rewritten", F.col("added_rows") > 0)
         )
 
+    @property
+    def _built_marker(self) -> str:
+        return f"{self.path}/_BUILT"
+
     @property
     def _table(self) -> ParquetTable:
         return ParquetTable(self.spark, self.path, partition_by="event_date")

@@ -121,15 +121,21 @@ class ParquetTable(Table):
         replaced. If the application stops while replacing them, the next write finishes that work first.
         """
         self._finish_update()
-        change = f"change-{quote(change_id, safe='')}"
-        if files.exists(self.spark, f"{self._updates}/applied/{change}"):
+        if self.has_applied(change_id):
             return False
         stored = self.read(schema) if self.exists() else empty_frame(self.spark, schema)
         cast_to(revise(stored), schema).write.parquet(f"{self._updates}/rows", "overwrite")
-        files.touch(self.spark, f"{self._updates}/staged/{change}")
+        files.touch(self.spark, self._marker("staged", change_id))
         self._finish_update(schema)
         return True
 
+    def has_applied(self, change_id: str) -> bool:
+        """Whether ``update`` has completed the change."""
+        return files.exists(self.spark, self._marker("applied", change_id))
+
+    def _marker(self, state: str, change_id: str) -> str:
+        return f"{self._updates}/{state}/change-{quote(change_id, safe='')}"
+
     @property
     def _updates(self) -> str:
         return f"{self.path.rstrip('/')}.updates"
