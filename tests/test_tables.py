@@ -70,6 +70,14 @@ def test_an_append_does_not_commit_what_a_killed_job_left_behind(spark, table):
     assert rows_of(table.read().select("transaction_id")) == [("a",), ("b",)]
 
 
+def test_an_interrupted_creation_is_repeated(new_table, tmp_path):
+    (tmp_path / "table" / "_temporary").mkdir(parents=True)
+    for _ in range(2):
+        new_table("table").create_if_absent(COUNTER)
+    assert new_table("table").read().columns == ["part", "total"]
+    assert len(list((tmp_path / "table").glob("part-*"))) == 1
+
+
 def test_a_database_table_is_read_in_even_parts(spark, database):
     table = JdbcTable(spark, database, new_name())
     table.replace(frame(spark, [txn(str(number)) for number in range(800)]))

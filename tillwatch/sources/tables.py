@@ -37,6 +37,10 @@ def cast_to(rows: DataFrame, schema: Schema) -> DataFrame:
     return rows.select(*[F.col(field.name).cast(field.dataType).alias(field.name) for field in _struct(schema)])
 
 
+def _marker(change_id: str) -> str:
+    return f"_change-{quote(change_id, safe='')}"
+
+
 def _struct(schema: Schema) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
@@ -88,7 +92,8 @@ class ParquetTable(Table):
 
     def create_if_absent(self, schema: Schema) -> None:
         self._finish_update()
-        if not self.exists():
+        # A folder with only hidden files is what an interrupted creation leaves.
+        if not files.exists(self.spark, f"{self.path}/[^_.]*"):
             self._write(empty_frame(self.spark, schema), "append")
 
     def append(self, rows: DataFrame) -> int:
@@ -99,11 +104,6 @@ class ParquetTable(Table):
         self._finish_update()
         return self._write(rows, "overwrite")
 
-    def replace_partitions(self, rows: DataFrame) -> int:
-        """Replace the partitions that ``rows`` fall in and leave the files of all others untouched."""
-        self._finish_update()
-        return self._write(rows, "overwrite", scope="dynamic")
-
     def partitions_of(self, rows: DataFrame) -> Column:
         """A condition that limits a scan of the table to the partitions that ``rows`` fall in."""
         if self.partition_by is None:
@@ -124,27 +124,30 @@ class ParquetTable(Table):
         if self.has_applied(change_id):
             return False
         stored = self.read(schema) if self.exists() else empty_frame(self.spark, schema)
-        cast_to(revise(stored), schema).write.parquet(f"{self._updates}/rows", "overwrite")
-        files.touch(self.spark, self._marker("staged", change_id))
+        cast_to(revise(stored), schema).write.parquet(self._staged, "overwrite")
+        files.touch(self.spark, f"{self._staged}/{_marker(change_id)}")
         self._finish_update(schema)
         return True
 
     def has_applied(self, change_id: str) -> bool:
         """Whether ``update`` has completed the change."""
-        return files.exists(self.spark, self._marker("applied", change_id))
-
-    def _marker(self, state: str, change_id: str) -> str:
-        return f"{self._updates}/{state}/change-{quote(change_id, safe='')}"
+        return files.exists(self.spark, f"{self._updates}/applied/{_marker(change_id)}")
 
     @property
     def _updates(self) -> str:
         return f"{self.path.rstrip('/')}.updates"
 
+    @property
+    def _staged(self) -> str:
+        return f"{self._updates}/staged"
+
     def _finish_update(self, schema: Schema | None = None) -> None:
-        staged = set(files.matching_names(self.spark, f"{self._updates}/staged/*"))
-        for change in staged.difference(files.matching_names(self.spark, f"{self._updates}/applied/*")):
-            self._write(ParquetTable(self.spark, f"{self._updates}/rows").read(schema), "overwrite", scope="dynamic")
-            files.touch(self.spark, f"{self._updates}/applied/{change}")
+        """Apply the staged rows if their marker says that they are complete, unless that has been done."""
+        for marker in files.matching_names(self.spark, f"{self._staged}/{_marker('')}*"):
+            applied = f"{self._updates}/applied/{marker}"
+            if not files.exists(self.spark, applied):
+                self._write(ParquetTable(self.spark, self._staged).read(schema), "overwrite", scope="dynamic")
+                files.touch(self.spark, applied)
 
     def _write(self, rows: DataFrame, mode: str, scope: str = "static") -> int:
         if self.partition_by:
