@@ -5,10 +5,14 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.operators.skew import HotKeys, find_hot_keys, lookup
-from tillwatch.scratch import materialize
+from tillwatch.operators.skew import HotKeys, find_hot_keys
+from tillwatch.scratch import leaves_only_result, materialize_counted
 
+# As the graph shrinks, so does the number of files that it is stored in.
+_ROWS_PER_TASK = 1_000_000
 
+
+@leaves_only_result
 def connected_groups(memberships: DataFrame) -> DataFrame:
     """Map (``member``, ``link``) pairs to (``member``, ``group``): members that share a link share a group.
 
@@ -16,22 +20,24 @@ def connected_groups(memberships: DataFrame) -> DataFrame:
     members are never formed, so a link with a million members costs a million rows. Each iteration merges
     neighbours and shrinks the graph by a constant factor, so a chain of n members takes about log n iterations.
     """
-    remaining = materialize(memberships.select("member", "link").distinct())
+    remaining, size = materialize_counted(memberships.select("member", "link").distinct())
     merges = []
     for iteration in count():
-        hot_links, hot_members = find_hot_keys(remaining, ["link"], ["member"])
+        tasks = max(size // _ROWS_PER_TASK, memberships.sparkSession.sparkContext.defaultParallelism)
+        hot_links, hot_members = find_hot_keys(remaining, ["link"], ["member"], row_count=size)
         # Keeping the ranking for two iterations collapses any star; drawing a new one keeps chains shrinking.
-        leaders = materialize(_choose_leaders(remaining, hot_links, seed=iteration // 2))
-        if leaders.isEmpty():
+        leaders, merging = materialize_counted(_choose_leaders(remaining, hot_links, iteration // 2).coalesce(tasks))
+        if not merging:
             break
-        merges.append(leaders)
-        merged = hot_members.join(remaining, leaders, salt_by="link")
-        remaining = materialize(merged.select(F.col("group").alias("member"), "link").distinct())
+        merges.append((leaders, merging))
+        merged = hot_members.join(remaining, leaders, salt_by="link").select(F.col("group").alias("member"), "link")
+        remaining, size = materialize_counted(merged.distinct().coalesce(tasks))
 
-    groups = merges.pop() if merges else leaders
-    for leaders in reversed(merges):
+    groups = merges.pop()[0] if merges else leaders
+    for leaders, merging in reversed(merges):
+        (hot_groups,) = find_hot_keys(leaders, ["group"], row_count=merging)
         final = groups.select(F.col("member").alias("group"), F.col("group").alias("final"))
-        followed = lookup(leaders, final, ["group"], "left", salt_by="member")
+        followed = hot_groups.join(leaders, final, "left", salt_by="member")
         groups = followed.select("member", F.coalesce("final", "group").alias("group"))
     return groups
 

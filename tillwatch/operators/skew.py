@@ -70,16 +70,20 @@ def fits_broadcast(keys: DataFrame) -> bool:
     return allowed and keys.count() <= BROADCAST_KEYS
 
 
-def bounded_sample(rows: DataFrame, fan_out: int = 1) -> DataFrame:
-    """A sample that is limited by the size of the cluster, and smaller if each row will become ``fan_out`` rows."""
-    size, tasks = max(rows.count() * fan_out, 1), task_count(rows.sparkSession)
+def bounded_sample(rows: DataFrame, fan_out: int = 1, row_count: int | None = None) -> DataFrame:
+    """A sample that is limited by the size of the cluster, and smaller if each row will become ``fan_out`` rows.
+
+    The rows are counted first, unless the caller knows their ``row_count``.
+    """
+    row_count = rows.count() if row_count is None else row_count
+    size, tasks = max(row_count * fan_out, 1), task_count(rows.sparkSession)
     shares = max(_MIN_SHARES, min(_MAX_SHARES, _SHARES_PER_TASK * tasks, size // _WORTHWHILE_SHARE))
     return rows.sample(min(1.0, shares * SAMPLE_PER_SHARE / size), seed=0)
 
 
-def find_hot_keys(rows: DataFrame, *key_sets: Sequence[str]) -> list[HotKeys]:
+def find_hot_keys(rows: DataFrame, *key_sets: Sequence[str], row_count: int | None = None) -> list[HotKeys]:
     """The hot values of each set of key columns, all from one sample."""
-    sample = bounded_sample(rows).select(*[_key_hash(keys) for keys in key_sets]).collect()
+    sample = bounded_sample(rows, row_count=row_count).select(*[_key_hash(keys) for keys in key_sets]).collect()
     found = []
     for index, keys in enumerate(key_sets):
         counts = Counter(row[index] for row in sample)

@@ -2,10 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import wraps
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tillwatch import files
 from tillwatch.errors import SetupError
@@ -14,6 +16,7 @@ from tillwatch.session import setting
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _TEMPORARY_ROOT = "spark.tillwatch.temporaryRoot"
 _COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -53,9 +56,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage. Unlike a checkpoint, a Parquet table also lets later steps prune columns and gives the
     optimizer true sizes in place of estimates that compound with every iteration.
     """
-    path = new_folder(rows.sparkSession, "step")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _store(rows, new_folder(rows.sparkSession, "step"))
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize``, and the number of rows as counted while they were written."""
+    written = Observation()
+    stored = materialize(rows.observe(written, F.count("*").alias("rows")))
+    return stored, written.get["rows"]
+
+
+def leaves_only_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of a DataFrame materialize its result, and then discard what it materialized on the way."""
+
+    @wraps(step)
+    def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
+        path = new_folder(rows.sparkSession, "step")
+        with temporary_scratch(rows.sparkSession):
+            return _store(step(rows, *args, **kwargs), path)
+
+    return run
 
 
 @contextmanager
@@ -68,3 +88,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    # Nothing reads the shuffle files behind a stored table, but they would stay until the next garbage collection.
+    with setting(rows.sparkSession, _RELEASE_SHUFFLES, "true"):
+        rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
