@@ -7,11 +7,13 @@ import numpy as np
 
 from tillwatch.llm.learning import descend, sigmoid
 
-_STEPS = 300
+_STEPS = 200
 _WEIGHT_RATE, _FACTOR_RATE = 0.2, 0.03
 # Penalties, in units of one example's loss. The lasso leaves most weights at exactly zero, so that the thousands of
 # harmless terms in a long text don't add up to a verdict.
-_WEIGHT_LASSO, _WEIGHT_RIDGE, _FACTOR_RIDGE = 0.3, 0.01, 2.0
+_WEIGHT_LASSO, _WEIGHT_RIDGE, _FACTOR_RIDGE = 0.1, 0.01, 2.0
+# The share of features hidden in each step, so that a rare term isn't overshadowed by the common ones beside it.
+_DROPOUT = 0.4
 
 
 class SparseRows(NamedTuple):
@@ -42,7 +44,7 @@ class FactorizationMachine:
     def fit(cls, examples: SparseRows, labels: np.ndarray, width: int, rank: int) -> "FactorizationMachine":
         """Minimise the penalised log loss on ``width`` features, with both classes weighing the same in all."""
         importance = len(labels) / (2 * np.bincount(labels)[labels])
-        transposed = SparseRows(width, examples.columns, examples.rows)
+        rng = np.random.default_rng(0)
 
         def by_role(bias: float, weights: float, factors: float) -> np.ndarray:
             return np.repeat([bias, weights, factors], [1, width, rank * width])
@@ -51,15 +53,17 @@ class FactorizationMachine:
             return cls(parameters[0], parameters[1 : width + 1], parameters[width + 1 :].reshape(rank, width))
 
         def gradient(parameters: np.ndarray) -> np.ndarray:
-            machine = unpack(parameters)
-            predicted, factor_sums = machine._forward(examples)
+            machine, shown = unpack(parameters), rng.random(len(examples.rows)) >= _DROPOUT
+            rows, columns = examples.rows[shown], examples.columns[shown]
+            predicted, factor_sums = machine._forward(SparseRows(examples.height, rows, columns))
+            transposed = SparseRows(width, columns, rows)
             errors = importance * (predicted - labels)
             of_weights = transposed.times(errors)
             of_factors = [transposed.times(errors * sums) for sums in factor_sums] - machine.factors * of_weights
             return np.concatenate([[errors.sum()], of_weights, of_factors.ravel()]) + ridge * parameters
 
         ridge, lasso = by_role(0, _WEIGHT_RIDGE, _FACTOR_RIDGE), by_role(0, _WEIGHT_LASSO, 0)
-        start = np.random.default_rng(0).normal(scale=by_role(0, 0, 0.01))
+        start = rng.normal(scale=by_role(0, 0, 0.01))
         return unpack(descend(gradient, start, _STEPS, by_role(_WEIGHT_RATE, _WEIGHT_RATE, _FACTOR_RATE), lasso))
 
     def _forward(self, examples: SparseRows) -> tuple[np.ndarray, list[np.ndarray]]:

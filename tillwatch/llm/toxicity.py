@@ -21,6 +21,10 @@ from tillwatch.llm.words import bare_words, hash_words, mix
 from tillwatch.scratch import temporary_scratch
 
 _STEM_BYTES = (4, 6)
+# The log-likelihood ratio that a term must reach. One in 200 unrelated terms does so by chance.
+_MIN_EVIDENCE = 4.0
+# A term may say nothing alone and still matter in a pair, so the commonest terms of toxic texts are used as well.
+_COMMON_TERMS = 100
 
 
 @dataclass(frozen=True)
@@ -43,8 +47,8 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Fit a model with ``rank`` factors per term to ``labels``, which has a ``doc_id`` and a 0 or 1 in ``label``.
 
-    It learns from a sample of at most ``max_examples`` labelled documents and ``max_bytes`` of text, and uses the
-    ``max_terms`` terms that say most about the label there. Without any example, every text scores 0.5.
+    It learns from a sample of at most ``max_examples`` labelled documents and ``max_bytes`` of text, and uses common
+    terms and up to ``max_terms`` that say most about the label there. Without any example, every text scores 0.5.
     """
     with temporary_scratch(docs.sparkSession):
         sample = labelled_sample(docs, labels, label, max_examples, max_bytes)
@@ -67,16 +71,19 @@ def toxicity_score(model: ToxicityModel, text: Column | str = "text") -> Column:
 
 
 def _telling_terms(sample: DataFrame, max_terms: int) -> pd.Index:
-    """The terms whose presence shares the most information with the label."""
+    """The terms whose presence shares the most information with the label, and the commonest ones."""
     total, toxic = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     terms = F.explode(F.array_distinct(per_text(_hashed_terms, "array<bigint>", utf8()))).alias("term")
     counts = sample.select("label", terms).groupBy("term").agg(F.count("*").alias("all"), F.sum("label").alias("toxic"))
 
     def entropy(part: Column, whole: Column) -> Column:
-        return sum(F.when(count > 0, count * F.log(whole / count)).otherwise(0) for count in (part, whole - part))
+        return sum(F.zeroifnull(count * F.log(F.try_divide(whole, count))) for count in (part, whole - part))
 
     left_open = entropy(F.col("toxic"), F.col("all")) + entropy(toxic - F.col("toxic"), total - F.col("all"))
-    return pd.Index([row.term for row in counts.orderBy(left_open, "term").limit(max_terms).collect()], np.int64)
+    weighed = counts.withColumn("evidence", entropy(F.lit(toxic), F.lit(total)) - left_open)
+    best = weighed.where(F.col("evidence") > _MIN_EVIDENCE).orderBy(F.desc("evidence"), "term").limit(max_terms)
+    common = weighed.orderBy(F.desc("toxic"), "term").limit(_COMMON_TERMS)
+    return pd.Index(sorted({row.term for row in best.union(common).collect()}), np.int64)
 
 
 def _hashed_terms(texts: list[bytes]) -> pa.ListArray:
