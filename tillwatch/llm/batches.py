@@ -1,12 +1,15 @@
 """Regrouping the Arrow batches of a task, so that NumPy works on arrays of a bounded, useful size."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.session import setting
+
 # Added to the size of every text, so that a block of empty texts is bounded too.
 _ROW_BYTES = 32
 
@@ -33,6 +36,11 @@ def document_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iter
         yield pa.array([doc_id for doc_id, _ in block], pa.int64()), [text for _, text in block]
 
 
+def batches_of_at_most(spark: SparkSession, size_bytes: int) -> AbstractContextManager[None]:
+    """For the length of a block, limit the Arrow batches that Python workers are sent, and so the memory they hold."""
+    return setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(size_bytes))
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Batches sorted by an integer ``key``, cut anew so that no key spans two of them."""
     unfinished = []

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.batches import as_lists, document_blocks
+from tillwatch.llm.batches import as_lists, batches_of_at_most, document_blocks
 from tillwatch.llm.bloom import build_filter, count_at, probe_levels
 from tillwatch.llm.corpus import ids_and_bytes
 from tillwatch.llm.ngrams import Smoothing, is_token, ngrams_of, text_scores
@@ -51,7 +51,8 @@ def train_language_model(docs: DataFrame, order: int = 2, shard_bytes: int = 16
     texts = ids_and_bytes(docs)
     shard_count = math.ceil(order * (texts.agg(F.sum(F.length("text"))).first()[0] or 1) / shard_bytes)
     counted = texts.mapInArrow(partial(_count, order, shard_count), "shard bigint, keys binary, counts binary")
-    shards = materialize(counted.groupBy("shard").applyInArrow(_build_shard, _SHARD))
+    with batches_of_at_most(docs.sparkSession, _COUNTING_BYTES):
+        shards = materialize(counted.groupBy("shard").applyInArrow(_build_shard, _SHARD))
     size = sum(F.length(column).cast("bigint") for column in _SHARD_CONTENT)
     totals = shards.agg(F.sum("tokens"), F.sum("vocabulary"), F.sum(size)).first()
     return LanguageModel(shards, shard_count, order, *(total or 0 for total in totals))
@@ -78,7 +79,10 @@ def score_texts(
         for doc_ids, texts in document_blocks(batches, _SCORING_BYTES):
             yield score(doc_ids, texts, lambda shard, keys: _look_up(shards.value.get(shard), keys))
 
-    return ids_and_bytes(docs).mapInArrow(score_in_place, _SCORES)
+    with batches_of_at_most(docs.sparkSession, _SCORING_BYTES):
+        scores = materialize(ids_and_bytes(docs).mapInArrow(score_in_place, _SCORES))
+    shards.destroy()
+    return scores
 
 
 @leaves_only_result
