@@ -70,7 +70,12 @@ def test_times_are_real_iso_times_converted_to_utc(evaluate):
     unfit = ["2024", "10:15", "now", "2024-1-1", "2023-02-29T00:00:00", "2024-01-01T25:00:00", "2024-01-01T10:00 UTC"]
     expected = {
         **{f"2024-03-10{rest}": in_a_daylight_saving_gap for rest in spellings},
-        "20240310T080000+0530": in_a_daylight_saving_gap,
+        **dict.fromkeys(["20240310T080000+0530", "2024W107T0230", "2024-070T03:30+01"], in_a_daylight_saving_gap),
+        "2024-03-01T10": datetime(2024, 3, 1, 10),
+        "2024-03-01T10-02": datetime(2024, 3, 1, 12),
+        **dict.fromkeys(["20240301T1015", "2024-W09-5T10:15:00"], datetime(2024, 3, 1, 10, 15)),
+        "2020-W53-7": datetime(2021, 1, 3),
+        **dict.fromkeys(["2024-W53-1", "2024-W00-1", "2023-366", "2024-000", "20230229T10", "2024-03-01T24"]),
         "2024-03-10T02:30:00,5": datetime(2024, 3, 10, 2, 30, 0, 500_000),
         "2024-03-10": datetime(2024, 3, 10),
         "1969-12-31T23:59:59.999999": datetime(1969, 12, 31, 23, 59, 59, 999999),
@@ -105,6 +110,17 @@ def test_spelling_keys_keep_accents_and_punctuation(evaluate):
     assert evaluate(text.spelling_key, expected) == expected
 
 
+def test_case_does_not_follow_the_locale(spark, evaluate):
+    locale = spark._jvm.java.util.Locale
+    usual = locale.getDefault()
+    locale.setDefault(locale("tr", "TR"))
+    try:
+        assert evaluate(text.spelling_key, ["CAFÉ IRIS"]) == {"CAFÉ IRIS": "café iris"}
+        assert evaluate(masks.name_token, ["éi"]) == {"éi": "USER_ÉI"}
+    finally:
+        locale.setDefault(usual)
+
+
 def test_plain_words_drop_decoration_and_branch_numbers(evaluate):
     expected = {
         'Café "Nord" 🛒': "cafe nord",

@@ -7,6 +7,8 @@ tokens are short enough to collide. Masking a token gives another token, so mask
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillwatch.functions.text import in_any_locale
+
 # Token formats: a prefix and the number of characters that follow it.
 ACCOUNT_PREFIX = "ACC_"
 ACCOUNT_DIGITS = 12
@@ -21,4 +23,4 @@ def account_token(account: Column | str) -> Column:
 
 def name_token(transaction_id: Column | str) -> Column:
     """``USER_`` and the start of the transaction id in upper case. The name itself is never read."""
-    return F.concat(F.lit(NAME_PREFIX), F.upper(F.substring(transaction_id, 1, NAME_CHARACTERS)))
+    return F.concat(F.lit(NAME_PREFIX), in_any_locale(F.upper, F.substring(transaction_id, 1, NAME_CHARACTERS)))

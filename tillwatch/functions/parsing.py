@@ -13,10 +13,12 @@ from tillwatch.schema import TRANSACTION_TYPES
 _NUMBER = r"\A\s*[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d{1,4})?\s*\z"
 _INTEGER = r"\A\s*[+-]?\d+\s*\z"
 _OFFSET = r"(Z|[+-]\d\d(:?\d\d)?)"
-_EXTENDED_TIME = rf"\A(?!0000)\d\d\d\d-\d\d-\d\d([T ]\d\d:\d\d(:\d\d([.,]\d+)?)?{_OFFSET}?)?\z"
-_BASIC_TIME = rf"\A(?!0000)(\d\d\d\d)(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d([.,]\d+)?{_OFFSET}?)\z"
-_ENDS_IN_OFFSET = rf":\d\d([.,]\d+)?{_OFFSET}\z"
-_OFFSET_WITHOUT_SECONDS = r"(?<=[T ]\d\d:\d\d)(?=[Z+-])"
+_USUAL_TIME = r"\A(?!0000)\d\d\d\d-\d\d-\d\d([T ]\d\d:\d\d(:\d\d(\.\d+)?)?)?\z"
+# A calendar, week or ordinal date, with or without separators, and a time to any precision. Bare digits are no date.
+_ANY_DATE = r"(?!0000|\d+\z)\d{4}(?:-\d\d-\d\d|\d{4}|-W\d\d-[1-7]|W\d\d[1-7]|-?\d{3})"
+_ANY_TIME = rf"\A{_ANY_DATE}(?:[T ](\d\d)(?::?(\d\d)(?::?(\d\d(?:[.,]\d+)?))?)?{_OFFSET}?)?\z"
+_OMITTED_DIGITS = r"(?<=[T:])(?!\d)"
+_END_WITHOUT_OFFSET = r"([T ][\d:.]+)\z"
 
 
 def parse_amount(text: Column) -> Column:
@@ -31,14 +33,31 @@ def parse_label(text: Column) -> Column:
 
 def parse_time(text: Column) -> Column:
     """An ISO-8601 date or time, converted to UTC. A time without an offset is taken to be UTC already."""
-    with_separators = F.regexp_replace(text, _BASIC_TIME, "$1-$2-$3T$4:$5:$6")
-    return F.when(text.rlike(_EXTENDED_TIME), _in_utc(text)).when(text.rlike(_BASIC_TIME), _in_utc(with_separators))
+    clock = F.regexp_replace(F.regexp_replace(text, _ANY_TIME, "T$1:$2:$3$4"), _OMITTED_DIGITS, "00")
+    extended = F.concat(_date(F.regexp_replace(text, r"-|[T ].*", "")).cast("string"), clock)
+    usual = text.try_cast("timestamp_ntz")
+    return F.when(text.rlike(_USUAL_TIME), usual).when(text.rlike(_ANY_TIME), _in_utc(extended))
 
 
 PARSERS = {"amount": parse_amount, "timestamp": parse_time, "is_fraud": parse_label}
 
 
+def _date(digits: Column) -> Column:
+    """The date that ``YYYYMMDD``, ``YYYYWwwD`` or ``YYYYDDD`` stands for; null if the year has no such day."""
+
+    def number(start: int, length: int) -> Column:
+        return F.substring(digits, start, length).try_cast("int")
+
+    first_monday = F.trunc(F.make_date(number(1, 4), F.lit(1), F.lit(4)), "week")
+    by_week = F.date_add(first_monday, 7 * number(6, 2) + number(8, 1) - 8)
+    by_day = F.date_add(F.make_date(number(1, 4), F.lit(1), F.lit(1)), number(5, 3) - 1)
+    return (
+        F.when(digits.contains("W"), F.when(F.weekofyear(by_week) == number(6, 2), by_week))
+        .when(F.length(digits) == 7, F.when(F.year(by_day) == number(1, 4), by_day))
+        .otherwise(F.regexp_replace(digits, r"(....)(..)", "$1-$2-").try_cast("date"))
+    )
+
+
 def _in_utc(extended_time: Column) -> Column:
-    text = F.replace(extended_time, F.lit(","), F.lit("."))
-    instant = F.regexp_replace(text, _OFFSET_WITHOUT_SECONDS, ":00").try_cast("timestamp")
-    return F.when(text.rlike(_ENDS_IN_OFFSET), utc_clock(instant)).otherwise(text.try_cast("timestamp_ntz"))
+    text = F.regexp_replace(F.replace(extended_time, F.lit(","), F.lit(".")), _END_WITHOUT_OFFSET, "$1Z")
+    return utc_clock(text.try_cast("timestamp"))

@@ -1,4 +1,6 @@
-"""Normal forms of merchant names."""
+"""Case and normal forms of text, such as merchant names."""
+
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import Column
@@ -8,6 +10,11 @@ from pyspark.sql import functions as F
 _BRANCH_SUFFIX = r"(?<=\S)\s+((branch|till|store|shop|unit|terminal|no\.?)\s*#?|#)\s*\d+[^\p{L}\p{N}]*\z"
 
 
+def in_any_locale(change_case: Callable[[Column], Column], text: Column) -> Column:
+    """Apply ``upper`` or ``lower`` by Unicode's own rules. Without a collation, they follow the JVM's locale."""
+    return change_case(F.collate(text, "UNICODE")).cast("binary").cast("string")
+
+
 def unicode_form(text: Column | str, form: str) -> Column:
     """The text in a Unicode normal form. Spark has no built-in for this, so apply it to distinct values."""
 
@@ -20,12 +27,13 @@ def unicode_form(text: Column | str, form: str) -> Column:
 
 def spelling_key(name: Column | str) -> Column:
     """The name without differences in case, spacing or Unicode form; null if nothing is left."""
-    single_spaced = F.regexp_replace(F.lower(unicode_form(name, "NFC")), r"[ \t\n\r]+", " ")
+    single_spaced = F.regexp_replace(in_any_locale(F.lower, unicode_form(name, "NFC")), r"[ \t\n\r]+", " ")
     return F.nullif(F.trim(single_spaced), F.lit(""))
 
 
 def plain_words(name: Column | str) -> Column:
     """The name's words in lower case, without accents, punctuation, symbols or a branch number; null if none."""
-    unaccented = F.regexp_replace(F.lower(unicode_form(name, "NFKD")), r"\p{InCombiningDiacriticalMarks}", "")
+    decomposed = in_any_locale(F.lower, unicode_form(name, "NFKD"))
+    unaccented = F.regexp_replace(decomposed, r"\p{InCombiningDiacriticalMarks}", "")
     words = F.regexp_replace(F.regexp_replace(unaccented, _BRANCH_SUFFIX, ""), r"[^\p{L}\p{M}\p{N}]+", " ")
     return F.nullif(F.trim(words), F.lit(""))

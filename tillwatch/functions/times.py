@@ -48,6 +48,11 @@ def epoch_micros(time: Column | str) -> Column:
     return whole_quotient(F.to_timestamp_ntz(time) - time_literal(_EPOCH), F.expr(_MICROSECOND))
 
 
+def later_by(time: str, micros: int) -> Column:
+    """The time that many microseconds later, or earlier if they are negative."""
+    return F.col(time) + micros * F.expr(_MICROSECOND)
+
+
 def date_of(time: Column | str) -> Column:
     """The UTC date."""
     return F.to_date(time)
