@@ -9,9 +9,12 @@ from tillwatch.analytics import measures
 from tillwatch.functions.predicates import has, is_payment
 from tillwatch.functions.tiers import HIGH_RISK_AMOUNT
 from tillwatch.functions.times import DAY_US, HOUR_US, MINUTE_US, date_of, epoch_micros
-from tillwatch.operators.ordered import with_previous
+from tillwatch.operators.ordered import Change, with_previous, with_totals_as_of
 from tillwatch.schema import MONEY_TOTAL
 
+# A burst is worth an alert from this many payments, each within the gap of the one before.
+BURST_PAYMENTS, BURST_GAP_US = 4, 10 * MINUTE_US
+
 
 def location_jumps(transactions: DataFrame, max_gap_us: int = HOUR_US) -> DataFrame:
     """Payments made in another city soon after the account's previous payment with a known city."""
@@ -48,20 +51,30 @@ def card_tests(
 def standing_orders(transactions: DataFrame, period_us: int = 7 * DAY_US, slack_us: int = HOUR_US) -> DataFrame:
     """Regular payments, which alerts on repeats and volume should discount.
 
-    They are the accounts, merchants and amounts for which a payment came one period, give or take the slack, after
-    the one before. ``renewals`` counts those payments.
+    A renewal is a payment that comes one period, give or take the slack, after any payment with the same account,
+    merchant and amount. A standing order has at least two renewals in a row; ``renewals`` counts all of them.
     """
     alike = ["account_number", "merchant", "amount"]
     payments = transactions.where(is_payment() & has("account_number", "merchant", "timestamp"))
+    at = epoch_micros("timestamp")
+    changes = [
+        Change(at + shift + edge, {name: step})
+        for name, shift in (("predecessors", period_us), ("successors", -period_us))
+        for edge, step in ((-slack_us, 1), (slack_us + 1, -1))
+    ]
+    renews, is_renewed = F.col("predecessors") > 0, F.col("successors") > 0
     return (
-        _successors(payments, alike, period_us + slack_us, also=["timestamp"])
-        .where(F.col("gap_us") >= period_us - slack_us)
+        with_totals_as_of(payments.select(*alike, "transaction_id", "timestamp"), alike, at, changes)
+        .where(renews | is_renewed)
         .groupBy(*alike)
         .agg(
-            F.count("*").alias("renewals"),
-            F.min("previous.timestamp").alias("first_at"),
+            F.count_if(renews).alias("renewals"),
+            F.min("timestamp").alias("first_at"),
             F.max("timestamp").alias("last_at"),
+            F.bool_or(renews & is_renewed).alias("twice_in_a_row"),
         )
+        .where("twice_in_a_row")
+        .drop("twice_in_a_row")
     )
 
 

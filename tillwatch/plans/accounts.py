@@ -133,10 +133,16 @@ def standing_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STANDING_ORDERS_SQL = f"""
-    SELECT account_number, merchant, amount, count(*) AS renewals, min(before) AS first_at, max(timestamp) AS last_at
-    FROM (
-        SELECT *, lag(timestamp) OVER (PARTITION BY account_number, merchant, amount ORDER BY timestamp) AS before
+    WITH like_payments AS (
+        SELECT *, list(timestamp) OVER (PARTITION BY account_number, merchant, amount) AS times
         FROM {_TIMED} WHERE merchant IS NOT NULL
+    ), linked AS (
+        SELECT *, [(epoch_us(timestamp) - epoch_us(other)) / 3.6e9 FOR other IN times] AS hours,
+               len([h FOR h IN hours IF h BETWEEN 167 AND 169]) > 0 AS renews,
+               len([h FOR h IN hours IF -h BETWEEN 167 AND 169]) > 0 AS is_renewed
+        FROM like_payments
     )
-    WHERE timestamp BETWEEN before + INTERVAL 167 HOUR AND before + INTERVAL 169 HOUR GROUP BY ALL
+    SELECT account_number, merchant, amount, count(*) FILTER (renews) AS renewals, min(timestamp) AS first_at,
+           max(timestamp) AS last_at
+    FROM linked WHERE renews OR is_renewed GROUP BY ALL HAVING bool_or(renews AND is_renewed)
 """
