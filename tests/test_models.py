@@ -1,7 +1,6 @@
 """Models are judged on held-out rows, against the amount itself and the high-risk rule."""
 
 from datetime import timedelta
-from itertools import permutations
 
 import numpy as np
 import pandas as pd
@@ -12,12 +11,13 @@ from tests.comparing import assert_same_rows, rows_of
 from tests.made_up import NOON, file_rows, frame, txn
 from tillwatch.errors import DataError, MissingInputError
 from tillwatch.ml import anomalies, explanations, features, training, validation
-from tillwatch.ml.calibration import CalibratedModel
+from tillwatch.ml.calibration import fit_calibrated
 from tillwatch.ml.evaluation import classification_report
 from tillwatch.ml.model import Boosting, FraudModel
 from tillwatch.ml.segments import segment_accounts
 from tillwatch.ml.splits import fold, is_held_out
 from tillwatch.plans import models
+from tillwatch.sources.csv_files import CsvFiles
 from tillwatch.sources.dataset import load
 
 QUICK = Boosting(trees=3, depth=3)
@@ -58,6 +58,29 @@ def test_indicators_leave_out_the_first_type(spark):
     assert [row[-2:] for row in rows_of(encoded)] == [(False, False), (True, False), (False, True), (False, False)]
 
 
+def test_types_that_differ_only_in_case_get_columns_of_their_own(spark, new_table):
+    rows = file_rows(spark, [txn("a", transaction_type=kind) for kind in ["ATM", "Purchase", "purchase"]])
+    new_table("encoded").replace(features.with_indicators(rows, features.type_indicators(rows)))
+    assert [row[-2:] for row in rows_of(new_table("encoded").read())] == [(False, False), (True, False), (False, True)]
+
+
+def test_there_may_be_any_number_of_types(spark):
+    assert len(features.type_indicators(spark.range(10_002).selectExpr("string(id) AS transaction_type"))) == 10_001
+
+
+def test_amounts_are_fitted_exactly(spark):
+    labels = {4996: 0, 4999: 1, 5001: 0}
+    rows = frame(spark, [txn("a", amount, is_fraud=label) for amount, label in labels.items()] * 10)
+    scored = FraudModel.fit(rows, settings=QUICK).score(rows)
+    assert dict(scored.select("amount", "prediction").collect()) == labels
+
+
+def test_boosting_stops_when_further_trees_do_not_help(spark):
+    rng = np.random.default_rng(0)
+    noise = frame(spark, [txn("a", amount, is_fraud=int(rng.random() < 0.05)) for amount in range(1, 3000)])
+    assert FraudModel.fit(noise).trees.getNumTrees < 5
+
+
 def test_a_loaded_model_scores_as_the_fitted_one(spark, awkward, tmp_path):
     FraudModel.fit(awkward, settings=QUICK).save(spark, str(tmp_path))
     model = FraudModel.fit(awkward, ["amount", *features.type_indicators(awkward)], QUICK)
@@ -140,19 +163,49 @@ def test_history_features_equal_a_search_of_the_earlier_payments(awkward):
     assert_same_rows(features.with_history(payments, F.lit(True)).collect(), expected)
 
 
-def test_a_saved_history_model_scores_staged_payments(awkward, tmp_path, new_table):
-    training.train_on_history(awkward, str(tmp_path / "model"), QUICK)
+@pytest.mark.parametrize(
+    ("train", "scorable"),
+    [(training.train_on_history, "amount > 0"), (training.train_on_context, "amount IS NOT NULL")],
+)
+def test_a_saved_model_derives_its_own_inputs(awkward, tmp_path, new_table, train, scorable):
+    train(awkward, str(tmp_path / "model"), QUICK)
     counts = training.score_table(awkward, str(tmp_path / "model"), new_table("scores"))
-    assert counts["rows_scored"] == new_table("scores").read().dropna().count() == awkward.where("amount > 0").count()
+    scores = new_table("scores").read()
+    assert counts["rows_scored"] == scores.count() and "account_number" not in scores.columns
+    assert scores.dropna(subset="fraud_probability").count() == awkward.where(scorable).count()
+    explained = explanations.explain_flagged(awkward, str(tmp_path / "model")).select("transaction_id").distinct()
+    assert rows_of(explained) == rows_of(scores.where("prediction = 1").select("transaction_id"))
+
 
+def macro_recall(report):
+    return report.where("label = 'macro avg'").first().recall
 
-def test_the_amount_model_recalls_more_than_the_high_risk_rule(spark, large_data):
-    trained, rule = (
-        {row.label: row for row in query(spark, large_data).collect()}
-        for query in (models.train_fraud_model, models.risk_rule_report)
-    )
-    assert trained["0"].support + trained["1"].support == trained["accuracy"].support
-    assert trained["macro avg"].recall > rule["macro avg"].recall
+
+@pytest.mark.parametrize(("data", "allowance"), [("medium_data", 0.15), ("large_data", 0)])
+def test_the_amount_model_recalls_more_than_the_high_risk_rule_on_the_same_rows(spark, request, data, allowance):
+    data_dir = request.getfixturevalue(data)
+    records = CsvFiles.from_lines(load(spark, data_dir, "csv_lines")).records()
+    held_out = records.where(is_held_out()).where("amount IS NOT NULL AND is_fraud IN (0, 1)")
+    rule = classification_report(held_out.withColumn("prediction", (F.col("amount") > 5000).cast("int")))
+    trained = models.train_fraud_model(spark, data_dir)
+    assert rows_of(trained.select("label", "support")) == rows_of(rule.select("label", "support"))
+    assert macro_recall(trained) > macro_recall(rule) - allowance
+
+
+@pytest.mark.parametrize("data", ["medium_data", "large_data"])
+def test_weekly_models_recall_about_as_much_as_the_high_risk_rule(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    payments = load(spark, data_dir, "raw_transactions").where("amount > 0 AND is_fraud IN (0, 1)").toPandas()
+    payments["week_start"] = payments.ingested_at.dt.to_period("W").dt.start_time.dt.date
+    earlier_frauds = payments.groupby("week_start").is_fraud.sum().cumsum().shift()
+    judged = earlier_frauds.index[earlier_frauds >= 100]
+    tested = payments[payments.week_start.isin(judged)]
+    rule = ((tested.amount > 5000) == tested.is_fraud).groupby(tested.is_fraud).mean().mean()
+
+    pooled = models.weekly_backtest(spark, data_dir).toPandas().set_index("week_start").loc[judged].sum()
+    false_alarms = (pooled.flagged - pooled.caught) / (pooled.test_rows - pooled.test_frauds)
+    assert pooled.test_rows == len(tested)
+    assert (pooled.caught / pooled.test_frauds + 1 - false_alarms) / 2 >= rule - 0.02
 
 
 def test_scores_rank_fraud_at_least_as_well_as_the_amount(spark, large_data, staged):
@@ -208,10 +261,13 @@ def test_calibrated_probabilities_add_up_to_the_frauds(spark, large_data):
     assert rows.fraud_probability.sum() == pytest.approx(rows.is_fraud.sum(), rel=0.1)
 
 
-def test_the_calibration_is_saved_with_the_model(spark, awkward, tmp_path):
-    model = CalibratedModel.fit(awkward, QUICK)
-    model.save(spark, str(tmp_path))
-    assert rows_of(CalibratedModel.load(spark, str(tmp_path)).score(awkward)) == rows_of(model.score(awkward))
+def test_scoring_applies_a_saved_calibration_until_the_model_is_replaced(spark, awkward, tmp_path, new_table):
+    path = str(tmp_path / "model")
+    for model in (fit_calibrated(awkward, QUICK), FraudModel.fit(awkward, settings=QUICK)):
+        model.save(spark, path)
+        training.score_table(awkward, path, new_table("scores"))
+        assert rows_of(new_table("scores").read()) == rows_of(model.score(awkward.select("transaction_id", "amount")))
+        assert ("raw_score" in new_table("scores").read().columns) == bool(model.calibration)
 
 
 def test_segments_are_tight_and_accounts_lie_nearest_their_own(spark, medium_data):
@@ -246,19 +302,18 @@ def test_every_payment_gets_a_finite_anomaly_score(spark, awkward, empty_data):
     assert models.anomaly_scores(spark, empty_data).isEmpty()
 
 
-def test_contributions_equal_the_mean_gain_over_all_orders_of_the_inputs(spark, awkward):
-    rows = explanations.with_context(awkward)
-    model = FraudModel.fit(rows, [*explanations.CONTEXT_FEATURES, *features.type_indicators(rows)], QUICK)
-    baseline = explanations.typical_inputs(model, rows)
-    flagged = model.score(rows).orderBy(F.desc("fraud_probability"), "transaction_id").first()
-    orders = list(permutations(model.inputs))
-    blends = [{**baseline, **{name: flagged[name] for name in order[:known]}} for order in orders for known in range(5)]
-    scored = model.score(spark.createDataFrame(blends, rows.select(*model.inputs).schema)).toPandas()
-    gains = np.diff(scored.fraud_probability.to_numpy().reshape(len(orders), 5))
-    expected = {name: gains[np.array(orders) == name].mean() for name in model.inputs}
-
-    explained = explanations.explain(model, rows, baseline).where(F.col("transaction_id") == flagged.transaction_id)
-    assert {row.feature: row.contribution for row in explained.collect()} == pytest.approx(expected)
+def test_each_split_on_the_way_down_is_credited_to_the_input_that_it_tests(spark, tmp_path):
+    large = [txn("fraud", 900, transaction_type="transfer", is_fraud=1), txn("honest", 900)]
+    rows = frame(spark, (large + [txn("small", 5, transaction_type="transfer")] * 6) * 10)
+    settings = Boosting(trees=1, fraud_weight=1)
+    FraudModel.fit(rows, ["amount", *features.type_indicators(rows)], settings).save(spark, str(tmp_path))
+    # With labels of -1 and 1, the mean is -0.75 at the root, 0 among large amounts and 1 among large transfers.
+    baseline, probability = 1 / (1 + np.exp(2 * 0.75)), 1 / (1 + np.exp(-2))
+    expected = [
+        ("fraud", probability, baseline, 1, "transaction_type", "transfer", (probability - baseline) / 1.75),
+        ("fraud", probability, baseline, 2, "amount", "900.00", (probability - baseline) * 0.75 / 1.75),
+    ]
+    assert_same_rows(explanations.explain_flagged(rows.distinct(), str(tmp_path)).collect(), expected)
 
 
 def test_contributions_add_up_to_each_flagged_score(spark, small_data):

@@ -1,61 +1,37 @@
 """Turn the weighted model's inflated scores into real chances of fraud, so that expected losses can be added up."""
 
-from dataclasses import dataclass
+from dataclasses import replace
 
-from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.regression import IsotonicRegression
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch import files
 from tillwatch.functions.predicates import has, is_fraud, is_labelled, is_payment
 from tillwatch.ml.evaluation import rows_where
-from tillwatch.ml.model import COPIES, FULL, Boosting, FraudModel, count_copies
+from tillwatch.ml.model import COPIES, DEFAULT, Boosting, FraudModel, count_copies
 from tillwatch.ml.splits import fold, is_held_out
 from tillwatch.ml.validation import out_of_fold_scores
 from tillwatch.scratch import materialize
 
 
-@dataclass(frozen=True)
-class CalibratedModel:
-    """An amount model and a non-decreasing mapping from its score to the observed share of fraud."""
-
-    model: FraudModel
-    mapping: IsotonicRegressionModel
-
-    @classmethod
-    def fit(cls, examples: DataFrame, settings: Boosting = FULL, folds: int = 3) -> "CalibratedModel":
-        """Fit the model on all examples, and the mapping on scores from models that hadn't seen the scored rows."""
-        counted = materialize(count_copies(examples.where(is_labelled() & has("amount")), fold(folds).alias("fold")))
-        per_score = (
-            out_of_fold_scores(counted, folds, [settings])
-            .groupBy(F.col("fraud_probability").alias("_score"))
-            .agg(F.sum(COPIES).alias("weight"), (rows_where(counted, is_fraud()) / F.sum(COPIES)).alias("label"))
-        )
-        isotonic = IsotonicRegression(featuresCol="_score", weightCol="weight", predictionCol="_chance")
-        return cls(FraudModel.fit(counted, settings=settings), isotonic.fit(per_score))
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "CalibratedModel":
-        """The model that ``save`` stored."""
-        files.require(spark, f"{path}/calibration", "score calibration")
-        return cls(FraudModel.load(spark, path), IsotonicRegressionModel.load(f"{path}/calibration"))
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Store the model and the mapping under ``path``, replacing earlier ones."""
-        self.model.save(spark, path)
-        self.mapping.write().overwrite().save(f"{path}/calibration")
-
-    def score(self, transactions: DataFrame) -> DataFrame:
-        """Add the model's ``raw_score`` and the calibrated ``fraud_probability``; both are null without an amount."""
-        raw = self.model.score(transactions).withColumnRenamed("fraud_probability", "raw_score")
-        mapped = self.mapping.transform(raw.withColumn("_score", F.coalesce("raw_score", F.lit(0.0))))
-        chance = F.when(has("raw_score"), F.col("_chance")).alias("fraud_probability")
-        return mapped.select(*transactions.columns, "raw_score", chance)
-
-
-def train_calibrated(transactions: DataFrame, model_path: str, settings: Boosting = FULL) -> DataFrame:
+def fit_calibrated(examples: DataFrame, settings: Boosting = DEFAULT, folds: int = 3) -> FraudModel:
+    """An amount model with a non-decreasing mapping from its score to the observed share of fraud.
+
+    The model is fitted on all examples, and the mapping on scores from models that hadn't seen the scored rows.
+    """
+    counted = materialize(count_copies(examples.where(is_labelled() & has("amount")), fold(folds).alias("fold")))
+    per_score = (
+        out_of_fold_scores(counted, folds, [settings])
+        .groupBy("fraud_probability")
+        .agg(F.sum(COPIES).alias("weight"), (rows_where(counted, is_fraud()) / F.sum(COPIES)).alias("label"))
+    )
+    isotonic = IsotonicRegression(featuresCol="fraud_probability", weightCol="weight")
+    return replace(FraudModel.fit(counted, settings=settings), calibration=isotonic.fit(per_score))
+
+
+def train_calibrated(transactions: DataFrame, model_path: str, settings: Boosting = DEFAULT) -> DataFrame:
     """Fit and save a calibrated model on the training payments, and return the scored held-out ones."""
     payments = transactions.where(is_payment() & is_labelled())
-    model = CalibratedModel.fit(payments.where(~is_held_out()), settings)
+    model = fit_calibrated(payments.where(~is_held_out()), settings)
     model.save(transactions.sparkSession, model_path)
     return model.score(payments.where(is_held_out()))

@@ -1,119 +1,94 @@
 """Tell analysts what drove each flagged transaction's score.
 
-The contributions are exact Shapley values against a typical transaction (baseline Shapley; Sundararajan and
-Najmi, 2020). They add up to the transaction's score minus the typical transaction's.
+Every node of a tree has a value: the mean outcome of the training rows that reached it. On a transaction's way down,
+each split changes that value, and the change is credited to the input that was tested. The work grows with the
+depth and number of the trees, not with the number of inputs.
 """
 
-from collections.abc import Mapping, Sequence
-from math import comb
+import json
+import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
-from tillwatch.errors import DataError
-from tillwatch.functions.numbers import most_frequent
-from tillwatch.functions.predicates import has
-from tillwatch.ml.features import UNKNOWN, type_indicators
-from tillwatch.ml.model import FULL, Boosting, FraudModel
-from tillwatch.operators.skew import find_hot_keys
-from tillwatch.scratch import materialize
+from tillwatch.functions.barrier import evaluated_once
+from tillwatch.functions.numbers import ratio_or_zero
+from tillwatch.ml.features import feature_value, source_column
+from tillwatch.ml.model import FraudModel
 
-CONTEXT_FEATURES = ("amount", "hour_of_day", "location_share")
+_NODES = "array<struct<feature: int, threshold: double, left: int, right: int, log_odds: double>>"
+_NO_FEATURE = -1
 
-# Each flagged row is scored once per subset of the model's input columns.
-_MAX_INPUTS = 12
 
+def explain_flagged(transactions: DataFrame, model_path: str) -> DataFrame:
+    """One row per input and transaction that the saved model flags: value, ``contribution`` and ``position``.
 
-def explain_flagged(labelled: DataFrame, live: DataFrame, model_path: str, settings: Boosting = FULL) -> DataFrame:
-    """Train and save a model on amount, type, hour and place, and explain the live transactions that it flags."""
-    examples = materialize(with_context(labelled, row_id="row_id"))
-    model = FraudModel.fit(examples, [*CONTEXT_FEATURES, *type_indicators(examples)], settings)
-    model.save(labelled.sparkSession, model_path)
-    return explain(model, with_context(live), typical_inputs(model, examples))
-
-
-def with_context(transactions: DataFrame, row_id: str = "transaction_id") -> DataFrame:
-    """Each row's id, label and type with the ``CONTEXT_FEATURES``.
-
-    ``location_share`` is the share of the account's rows in the same city, which is low away from home.
-    """
-    located = transactions.where(has("account_number", "location"))
-    rows = transactions
-    counts = {("account_number",): "located_rows", ("account_number", "location"): "rows_here"}
-    for hot in find_hot_keys(transactions, *counts):
-        totals = located.groupBy(*hot.keys).agg(F.count("*").alias(counts[hot.keys]))
-        rows = hot.join(rows, totals, "left", salt_by=row_id)
-    return rows.select(
-        "transaction_id",
-        "is_fraud",
-        "transaction_type",
-        "amount",
-        F.coalesce(F.hour("timestamp"), F.lit(int(UNKNOWN))).alias("hour_of_day"),
-        F.coalesce(F.round(F.col("rows_here") / F.col("located_rows"), 3), F.lit(UNKNOWN)).alias("location_share"),
-    )
-
-
-def typical_inputs(model: FraudModel, examples: DataFrame) -> dict[str, object]:
-    """A typical transaction: the median of each number that the model reads, and the most frequent category."""
-    numbers = [name for name in model.inputs if isinstance(examples.schema[name].dataType, NumericType)]
-    medians = examples.agg(F.count("*"), *[F.percentile_approx(name, 0.5).alias(name) for name in numbers]).first()
-    return {name: medians[name] if name in numbers else _most_frequent(examples, name) for name in model.inputs}
-
-
-def explain(model: FraudModel, transactions: DataFrame, baseline: Mapping[str, object]) -> DataFrame:
-    """One row per flagged transaction and input: its value, ``contribution`` and ``position`` from the largest.
-
-    Transaction ids must be unique. The indicators of a category are explained together, as its column.
+    Position 1 has the largest contribution. The contributions add up to ``fraud_probability`` less the
+    ``baseline_probability`` of a transaction about which nothing is known, both before any calibration. The indicators
+    of a category are explained together, as its column.
     """
-    if len(model.inputs) > _MAX_INPUTS:
-        raise DataError(f"Exact explanations need a model with at most {_MAX_INPUTS} inputs")
-    flagged = model.score(transactions).where(F.col("prediction") == 1)
-    everything = 2 ** len(model.inputs) - 1
-
-    def in_subset(subset: int, column: str) -> Column:
-        return F.max(F.when(F.col("subset") == subset, F.col(column)))
-
+    model = FraudModel.load(transactions.sparkSession, model_path)
+    nodes, roots = _nodes(transactions.sparkSession, model, model_path)
+    baseline = 1 / (1 + math.exp(-sum(nodes[root]["log_odds"] for root in roots)))
+    probability = F.col("raw_score" if model.calibration else "fraud_probability")
+
+    flagged = model.score(model.prepare(transactions)).where(F.col("prediction") == 1)
+    credited = flagged.withColumn("credits", evaluated_once(_credits(model, nodes, roots)))
+    scale = ratio_or_zero(probability - baseline, F.aggregate("credits", F.lit(0.0), lambda total, part: total + part))
     effects = [
         F.struct(
-            _shapley_value(index, len(model.inputs)).alias("contribution"),
+            (F.col("credits")[index] * scale).alias("contribution"),
             F.lit(name).alias("feature"),
-            in_subset(everything, name).cast("string").alias("feature_value"),
+            F.col(name).cast("string").alias("feature_value"),
         )
         for index, name in enumerate(model.inputs)
     ]
-    explained = (
-        model.score(_blends(flagged, model.inputs, baseline))
-        .groupBy("transaction_id")
-        .agg(
-            in_subset(everything, "fraud_probability").alias("fraud_probability"),
-            in_subset(0, "fraud_probability").alias("baseline_probability"),
-            F.posexplode(F.sort_array(F.array(*effects), asc=False)).alias("index", "effect"),
-        )
+    ranked = credited.select("*", F.posexplode(F.sort_array(F.array(*effects), asc=False)).alias("index", "effect"))
+    return ranked.select(
+        "transaction_id",
+        probability.alias("fraud_probability"),
+        F.lit(baseline).alias("baseline_probability"),
+        (F.col("index") + 1).alias("position"),
+        "effect.feature",
+        "effect.feature_value",
+        "effect.contribution",
     )
-    details = [(F.col("index") + 1).alias("position"), "effect.feature", "effect.feature_value", "effect.contribution"]
-    return explained.select("transaction_id", "fraud_probability", "baseline_probability", *details)
 
 
-def _blends(transactions: DataFrame, inputs: Sequence[str], baseline: Mapping[str, object]) -> DataFrame:
-    """One row per ``subset`` of the inputs, as a bit mask: its inputs are the transaction's, the rest typical."""
-    subsets = transactions.withColumn("subset", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(inputs) - 1))))
-    values = {name: F.when(_includes(bit), F.col(name)).otherwise(baseline[name]) for bit, name in enumerate(inputs)}
-    return subsets.withColumns(values).select("transaction_id", "subset", *inputs)
+def _nodes(spark: SparkSession, model: FraudModel, model_path: str) -> tuple[list[dict], list[int]]:
+    """The nodes of all trees in one list, as MLlib saved them, and the places of the roots in it."""
+    stored = spark.read.parquet(f"{model_path}/trees/data").select("treeID", "nodeData.*").collect()
+    places, weights = {(row.treeID, row.id): place for place, row in enumerate(stored)}, model.trees.treeWeights
+    nodes = [
+        {
+            "feature": row.split.featureIndex,
+            "threshold": next(iter(row.split.leftCategoriesOrThreshold), None),
+            "left": places.get((row.treeID, row.leftChild)),
+            "right": places.get((row.treeID, row.rightChild)),
+            "log_odds": 2 * weights[row.treeID] * row.prediction,
+        }
+        for row in stored
+    ]
+    return nodes, [places[tree, 0] for tree in range(len(weights))]
 
 
-def _shapley_value(index: int, inputs: int) -> Column:
-    """Aggregate over a transaction's scored blends: what one input adds, averaged over all orders of the inputs."""
-    # By the number of other inputs in a set, the share of orders in which this input comes directly after that set.
-    weights = F.lit([1 / (inputs * comb(inputs - 1, others)) for others in range(inputs)])
-    size = F.bit_count("subset")
-    signed_weight = F.when(_includes(index), F.get(weights, size - 1)).otherwise(-F.get(weights, size))
-    return F.sum(signed_weight * F.col("fraud_probability"))
+def _credits(model: FraudModel, nodes: list[dict], roots: list[int]) -> Column:
+    """For each of the model's inputs, by how much its splits moved the row's log odds."""
+    table = F.from_json(F.lit(json.dumps(nodes)), _NODES)
+    values = F.array(*map(feature_value, model.features))
+    input_of = F.lit([model.inputs.index(source_column(name)) for name in model.features])
 
+    def walk(place: Column, credits: Column) -> Column:
+        return F.struct(place.alias("place"), credits.alias("credits"))
 
-def _includes(index: int) -> Column:
-    return F.getbit("subset", F.lit(index)) == 1
+    def descend(so_far: Column, _: Column) -> Column:
+        node = table[so_far["place"]]
+        child = F.when(values[node["feature"]] <= node["threshold"], node["left"]).otherwise(node["right"])
+        change, tested = table[child]["log_odds"] - node["log_odds"], input_of[node["feature"]]
+        credits = F.transform(so_far["credits"], lambda old, index: old + F.when(index == tested, change).otherwise(0))
+        return F.when(node["feature"] == _NO_FEATURE, so_far).otherwise(walk(child, credits))
 
+    def through_tree(credits: Column, root: Column) -> Column:
+        return F.aggregate(F.array_repeat(root, model.trees.getMaxDepth()), walk(root, credits), descend)["credits"]
 
-def _most_frequent(rows: DataFrame, column: str) -> str | None:
-    return rows.groupBy(column).count().agg(most_frequent(column, "count")).first()[0]
+    return F.aggregate(F.lit(roots), F.lit([0.0] * len(model.inputs)), through_tree)

@@ -6,17 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tillwatch import files
-from tillwatch.errors import DataError
 from tillwatch.functions.numbers import ratio
-from tillwatch.functions.predicates import has
+from tillwatch.functions.predicates import has, is_labelled, is_payment
 from tillwatch.functions.times import DAY_US, HOUR_US, epoch_micros
 from tillwatch.operators.ordered import Change, with_totals_as_of
+from tillwatch.operators.skew import find_hot_keys, value_and_task
 
 NEVER_FEATURES = frozenset({"row_id", "file_id", "transaction_id", "user_name", "account_number", "is_fraud"})
 TYPE_COLUMN = "transaction_type"
 INDICATOR_PREFIX = f"{TYPE_COLUMN}_"
-MAX_TYPES = 10_000
 
 # What the history features hold where they are unknown; all their real values are higher.
 UNKNOWN = -1.0
@@ -32,6 +30,7 @@ HISTORY_FEATURES = (
     "merchant_labels",
     "merchant_fraud_rate",
 )
+CONTEXT_FEATURES = ("amount", "hour_of_day", "location_share")
 
 
 def numeric_features(transactions: DataFrame) -> list[str]:
@@ -43,9 +42,7 @@ def numeric_features(transactions: DataFrame) -> list[str]:
 def type_indicators(transactions: DataFrame) -> list[str]:
     """The names of the indicator features: one per transaction type in code point order, except the first."""
     distinct = transactions.where(has(TYPE_COLUMN)).select(TYPE_COLUMN).distinct()
-    types = sorted(name for (name,) in distinct.take(MAX_TYPES + 1))
-    if len(types) > MAX_TYPES:
-        raise DataError(f"{TYPE_COLUMN} has over {MAX_TYPES} values, so it isn't a category to make indicators of")
+    types = sorted(name for (name,) in distinct.collect())
     return [INDICATOR_PREFIX + name for name in types[1:]]
 
 
@@ -62,8 +59,18 @@ def feature_value(feature: str) -> Column:
 
 
 def with_indicators(transactions: DataFrame, indicators: Sequence[str]) -> DataFrame:
-    """Replace the transaction type by one boolean column per indicator."""
-    return transactions.select("*", *[(feature_value(name) == 1).alias(name) for name in indicators]).drop(TYPE_COLUMN)
+    """Replace the transaction type by one boolean column per indicator.
+
+    Column names ignore case, so an indicator whose name is taken by one in another case gets underscores appended.
+    """
+    columns, taken = [], {name.casefold() for name in transactions.columns}
+    for indicator in indicators:
+        name = indicator
+        while name.casefold() in taken:
+            name += "_"
+        taken.add(name.casefold())
+        columns.append((feature_value(indicator) == 1).alias(name))
+    return transactions.select("*", *columns).drop(TYPE_COLUMN)
 
 
 def encode(file_rows: DataFrame, indicators: Sequence[str]) -> DataFrame:
@@ -80,16 +87,10 @@ def encode(file_rows: DataFrame, indicators: Sequence[str]) -> DataFrame:
     )
 
 
-def save_feature_names(spark: SparkSession, features: Sequence[str], folder: str) -> None:
-    """Store the ordered names as one JSON record under ``<folder>/feature_names``, replacing earlier ones."""
-    record = spark.range(1, numPartitions=1).select(F.lit(list(features)).alias("features"))
-    record.write.json(f"{folder}/feature_names", "overwrite")
-
-
-def load_feature_names(spark: SparkSession, folder: str) -> tuple[str, ...]:
-    """The names that ``save_feature_names`` stored."""
-    files.require(spark, f"{folder}/feature_names", "feature names")
-    return tuple(spark.read.json(f"{folder}/feature_names", "features array<string>").first().features)
+def save_feature_names(spark: SparkSession, features: Sequence[str], folder: str, **details: str | bool) -> None:
+    """Store the ordered names and any details as one JSON record, in place of ``<folder>/feature_names``."""
+    fields = [F.lit(value).alias(name) for name, value in {"features": list(features), **details}.items()]
+    spark.range(1, numPartitions=1).select(*fields).write.json(f"{folder}/feature_names", "overwrite")
 
 
 def with_history(payments: DataFrame, usable_label: Column) -> DataFrame:
@@ -129,3 +130,33 @@ def with_history(payments: DataFrame, usable_label: Column) -> DataFrame:
     )
     values = [F.coalesce(feature_value(name), F.lit(UNKNOWN)).alias(name) for name in HISTORY_FEATURES]
     return derived.select("transaction_id", "is_fraud", *values)
+
+
+def with_context(transactions: DataFrame) -> DataFrame:
+    """Each row's id, label and type with the ``CONTEXT_FEATURES``.
+
+    ``location_share`` is the share of the account's rows in the same city, which is low away from home.
+    """
+    located = transactions.where(has("account_number", "location"))
+    rows = transactions
+    counts = {("account_number",): "located_rows", ("account_number", "location"): "rows_here"}
+    for hot in find_hot_keys(transactions, *counts):
+        totals = located.groupBy(*hot.keys).agg(F.count("*").alias(counts[hot.keys]))
+        rows = hot.join(rows, totals, "left", salt_by=value_and_task("transaction_id"))
+    return rows.select(
+        "transaction_id",
+        "is_fraud",
+        "transaction_type",
+        "amount",
+        F.coalesce(F.hour("timestamp"), F.lit(int(UNKNOWN))).alias("hour_of_day"),
+        F.coalesce(F.round(F.col("rows_here") / F.col("located_rows"), 3), F.lit(UNKNOWN)).alias("location_share"),
+    )
+
+
+# How a model's inputs are derived from a table that it is to score. History exists for payments only.
+OWN_COLUMNS, CONTEXT, HISTORY = "own_columns", "context", "history"
+RECIPES = {
+    OWN_COLUMNS: lambda transactions: transactions,
+    CONTEXT: with_context,
+    HISTORY: lambda staged: with_history(staged.where(is_payment()), usable_label=is_labelled()),
+}

@@ -8,8 +8,8 @@ _FEWEST_ROWS_PER_TASK = 10_000
 _MOST_ROWS_PER_TASK = 2_000_000
 
 
-def in_fixed_layout(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Spread stored rows evenly over the cores, in an order that depends only on their distinct ``keys``."""
-    size, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+def in_fixed_layout(rows: DataFrame, keys: Sequence[str], size: int | None = None) -> DataFrame:
+    """Spread ``size`` stored rows evenly over the cores, in an order that depends only on their distinct ``keys``."""
+    size, cores = size or rows.count(), rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(cores, size // _FEWEST_ROWS_PER_TASK), size // _MOST_ROWS_PER_TASK + 1)
     return rows.repartition(tasks, *keys).sortWithinPartitions(*keys)

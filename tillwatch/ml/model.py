@@ -1,17 +1,19 @@
-"""The fraud classifier: MLlib's boosted trees together with the ordered names of their features."""
+"""The fraud classifier: MLlib's boosted trees together with all that is needed to apply them."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch import files
 from tillwatch.errors import DataError
+from tillwatch.functions.numbers import whole_quotient
 from tillwatch.functions.predicates import has, is_fraud, is_labelled
-from tillwatch.ml.features import NEVER_FEATURES, feature_value, load_feature_names, save_feature_names, source_column
+from tillwatch.ml.features import NEVER_FEATURES, OWN_COLUMNS, RECIPES, feature_value, save_feature_names, source_column
 from tillwatch.ml.layout import in_fixed_layout
 from tillwatch.ml.splits import SEED
 from tillwatch.scratch import materialize
@@ -20,80 +22,102 @@ from tillwatch.scratch import materialize
 COPIES = "copies"
 FLAG_ABOVE = 0.5
 
-_SIGNIFICANT_DIGITS = 3
+_DESCRIPTION = "features array<string>, recipe string, calibrated boolean"
+# One training transaction in this many is set aside while the number of trees is chosen.
+_VALIDATION_ONE_IN = 5
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """Training settings. Weighting frauds makes up for their rarity, but inflates the probabilities."""
+    """Training settings. Weighting frauds makes up for their rarity, but inflates the probabilities.
+
+    Boosting stops before ``trees`` once a further tree lowers the validation loss by less than ``min_gain`` of it. So
+    that the trees don't follow single frauds, a leaf must have the share of all weight that ``leaf_frauds`` are of all
+    frauds, or ``max_leaf_share`` if that is less.
+    """
 
     trees: int = 100
     depth: int = 6
     learning_rate: float = 0.3
     fraud_weight: int = 20
     bins: int = 256
-    min_leaf_share: float = 0.0
+    min_gain: float = 0.001
+    leaf_frauds: int = 50
+    max_leaf_share: float = 0.04
     seed: int = SEED
 
 
-FULL = Boosting()
-# A curve over the amount needs few splits, and leaves of some size keep it from following single frauds.
-COMPACT = Boosting(trees=10, depth=3, min_leaf_share=0.02)
-# Room for a dozen features to interact, at a sixth of the passes that FULL makes over the data.
-MEDIUM = Boosting(trees=20, depth=5, bins=64, min_leaf_share=0.005)
+DEFAULT = Boosting()
 
 
 @dataclass(frozen=True)
 class FraudModel:
-    """Fitted trees and the features they expect, in order."""
+    """Fitted trees, the features they expect in order, and the name of the recipe that derives those features.
+
+    A ``calibration``, if there is one, maps the trees' score to the real chance of fraud.
+    """
 
     trees: GBTClassificationModel
     features: tuple[str, ...]
+    recipe: str = OWN_COLUMNS
+    calibration: IsotonicRegressionModel | None = None
 
     @classmethod
-    def fit(cls, examples: DataFrame, features: Sequence[str] = ("amount",), settings: Boosting = FULL) -> "FraudModel":
+    def fit(
+        cls,
+        examples: DataFrame,
+        features: Sequence[str] = ("amount",),
+        settings: Boosting = DEFAULT,
+        recipe: str = OWN_COLUMNS,
+    ) -> "FraudModel":
         """Fit with log loss on the examples that are labelled 0 or 1 and have every feature.
 
-        Equal rows are fitted as one weighted row. If the amount is the only number among the features, it is first
-        cut to three significant digits, which is finer than the bins that the trees split on. Every row still
-        counts, but the many passes of boosting then go over a few thousand rows however large the data is.
+        Equal rows are fitted as one weighted row. A first fit on four fifths of the examples finds how many trees
+        help on the rest; the model is then that many trees fitted on all of them.
         """
         if forbidden := NEVER_FEATURES.intersection(features):
             raise DataError(f"Identifiers, names and the label can't be features: {', '.join(sorted(forbidden))}")
-        numbers, keys = _numeric(features), [*_inputs(features), "is_fraud"]
-        usable = examples.where(is_labelled() & has(*numbers))
-        if numbers == ["amount"]:
-            usable = usable.withColumn("amount", _significant(F.col("amount").cast("double")))
+        keys = [*_inputs(features), "is_fraud"]
+        usable = examples.where(is_labelled() & has(*_numeric(features)))
         distinct = materialize(usable.groupBy(*keys).agg(F.sum(copies(examples)).alias(COPIES)))
-        if distinct.isEmpty():
+        # The hash decides whether the remainder of a row's copies rounds up, so that single rows are divided too.
+        aside = whole_quotient(F.col(COPIES) + F.pmod(F.xxhash64(*keys), F.lit(_VALIDATION_ONE_IN)), _VALIDATION_ONE_IN)
+        frauds = F.sum(F.col(COPIES) * F.col("is_fraud"))
+        size, total, validating, frauds = distinct.agg(F.count("*"), F.sum(COPIES), F.sum(aside), frauds).first()
+        if not size:
             raise DataError("There are no labelled rows to train on")
-        weighted = in_fixed_layout(distinct, keys).select(
-            _vector(features).alias("features"),
-            F.col("is_fraud").cast("double").alias("label"),
-            (F.col(COPIES) * F.when(is_fraud(), settings.fraud_weight).otherwise(1)).cast("double").alias("weight"),
-        )
-        classifier = GBTClassifier(
-            weightCol="weight",
-            lossType="logistic",
-            maxIter=settings.trees,
-            maxDepth=settings.depth,
-            stepSize=settings.learning_rate,
-            maxBins=settings.bins,
-            minWeightFractionPerNode=settings.min_leaf_share,
-            seed=settings.seed,
-        )
-        return cls(classifier.fit(weighted), tuple(features))
+
+        def weighted(rows: DataFrame, count: Column) -> DataFrame:
+            weight = count * F.when(is_fraud(), settings.fraud_weight).otherwise(1)
+            columns = {"features": _vector(features), "label": F.col("is_fraud").cast("double")}
+            return rows.where(count > 0).withColumns({**columns, "weight": weight.cast("double")})
+
+        rows, classifier, trees = in_fixed_layout(distinct, keys, size), _classifier(settings, frauds), 1
+        if 0 < validating < total:
+            both = rows.withColumn("validates", F.explode(F.lit([False, True])))
+            trial = weighted(both, F.when(F.col("validates"), aside).otherwise(F.col(COPIES) - aside))
+            trees = classifier.fit(trial, {classifier.validationIndicatorCol: "validates"}).getNumTrees
+        return cls(classifier.setMaxIter(trees).fit(weighted(rows, F.col(COPIES))), tuple(features), recipe)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FraudModel":
         """The model that ``save`` stored."""
-        files.require(spark, f"{path}/trees", "fraud model")
-        return cls(GBTClassificationModel.load(f"{path}/trees"), load_feature_names(spark, path))
+        for part in ("trees", "feature_names"):
+            files.require(spark, f"{path}/{part}", "fraud model")
+        features, recipe, calibrated = spark.read.json(f"{path}/feature_names", _DESCRIPTION).first()
+        calibration = IsotonicRegressionModel.load(f"{path}/calibration") if calibrated else None
+        return cls(GBTClassificationModel.load(f"{path}/trees"), tuple(features), recipe or OWN_COLUMNS, calibration)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the trees and the feature names under ``path``, replacing an earlier model."""
+        """Store the whole model under ``path``, replacing an earlier one."""
         self.trees.write().overwrite().save(f"{path}/trees")
-        save_feature_names(spark, self.features, path)
+        if self.calibration:
+            self.calibration.write().overwrite().save(f"{path}/calibration")
+        save_feature_names(spark, self.features, path, recipe=self.recipe, calibrated=bool(self.calibration))
+
+    def prepare(self, transactions: DataFrame) -> DataFrame:
+        """Derive the model's inputs from a table of transactions, by the recipe that it was trained with."""
+        return RECIPES[self.recipe](transactions)
 
     @property
     def inputs(self) -> list[str]:
@@ -103,7 +127,8 @@ class FraudModel:
     def score(self, transactions: DataFrame) -> DataFrame:
         """Add ``fraud_probability`` and ``prediction`` to a table or stream; both are null if a number is missing.
 
-        The probability ranks transactions. For the real chance of fraud, see ``calibration``.
+        Without a calibration the probability only ranks transactions. With one, the trees' own score is kept as
+        ``raw_score``, and still decides the prediction.
         """
         if missing := [name for name in self.inputs if name not in transactions.columns]:
             raise DataError(f"The input lacks columns that the model needs: {', '.join(missing)}")
@@ -116,9 +141,10 @@ class FraudModel:
         }
         scored = trees.transform(transactions.withColumn("_features", _vector(self.features)), only_probability)
         probability = F.when(has(*_numeric(self.features)), vector_to_array("_probability")[1])
-        return scored.select(*transactions.columns, probability.alias("fraud_probability")).withColumn(
+        scored = scored.select(*transactions.columns, probability.alias("fraud_probability")).withColumn(
             "prediction", (F.col("fraud_probability") > FLAG_ABOVE).cast("int")
         )
+        return _calibrated(scored, self.calibration) if self.calibration else scored
 
 
 def copies(rows: DataFrame) -> Column:
@@ -143,6 +169,22 @@ def _vector(features: Sequence[str]) -> Column:
     return array_to_vector(F.array(*[F.coalesce(feature_value(name), F.lit(0.0)) for name in features]))
 
 
-def _significant(number: Column) -> Column:
-    unit = F.pow(10.0, F.floor(F.log10(F.abs(number))) - (_SIGNIFICANT_DIGITS - 1))
-    return F.coalesce(F.rint(number / unit) * unit, F.lit(0.0))
+def _classifier(settings: Boosting, frauds: int) -> GBTClassifier:
+    return GBTClassifier(
+        weightCol="weight",
+        lossType="logistic",
+        maxIter=settings.trees,
+        maxDepth=settings.depth,
+        stepSize=settings.learning_rate,
+        maxBins=settings.bins,
+        minWeightFractionPerNode=min(settings.max_leaf_share, settings.leaf_frauds / max(frauds, 1)),
+        validationTol=settings.min_gain,
+        seed=settings.seed,
+    )
+
+
+def _calibrated(scored: DataFrame, calibration: IsotonicRegressionModel) -> DataFrame:
+    raw = scored.withColumnRenamed("fraud_probability", "raw_score")
+    columns = {calibration.featuresCol: "_score", calibration.predictionCol: "_chance"}
+    mapped = calibration.transform(raw.withColumn("_score", F.coalesce("raw_score", F.lit(0.0))), columns)
+    return mapped.select(*raw.columns, F.when(has("raw_score"), F.col("_chance")).alias("fraud_probability"))

@@ -7,43 +7,58 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.predicates import has, is_labelled, is_payment
 from tillwatch.jobs.reporting import Counts, report
-from tillwatch.ml.features import HISTORY_FEATURES, type_indicators, with_history
-from tillwatch.ml.model import FULL, Boosting, FraudModel, count_copies
+from tillwatch.ml.features import (
+    CONTEXT,
+    CONTEXT_FEATURES,
+    HISTORY,
+    HISTORY_FEATURES,
+    OWN_COLUMNS,
+    type_indicators,
+    with_context,
+    with_history,
+)
+from tillwatch.ml.model import DEFAULT, Boosting, FraudModel, count_copies
 from tillwatch.ml.splits import is_held_out
 from tillwatch.scratch import materialize
 from tillwatch.sources.tables import Table
 
 
-def train_on_amount(transactions: DataFrame, model_path: str, settings: Boosting = FULL) -> DataFrame:
+def train_on_amount(transactions: DataFrame, model_path: str, settings: Boosting = DEFAULT) -> DataFrame:
     """Train on the amount alone, reading the transactions once, and return the scored held-out rows, pre-counted."""
     counted = materialize(count_copies(_examples(transactions), "held_out"))
     return _fit_and_score(counted, ["amount"], model_path, settings)
 
 
-def train_on_types(transactions: DataFrame, model_path: str, settings: Boosting = FULL) -> DataFrame:
+def train_on_types(transactions: DataFrame, model_path: str, settings: Boosting = DEFAULT) -> DataFrame:
     """Train on the amount and an indicator per type seen in training, and return the scored held-out rows."""
     examples = _examples(transactions)
     features = ["amount", *type_indicators(examples.where(~F.col("held_out")))]
     return _fit_and_score(examples, features, model_path, settings)
 
 
-def train_on_history(staged: DataFrame, model_path: str, settings: Boosting = FULL) -> DataFrame:
+def train_on_context(transactions: DataFrame, model_path: str, settings: Boosting = DEFAULT) -> DataFrame:
+    """Train on the amount, type, hour and how usual the city is, and return the scored held-out rows."""
+    examples = materialize(_examples(with_context(transactions)))
+    features = [*CONTEXT_FEATURES, *type_indicators(examples.where(~F.col("held_out")))]
+    return _fit_and_score(examples, features, model_path, settings, CONTEXT)
+
+
+def train_on_history(staged: DataFrame, model_path: str, settings: Boosting = DEFAULT) -> DataFrame:
     """Train on the amount, account history and merchant risk, and return the scored held-out payments."""
     payments = staged.where(is_payment() & is_labelled())
     examples = materialize(_examples(with_history(payments, usable_label=~is_held_out())))
-    return _fit_and_score(examples, HISTORY_FEATURES, model_path, settings)
+    return _fit_and_score(examples, HISTORY_FEATURES, model_path, settings, HISTORY)
 
 
 def score_table(transactions: DataFrame, model_path: str, scores: Table) -> Counts:
     """Load a saved model and replace ``scores`` with each transaction's id, model inputs and score.
 
-    For a model from ``train_on_history``, the features are first derived from the given staged transactions, and
-    only payments are scored.
+    Inputs that the model derives, such as account history, come from the given transactions.
     """
     model = FraudModel.load(transactions.sparkSession, model_path)
-    if model.features == HISTORY_FEATURES:
-        transactions = with_history(transactions.where(is_payment()), usable_label=is_labelled())
-    scored = model.score(transactions).select("transaction_id", *model.inputs, "fraud_probability", "prediction")
+    prepared = model.prepare(transactions)
+    unused = [name for name in prepared.columns if name not in ("transaction_id", *model.inputs)]
+    scored = model.score(prepared).drop(*unused)
     return report("scoring", rows_scored=scores.replace(scored))
 
 
@@ -51,7 +66,9 @@ def _examples(transactions: DataFrame) -> DataFrame:
     return transactions.where(has("transaction_id", "amount") & is_labelled()).withColumn("held_out", is_held_out())
 
 
-def _fit_and_score(examples: DataFrame, features: Sequence[str], model_path: str, settings: Boosting) -> DataFrame:
-    model = FraudModel.fit(examples.where(~F.col("held_out")), features, settings)
+def _fit_and_score(
+    examples: DataFrame, features: Sequence[str], model_path: str, settings: Boosting, recipe: str = OWN_COLUMNS
+) -> DataFrame:
+    model = FraudModel.fit(examples.where(~F.col("held_out")), features, settings, recipe)
     model.save(examples.sparkSession, model_path)
     return model.score(examples.where("held_out")).drop("held_out")

@@ -18,7 +18,7 @@ from tillwatch.functions.numbers import ratio_or_zero
 from tillwatch.functions.predicates import has, is_fraud, is_labelled, is_payment
 from tillwatch.functions.times import week_of
 from tillwatch.ml.evaluation import rows_where
-from tillwatch.ml.model import COPIES, FULL, Boosting, FraudModel, count_copies
+from tillwatch.ml.model import COPIES, DEFAULT, Boosting, FraudModel, count_copies
 from tillwatch.ml.splits import fold
 from tillwatch.scratch import materialize
 from tillwatch.sources.tables import empty_frame
@@ -43,7 +43,7 @@ def out_of_fold_scores(counted: DataFrame, folds: int, candidates: Iterable[Boos
 
 
 def cross_validate_weights(
-    transactions: DataFrame, weights: Iterable[int] = (1, 5, 20), folds: int = 3, settings: Boosting = FULL
+    transactions: DataFrame, weights: Iterable[int] = (1, 5, 20), folds: int = 3, settings: Boosting = DEFAULT
 ) -> DataFrame:
     """The outcome per fraud weight and fold. ``chosen`` marks the lightest weight with the highest mean F1."""
     payments = transactions.where(is_payment() & is_labelled())
@@ -62,7 +62,7 @@ def cross_validate_weights(
     return results.withColumn("chosen", F.col("fraud_weight") == best)
 
 
-def weekly_backtest(staged: DataFrame, settings: Boosting = FULL) -> DataFrame:
+def weekly_backtest(staged: DataFrame, settings: Boosting = DEFAULT) -> DataFrame:
     """Replay weekly retraining: the outcome of each week of ingestion under a model fitted on all earlier weeks.
 
     Weeks are left out until the earlier ones hold both labels.
