@@ -14,6 +14,7 @@ from tests.made_up import HEADER, csv_line, file_rows, frame, message, payload,
 from tillwatch.errors import MissingInputError
 from tillwatch.plans import steps
 from tillwatch.schema import CSV_LINE, MESSAGE, TRANSACTION, TRANSACTION_COLUMNS
+from tillwatch.session import setting
 from tillwatch.sources.csv_files import CsvFiles, read_csv, write_csv, write_csv_per_file
 from tillwatch.sources.dataset import load
 from tillwatch.sources.messages import decode, encode
@@ -140,6 +141,33 @@ def test_a_folder_is_read_file_by_file_and_a_bad_line_spoils_only_itself(spark,
     assert raw.file_ids.count() == 3
 
 
+def test_real_files_give_the_rows_of_their_lines_however_they_are_split(spark, medium_data, tmp_path):
+    lines = load(spark, medium_data, "csv_lines")
+    for file_id, texts in lines.orderBy("line_no").toPandas().groupby("file_id").line_text:
+        ending = "\r\n" if file_id % 2 else "\n"
+        (tmp_path / f"{file_id}.csv").write_bytes("".join(text + ending for text in texts).encode())
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "5000"):
+        from_files = CsvFiles.from_folder(spark, str(tmp_path)).parsed()
+    assert rows_of(from_files) == rows_of(CsvFiles.from_lines(lines).parsed())
+
+
+def test_fields_are_matched_by_each_file_s_own_header(spark, tmp_path):
+    record = txn("a", merchant='Two\r\n"lines"\n')
+    layouts = {
+        1: [*reversed(TRANSACTION_COLUMNS), "channel"],
+        2: [name for name in TRANSACTION_COLUMNS if name != "amount"],
+        3: [*TRANSACTION_COLUMNS, "merchant"],
+    }
+    for file_id, names in layouts.items():
+        with (tmp_path / f"{file_id}.csv").open("w", encoding="utf-8-sig", newline="") as file:
+            csv.writer(file, quoting=csv.QUOTE_ALL).writerows([names, *[[record.get(name) for name in names]] * 2])
+    raw = CsvFiles.from_folder(spark, str(tmp_path), multiline=True)
+    assert rows_of(raw.records()) == [(1, *record.values())] * 2
+    assert rows_of(raw.files) == [(1, None), (2, "amount"), (3, "merchant")]
+    withheld = raw.parsed().where("file_id = 2").select("line_no", "reject_reason")
+    assert rows_of(withheld) == [(2, "missing_columns"), (5, "missing_columns")]
+
+
 def test_files_of_one_name_in_different_subfolders_stay_apart(spark, tmp_path):
     folder = tmp_path / "raw files"
     for name in ("12.csv", "monday/12.csv", "tuesday/12.csv"):
@@ -149,10 +177,11 @@ def test_files_of_one_name_in_different_subfolders_stay_apart(spark, tmp_path):
     assert ids == rows_of(raw.file_ids) and ids[0] == (12,) and len(set(ids)) == 3
 
 
-def test_scattered_rows_of_a_file_are_written_together(spark, tmp_path):
-    scattered = file_rows(spark, [txn("a", file_id=number % 3) for number in range(60)]).repartition(4)
+def test_scattered_rows_of_a_file_are_written_together_and_in_order(spark, tmp_path):
+    scattered = file_rows(spark, [txn(str(number), file_id=number % 3) for number in range(60)]).repartition(4)
     assert write_csv_per_file(scattered, str(tmp_path / "files")) == 60
-    assert len(list(tmp_path.rglob("part-*.csv"))) == 3
+    written = [list(csv.DictReader(part.read_text().splitlines())) for part in sorted(tmp_path.rglob("part-*.csv"))]
+    assert [[int(row["transaction_id"]) for row in rows] for rows in written] == [[*range(n, 60, 3)] for n in range(3)]
 
 
 def test_a_missing_folder_is_reported_by_name(spark, tmp_path):

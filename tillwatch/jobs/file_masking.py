@@ -1,4 +1,4 @@
-"""Turn raw CSV files into masked CSV files, withholding every file in which a name or account would survive."""
+"""Turn raw CSV files into masked CSV files, withholding every file in which a name or account could survive."""
 
 import logging
 from dataclasses import dataclass
@@ -13,7 +13,7 @@ from tillwatch.operators.masking import PASSED, leak_verdict, mask_beside_source
 from tillwatch.operators.skew import lookup, rows_with_keys, value_and_task
 from tillwatch.schema import TRANSACTION_COLUMNS
 from tillwatch.scratch import cached, materialize
-from tillwatch.sources.csv_files import CsvFiles, read_csv_per_file, write_csv_per_file
+from tillwatch.sources.csv_files import CsvFiles, read_csv_per_file, write_csv_per_file, write_headers_only
 from tillwatch.sources.tables import ParquetTable
 
 log = logging.getLogger(__name__)
@@ -36,7 +36,7 @@ class MaskedFolder:
 
     @property
     def verdicts(self) -> ParquetTable:
-        """Per file of the latest run: its ``records`` and the ``verdict`` of the leak check."""
+        """Per file of the latest run: its ``records`` and a ``verdict``: passed, the leak, or the columns it lacks."""
         return ParquetTable(self.spark, f"{self.path}/verdicts")
 
     @property
@@ -49,30 +49,35 @@ class MaskedFolder:
         return read_csv_per_file(self.spark, self.csv_path)
 
 
-def mask_files(raw: CsvFiles, output: MaskedFolder, *, keep_other_files: bool = False) -> DataFrame:
+def mask_files(
+    raw: CsvFiles, output: MaskedFolder, *, keep_other_files: bool = False, withhold_unchanged: bool = True
+) -> DataFrame:
     """Check every file for leaks, write the masked copies of those that pass, and return the verdicts.
 
     Earlier output is replaced; with ``keep_other_files``, only that of the same files. Records aren't cleaned.
+    Masking leaves a value unchanged only if it is its own token already. For input that may have been masked before,
+    turn ``withhold_unchanged`` off.
     """
     rejected = has("reject_reason")
     with cached(raw.parsed().withColumn("line_text", F.when(rejected, F.col("line_text")))) as lines:
         records = mask_beside_source(accepted(lines))
-        checked = records.groupBy("file_id").agg(F.count("*").alias("records"), leak_verdict().alias("verdict"))
-        all_files = raw.file_ids.join(checked, "file_id", "left").fillna({"records": 0, "verdict": PASSED})
+        leak = leak_verdict() if withhold_unchanged else F.lit(PASSED)
+        checked = records.groupBy("file_id").agg(F.count("*").alias("records"), leak.alias("verdict"))
+        verdict = F.coalesce(F.concat(F.lit("lacks "), "lacking"), "verdict", F.lit(PASSED)).alias("verdict")
+        all_files = raw.files.join(checked, "file_id", "left").fillna(0).select("file_id", "records", verdict)
         file_count = output.verdicts.replace(all_files)
         verdicts = output.verdicts.read(all_files.schema)
 
         safe_files = verdicts.where(F.col("verdict") == PASSED).select("file_id")
         masked = rows_with_keys(records, safe_files, salt_by=value_and_task("transaction_id"))
-        masked_count = write_csv_per_file(
-            masked, output.csv_path, keep_other_files=keep_other_files, in_file_order=raw.in_file_order
-        )
+        masked_count = write_csv_per_file(masked, output.csv_path, "line_no", keep_other_files=keep_other_files)
+        write_headers_only(verdicts.where((F.col("verdict") == PASSED) & (F.col("records") == 0)), output.csv_path)
         _set_aside(lines.where(rejected).drop(*TRANSACTION_COLUMNS), output, verdicts if keep_other_files else None)
 
-    leaking = file_count - safe_files.count()
-    if leaking:
-        log.warning("%d file(s) would leak and were not written; they are listed in %s", leaking, output.verdicts.path)
-    report("masking", files=file_count, leaking_files=leaking, records_masked=masked_count)
+    withheld = file_count - safe_files.count()
+    if withheld:
+        log.warning("%d file(s) were not written; %s says why", withheld, output.verdicts.path)
+    report("masking", files=file_count, files_withheld=withheld, records_masked=masked_count)
     return verdicts
 
 

@@ -33,9 +33,13 @@ def mask_beside_source(transactions: DataFrame) -> DataFrame:
 
 
 def pair_with_source(masked: DataFrame, source: DataFrame) -> DataFrame:
-    """Add ``source``: the name and account of the source row with the same ``row_id``, or null if there is none."""
-    originals = source.select("row_id", F.struct("account_number", "user_name").alias("source"))
-    return lookup(masked, originals, ["row_id"], "left", salt_by=value_and_task("account_number"))
+    """Add ``source``: the name and account of the row's source row, or null if there is none.
+
+    Rows that were both loaded from CSV files are paired by file and ``record_no``, and others by ``row_id``.
+    """
+    keys = ["file_id", "record_no"] if "record_no" in {*masked.columns} & {*source.columns} else ["row_id"]
+    originals = source.select(*keys, F.struct("account_number", "user_name").alias("source"))
+    return lookup(masked, originals, keys, "left", salt_by=value_and_task("account_number"))
 
 
 def leak_verdict() -> Column:
@@ -66,12 +70,15 @@ def leak_report(masked: DataFrame, source: DataFrame) -> DataFrame:
 
 
 def enforce_no_leaks(report: DataFrame) -> None:
-    """Raise ``MaskingLeakError`` if any file's ``verdict`` is a leak. Accounts are reported ahead of names."""
+    """Raise ``MaskingLeakError`` unless every file has passed. Accounts are reported ahead of names.
+
+    A file with rows that have no source row hasn't been checked in full, so it fails as well.
+    """
     verdicts = report.groupBy("verdict").agg(F.count("*").alias("files"), F.min("file_id").alias("first_file"))
-    found = {row.verdict: row for row in verdicts.collect()}
-    for leak in (ACCOUNTS_NOT_MASKED, NAMES_NOT_MASKED):
-        if leak in found:
-            raise MaskingLeakError(f"{leak} in {found[leak].files} file(s), first in file {found[leak].first_file}")
+    if failed := verdicts.where(F.col("verdict") != PASSED).orderBy("verdict").first():
+        raise MaskingLeakError(f"{failed.verdict} in {failed.files} file(s), first in file {failed.first_file}")
+    if "unpaired_rows" in report.columns and (unpaired := report.agg(F.sum("unpaired_rows")).first()[0]):
+        raise MaskingLeakError(f"{unpaired} masked row(s) have no source row to be compared with")
 
 
 def _unchanged(column: str) -> Column:

@@ -1,5 +1,6 @@
-"""Transaction CSV files: a header line, then nine comma-separated fields per record, with inner quotes doubled."""
+"""Transaction CSV files: a header line, then records of comma-separated fields, with inner quotes doubled."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -7,12 +8,20 @@ from pyspark.sql import functions as F
 
 from tillwatch import files
 from tillwatch.functions.barrier import evaluated_once
+from tillwatch.functions.numbers import whole_quotient
+from tillwatch.functions.predicates import has
 from tillwatch.functions.times import ISO_MICROSECONDS
 from tillwatch.operators.cleaning import accepted, conform_types
-from tillwatch.operators.skew import rows_with_keys, value_and_task
+from tillwatch.operators.ordered import accumulate, with_positions
+from tillwatch.operators.skew import find_hot_keys, lookup, rows_with_keys, value_and_task
 from tillwatch.schema import TRANSACTION, TRANSACTION_COLUMNS
+from tillwatch.scratch import materialize
 from tillwatch.sources.tables import write_counted
+from tillwatch.sources.text_files import join_quoted_lines, read_numbered_lines
 
+log = logging.getLogger(__name__)
+
+MISSING_COLUMNS = "missing_columns"
 WRONG_FIELD_COUNT = "wrong_field_count"
 
 _FILE_OPTIONS = {
@@ -28,71 +37,102 @@ _FILE_OPTIONS = {
 
 # A field is quoted, or starts with anything but a quote, or is empty.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",][^,]*+|)'
-_RECORD = rf"\A{_FIELD}(?:,{_FIELD}){{{len(TRANSACTION_COLUMNS) - 1}}}\z"
+_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
-# With Unicode noncharacters for quote and separator, the CSV reader skips the header and keeps lines whole.
-_WHOLE_LINES = {"header": "true", "quote": "\ufdd2", "sep": "\ufdd0\ufdd1"}
+# A file is written in several parts only if its rows' order spans more than this.
+_PART_ROWS = 1 << 20
+_LOGGED_FILES = 20
 
 
 @dataclass(frozen=True)
 class CsvFiles:
-    """Incoming files with one record per line, so that a stray quote spoils one line and large files can be split.
+    """Incoming files. Each line is parsed on its own, so a stray quote spoils one line and large files can be split.
 
-    ``lines`` has ``file_id`` and ``line_text`` for each line after a header, and a column that locates the line.
-    ``file_ids`` also lists the files that have only a header. ``in_file_order`` holds if each task reads the lines
-    of only a few files.
+    ``lines`` has ``file_id``, ``line_no`` and ``line_text`` for each line after a header, and that header's ``layout``:
+    its ``width``, and the ``places`` of the nine columns in it. ``files`` has every ``file_id``, even of a file that is
+    only a header, and the columns that its header is ``lacking``, if any. Such a file gives no records.
     """
 
     lines: DataFrame
-    file_ids: DataFrame
-    in_file_order: bool = False
+    files: DataFrame
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, path: str) -> "CsvFiles":
-        """The files at a path or glob, subfolders included. Blank lines are skipped.
+    def from_folder(cls, spark: SparkSession, path: str, *, multiline: bool = False) -> "CsvFiles":
+        """The files at a path or glob, subfolders included, with fields matched by each file's own header.
 
-        ``<path>/N.csv`` and the parts in ``<path>/file_id=N`` get the id N. Any other file's id is a hash of its path.
+        Names must match exactly, and a name that stands twice counts as lacking. Other columns are ignored. With
+        ``multiline``, quoted values may span lines, and a stray quote spoils all lines up to the next one.
         """
         files.require(spark, path, "CSV input")
-        file_path = F.col("_metadata.file_path")
-        file_id = _file_id(file_path, files.absolute_path(spark, path))
-        # The one column is named as the expected header, so that Spark warns of each file that has another.
-        header = ",".join(TRANSACTION_COLUMNS)
-        text = spark.read.options(recursiveFileLookup=True, **_WHOLE_LINES).csv(path, f"`{header}` string")
-        lines = text.select(file_id, file_path, F.col(header).alias("line_text"))
-        listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-        return cls(lines, listing.select(file_id).distinct(), in_file_order=True)
+        lines = read_numbered_lines(spark, path)
+        lines = materialize(join_quoted_lines(lines)) if multiline else lines
+        lines = lines.withColumn("line_text", F.regexp_replace("line_text", r"\r\z", ""))
+
+        names = lines.where("is_first").select("file_id", "part", _fields(F.col("line_text")).alias("names"))
+        headers = materialize(names.withColumn("lacking", _lacking(F.col("names"))))
+        per_file = headers.groupBy("file_id").agg(F.max("lacking").alias("lacking"))
+        for file_id, lacking in per_file.where(has("lacking")).orderBy("file_id").take(_LOGGED_FILES):
+            log.warning("File %d at %s is withheld: it lacks %s", file_id, path, lacking)
+
+        places = F.array(*[F.array_position("names", name).cast("int") - 1 for name in TRANSACTION_COLUMNS])
+        complete = headers.join(per_file.where(~has("lacking")), "file_id", "left_semi")
+        layouts = materialize(complete.select("file_id", "part", _layout(F.size("names"), places)))
+        body = lookup(lines.where(~F.col("is_first")), layouts, ["file_id", "part"], "left", salt_by="line_no")
+        return cls(body.select("file_id", "line_no", "line_text", "layout"), per_file)
 
     @classmethod
     def from_lines(cls, numbered_lines: DataFrame) -> "CsvFiles":
-        """Files kept as a table of ``file_id``, ``line_no`` and ``line_text``, in which line 1 is the header."""
-        return cls(numbered_lines.where(F.col("line_no") != 1), numbered_lines.select("file_id").distinct())
+        """Files in the standard layout, kept as ``file_id``, ``line_no`` and ``line_text``. Line 1 is the header."""
+        width = len(TRANSACTION_COLUMNS)
+        body = numbered_lines.where(F.col("line_no") != 1).select("*", _layout(F.lit(width), F.lit([*range(width)])))
+        return cls(body, numbered_lines.select("file_id", F.lit(None).cast("string").alias("lacking")).distinct())
+
+    @property
+    def file_ids(self) -> DataFrame:
+        """The ``file_id`` of every file."""
+        return self.files.select("file_id")
 
     def only(self, file_ids: DataFrame) -> "CsvFiles":
         """The files with the given ids."""
         lines = rows_with_keys(self.lines, file_ids, salt_by=value_and_task("line_text"))
-        return CsvFiles(lines, file_ids, self.in_file_order)
+        return CsvFiles(lines, self.files.join(file_ids, "file_id", "left_semi"))
 
     def parsed(self) -> DataFrame:
-        """Every line with its typed fields, or with a ``reject_reason``: ``wrong_field_count`` or ``bad_value``.
+        """Every line with its typed fields, or with a ``reject_reason``.
 
-        An empty field is null. Text keeps its white space and leading zeros.
+        The reason is the first of ``missing_columns``, ``wrong_field_count`` and ``bad_value`` that applies. An empty
+        field is null. Text keeps its white space and leading zeros.
         """
-        parts = F.col("parts")
-        named = [_unquoted(F.get(parts, index)).alias(name) for index, name in enumerate(TRANSACTION_COLUMNS)]
-        fields = F.when(F.size(parts) == len(TRANSACTION_COLUMNS), F.struct(*named))
+        parts, layout = F.col("parts"), F.col("layout")
+        values = [_unquoted(F.get(parts, layout["places"][index])) for index in range(len(TRANSACTION_COLUMNS))]
+        named = [value.alias(name) for value, name in zip(values, TRANSACTION_COLUMNS, strict=True)]
         split = (
             self.lines.withColumn("parts", evaluated_once(_split(F.col("line_text"))))
-            .withColumn("fields", evaluated_once(fields))
+            .withColumn("fields", evaluated_once(F.when(F.size(parts) == layout["width"], F.struct(*named))))
             .drop("parts")
         )
-        return conform_types(split, "fields", F.when(F.col("fields").isNull(), WRONG_FIELD_COUNT))
+        reason = F.when(layout.isNull(), MISSING_COLUMNS).when(F.col("fields").isNull(), WRONG_FIELD_COUNT)
+        return conform_types(split, "fields", reason).drop("layout")
 
     def records(self) -> DataFrame:
         """``file_id`` and the nine transaction columns of the lines that can be read."""
         return accepted(self.parsed()).select("file_id", *TRANSACTION_COLUMNS)
 
 
+def as_file_rows(parsed_lines: DataFrame) -> DataFrame:
+    """The records among stored, parsed lines, with ``row_id``, ``file_id``, ``line_no`` and ``record_no``.
+
+    ``record_no`` counts the records of a file from 1, and ``row_id`` those of all files, in order of their ids.
+    """
+    records = accepted(parsed_lines).drop("line_text")
+    sizes = materialize(records.groupBy("file_id").agg(F.count("*").alias("size"), F.count("*").alias("up_to")))
+    positioned = with_positions(records, ["file_id"], ["line_no"])
+    (hot_files,) = find_hot_keys(records, ["file_id"])
+    numbered = hot_files.join(positioned, accumulate(sizes, [], ["file_id"], ["up_to"]), salt_by="line_no")
+    row_id = (F.col("up_to") - F.col("size") + F.col("position")).alias("row_id")
+    return numbered.select(row_id, "file_id", "line_no", F.col("position").alias("record_no"), *TRANSACTION_COLUMNS)
+
+
 def write_csv(transactions: DataFrame, path: str) -> int:
     """Replace the folder with CSV files of the nine columns, and return the number of rows.
 
@@ -108,19 +148,26 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_csv_per_file(
-    transactions: DataFrame, path: str, *, keep_other_files: bool = False, in_file_order: bool = False
+    transactions: DataFrame, path: str, order: str = "row_id", *, keep_other_files: bool = False
 ) -> int:
-    """Write the rows of each ``file_id`` to ``<path>/file_id=N``, in several parts if they are many.
+    """Write the rows of each ``file_id`` to ``<path>/file_id=N``, by the integer ``order``, and count them.
 
-    Unless the rows are ``in_file_order``, they are gathered first, or every task would write a part of every file.
+    A file of millions of rows is written by several tasks, in parts whose names follow that order.
     """
-    rows = transactions.select("file_id", *TRANSACTION_COLUMNS)
+    rows = transactions.select("file_id", order, *TRANSACTION_COLUMNS)
+    gathered = rows.repartitionByRange("file_id", whole_quotient(F.col(order), _PART_ROWS))
     scope = "dynamic" if keep_other_files else "static"
 
     def write(writer: DataFrameWriter) -> None:
         writer.options(partitionOverwriteMode=scope, **_FILE_OPTIONS).partitionBy("file_id").csv(path, "overwrite")
 
-    return write_counted(rows if in_file_order else rows.hint("rebalance", "file_id"), write)
+    return write_counted(gathered.sortWithinPartitions("file_id", order).drop(order), write)
+
+
+def write_headers_only(file_ids: DataFrame, path: str) -> None:
+    """Write a file without records to ``<path>/file_id=N`` for each id, and leave the other files alone."""
+    headers = file_ids.select("file_id", *[F.lit(name).alias(name) for name in TRANSACTION_COLUMNS])
+    headers.write.option("partitionOverwriteMode", "dynamic").partitionBy("file_id").csv(path, "overwrite")
 
 
 def read_csv_per_file(spark: SparkSession, path: str) -> DataFrame:
@@ -128,15 +175,25 @@ def read_csv_per_file(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, f"{TRANSACTION}, file_id bigint").select("file_id", *TRANSACTION_COLUMNS)
 
 
-def _file_id(file_path: Column, folder: str) -> Column:
-    within_folder = F.substring_index(file_path, f"{folder}/", -1)
-    of_parts = F.regexp_extract(within_folder, r"\Afile_id=(-?\d+)/[^/]+\z", 1).try_cast("bigint")
-    of_name = F.regexp_extract(within_folder, r"\A(\d+)\.csv(\.\w+)?\z", 1).try_cast("bigint")
-    return F.coalesce(of_parts, of_name, F.shiftrightunsigned(F.xxhash64(file_path), 1)).alias("file_id")
+def _layout(width: Column, places: Column) -> Column:
+    return F.struct(width.alias("width"), places.alias("places")).alias("layout")
+
+
+def _lacking(names: Column) -> Column:
+    """The transaction columns that aren't among the names exactly once, joined by commas; null if there are none."""
+
+    def is_lacking(column: Column) -> Column:
+        return ~F.size(F.filter(names, lambda name: name == column)).eqNullSafe(1)
+
+    return F.nullif(F.array_join(F.filter(F.lit([*TRANSACTION_COLUMNS]), is_lacking), ","), F.lit(""))
+
+
+def _fields(line: Column) -> Column:
+    return F.transform(_split(line), _unquoted)
 
 
 def _split(line: Column) -> Column:
-    """The line's fields with their quotes; null if it has quotes and isn't nine well-formed fields.
+    """The line's fields with their quotes; null if a quoted field isn't well-formed.
 
     ``from_csv`` would close an unclosed quote silently, and lets a U+FFFF in one line garble the lines after it.
     """

@@ -5,21 +5,32 @@ from urllib.parse import parse_qsl, urlsplit
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.errors import SetupError
-from tillwatch.sources.csv_files import CsvFiles, read_csv
+from tillwatch.functions.predicates import has
+from tillwatch.schema import FILE_TRANSACTION
+from tillwatch.scratch import materialize
+from tillwatch.sources.csv_files import CsvFiles, as_file_rows, read_csv
 from tillwatch.sources.jdbc import SETTINGS_PREFIX, Database, JdbcTable
-from tillwatch.sources.tables import CatalogTable, ParquetTable, Table
+from tillwatch.sources.tables import CatalogTable, ParquetTable, Table, cast_to
 from tillwatch.sources.topics import DEFAULT_TOPIC, FolderTopic, KafkaTopic, Topic
 
+# Prefixes of locations that hold raw CSV files, and whether their quoted values may span lines.
+RAW_CSV = {"csv": False, "multiline-csv": True}
+
+
+def open_database(spark: SparkSession) -> Database:
+    """The database that the session's settings name."""
+    database = Database.from_session(spark)
+    if database is None:
+        raise SetupError(f"A database table needs the setting {SETTINGS_PREFIX}url.")
+    return database
+
 
 def open_table(spark: SparkSession, location: str) -> Table:
     """``db:NAME[?shard_by=SQL]`` in the session's database, ``catalog:NAME[?buckets=N]``, or a Parquet folder."""
     parts = urlsplit(location)
     options = dict(parse_qsl(parts.query))
     if parts.scheme == "db":
-        database = Database.from_session(spark)
-        if database is None:
-            raise SetupError(f"{location} needs the setting {SETTINGS_PREFIX}url.")
-        return JdbcTable(spark, database, parts.path, options.get("shard_by"))
+        return JdbcTable(spark, open_database(spark), parts.path, options.get("shard_by"))
     if parts.scheme == "catalog":
         buckets = options.get("buckets")
         return CatalogTable(spark, parts.path, int(buckets) if buckets else None)
@@ -44,11 +55,31 @@ def open_topic(spark: SparkSession, location: str, batch_size: int | None = None
     return FolderTopic(spark, location, batch_size)
 
 
+def open_csv(spark: SparkSession, location: str) -> CsvFiles:
+    """The raw files at a path, at ``csv:PATH``, or at ``multiline-csv:PATH`` if quoted values may span lines."""
+    kind, _, path = location.partition(":")
+    return CsvFiles.from_folder(spark, path if kind in RAW_CSV else location, multiline=RAW_CSV.get(kind, False))
+
+
+def read_file_rows(spark: SparkSession, location: str, *, with_unreadable: bool = False) -> DataFrame:
+    """The file rows of a table or of raw CSV files, with their ``record_no`` if they have one.
+
+    If asked for, every line that can't be read is included as a row that has only its ``file_id``.
+    """
+    if location.partition(":")[0] in RAW_CSV:
+        lines = materialize(open_csv(spark, location).parsed().drop("line_text"))
+        unreadable = lines.where(has("reject_reason") & with_unreadable).select("file_id")
+        rows = materialize(as_file_rows(lines).unionByName(unreadable, allowMissingColumns=True))
+    else:
+        rows = open_table(spark, location).read()
+    return cast_to(rows, FILE_TRANSACTION + (", record_no bigint" if "record_no" in rows.columns else ""))
+
+
 def read_transactions(spark: SparkSession, location: str) -> DataFrame:
     """The readable lines of raw files at ``csv:PATH``, all rows of a CSV export at ``export:PATH``, or a table."""
     kind, _, path = location.partition(":")
-    if kind == "csv":
-        return CsvFiles.from_folder(spark, path).records()
+    if kind in RAW_CSV:
+        return open_csv(spark, location).records()
     if kind == "export":
         return read_csv(spark, path)
     return open_table(spark, location).read()

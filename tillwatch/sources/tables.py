@@ -3,15 +3,17 @@
 import secrets
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass
 from urllib.parse import quote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwatch import files
-from tillwatch.errors import MissingInputError
+from tillwatch.errors import DataError, MissingInputError
 from tillwatch.session import setting
 
 Schema = StructType | str
@@ -33,10 +35,17 @@ def empty_frame(spark: SparkSession, schema: Schema) -> DataFrame:
 
 
 def cast_to(rows: DataFrame, schema: Schema) -> DataFrame:
-    """Select the schema's columns by name and cast them to its types."""
+    """Select the schema's columns by name and cast them to its types. Raise ``DataError`` if any is absent."""
+    _require_columns(rows.columns, schema, "The input")
     return rows.select(*[F.col(field.name).cast(field.dataType).alias(field.name) for field in _struct(schema)])
 
 
+def _require_columns(present: list[str], schema: Schema, description: str) -> None:
+    found = {name.lower() for name in present}
+    if lacking := [name for name in _struct(schema).names if name.lower() not in found]:
+        raise DataError(f"{description} lacks the column(s) {', '.join(lacking)}")
+
+
 def _marker(change_id: str) -> str:
     return f"_change-{quote(change_id, safe='')}"
 
@@ -53,7 +62,7 @@ class Table(ABC):
 
     @abstractmethod
     def read(self, schema: Schema | None = None) -> DataFrame:
-        """All rows, with the declared columns and types if a schema is given."""
+        """All rows, with the declared columns and types if a schema is given. The table must have those columns."""
 
     @abstractmethod
     def create_if_absent(self, schema: Schema) -> None:
@@ -67,6 +76,18 @@ class Table(ABC):
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole content and return their number. They must not be read from this table."""
 
+    def snapshot(self, schema: Schema) -> DataFrame:
+        """Like ``read``, for a job that goes over the rows several times and must find the same ones each time."""
+        return self.read(schema)
+
+    def create_keyed(self, schema: Schema) -> None:
+        """Like ``create_if_absent``. Where the storage has primary keys, the first column becomes one."""
+        self.create_if_absent(schema)
+
+    def is_keyed(self) -> bool:
+        """Whether ``append`` itself skips the rows whose key is stored already."""
+        return False
+
 
 @dataclass(frozen=True)
 class ParquetTable(Table):
@@ -79,15 +100,14 @@ class ParquetTable(Table):
         """Whether the folder exists."""
         return files.exists(self.spark, self.path)
 
-    def was_written(self) -> bool:
-        """Whether the folder, or the record of updates beside it, exists."""
-        return self.exists() or files.exists(self.spark, self._updates)
-
     def read(self, schema: Schema | None = None) -> DataFrame:
         files.require(self.spark, self.path, "table")
         if schema is None:
             return self.spark.read.parquet(self.path)
         declared = _struct(schema)
+        # Spark would fill an absent column with nulls. A table without any file has no columns to compare.
+        with suppress(AnalysisException):
+            _require_columns(self.spark.read.parquet(self.path).columns, declared, f"The table at {self.path}")
         return self.spark.read.schema(declared).parquet(self.path).select(*declared.names)
 
     def create_if_absent(self, schema: Schema) -> None:
