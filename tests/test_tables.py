@@ -6,6 +6,7 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from tests.comparing import physical_plan, rows_of
@@ -78,6 +79,25 @@ def test_an_interrupted_creation_is_repeated(new_table, tmp_path):
     assert len(list((tmp_path / "table").glob("part-*"))) == 1
 
 
+def test_database_staging_has_a_schema_and_a_key_that_tells_ids_apart_exactly(spark, database):
+    schema, rows = f"schema_{uuid.uuid4().hex}", frame(spark, [txn(name) for name in ("a", "a ", "A", "x" * 40_000)])
+    staging = JdbcTable(spark, database, f"{schema}.raw_transactions")
+    for new_rows in (4, 0):
+        staging.create_keyed(STAGED_TRANSACTION)
+        assert staging.append(rows) == new_rows
+    assert rows_of(staging.read(STAGED_TRANSACTION)) == rows_of(rows)
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        database.execute(spark, f"INSERT INTO {staging.name} SELECT * FROM {staging.name}")
+
+    snapshot = staging.snapshot(STAGED_TRANSACTION)
+    # The schema can be dropped only if no work table has been left in it.
+    for statement in (f"DROP TABLE {staging.name}", f"DROP SCHEMA {schema} RESTRICT"):
+        database.execute(spark, statement)
+    assert snapshot.count() == 4
+    database.create_schema_if_absent(spark, schema)
+    database.execute(spark, f"SET SCHEMA {schema}")
+
+
 def test_a_database_table_is_read_in_even_parts(spark, database):
     table = JdbcTable(spark, database, new_name())
     table.replace(frame(spark, [txn(str(number)) for number in range(800)]))
@@ -194,6 +214,19 @@ def test_temporary_scratch_discards_only_what_was_made_within_it(spark):
     assert all(still_stored(earlier)) and not any(still_stored(within))
 
 
+def test_a_step_can_leave_nothing_but_its_result(spark):
+    spent = []
+
+    @scratch.leaves_only_result
+    def doubled(rows):
+        stored, count = scratch.materialize_counted(rows)
+        spent.extend(stored.inputFiles())
+        return stored.select(F.col("id") * count)
+
+    assert rows_of(doubled(spark.range(2))) == [(0,), (2,)]
+    assert spent and not any(files.exists(spark, path) for path in spent)
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(SetupError, match="spark.checkpoint.dir"):

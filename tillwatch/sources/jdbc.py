@@ -1,21 +1,26 @@
 """Tables in a relational database."""
 
+import dataclasses
 import logging
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.errors import DataError, SetupError
-from tillwatch.scratch import cached, is_local, new_folder
+from tillwatch.scratch import cached, is_local, materialize, new_folder
 from tillwatch.sources.tables import Schema, Table, cast_to, empty_frame
 
 log = logging.getLogger(__name__)
 
 SETTINGS_PREFIX = "spark.tillwatch.jdbc."
 SHARD = "read_shard"
+KEY = "key_digest"
 _SHARDS = 4096
 _WRITE_ATTEMPTS = 3
 
@@ -54,6 +59,35 @@ class Database:
         """Options of Spark's JDBC source; the caller's properties take precedence."""
         return {"batchsize": "10000", "fetchsize": "10000", "preferTimestampNTZ": "true", **self.properties}
 
+    def execute(self, spark: SparkSession, statement: str) -> int:
+        """Run one statement as a transaction of its own, and return the number of rows that it changed."""
+        with self._connection(spark) as connection:
+            return connection.createStatement().executeUpdate(statement)
+
+    def create_schema_if_absent(self, spark: SparkSession, name: str) -> None:
+        """Create the namespace for tables unless the database has it."""
+        with self._connection(spark) as connection:
+            schemas = connection.getMetaData().getSchemas()
+            while schemas.next():
+                if schemas.getString(1).casefold() == name.casefold():
+                    return
+            connection.createStatement().executeUpdate(f"CREATE SCHEMA {name}")
+
+    def quoted(self, spark: SparkSession, column: str) -> str:
+        """The column's name as Spark writes it in this database's SQL."""
+        return self._dialect(spark).quoteIdentifier(column)
+
+    def _dialect(self, spark: SparkSession) -> JavaObject:
+        return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+
+    @contextmanager
+    def _connection(self, spark: SparkSession) -> Iterator[JavaObject]:
+        """A connection that is opened the way Spark opens its own, so that the same settings serve both."""
+        properties = spark._jvm.PythonUtils.toScalaMap(dict(self.properties))
+        options = spark._jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(self.url, "none", properties)
+        with closing(self._dialect(spark).createConnectionFactory(options).apply(-1)) as connection:
+            yield connection
+
 
 @dataclass(frozen=True)
 class JdbcTable(Table):
@@ -63,6 +97,9 @@ class JdbcTable(Table):
     table by it, which stays even where ranges of time or amount would not, and never see it. To divide a table
     that was created elsewhere, give ``shard_by``: an integer expression in the database's own SQL, such as
     ``hashtext(transaction_id)``.
+
+    A keyed table has a second hidden column as its primary key: ``key_digest``, the SHA-256 of the first column. A key
+    on the text itself would limit its length, and many databases would ignore its case or trailing spaces.
     """
 
     database: Database
@@ -80,13 +117,29 @@ class JdbcTable(Table):
             rows = self._scan(self.name, numPartitions=str(readers), **ranges)
         else:
             log.warning("Table %s is read over one connection; give shard_by to divide it", self.name)
-        return rows.drop(SHARD) if schema is None else cast_to(rows, schema)
+        return rows.drop(SHARD, KEY) if schema is None else cast_to(rows, schema)
 
     def create_if_absent(self, schema: Schema) -> None:
         self._write(_with_shard(empty_frame(self.spark, schema)), "ignore")
 
+    def snapshot(self, schema: Schema) -> DataFrame:
+        return materialize(self.read(schema))
+
+    def create_keyed(self, schema: Schema) -> None:
+        self.create_if_absent(schema)
+        stored = self._scan(self.name)
+        # A table that was made elsewhere, or was filled without a key, is left as it is.
+        if SHARD in stored.columns and KEY not in stored.columns and stored.isEmpty():
+            key = self.database.quoted(self.spark, KEY)
+            self._execute(f"ALTER TABLE {self.name} ADD COLUMN {key} VARCHAR(64) DEFAULT '' NOT NULL PRIMARY KEY")
+
+    def is_keyed(self) -> bool:
+        return KEY in self._scan(self.name).columns
+
     def append(self, rows: DataFrame) -> int:
         self.create_if_absent(rows.schema)
+        if self.is_keyed():
+            return self._insert_new_keys(rows)
         with cached(_with_shard(rows) if SHARD in self._scan(self.name).columns else rows) as to_send:
             sent = to_send.count()
             self._write(to_send, "append")
@@ -107,11 +160,38 @@ class JdbcTable(Table):
             log.warning("Table %s holds %d rows after %d were sent", self.name, stored, sent)
         raise DataError(f"Table {self.name} didn't hold the rows sent to it after {_WRITE_ATTEMPTS} attempts")
 
+    def _insert_new_keys(self, rows: DataFrame) -> int:
+        """Send rows with distinct keys to a work table, and let the database move over those that it lacks.
+
+        That is one transaction, probes only the key's index, and can be repeated after its commit.
+        """
+        key_type = {"createTableColumnTypes": f"{KEY} VARCHAR(64)"}
+        database = dataclasses.replace(self.database, properties={**self.database.properties, **key_type})
+        work = JdbcTable(self.spark, database, f"{self.name}_{uuid.uuid4().hex[:12]}")
+        keyed = rows.withColumn(KEY, F.sha2(rows.columns[0], 256))
+        names = [self.database.quoted(self.spark, name) for name in (KEY, SHARD, *rows.columns)]
+        key, columns = names[0], ", ".join(names)
+        work.create_if_absent(keyed.schema)
+        try:
+            with cached(keyed):
+                work.replace(keyed)
+            return self._execute(
+                f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {work.name} sent "
+                f"WHERE NOT EXISTS (SELECT 1 FROM {self.name} held WHERE held.{key} = sent.{key})"
+            )
+        finally:
+            self._execute(f"DROP TABLE {work.name}")
+
+    def _execute(self, statement: str) -> int:
+        return self.database.execute(self.spark, statement)
+
     def _scan(self, relation: str, predicates: list[str] | None = None, **options: str) -> DataFrame:
         properties = {**self.database.options, **options}
         return self.spark.read.jdbc(self.database.url, relation, predicates=predicates, properties=properties)
 
     def _write(self, rows: DataFrame, mode: str) -> None:
+        if schema := self.name.rpartition(".")[0]:
+            self.database.create_schema_if_absent(self.spark, schema)
         limited = rows.write.option("numPartitions", self.database.connections)
         limited.jdbc(self.database.url, self.name, mode, self.database.options)
 
