@@ -3,19 +3,22 @@
 import uuid
 from dataclasses import dataclass
 from datetime import timedelta
-from itertools import count, pairwise
+from itertools import count, pairwise, product
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.comparing import assert_matches_sql, connect, rows_of
-from tests.made_up import NOON, frame, message, payload, txn, write_parquet
+from tests.made_up import NOON, file_rows, frame, message, payload, txn, write_parquet
 from tillwatch.analytics.merchants import risky_merchants
 from tillwatch.errors import SetupError
-from tillwatch.ml.model import COMPACT, Boosting, FraudModel
+from tillwatch.jobs.incremental import read_merchant_risk
+from tillwatch.jobs.staging import backfill
+from tillwatch.ml.model import Boosting, FraudModel
 from tillwatch.plans import ingestion, streams
 from tillwatch.plans.shared_sql import DECODED_MESSAGES
-from tillwatch.schema import MERCHANT_RISK, MESSAGE, STAGED_TRANSACTION, TRANSACTION
+from tillwatch.schema import MESSAGE, STAGED_TRANSACTION, TRANSACTION
 from tillwatch.sources.dataset import ARRIVAL_COLUMNS, load
 from tillwatch.sources.jdbc import Database, JdbcTable
 from tillwatch.sources.tables import CatalogTable
@@ -24,6 +27,9 @@ from tillwatch.streaming import bursts, feeds, ingest, totals
 from tillwatch.streaming.progress import Progress
 from tillwatch.streaming.replay import deliver
 
+ACCOUNT_VOLUME = totals.start_account_volume, totals.read_account_volume
+BURST_ALERTS = bursts.start_burst_alerts, bursts.read_burst_alerts
+
 
 @dataclass(frozen=True)
 class StopsBeforeRecording(Progress):
@@ -82,18 +88,38 @@ def test_the_loader_stores_and_rejects_nothing_twice(spark, awkward_data, run_wi
 
 
 @pytest.mark.parametrize(
-    ("start", "table", "columns", "sql"),
+    ("start", "read", "table", "sql"),
     [
-        (totals.start_merchant_risk, "topic_messages", MERCHANT_RISK, streams.STREAM_MERCHANT_RISK_SQL),
-        (totals.start_quality_monitor, "topic_messages", totals.TOPIC_HEALTH, streams.STREAM_QUALITY_MONITOR_SQL),
-        (totals.start_hourly_fraud, "file_transactions", totals.HOURLY_FRAUD, streams.STREAM_HOURLY_FRAUD_SQL),
-        (totals.start_account_volume, "raw_transactions", totals.ACCOUNT_VOLUME, streams.STREAM_ACCOUNT_7D_VOLUME_SQL),
+        (totals.start_merchant_risk, read_merchant_risk, "topic_messages", streams.STREAM_MERCHANT_RISK_SQL),
+        (totals.start_quality_monitor, totals.read_topic_health, "topic_messages", streams.STREAM_QUALITY_MONITOR_SQL),
+        (totals.start_hourly_fraud, totals.read_hourly_fraud, "file_transactions", streams.STREAM_HOURLY_FRAUD_SQL),
+        (*ACCOUNT_VOLUME, "raw_transactions", streams.STREAM_ACCOUNT_7D_VOLUME_SQL),
+        (*BURST_ALERTS, "raw_transactions", streams.STREAM_VELOCITY_ALERTS_SQL),
     ],
-    ids=["merchant risk", "topic health", "hourly fraud", "account volume"],
+    ids=["merchant risk", "topic health", "hourly fraud", "account volume", "burst alerts"],
 )
-def test_totals_count_nothing_twice(awkward_data, run_with_stops, target, start, table, columns, sql):
+def test_totals_count_nothing_twice(spark, awkward_data, run_with_stops, target, start, read, table, sql):
     run_with_stops(table, lambda stream, progress: start(stream, target.path, progress))
-    assert_matches_sql(target.read(columns), sql, awkward_data)
+    assert_matches_sql(read(spark, target.path), sql, awkward_data)
+
+
+@pytest.mark.parametrize(("start", "read", "rows_written"), [(*ACCOUNT_VOLUME, 7), (*BURST_ALERTS, 4)])
+def test_a_late_payment_after_a_long_history_writes_only_its_own_rows(
+    spark, tmp_path, land, target, progress, start, read, rows_written
+):
+    def paid(account, day, minute):
+        return txn("a", account_number=str(account), timestamp=NOON + timedelta(days=day, minutes=minute))
+
+    def parts_after(rows):
+        start(land(rows, STAGED_TRANSACTION), target.path, progress).awaitTermination()
+        return set(tmp_path.rglob("part-*.parquet"))
+
+    earlier = parts_after([paid(*payment) for payment in product(range(9), range(90), range(4))])
+    before = set(read(spark, target.path).collect())
+    later = parts_after([paid(3, 0, 9)])
+    assert earlier < later and sum(pq.read_metadata(part).num_rows for part in later - earlier) == rows_written
+    changed = set(read(spark, target.path).collect()) - before
+    assert changed and {row.account_number for row in changed} == {"3"}
 
 
 @pytest.mark.parametrize("feed", ["masked", "alerts", "dedup"])
@@ -108,9 +134,24 @@ def test_feeds_repeat_no_row(spark, awkward_data, run_with_stops, target, new_ta
     assert_matches_sql(feeds.read_feed(spark, target.path).drop("payload"), sql, awkward_data)
 
 
-def test_burst_alerts_survive_stops(awkward_data, run_with_stops, target):
-    run_with_stops("raw_transactions", lambda stream, progress: bursts.start_burst_alerts(stream, target, progress))
-    assert_matches_sql(target.read(), streams.STREAM_VELOCITY_ALERTS_SQL, awkward_data)
+def test_the_loader_knows_the_ids_of_other_writers_without_joining_staging(
+    spark, land, target, new_table, progress, monkeypatch
+):
+    def load_messages(*ids):
+        stream = land([message(ord(name), payload(txn(name, 7))) for name in ids])
+        ingest.start_loader(stream, target, new_table("rejects"), progress).awaitTermination()
+
+    monkeypatch.delattr(ingest, "insert_absent")
+    load_messages("a")
+    backfill(file_rows(spark, [txn("b", 1)]), target, new_table("without_id"))
+    load_messages("a", "b", "c")
+    assert rows_of(target.read().select("transaction_id", "amount")) == [("a", 7), ("b", 1), ("c", 7)]
+
+
+def test_the_state_holds_ids_and_no_payloads(spark, land, target, progress):
+    feeds.start_exact_dedup(land([message(1, payload(txn("a")))]), target.path, progress).awaitTermination()
+    state = spark.read.load(f"{progress.path}/checkpoint", "statestore").select("key.*", "value.*")
+    assert [kind for _, kind in state.dtypes] == ["string", "timestamp"] and state.count() == 1
 
 
 @pytest.mark.parametrize("kind", ["folder", "buckets", "database"])
@@ -139,15 +180,14 @@ def test_strict_mode_stops_at_a_bad_message(land, target, new_table, progress):
 
 
 def test_a_running_job_takes_up_files_as_they_land(spark, tmp_path, land, target):
-    seen_ids = CatalogTable(spark, f"seen_{uuid.uuid4().hex}", buckets=2)
-    progress = Progress(str(tmp_path / "progress"), "100 milliseconds", seen_ids)
+    progress = Progress(str(tmp_path / "progress"), "100 milliseconds")
     query = totals.start_merchant_risk(land([message(1, payload(txn("a")))]), target.path, progress)
     try:
         query.processAllAvailable()
-        assert target.read().first().total_transactions == 1
+        assert read_merchant_risk(spark, target.path).first().total_transactions == 1
         land([message(2, payload(txn("a"))), message(3, payload(txn("b")))])
         query.processAllAvailable()
-        assert target.read().first().total_transactions == 2
+        assert read_merchant_risk(spark, target.path).first().total_transactions == 2
     finally:
         query.stop()
 
@@ -159,17 +199,18 @@ def test_a_job_refuses_a_target_that_other_progress_filled(tmp_path, land, targe
         totals.start_merchant_risk(stream, target.path, Progress(str(tmp_path / "other")))
 
 
-def test_a_late_payment_joins_two_bursts_across_the_end_of_a_week(land, target, progress):
+def test_a_late_payment_joins_two_bursts_across_the_end_of_a_week(spark, land, target, progress):
     monday = NOON.replace(hour=0)
 
     def alerts_after(*minutes):
         rows = [txn(str(minute), timestamp=monday + timedelta(minutes=minute)) for minute in minutes]
-        bursts.start_burst_alerts(land(rows, STAGED_TRANSACTION), target, progress).awaitTermination()
-        return [row[3] for row in rows_of(target.read())]
+        bursts.start_burst_alerts(land(rows, STAGED_TRANSACTION), target.path, progress).awaitTermination()
+        return [row[3] for row in rows_of(bursts.read_burst_alerts(spark, target.path))]
 
     assert alerts_after(-30, -20, -10, 10, 11, 12, 13) == [4]
     assert alerts_after(-40, 100_000) == [4, 4]
     assert alerts_after(0) == [9]
+    assert alerts_after(23) == [10]
 
 
 def test_the_retry_filter_suppresses_for_an_hour_and_then_forgets(spark, land, target, progress):
@@ -215,5 +256,5 @@ def test_every_message_with_an_id_and_an_amount_is_scored_as_in_batch(spark, awk
         WHERE transaction_id IS NOT NULL AND amount IS NOT NULL
     """
     assert_matches_sql(unscored, scorable, awkward_data)
-    model = FraudModel.fit(load(spark, awkward_data, "file_transactions"), settings=COMPACT)
+    model = FraudModel.fit(load(spark, awkward_data, "file_transactions"))
     assert rows_of(streamed) == rows_of(model.score(unscored))

@@ -16,10 +16,15 @@ def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.globStatus(path) or ()]
 
 
+def count(spark: SparkSession, pattern: str) -> int:
+    """How many files and folders match a path or glob."""
+    file_system, path = _resolve(spark, pattern)
+    return len(file_system.globStatus(path) or ())
+
+
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether any file or folder matches a path or glob."""
-    file_system, path = _resolve(spark, pattern)
-    return bool(file_system.globStatus(path))
+    return count(spark, pattern) > 0
 
 
 def require(spark: SparkSession, pattern: str, description: str) -> None:

@@ -10,18 +10,19 @@ from pyspark.sql import functions as F
 
 from tillwatch import files
 from tillwatch.analytics import measures
-from tillwatch.analytics.merchants import merchant_totals, with_merchant_rates
+from tillwatch.analytics.merchants import MERCHANT_RISK_COLUMNS, merchant_totals, with_merchant_rates
 from tillwatch.functions.predicates import has
 from tillwatch.functions.times import date_of, time_literal
+from tillwatch.jobs.ledger import Ledger
 from tillwatch.jobs.reporting import Counts, report
-from tillwatch.jobs.state import add_totals, first_arrivals
 from tillwatch.operators.cleaning import drop_invalid
 from tillwatch.operators.dedup import first_unseen
-from tillwatch.schema import MERCHANT_RISK, STAGED_TRANSACTION
-from tillwatch.scratch import materialize
+from tillwatch.schema import MONEY_TOTAL, STAGED_TRANSACTION
+from tillwatch.scratch import cached, materialize
 from tillwatch.sources.tables import ParquetTable
 
 _DATED_TRANSACTION = f"{STAGED_TRANSACTION}, added_by string, event_date date"
+_SEEN_ID = "transaction_id string, change_id string"
 _START = "start"
 _DAY = timedelta(hours=24)
 
@@ -38,6 +39,17 @@ def ingested_lately(rows: DataFrame, period: timedelta = _DAY) -> Column:
     return has("ingested_at") & (F.col("ingested_at") > time_literal(latest - period if latest else datetime.min))
 
 
+def merchant_ledger(spark: SparkSession, path: str) -> Ledger:
+    """The sums behind a merchant risk table that is kept current at ``path``."""
+    sums = f"total_transactions bigint, fraud_count bigint, label_count bigint, total_amount {MONEY_TOTAL}"
+    return Ledger(spark, path, "merchant string", sums)
+
+
+def read_merchant_risk(spark: SparkSession, path: str) -> DataFrame:
+    """The merchant risk table that is kept current at ``path``, as analysts see it."""
+    return with_merchant_rates(merchant_ledger(spark, path).read()).select(*MERCHANT_RISK_COLUMNS)
+
+
 @dataclass(frozen=True)
 class IncrementalMerchantRisk:
     """The merchant risk table with the sums behind its rates and the ids it has seen, so that merges are exact."""
@@ -47,8 +59,7 @@ class IncrementalMerchantRisk:
 
     def start(self, staged: DataFrame) -> None:
         """Create the table from staged transactions, which hold each id once. An existing table is kept."""
-        if not self._totals.has_applied(_START):
-            self._seen_ids.replace(staged.select("transaction_id", F.lit(_START).alias("change_id")))
+        if not self._totals.has_added(_START):
             self._add(_START, staged)
 
     def merge(self, delivery: DataFrame, arrival_order: Sequence[str] = ("row_id",)) -> Counts:
@@ -56,23 +67,26 @@ class IncrementalMerchantRisk:
         rows = delivery.where(has("transaction_id"))
         rows = rows.select("transaction_id", *arrival_order, "merchant", "amount", "is_fraud")
         change_id = delivery_id(rows)
-        with first_arrivals(self._seen_ids, change_id, rows, arrival_order) as fresh:
-            return report("merchant risk merge", new_ids=fresh.count() if self._add(change_id, fresh) else 0)
+        if self._totals.has_added(change_id):
+            return report("merchant risk merge", new_ids=0)
+        seen = ParquetTable(self.spark, f"{self.path}/seen_ids").read(_SEEN_ID).where(F.col("change_id") != change_id)
+        with cached(first_unseen(rows, seen, arrival_order)) as fresh:
+            return report("merchant risk merge", new_ids=self._add(change_id, fresh))
 
     def read(self) -> DataFrame:
         """The merchant risk table as analysts see it."""
-        return self._totals.read(MERCHANT_RISK)
-
-    def _add(self, change_id: str, rows: DataFrame) -> bool:
-        return add_totals(self._totals, change_id, merchant_totals(rows), ["merchant"], with_merchant_rates)
+        return read_merchant_risk(self.spark, self.path)
 
-    @property
-    def _totals(self) -> ParquetTable:
-        return ParquetTable(self.spark, f"{self.path}/merchant_risk")
+    def _add(self, change_id: str, rows: DataFrame) -> int:
+        """Store the rows' ids, in place of those of an earlier attempt, and then count the rows."""
+        own_ids = ParquetTable(self.spark, f"{self.path}/seen_ids/change_id={change_id}")
+        new_ids = own_ids.replace(rows.select("transaction_id"))
+        self._totals.add(change_id, merchant_totals(rows))
+        return new_ids
 
     @property
-    def _seen_ids(self) -> ParquetTable:
-        return ParquetTable(self.spark, f"{self.path}/seen_ids")
+    def _totals(self) -> Ledger:
+        return merchant_ledger(self.spark, self.path)
 
 
 @dataclass(frozen=True)

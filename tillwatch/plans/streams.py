@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.analytics.merchants import risky_merchants
-from tillwatch.ml.model import COMPACT, FraudModel
+from tillwatch.jobs.incremental import read_merchant_risk
+from tillwatch.ml.model import FraudModel
 from tillwatch.plans.shared_sql import (
     ARRIVAL_NUMBER,
     COLUMNS,
@@ -21,7 +22,6 @@ from tillwatch.plans.shared_sql import (
     merchant_risk_of,
 )
 from tillwatch.plans.workspace import Workspace
-from tillwatch.schema import MERCHANT_RISK
 from tillwatch.scratch import materialize
 from tillwatch.sources.dataset import load
 from tillwatch.streaming import bursts, feeds, totals
@@ -43,9 +43,9 @@ STREAM_MASKED_FEED_SQL = f"""
 def stream_merchant_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merchant risk table as maintained straight from the topic."""
     work = Workspace(spark, data_dir, "merchant-risk")
-    table = work.table("merchant_risk")
-    work.replay("topic_messages", lambda messages: totals.start_merchant_risk(messages, table.path, work.progress))
-    return table.read(MERCHANT_RISK)
+    path = work.path("merchant_risk")
+    work.replay("topic_messages", lambda messages: totals.start_merchant_risk(messages, path, work.progress))
+    return read_merchant_risk(spark, path)
 
 
 STREAM_MERCHANT_RISK_SQL = merchant_risk_of(FIRST_MESSAGES)
@@ -54,9 +54,9 @@ STREAM_MERCHANT_RISK_SQL = merchant_risk_of(FIRST_MESSAGES)
 def stream_hourly_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume and fraud per event hour and risk level, as maintained while files land."""
     work = Workspace(spark, data_dir, "hourly-fraud")
-    table = work.table("hourly_fraud")
-    work.replay("file_transactions", lambda rows: totals.start_hourly_fraud(rows, table.path, work.progress))
-    return table.read(totals.HOURLY_FRAUD)
+    path = work.path("hourly_fraud")
+    work.replay("file_transactions", lambda rows: totals.start_hourly_fraud(rows, path, work.progress))
+    return totals.read_hourly_fraud(spark, path)
 
 
 STREAM_HOURLY_FRAUD_SQL = f"""
@@ -69,9 +69,9 @@ STREAM_HOURLY_FRAUD_SQL = f"""
 def stream_account_7d_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's volume over every window of seven dates, as maintained while transactions arrive."""
     work = Workspace(spark, data_dir, "account-volume")
-    table = work.table("account_volume")
-    work.replay("raw_transactions", lambda rows: totals.start_account_volume(rows, table.path, work.progress))
-    return table.read(totals.ACCOUNT_VOLUME)
+    path = work.path("account_volume")
+    work.replay("raw_transactions", lambda rows: totals.start_account_volume(rows, path, work.progress))
+    return totals.read_account_volume(spark, path)
 
 
 STREAM_ACCOUNT_7D_VOLUME_SQL = f"""
@@ -84,9 +84,9 @@ STREAM_ACCOUNT_7D_VOLUME_SQL = f"""
 def stream_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts on bursts of four or more payments, each within ten minutes of the one before."""
     work = Workspace(spark, data_dir, "bursts")
-    alerts = work.table("alerts")
+    alerts = work.path("alerts")
     work.replay("raw_transactions", lambda rows: bursts.start_burst_alerts(rows, alerts, work.progress))
-    return alerts.read(bursts.BURST)
+    return bursts.read_burst_alerts(spark, alerts)
 
 
 STREAM_VELOCITY_ALERTS_SQL = f"""
@@ -107,9 +107,9 @@ STREAM_VELOCITY_ALERTS_SQL = f"""
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's health per hour of arrival."""
     work = Workspace(spark, data_dir, "topic-health")
-    table = work.table("topic_health")
-    work.replay("topic_messages", lambda messages: totals.start_quality_monitor(messages, table.path, work.progress))
-    return table.read(totals.TOPIC_HEALTH)
+    path = work.path("topic_health")
+    work.replay("topic_messages", lambda messages: totals.start_quality_monitor(messages, path, work.progress))
+    return totals.read_topic_health(spark, path)
 
 
 STREAM_QUALITY_MONITOR_SQL = f"""
@@ -147,7 +147,7 @@ STREAM_RISKY_MERCHANT_ALERTS_SQL = f"""
 def stream_score_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score that a model trained on the files, saved and loaded, gave each topic message as it arrived."""
     work = Workspace(spark, data_dir, "scoring")
-    FraudModel.fit(load(spark, data_dir, "file_transactions"), settings=COMPACT).save(spark, work.path("model"))
+    FraudModel.fit(load(spark, data_dir, "file_transactions")).save(spark, work.path("model"))
     model, feed = FraudModel.load(spark, work.path("model")), work.path("scores")
     work.replay("topic_messages", lambda messages: feeds.start_scoring(messages, model, feed, work.progress))
     return feeds.read_feed(spark, feed)

@@ -1,45 +1,62 @@
 """Alerts on bursts of payments on one account, corrected whenever a late row extends or joins bursts.
 
-Spark's session windows need a watermark, which drops late rows. Here the state is a table of spans: the bursts of
-any size, cut at midnight and stored by week. A batch rewrites only the weeks that it touches.
+Spark's session windows need a watermark, which drops late rows. Here the state is a ledger of the bursts of any size.
+A batch takes back only those that it changes, and enters the bursts that they have become.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwatch.analytics.patterns import activity_spans, merge_spans
-from tillwatch.functions.times import DAY_US, MINUTE_US, epoch_micros, week_of
-from tillwatch.jobs.reporting import report
-from tillwatch.sources.tables import ParquetTable, Table
+from tillwatch.analytics.patterns import BURST_GAP_US, BURST_PAYMENTS, activity_spans, merge_spans
+from tillwatch.functions.times import date_of, later_by
+from tillwatch.jobs.ledger import Ledger
+from tillwatch.operators.skew import rows_with_keys
+from tillwatch.scratch import cached
 from tillwatch.streaming.progress import Progress
 
-BURST = (
+_BURST = (
     "account_number string, first_at timestamp_ntz, last_at timestamp_ntz, txn_count bigint, total_amount decimal(22,2)"
 )
-_SPAN = f"{BURST}, event_date date, event_week date"
+_STANDS = "stands bigint"
 
 
 def start_burst_alerts(
-    staged: DataFrame, alerts: Table, progress: Progress, max_gap_us: int = 10 * MINUTE_US, min_payments: int = 4
+    staged: DataFrame, path: str, progress: Progress, max_gap_us: int = BURST_GAP_US, min_payments: int = BURST_PAYMENTS
 ) -> StreamingQuery:
     """Keep one alert per burst: at least ``min_payments`` payments, each within the gap of the one before."""
-    spans = ParquetTable(staged.sparkSession, f"{progress.path}/spans", partition_by="event_week")
-    large = F.col("txn_count") >= min_payments
-    near_midnight = (F.pmod(epoch_micros("first_at"), F.lit(DAY_US)) < max_gap_us) | (
-        F.pmod(epoch_micros("last_at"), F.lit(DAY_US)) >= DAY_US - max_gap_us
-    )
+    spark = staged.sparkSession
+    alerts = Ledger(spark, progress.claim(spark, path), _BURST, _STANDS)
+    # A burst that runs past midnight has no only_date.
+    bursts = Ledger(spark, f"{progress.path}/bursts", f"only_date date, {_BURST}", _STANDS)
+    only_date = F.when(date_of("first_at") == date_of("last_at"), date_of("first_at"))
 
     def update(batch: DataFrame, batch_id: str) -> None:
-        arriving = activity_spans(batch, max_gap_us).withColumn("event_week", week_of("event_date"))
+        with cached(activity_spans(batch, max_gap_us).drop("event_date")) as arriving:
+            old = _within_reach(bursts, arriving, max_gap_us)
+            new = merge_spans(old.unionByName(arriving), ["account_number"], max_gap_us)
+            with cached(new.withColumn("stands", F.lit(1)).union(old.withColumn("stands", F.lit(-1)))) as changes:
+                # The state comes last, so that a batch that is replayed before then finds the same changes.
+                alerts.add(batch_id, changes.where(F.col("txn_count") >= min_payments))
+                bursts.add(batch_id, changes.withColumn("only_date", only_date))
 
-        def with_arrivals(stored: DataFrame) -> DataFrame:
-            touched = stored.where(spans.partitions_of(arriving)).unionByName(arriving)
-            return merge_spans(touched, ["account_number", "event_date", "event_week"], max_gap_us)
+    return progress.for_each_batch(staged.select("account_number", "timestamp", "amount"), update)
 
-        spans.update(batch_id, _SPAN, with_arrivals)
-        # A small span can be part of an alert only if it continues on another date.
-        bursts = merge_spans(spans.read(_SPAN).where(large | near_midnight), ["account_number"], max_gap_us)
-        report(f"burst batch {batch_id}", open_alerts=alerts.replace(bursts.where(large)))
 
-    return progress.for_each_batch(staged.select("account_number", "timestamp", "amount"), update)
+def read_burst_alerts(spark: SparkSession, path: str) -> DataFrame:
+    """The alerts of ``start_burst_alerts`` that stand now."""
+    return Ledger(spark, path, _BURST, _STANDS).read().drop("stands")
+
+
+def _within_reach(bursts: Ledger, spans: DataFrame, max_gap_us: int) -> DataFrame:
+    """The bursts of the spans' accounts that lie on a date which those spans could reach, or on several dates."""
+    reached = F.sequence(date_of(later_by("first_at", -max_gap_us)), date_of(later_by("last_at", max_gap_us)))
+    places = spans.select("account_number", F.explode(F.concat(reached, F.array(F.lit(None)))).alias("only_date"))
+    dates = places.agg(F.collect_set("only_date")).first()[0]
+    place = F.xxhash64("account_number", "only_date").alias("place")
+
+    def choose(entries: DataFrame) -> DataFrame:
+        on_dates = entries.where(F.col("only_date").isin(dates) | F.col("only_date").isNull())
+        return rows_with_keys(on_dates.select("*", place), places.select(place).distinct(), salt_by="first_at")
+
+    return bursts.read(choose).select(*spans.columns)

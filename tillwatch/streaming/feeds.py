@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillwatch.errors import SetupError
 from tillwatch.functions.parsing import parse_amount
 from tillwatch.functions.predicates import has, is_payment
 from tillwatch.functions.times import HOUR_US, epoch_micros
 from tillwatch.jobs.reporting import report
+from tillwatch.ml.features import OWN_COLUMNS
 from tillwatch.ml.model import FraudModel
 from tillwatch.operators.cleaning import accepted, classify
 from tillwatch.operators.dedup import first_per_key
@@ -15,14 +17,12 @@ from tillwatch.operators.masking import mask
 from tillwatch.operators.skew import lookup
 from tillwatch.schema import ARRIVAL_ORDER, MESSAGE_POSITION, TRANSACTION_COLUMNS
 from tillwatch.scratch import cached
-from tillwatch.session import setting
 from tillwatch.sources.messages import decode, with_fields
 from tillwatch.sources.tables import ParquetTable, Table, empty_frame
 from tillwatch.streaming.ingest import decoded, store_rejects
 from tillwatch.streaming.progress import Progress
 
 _ADMISSION = "transaction_id string, admitted_at bigint"
-_ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
@@ -32,14 +32,13 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
 
 def start_masked_feed(messages: DataFrame, path: str, rejects: Table, progress: Progress) -> StreamingQuery:
     """Append the first valid message of each id, if its amount is positive, as a masked and classified row."""
-    feed = progress.claim(ParquetTable(messages.sparkSession, path))
+    feed = progress.claim(messages.sparkSession, path)
 
-    def append(batch: DataFrame, batch_id: str) -> None:
+    def append(batch: DataFrame, fresh: DataFrame, batch_id: str) -> None:
         store_rejects(batch, rejects)
-        with progress.first_arrivals(accepted(batch), batch_id) as fresh:
-            _append(feed, batch_id, classify(mask(fresh.where(is_payment()).select(*TRANSACTION_COLUMNS))))
+        _append(feed, batch_id, classify(mask(fresh.where(is_payment()).select(*TRANSACTION_COLUMNS))))
 
-    return progress.for_each_batch(decoded(messages), append)
+    return progress.for_each_first_arrival(decoded(messages), append)
 
 
 def start_merchant_alerts(messages: DataFrame, watchlist: DataFrame, path: str, progress: Progress) -> StreamingQuery:
@@ -47,19 +46,21 @@ def start_merchant_alerts(messages: DataFrame, watchlist: DataFrame, path: str,
 
     The watchlist has one row per merchant and may be of any size. It is read for every batch, so store it first.
     """
-    feed = progress.claim(ParquetTable(messages.sparkSession, path))
+    feed = progress.claim(messages.sparkSession, path)
     columns = ["transaction_id", "merchant", "amount"]
 
-    def append(batch: DataFrame, batch_id: str) -> None:
-        with progress.first_arrivals(batch, batch_id) as fresh:
-            alerts = lookup(fresh.where(is_payment()), watchlist, ["merchant"], salt_by="transaction_id")
+    def append(_: DataFrame, fresh: DataFrame, batch_id: str) -> None:
+        with cached(fresh.where(is_payment())) as payments:
+            alerts = lookup(payments, watchlist, ["merchant"], salt_by="transaction_id")
             _append(feed, batch_id, alerts.select(*columns, *watchlist.drop("merchant").columns))
 
-    return progress.for_each_batch(accepted(decode(messages)).select(*ARRIVAL_ORDER, *columns), append)
+    return progress.for_each_first_arrival(accepted(decode(messages)).select(*ARRIVAL_ORDER, *columns), append)
 
 
 def start_scoring(messages: DataFrame, model: FraudModel, path: str, progress: Progress) -> StreamingQuery:
     """Append a score for every message with an id and an amount, repeats included, whatever else is wrong with it."""
+    if model.recipe != OWN_COLUMNS:
+        raise SetupError(f"A {model.recipe} model needs the account's other transactions; score staging with it.")
     fields = F.col("fields")
     transactions = with_fields(messages).select(
         *MESSAGE_POSITION,
@@ -68,8 +69,8 @@ def start_scoring(messages: DataFrame, model: FraudModel, path: str, progress: P
         fields["transaction_type"].alias("transaction_type"),
     )
     scores = model.score(transactions.where(has("transaction_id", "amount"))).drop("transaction_type")
-    feed = progress.claim(ParquetTable(messages.sparkSession, path))
-    return progress.start(scores.writeStream.format("parquet").option("path", feed.path))
+    feed = progress.claim(messages.sparkSession, path)
+    return progress.start(scores.writeStream.format("parquet").option("path", feed))
 
 
 def start_retry_filter(messages: DataFrame, path: str, progress: Progress, memory_us: int = HOUR_US) -> StreamingQuery:
@@ -80,7 +81,7 @@ def start_retry_filter(messages: DataFrame, path: str, progress: Progress, memor
     an arbitrary copy within a batch and send all copies of an id to one task.
     """
     spark = messages.sparkSession
-    feed = progress.claim(ParquetTable(spark, path))
+    feed = progress.claim(spark, path)
     arrival = epoch_micros("arrived_at")
 
     def memory_after(batch_number: int) -> ParquetTable:
@@ -102,25 +103,13 @@ def start_retry_filter(messages: DataFrame, path: str, progress: Progress, memor
 
 
 def start_exact_dedup(messages: DataFrame, path: str, progress: Progress) -> StreamingQuery:
-    """Append the first message of each id, remembering all ids in Spark's state store.
+    """Append the first message of each id, remembering every id for ever."""
+    feed = progress.claim(messages.sparkSession, path)
 
-    A batch costs the same however long the history is, which suits short intervals, but the state keeps a message
-    per id for ever, so it is held on disk in RocksDB. It is an aggregation rather than ``dropDuplicates`` so that
-    the earliest copy in a batch wins and copies are combined before the shuffle.
-    """
-    feed = progress.claim(ParquetTable(messages.sparkSession, path))
-    identified = _identified(messages)
-    # In a stream, current_timestamp is the start of the batch, also when that is replayed.
-    new_ids = (
-        identified.withColumn("batch_time", F.current_timestamp())
-        .groupBy("transaction_id")
-        .agg(F.min(F.struct("batch_time", *ARRIVAL_ORDER, "payload")).alias("first"))
-        .select("transaction_id", "first.*")
-        .where(F.col("batch_time") == F.current_timestamp())
-        .select(*identified.columns)
-    )
-    with setting(messages.sparkSession, "spark.sql.streaming.stateStore.providerClass", _ROCKSDB_STATE):
-        return progress.for_each_batch(new_ids, lambda batch, batch_id: _append(feed, batch_id, batch), "update")
+    def append(_: DataFrame, fresh: DataFrame, batch_id: str) -> None:
+        _append(feed, batch_id, fresh)
+
+    return progress.for_each_first_arrival(_identified(messages), append)
 
 
 def _identified(messages: DataFrame) -> DataFrame:
@@ -129,6 +118,6 @@ def _identified(messages: DataFrame) -> DataFrame:
     return identified.where(has("transaction_id"))
 
 
-def _append(feed: ParquetTable, batch_id: str, rows: DataFrame) -> None:
-    appended = ParquetTable(feed.spark, f"{feed.path}/batch_id={batch_id}").replace(rows)
+def _append(feed: str, batch_id: str, rows: DataFrame) -> None:
+    appended = ParquetTable(rows.sparkSession, f"{feed}/batch_id={batch_id}").replace(rows)
     report(f"feed batch {batch_id}", rows_appended=appended)

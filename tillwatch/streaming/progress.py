@@ -1,20 +1,28 @@
 """Where a streaming job keeps its position and state, and how often it looks for input."""
 
 from collections.abc import Callable, Sequence
-from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillwatch import files
 from tillwatch.errors import SetupError
-from tillwatch.jobs import state
+from tillwatch.functions.predicates import has
+from tillwatch.operators.dedup import first_per_key
 from tillwatch.schema import ARRIVAL_ORDER
 from tillwatch.scratch import cached
-from tillwatch.sources.tables import ParquetTable, Table
+from tillwatch.session import setting
 
+# Takes a micro-batch and its id.
 BatchHandler = Callable[[DataFrame, str], None]
+# Takes a micro-batch, those of its rows that are the first ever with their transaction id, and the batch's id.
+ArrivalHandler = Callable[[DataFrame, DataFrame, str], None]
+
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_IS_NOTICE = "_is_notice"
 
 
 @dataclass(frozen=True)
@@ -22,13 +30,10 @@ class Progress:
     """The folder, on shared storage, that lets one job resume. Each job needs its own.
 
     Without an ``interval`` such as ``"5 minutes"``, the job takes all input that is there and then stops.
-    ``seen_ids`` is where jobs that admit each id once remember them: by default in this folder, but a bucketed
-    catalog table serves large batches better.
     """
 
     path: str
     interval: str | None = None
-    seen_ids: Table | None = None
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start a stream writer with this job's checkpoint and trigger."""
@@ -42,23 +47,56 @@ class Progress:
         """
 
         def handle_cached(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch) as rows:
+            # Spark turns adaptive execution off in a stream with state, though the handler's own queries have none.
+            with setting(batch.sparkSession, "spark.sql.adaptive.enabled", "true"), cached(batch) as rows:
                 handle(rows, str(batch_id))
 
         return self.start(stream.writeStream.outputMode(output_mode).foreachBatch(handle_cached))
 
-    def first_arrivals(
-        self, rows: DataFrame, batch_id: str, order: Sequence[str] = ARRIVAL_ORDER
-    ) -> AbstractContextManager[DataFrame]:
-        """The first row of each id that no earlier batch had, for use in a ``with`` block that stores them."""
-        seen_ids = self.seen_ids or ParquetTable(rows.sparkSession, f"{self.path}/seen_ids")
-        return state.first_arrivals(seen_ids, batch_id, rows, order)
-
-    def claim(self, table: ParquetTable) -> ParquetTable:
-        """Return a table that is written by batch id, unless it was filled under another progress folder."""
-        if table.was_written() and not files.exists(table.spark, self._checkpoint):
-            raise SetupError(f"{table.path} was in use, but {self.path} has no progress for it; use a new target.")
-        return table
+    def for_each_first_arrival(
+        self,
+        stream: DataFrame,
+        handle: ArrivalHandler,
+        order: Sequence[str] = ARRIVAL_ORDER,
+        taken: DataFrame | None = None,
+    ) -> StreamingQuery:
+        """Like ``for_each_batch``, also passing on the first row of each id that no earlier batch had.
+
+        The ids, and nothing else of the rows, are remembered on disk in Spark's state store. A batch therefore costs
+        the same however long the history is. Ids from the stream ``taken`` are remembered without being admitted.
+        """
+        # In a stream, current_timestamp is the start of the batch, also when that is replayed.
+        sightings = stream.select("transaction_id", F.current_timestamp().alias("at"))
+        if taken is not None:
+            sightings = sightings.union(taken.select("transaction_id", F.timestamp_seconds(F.lit(0))))
+        # Unlike dropDuplicates, an aggregation combines the copies of an id before the shuffle.
+        first_seen = sightings.where(has("transaction_id")).groupBy("transaction_id").agg(F.min("at").alias("at"))
+        notices = first_seen.where(F.col("at") == F.current_timestamp()).drop("at").withColumn(_IS_NOTICE, F.lit(True))
+
+        def separate(both: DataFrame, batch_id: str) -> None:
+            # The state store commits a partition only once it has been read to its end.
+            both.count()
+            batch, new_ids = both.where(~has(_IS_NOTICE)).drop(_IS_NOTICE), both.where(_IS_NOTICE)
+            firsts = first_per_key(batch, order).join(new_ids, "transaction_id", "left_semi")
+            handle(batch, firsts.select(*batch.columns), batch_id)
+
+        spark = stream.sparkSession
+        with (
+            setting(spark, f"{_STATE_STORE}.providerClass", _ROCKSDB),
+            setting(spark, f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled", "true"),
+        ):
+            return self.for_each_batch(stream.unionByName(notices, allowMissingColumns=True), separate, "update")
+
+    def interrupted_batches(self, spark: SparkSession) -> set[str]:
+        """The ids of the batches that were begun but not recorded. Ask before the job is started."""
+        begun, recorded = (files.matching_names(spark, f"{self._checkpoint}/{log}/*") for log in ("offsets", "commits"))
+        return set(begun) - set(recorded)
+
+    def claim(self, spark: SparkSession, path: str) -> str:
+        """Return the path of an output that is written by batch id, unless another progress folder filled it."""
+        if files.exists(spark, path) and not files.exists(spark, self._checkpoint):
+            raise SetupError(f"{path} was in use, but {self.path} has no progress for it; use a new target.")
+        return path
 
     @property
     def _checkpoint(self) -> str:

@@ -1,91 +1,87 @@
-"""Streams that keep a table of totals current.
+"""Streams that keep totals current, each with a function that reads them.
 
-The table itself is the state: each batch is summed and then added to it. Without a watermark or a state store,
-a row of any age still updates its totals, and executors hold nothing between batches.
+Each batch is summed and added to a ledger. There is no watermark, so a row of any age still updates its totals.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.analytics import measures
-from tillwatch.analytics.merchants import merchant_totals, with_merchant_rates
+from tillwatch.analytics.merchants import merchant_totals
 from tillwatch.functions.numbers import ratio
 from tillwatch.functions.predicates import has, is_payment
 from tillwatch.functions.tiers import risk_level
-from tillwatch.functions.times import date_of, hour_of, week_of, window_ends
-from tillwatch.jobs.state import add_totals
+from tillwatch.functions.times import date_of, hour_of, window_ends
+from tillwatch.jobs.incremental import merchant_ledger
+from tillwatch.jobs.ledger import Ledger
 from tillwatch.operators.cleaning import accepted, drop_invalid
 from tillwatch.operators.quality import is_reasonable
-from tillwatch.schema import ARRIVAL_ORDER
+from tillwatch.schema import ARRIVAL_ORDER, MONEY_TOTAL
 from tillwatch.sources.messages import decode
-from tillwatch.sources.tables import ParquetTable
 from tillwatch.streaming.progress import Progress
 
-ACCOUNT_VOLUME = "account_number string, end_date date, txn_count_7d bigint, amount_sum_7d decimal(22,2)"
-HOURLY_FRAUD = (
-    "hour_start timestamp_ntz, risk_level string, txn_count bigint, total_amount decimal(22,2), fraud_count bigint"
-)
-TOPIC_HEALTH = (
-    "arrival_hour timestamp_ntz, message_count bigint, invalid_count bigint, repeat_count bigint, "
-    "bad_amount_count bigint, fraud_rate double, fraud_rate_reasonable boolean"
-)
-
 
 def start_merchant_risk(messages: DataFrame, path: str, progress: Progress) -> StreamingQuery:
-    """Keep the merchant risk table current from the topic. The first valid message of each id counts."""
-    table = progress.claim(ParquetTable(messages.sparkSession, path))
+    """Keep merchant risk current from the topic, for ``incremental.read_merchant_risk``.
+
+    The first valid message of each id counts.
+    """
+    ledger = merchant_ledger(messages.sparkSession, progress.claim(messages.sparkSession, path))
     valid = accepted(decode(messages)).select(*ARRIVAL_ORDER, "transaction_id", "merchant", "amount", "is_fraud")
 
-    def update(batch: DataFrame, batch_id: str) -> None:
-        with progress.first_arrivals(batch, batch_id) as fresh:
-            add_totals(table, batch_id, merchant_totals(fresh), ["merchant"], with_merchant_rates)
+    def update(_: DataFrame, fresh: DataFrame, batch_id: str) -> None:
+        ledger.add(batch_id, merchant_totals(fresh))
 
-    return progress.for_each_batch(valid, update)
+    return progress.for_each_first_arrival(valid, update)
 
 
 def start_hourly_fraud(file_rows: DataFrame, path: str, progress: Progress) -> StreamingQuery:
     """Keep volume and fraud per event hour and risk level as files land. The first valid row of each id counts."""
-    table = progress.claim(ParquetTable(file_rows.sparkSession, path))
+    ledger = _hourly_ledger(file_rows.sparkSession, progress.claim(file_rows.sparkSession, path))
     keys = {"hour_start": hour_of("timestamp"), "risk_level": risk_level(F.col("amount"))}
     valid = drop_invalid(file_rows).withColumns(keys).select("row_id", "transaction_id", *keys, "amount", "is_fraud")
 
-    def update(batch: DataFrame, batch_id: str) -> None:
-        with progress.first_arrivals(batch, batch_id, ["row_id"]) as fresh:
-            totals = fresh.groupBy(*keys).agg(measures.txn_count(), measures.total_amount(), measures.fraud_count())
-            add_totals(table, batch_id, totals, list(keys))
+    def update(_: DataFrame, fresh: DataFrame, batch_id: str) -> None:
+        totals = fresh.groupBy(*keys).agg(measures.txn_count(), measures.total_amount(), measures.fraud_count())
+        ledger.add(batch_id, totals)
 
-    return progress.for_each_batch(valid, update)
+    return progress.for_each_first_arrival(valid, update, ["row_id"])
+
+
+def read_hourly_fraud(spark: SparkSession, path: str) -> DataFrame:
+    """The current totals of ``start_hourly_fraud``."""
+    return _hourly_ledger(spark, path).read()
 
 
 def start_account_volume(staged: DataFrame, path: str, progress: Progress) -> StreamingQuery:
     """Keep each account's payments over every window of seven dates, named by its ``end_date``.
 
-    Payments are summed per day before they are copied to their seven windows. The table is divided by the week of
-    the end date, and a batch rewrites only the weeks it touches.
+    Payments are summed per day before they are copied to their seven windows.
     """
-    table = progress.claim(ParquetTable(staged.sparkSession, path, partition_by="end_week"))
+    ledger = _volume_ledger(staged.sparkSession, progress.claim(staged.sparkSession, path))
     payments = staged.where(is_payment() & has("account_number", "timestamp")).withColumn("day", date_of("timestamp"))
 
     def update(batch: DataFrame, batch_id: str) -> None:
-        windows = (
-            batch.groupBy("account_number", "day")
-            .agg(F.count("*").alias("txn_count_7d"), F.sum("amount").alias("amount_sum_7d"))
-            .withColumn("end_date", window_ends("day", 7))
-            .withColumn("end_week", week_of("end_date"))
-        )
-        add_totals(table, batch_id, windows.drop("day"), ["account_number", "end_date", "end_week"])
+        days = batch.groupBy("account_number", "day")
+        daily = days.agg(F.count("*").alias("txn_count_7d"), F.sum("amount").alias("amount_sum_7d"))
+        ledger.add(batch_id, daily.withColumn("end_date", window_ends("day", 7)))
 
     return progress.for_each_batch(payments.select("account_number", "day", "amount"), update)
 
 
+def read_account_volume(spark: SparkSession, path: str) -> DataFrame:
+    """The current totals of ``start_account_volume``."""
+    return _volume_ledger(spark, path).read()
+
+
 def start_quality_monitor(messages: DataFrame, path: str, progress: Progress) -> StreamingQuery:
     """Keep the topic's health per hour of arrival: invalid messages, retries, bad amounts and the fraud rate."""
-    table = progress.claim(ParquetTable(messages.sparkSession, path))
+    ledger = _health_ledger(messages.sparkSession, progress.claim(messages.sparkSession, path))
     hour = hour_of("arrived_at").alias("arrival_hour")
     checked = decode(messages).select(*ARRIVAL_ORDER, "transaction_id", "amount", "is_fraud", "reject_reason")
 
-    def update(batch: DataFrame, batch_id: str) -> None:
+    def update(batch: DataFrame, fresh: DataFrame, batch_id: str) -> None:
         counts = batch.groupBy(hour).agg(
             F.count("*").alias("message_count"),
             F.count("reject_reason").alias("invalid_count"),
@@ -93,20 +89,36 @@ def start_quality_monitor(messages: DataFrame, path: str, progress: Progress) ->
             F.sum("is_fraud").alias("label_sum"),
             F.count("is_fraud").alias("label_count"),
         )
-        with progress.first_arrivals(accepted(batch).select("transaction_id", *ARRIVAL_ORDER), batch_id) as fresh:
-            new_ids = fresh.groupBy(hour).agg(F.count("*").alias("new_id_count"))
-            totals = counts.unionByName(new_ids, allowMissingColumns=True).fillna(0)
-            add_totals(table, batch_id, totals, ["arrival_hour"], _with_health)
-
-    return progress.for_each_batch(checked, update)
-
-
-def _with_health(totals: DataFrame) -> DataFrame:
-    fraud_rate = ratio("label_sum", "label_count")
-    return totals.withColumns(
-        {
-            "repeat_count": F.col("message_count") - F.col("invalid_count") - F.col("new_id_count"),
-            "fraud_rate": fraud_rate,
-            "fraud_rate_reasonable": is_reasonable(fraud_rate),
-        }
+        new_ids = fresh.groupBy(hour).agg(F.count("*").alias("new_id_count"))
+        ledger.add(batch_id, counts.unionByName(new_ids, allowMissingColumns=True).fillna(0))
+
+    return progress.for_each_first_arrival(checked, update)
+
+
+def read_topic_health(spark: SparkSession, path: str) -> DataFrame:
+    """The current figures of ``start_quality_monitor``."""
+    totals, fraud_rate = _health_ledger(spark, path).read(), ratio("label_sum", "label_count")
+    return totals.select(
+        "arrival_hour",
+        "message_count",
+        "invalid_count",
+        (F.col("message_count") - F.col("invalid_count") - F.col("new_id_count")).alias("repeat_count"),
+        "bad_amount_count",
+        fraud_rate.alias("fraud_rate"),
+        is_reasonable(fraud_rate).alias("fraud_rate_reasonable"),
     )
+
+
+def _hourly_ledger(spark: SparkSession, path: str) -> Ledger:
+    sums = f"txn_count bigint, total_amount {MONEY_TOTAL}, fraud_count bigint"
+    return Ledger(spark, path, "hour_start timestamp_ntz, risk_level string", sums)
+
+
+def _volume_ledger(spark: SparkSession, path: str) -> Ledger:
+    sums = f"txn_count_7d bigint, amount_sum_7d {MONEY_TOTAL}"
+    return Ledger(spark, path, "account_number string, end_date date", sums)
+
+
+def _health_ledger(spark: SparkSession, path: str) -> Ledger:
+    sums = ("message_count", "invalid_count", "new_id_count", "bad_amount_count", "label_sum", "label_count")
+    return Ledger(spark, path, "arrival_hour timestamp_ntz", ", ".join(f"{name} bigint" for name in sums))
