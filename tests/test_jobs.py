@@ -1,6 +1,5 @@
 """What the batch jobs write, report and do when run again. All personal data here is made up for the tests."""
 
-import shutil
 from datetime import timedelta
 from decimal import Decimal
 
@@ -10,12 +9,16 @@ from tests.comparing import rows_of
 from tests.made_up import HEADER, NOON, file_rows, frame, txn, write_csv_file
 from tillwatch.analytics.merchants import merchant_risk
 from tillwatch.errors import MissingInputError
+from tillwatch.jobs.csv_loading import load_csv_files
 from tillwatch.jobs.file_masking import MaskedFolder, mask_files
 from tillwatch.jobs.governed import publish_sound_files, quarantine_rows
 from tillwatch.jobs.hourly import run_hourly_chain
 from tillwatch.jobs.incremental import DatedTransactions, IncrementalMerchantRisk
+from tillwatch.jobs.ledger import Ledger
 from tillwatch.jobs.rebuild import AnalyticsTables, rebuild_analytics
+from tillwatch.jobs.review import publish_review_queue
 from tillwatch.jobs.staging import backfill, merge_labels
+from tillwatch.ml.model import Boosting, FraudModel
 from tillwatch.operators.masking import mask
 from tillwatch.sources.csv_files import CsvFiles
 from tillwatch.sources.tables import ParquetTable
@@ -81,18 +84,24 @@ def test_overlapping_and_repeated_deliveries_count_each_id_once(spark, tmp_path)
         table.start(frame(spark, staged))
         table.merge(file_rows(spark, delivery))
     assert rows_of(table.read()) == rows_of(merchant_risk(frame(spark, staged + first[:2] + second[:1])))
+    assert spark.read.parquet(str(tmp_path / "seen_ids")).count() == 6
 
 
-def test_a_merge_killed_while_replacing_the_table_forgets_no_ids(spark, tmp_path, monkeypatch):
-    def remove_the_table_and_stop(self, rows, mode, **options):
-        shutil.rmtree(tmp_path / "merchant_risk")
-        raise InterruptedError
+@pytest.mark.parametrize("stops_in", ["seen_ids", "_ledger"])
+def test_a_merge_killed_while_writing_forgets_no_ids(spark, tmp_path, monkeypatch, stops_in):
+    write = ParquetTable._write
+
+    def write_and_stop(self, *args):
+        written = write(self, *args)
+        if f"/{stops_in}/" in self.path:
+            raise InterruptedError
+        return written
 
     table, staged = IncrementalMerchantRisk(spark, str(tmp_path)), frame(spark, [txn("a")])
     table.start(staged)
     table.merge(file_rows(spark, [txn("b")]))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(ParquetTable, "_write", remove_the_table_and_stop)
+        patch.setattr(ParquetTable, "_write", write_and_stop)
         table.merge(file_rows(spark, [txn("c")]))
     table.start(staged)
     for delivery in ([txn("c")], [txn("b"), txn("d")]):
@@ -100,6 +109,30 @@ def test_a_merge_killed_while_replacing_the_table_forgets_no_ids(spark, tmp_path
     assert table.read().first().total_transactions == 4
 
 
+def test_a_ledger_keeps_its_totals_while_it_compacts(spark, tmp_path):
+    ledger = Ledger(spark, str(tmp_path), "key int", "total bigint")
+    for number in [*range(18), 3]:
+        ledger.add(f"a/{number}", spark.sql(f"SELECT {number % 2} AS key, {number} AS total"))
+    assert rows_of(ledger.read()) == [(0, 72), (1, 81)]
+    assert len({path.rpartition("/")[0] for path in ledger.read().inputFiles()}) == 3
+
+
+def test_the_review_queue_ranks_cases_and_discounts_standing_orders(spark, tmp_path, new_table):
+    def paid(account, amount, **delta):
+        return txn(f"{account} {delta}", amount, account_number=account, timestamp=NOON + timedelta(**delta))
+
+    examples = frame(spark, [txn("small", 5), txn("large", 9000, is_fraud=1)])
+    FraudModel.fit(examples, settings=Boosting(trees=1)).save(spark, str(tmp_path / "model"))
+    rows = [paid("stolen", amount, minutes=minute) for minute, amount in enumerate([1, 600, 700, 800])]
+    rows += [paid("once", 9000), paid("quiet", 20), *(paid("weekly", 9000, weeks=week) for week in range(3))]
+    publish_review_queue(frame(spark, rows), str(tmp_path / "model"), new_table("queue"))
+
+    stolen, once, *weekly = new_table("queue").read().orderBy("position").collect()
+    assert (stolen.position, stolen.reasons, stolen.priority, stolen.txn_count) == (1, "burst,card_test", 2, 4)
+    assert once.reasons == "model" and once.account_token.startswith("ACC_")
+    assert [case.priority for case in weekly] == pytest.approx([once.priority / 10] * 3, abs=1e-6)
+
+
 def test_a_dated_table_whose_build_was_cut_off_is_built_again(spark, tmp_path):
     (tmp_path / "dated" / "_temporary").mkdir(parents=True)
     table = DatedTransactions(spark, str(tmp_path / "dated"))
@@ -135,6 +168,22 @@ def test_masking_withholds_leaking_files_and_replaces_earlier_output(spark, tmp_
     assert rows_of(output.rejected_lines.read().select("line_text")) == [("too,short",)]
 
 
+def test_a_file_without_records_gets_a_masked_copy(spark, tmp_path, output):
+    write_csv_file(tmp_path / "raw" / "5.csv", [])
+    mask_files(CsvFiles.from_folder(spark, str(tmp_path / "raw")), output)
+    assert [path.read_text() for path in files_under(tmp_path / "output" / "masked" / "file_id=5")] == [HEADER + "\n"]
+
+
+def test_loading_numbers_the_records_and_accounts_for_every_line(spark, tmp_path, new_table):
+    for file_id, lines in {10: [txn("c")], 9: [txn("a"), "", "too,short", txn("b")], 11: []}.items():
+        write_csv_file(tmp_path / "raw" / f"{file_id}.csv", lines)
+    loaded, set_aside, summary = map(new_table, ["rows", "set_aside", "summary"])
+    load_csv_files(CsvFiles.from_folder(spark, str(tmp_path / "raw")), loaded, set_aside, summary)
+    assert [row[:5] for row in rows_of(loaded.read())] == [(1, 9, 2, 1, "a"), (2, 9, 5, 2, "b"), (3, 10, 2, 1, "c")]
+    assert rows_of(set_aside.read()) == [(9, 3, "", "wrong_field_count"), (9, 4, "too,short", "wrong_field_count")]
+    assert rows_of(summary.read()) == [(9, None, 2, 2), (10, None, 1, 0), (11, None, 0, 0)]
+
+
 def test_the_chain_resumes_each_run_at_its_failed_stage(spark, tmp_path, new_table, analytics, output):
     def run():
         return run_hourly_chain(CsvFiles.from_folder(spark, str(tmp_path / "raw")), staging, analytics, output)
@@ -156,7 +205,7 @@ def test_the_chain_resumes_each_run_at_its_failed_stage(spark, tmp_path, new_tab
         (4, "gate_failed", "fraud_rate_reasonable", 0),
     ]
     assert [row[4] and row[4].second for row in second] == [0, None, None, None]
-    assert len(masked_once) == 2 and files_under(tmp_path / "output" / "masked") == masked_once
+    assert len(masked_once) == 3 and files_under(tmp_path / "output" / "masked") == masked_once
     assert analytics.clean_transactions.read().count() == 3
 
     write_csv_file(tmp_path / "raw" / "2.csv", [*SOUND, "bad"])

@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tillwatch.functions.masks import account_token, name_token
 from tillwatch.functions.numbers import most_frequent
 from tillwatch.functions.predicates import has, is_payment
+from tillwatch.functions.times import date_of
 from tillwatch.operators.cleaning import drop_invalid
 from tillwatch.operators.dedup import first_per_key
 from tillwatch.operators.masking import pair_with_source
@@ -142,3 +143,33 @@ def token_consistency(masked: DataFrame, source: DataFrame) -> DataFrame:
         )
         .where(F.col("masked_values") > 1)
     )
+
+
+def reidentification_risk(transactions: DataFrame) -> DataFrame:
+    """Per city, how often the columns that masking leaves alone single out one account.
+
+    At ``level`` 1 an outsider knows a payment's city; at 2 also its date; at 3 its merchant; at 4 its amount. A
+    payment's crowd is the number of accounts with a payment that agrees in all of that. In a crowd of 1 it is exposed.
+    """
+    level = F.col("level")
+    clues = [date_of("timestamp"), F.col("merchant"), F.col("amount")]
+    known = F.struct(*[F.when(level >= first, clue) for first, clue in enumerate(clues, 2)]).alias("known")
+    alone = F.col("crowd") == 1
+    per_level = (
+        transactions.where(is_payment() & has("account_number"))
+        .withColumn("level", F.explode(F.sequence(F.lit(1), F.lit(len(clues) + 1))))
+        .groupBy("location", "level", known, "account_number")
+        .count()
+        .groupBy("location", "level", "known")
+        .agg(F.count("*").alias("crowd"), F.sum("count").alias("rows"), F.min("account_number").alias("account"))
+        .groupBy("location", "level")
+        .agg(
+            F.sum("rows").alias("txn_count"),
+            F.min("crowd").alias("smallest_crowd"),
+            F.sum(F.when(alone, F.col("rows")).otherwise(0)).alias("exposed_rows"),
+            F.count_distinct(F.when(alone, F.col("account"))).alias("exposed_accounts"),
+        )
+    )
+    # At level 1, all accounts of a city are one crowd.
+    accounts = F.max("smallest_crowd").over(Window.partitionBy("location")).alias("account_count")
+    return per_level.select(*per_level.columns[:3], accounts, *per_level.columns[3:])

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.jobs.review import publish_review_queue
 from tillwatch.ml import anomalies, calibration, evaluation, explanations, features, segments, training, validation
-from tillwatch.ml.model import COMPACT, MEDIUM, FraudModel
+from tillwatch.ml.model import FraudModel
 from tillwatch.ml.splits import with_split
 from tillwatch.plans.shared_sql import FRAUDS, PAYMENTS
 from tillwatch.plans.workspace import Workspace
@@ -115,43 +116,43 @@ AMOUNT_DRIFT_SQL = f"""
 def train_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out classification report of the amount model, trained on the raw CSV files and saved."""
     records = CsvFiles.from_lines(load(spark, data_dir, "csv_lines")).records()
-    return evaluation.classification_report(training.train_on_amount(records, new_folder(spark, "model"), COMPACT))
+    return evaluation.classification_report(training.train_on_amount(records, new_folder(spark, "model")))
 
 
 def score_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged transaction's score from the amount model, trained on the files, saved and loaded."""
     work = Workspace(spark, data_dir, "scoring")
-    FraudModel.fit(load(spark, data_dir, "file_transactions"), settings=COMPACT).save(spark, work.path("model"))
+    FraudModel.fit(load(spark, data_dir, "file_transactions")).save(spark, work.path("model"))
     training.score_table(load(spark, data_dir, "raw_transactions"), work.path("model"), work.table("scores"))
     return work.table("scores").read()
 
 
 def train_with_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out predictions of a model on amount and transaction type."""
-    scored = training.train_on_types(load(spark, data_dir, "file_transactions"), new_folder(spark, "model"), COMPACT)
+    scored = training.train_on_types(load(spark, data_dir, "file_transactions"), new_folder(spark, "model"))
     return scored.select("row_id", "amount", "transaction_type", "is_fraud", *_SCORE)
 
 
 def train_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out predictions of a model on amount, account history and merchant risk."""
-    scored = training.train_on_history(load(spark, data_dir, "raw_transactions"), new_folder(spark, "model"), MEDIUM)
+    scored = training.train_on_history(load(spark, data_dir, "raw_transactions"), new_folder(spark, "model"))
     return scored.select("transaction_id", "is_fraud", *_SCORE)
 
 
 def cross_validate_fraud_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fraud weights of 1, 5 and 20 do in three-fold cross-validation, and which is best."""
-    return validation.cross_validate_weights(load(spark, data_dir, "raw_transactions"), settings=COMPACT)
+    return validation.cross_validate_weights(load(spark, data_dir, "raw_transactions"))
 
 
 def weekly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each week is scored by a model that knows only what had arrived before it."""
-    return validation.weekly_backtest(load(spark, data_dir, "raw_transactions"), COMPACT)
+    return validation.weekly_backtest(load(spark, data_dir, "raw_transactions"))
 
 
 def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out payments with the weighted model's score and the real chance of fraud that it stands for."""
     staged = load(spark, data_dir, "raw_transactions")
-    scored = calibration.train_calibrated(staged, new_folder(spark, "model"), COMPACT)
+    scored = calibration.train_calibrated(staged, new_folder(spark, "model"))
     return scored.select("transaction_id", "is_fraud", "raw_score", "fraud_probability")
 
 
@@ -167,5 +168,14 @@ def anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's contribution to the score of every staged transaction that a model from the files flags."""
-    labelled, live = load(spark, data_dir, "file_transactions"), load(spark, data_dir, "raw_transactions")
-    return explanations.explain_flagged(labelled, live, new_folder(spark, "model"), MEDIUM)
+    model_path = new_folder(spark, "model")
+    training.train_on_context(load(spark, data_dir, "file_transactions"), model_path)
+    return explanations.explain_flagged(load(spark, data_dir, "raw_transactions"), model_path)
+
+
+def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The masked accounts and days that the detectors or a model from the files find suspicious, ranked."""
+    work = Workspace(spark, data_dir, "review")
+    training.train_on_context(load(spark, data_dir, "file_transactions"), work.path("model"))
+    publish_review_queue(load(spark, data_dir, "raw_transactions"), work.path("model"), work.table("cases"))
+    return work.table("cases").read()

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.analytics import audits
 from tillwatch.jobs.file_masking import MaskedFolder, mask_files
 from tillwatch.operators import masking, text_masking
-from tillwatch.plans.shared_sql import ACCOUNT_TOKEN, CSV_RECORDS, LEAKS, MASKS, NAME_TOKEN
+from tillwatch.plans.shared_sql import ACCOUNT_TOKEN, CSV_RECORDS, LEAKS, MASKS, NAME_TOKEN, PAYMENTS
 from tillwatch.scratch import new_folder
 from tillwatch.sources.csv_files import CsvFiles
 from tillwatch.sources.dataset import load
@@ -107,3 +107,23 @@ MASK_ACCOUNTS_IN_TEXT_SQL = f"""
 def mask_names_in_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions with an account holder's name inside their merchant text, and that text masked."""
     return text_masking.mask_names_in_text(load(spark, data_dir, "raw_transactions"))
+
+
+def reidentification_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city, how many payments and accounts can be singled out by city, date, merchant and amount."""
+    return audits.reidentification_risk(load(spark, data_dir, "raw_transactions"))
+
+
+REIDENTIFICATION_RISK_SQL = f"""
+    WITH crowds AS (
+        SELECT *, count(DISTINCT account_number) OVER (
+                      PARTITION BY level, location, if(level >= 2, timestamp::DATE, NULL),
+                                   if(level >= 3, merchant, NULL), if(level >= 4, amount, NULL)
+                  ) AS crowd
+        FROM (SELECT *, unnest([1, 2, 3, 4]) AS level FROM {PAYMENTS} WHERE account_number IS NOT NULL)
+    )
+    SELECT location, level, count(*) AS txn_count, count(DISTINCT account_number) AS account_count,
+           min(crowd) AS smallest_crowd, count(*) FILTER (crowd = 1) AS exposed_rows,
+           count(DISTINCT account_number) FILTER (crowd = 1) AS exposed_accounts
+    FROM crowds GROUP BY ALL
+"""
