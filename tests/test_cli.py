@@ -1,10 +1,11 @@
 """The command line, run in the tests' own session."""
 
 import shlex
+import shutil
 
 import pytest
 
-from tests.made_up import txn, write_csv_file
+from tests.made_up import HEADER, csv_line, txn, write_csv_file
 from tillwatch.cli.main import main
 from tillwatch.sources.dataset import load
 
@@ -27,13 +28,15 @@ def test_from_files_through_the_topic_to_analytics_and_scores(run, tmp_path, new
         "ingest --source @topic --staging @staging --rejects @rejects --progress @progress",
         "hourly --input @raw --output @hourly --staging @staging --analytics @analytics",
         "check-quality --source csv:@hourly/masked --report @gate --enforce",
-        "train --source csv:@raw --model @model --size compact",
+        "train --source csv:@raw --model @model",
+        "explain --source @staging --model @model --target @reasons",
         "score --source @staging --model @model --target @scores",
         "stream-scores --source @topic --model @model --target @live --progress @live-progress",
     ]
     assert [run(line) for line in lines] == [0] * len(lines)
     assert new_table("analytics/merchant_risk").read().first()[:4] == ("Corner Shop", 40, 10, 25.0)
     assert new_table("scores").read().where("prediction = 1").count() == 10
+    assert new_table("reasons").read().where("feature = 'amount' AND contribution > 0").count() == 10
     assert new_table("live").read().where("prediction = 1").count() == 11
 
 
@@ -43,6 +46,30 @@ def test_an_incomplete_hourly_run_fails_the_command(run, tmp_path, caplog):
     assert "1 run(s) are not complete" in caplog.text
 
 
+def test_a_reordered_header_leaks_nothing_and_a_lacking_column_fails_the_command(run, tmp_path, caplog):
+    swapped = HEADER.replace("user_name", "@").replace("merchant", "user_name").replace("@", "merchant")
+    (tmp_path / "raw").mkdir()
+    line = csv_line(txn("a", user_name="Shop", merchant="Ada Example"))
+    (tmp_path / "raw" / "1.csv").write_text(f"{swapped}\n{line}")
+    (tmp_path / "raw" / "2.csv").write_text(f"{HEADER.replace('user_name', 'holder')}\n{csv_line(txn('b'))}")
+    assert run("mask --input @raw --output @out") == 1 and "lacks user_name" in caplog.text
+    (written,) = (tmp_path / "out" / "masked").rglob("part-*")
+    assert "Ada" not in written.read_text() and ",10.00,Shop," in written.read_text()
+
+
+def test_real_files_feed_the_jobs_that_need_their_order(run, tmp_path, new_table, caplog):
+    write_csv_file(tmp_path / "raw" / "1.csv", [txn("a", 1), "", txn("a", 2), txn("b"), txn("c", is_fraud=1)])
+    check = "check-leaks --source csv:@raw --report @leaks --enforce --masked"
+    assert run("backfill --source csv:@raw --staging @staging --rejects @rejects") == 0
+    assert new_table("staging").read().where("transaction_id = 'a'").first().amount == 1
+    assert run("governed --source csv:@raw --output @out --analytics @analytics") == 0
+    assert run(f"{check} csv:@out/masked") == 0
+    shutil.copytree(tmp_path / "raw", tmp_path / "unmasked")
+    assert run(f"{check} csv:@unmasked") == 1 and "accounts_not_masked" in caplog.text
+    write_csv_file(tmp_path / "out" / "masked" / "2.csv", ["Ada Example,unreadable"])
+    assert run(f"{check} csv:@out/masked") == 1 and "1 masked row(s) have no source row" in caplog.text
+
+
 def test_an_export_can_be_read_as_a_source(run, spark, small_data, new_table):
     assert run("export-csv --source %raw_transactions.parquet --output @export") == 0
     assert run("copy --source export:@export --target @out") == 0
@@ -60,6 +87,7 @@ def test_an_export_can_be_read_as_a_source(run, spark, small_data, new_table):
         "refresh-dates --staging @staged --target @out",
         "export-csv --source @staged --output @out",
         "scan-csv --input @raw --target @out",
+        "load-csv --input multiline-csv:@raw --target @out --rejects @rejects --report @report",
         "mask --input @raw --output @out",
         "quarantine --source %masked_extracts.parquet --passing @out --failing @failing",
         "check-leaks --masked %masked_extracts.parquet --source %file_transactions.parquet --report @out",
@@ -78,19 +106,21 @@ def test_each_batch_command_writes_its_output(run, tmp_path, line):
     [
         ("ingest-rejects --rejects @out", "topic_messages"),
         ("stream-feed --target @out --rejects @rejects", "topic_messages"),
-        ("stream-merchant-risk --target @out", "topic_messages"),
-        ("stream-health --target @out", "topic_messages"),
+        ("stream-merchant-risk --target @totals", "topic_messages"),
+        ("stream-health --target @totals", "topic_messages"),
         ("stream-alerts --target @out --staging %raw_transactions.parquet", "topic_messages"),
         ("stream-dedup --target @out", "topic_messages"),
         ("stream-dedup --target @out --memory-minutes 5", "topic_messages"),
-        ("stream-hourly-fraud --target @out", "file_transactions"),
-        ("stream-account-volume --target @out", "raw_transactions"),
-        ("stream-bursts --target @out --batch-size 1", "raw_transactions"),
+        ("stream-hourly-fraud --target @totals", "file_transactions"),
+        ("stream-account-volume --target @totals", "raw_transactions"),
+        ("stream-bursts --target @totals --batch-size 1", "raw_transactions"),
     ],
 )
 def test_each_stream_command_writes_its_output(run, new_table, command, table):
     assert run(f"copy --source %{table}.parquet --target @inbox") == 0
     assert run(f"{command} --source @inbox --progress @progress") == 0
+    if "@totals" in command:
+        assert run(f"snapshot --of {command.split()[0].removeprefix('stream-')} --source @totals --target @out") == 0
     assert not new_table("out").read().isEmpty()
 
 
@@ -100,6 +130,8 @@ def test_each_stream_command_writes_its_output(run, new_table, command, table):
         ("train --source csv:@nowhere --model @model", "No CSV input found"),
         ("score --source %raw_transactions.parquet --model @nowhere --target @out", "No fraud model found"),
         ("check-quality --source %file_transactions.parquet --report @out --enforce", "pii_masked_accounts"),
+        ("check-leaks --masked %raw_transactions.parquet --source %csv_lines.parquet --report @out", "row_id, file_id"),
+        ("rebuild --staging %file_transactions.parquet --analytics @out", "lacks the column(s) ingested_at"),
         ("export-csv --source @out/table --output @out", "a place of its own"),
         ("query --name merchants.nothing --data %", "There is no query"),
     ],

@@ -6,35 +6,61 @@ from argparse import Namespace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch import files
 from tillwatch.analytics.merchants import risky_merchants
-from tillwatch.cli.options import FOLDER, NAMESPACE, ROWS, TABLE, TOPIC, command, option, stream_command
+from tillwatch.cli.options import CSV, FILE_ROWS, FOLDER, NAMESPACE, ROWS, TABLE, TOPIC, command, option, stream_command
 from tillwatch.errors import DataError, SetupError
 from tillwatch.functions.times import MINUTE_US
 from tillwatch.jobs import staging
+from tillwatch.jobs.csv_loading import load_csv_files
 from tillwatch.jobs.file_masking import MaskedFolder, mask_files
 from tillwatch.jobs.governed import publish_sound_files, quarantine_rows
 from tillwatch.jobs.hourly import COMPLETE, run_hourly_chain
-from tillwatch.jobs.incremental import DatedTransactions, IncrementalMerchantRisk
+from tillwatch.jobs.incremental import DatedTransactions, IncrementalMerchantRisk, read_merchant_risk
 from tillwatch.jobs.rebuild import AnalyticsTables, rebuild_analytics
 from tillwatch.jobs.reporting import report
+from tillwatch.jobs.review import publish_review_queue
 from tillwatch.ml import training
+from tillwatch.ml.calibration import train_calibrated
 from tillwatch.ml.evaluation import classification_report
-from tillwatch.ml.model import COMPACT, FULL, MEDIUM, FraudModel
+from tillwatch.ml.explanations import explain_flagged
+from tillwatch.ml.model import FraudModel
 from tillwatch.operators.masking import enforce_no_leaks, leak_report
 from tillwatch.operators.quality import enforce_quality, quality_report
 from tillwatch.schema import FILE_TRANSACTION, STAGED_TRANSACTION
 from tillwatch.scratch import materialize
-from tillwatch.sources.csv_files import CsvFiles, write_csv
-from tillwatch.sources.locations import open_table, open_topic, read_transactions, table_in
+from tillwatch.sources.csv_files import write_csv
+from tillwatch.sources.locations import (
+    open_csv,
+    open_database,
+    open_table,
+    open_topic,
+    read_file_rows,
+    read_transactions,
+    table_in,
+)
 from tillwatch.sources.tables import ParquetTable
 from tillwatch.sources.topics import stream_folder
 from tillwatch.streaming import feeds, totals
-from tillwatch.streaming.bursts import start_burst_alerts
+from tillwatch.streaming.bursts import read_burst_alerts, start_burst_alerts
+from tillwatch.streaming.database import load_and_rebuild
 from tillwatch.streaming.ingest import start_loader, start_quarantine
 from tillwatch.streaming.progress import Progress
 
-_TRAINERS = {"amount": training.train_on_amount, "types": training.train_on_types, "history": training.train_on_history}
-_MODEL_SIZES = {"full": FULL, "medium": MEDIUM, "compact": COMPACT}
+_TRAINERS = {
+    "amount": training.train_on_amount,
+    "calibrated-amount": train_calibrated,
+    "types": training.train_on_types,
+    "context": training.train_on_context,
+    "history": training.train_on_history,
+}
+_RUNNING_TOTALS = {
+    "merchant-risk": read_merchant_risk,
+    "health": totals.read_topic_health,
+    "hourly-fraud": totals.read_hourly_fraud,
+    "account-volume": totals.read_account_volume,
+    "bursts": read_burst_alerts,
+}
 _STRICT = option("strict", action="store_true", help="stop at the first invalid message")
 _ENFORCE = option("enforce", action="store_true", help="exit with status 1 if any file fails")
 
@@ -59,25 +85,40 @@ def ingest_rejects(spark: SparkSession, args: Namespace) -> None:
     start_quarantine(_messages(spark, args), rejects, _progress(args), strict=args.strict).awaitTermination()
 
 
-@command(source=TABLE, staging=TABLE, rejects=TABLE)
+@command(source=TOPIC, progress=FOLDER)
+def load_database(spark: SparkSession, args: Namespace) -> None:
+    """Load the topic into the database's staging schema, then rebuild its analytics schema."""
+    load_and_rebuild(open_topic(spark, args.source).stream(), open_database(spark), args.progress)
+
+
+@command(source=FILE_ROWS, staging=TABLE, rejects=TABLE)
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Add the file rows whose ids staging lacks."""
-    staging.backfill(_file_rows(spark, args), open_table(spark, args.staging), open_table(spark, args.rejects))
+    file_rows = read_file_rows(spark, args.source)
+    staging.backfill(file_rows, open_table(spark, args.staging), open_table(spark, args.rejects))
 
 
-@command(source=TABLE, staging=FOLDER, audit=TABLE)
+@command(source=FILE_ROWS, staging=FOLDER, audit=TABLE)
 def merge_labels(spark: SparkSession, args: Namespace) -> None:
     """Merge fraud labels that came later in files into staging."""
-    staging.merge_labels(_file_rows(spark, args), ParquetTable(spark, args.staging), open_table(spark, args.audit))
+    file_rows = read_file_rows(spark, args.source)
+    staging.merge_labels(file_rows, ParquetTable(spark, args.staging), open_table(spark, args.audit))
 
 
-@command(input=FOLDER, target=TABLE)
+@command(input=CSV, target=TABLE)
 def scan_csv(spark: SparkSession, args: Namespace) -> None:
     """Read raw CSV files into a typed table, marking each line that can't be read."""
-    lines = CsvFiles.from_folder(spark, args.input).parsed()
+    lines = open_csv(spark, args.input).parsed()
     report("scan", lines_read=open_table(spark, args.target).replace(lines))
 
 
+@command(input=CSV, target=TABLE, rejects=TABLE, report=TABLE)
+def load_csv(spark: SparkSession, args: Namespace) -> None:
+    """Load raw CSV files into a table of ordered file rows, setting aside the lines that can't be read."""
+    tables = [open_table(spark, location) for location in (args.target, args.rejects, args.report)]
+    load_csv_files(open_csv(spark, args.input), *tables)
+
+
 @command(source=ROWS, output=FOLDER)
 def export_csv(spark: SparkSession, args: Namespace) -> None:
     """Export transactions as CSV files."""
@@ -90,18 +131,18 @@ def copy(spark: SparkSession, args: Namespace) -> None:
     report("copy", rows_written=open_table(spark, args.target).replace(read_transactions(spark, args.source)))
 
 
-@command(input=FOLDER, output=FOLDER)
+@command(input=CSV, output=FOLDER)
 def mask(spark: SparkSession, args: Namespace) -> None:
-    """Turn raw CSV files into masked ones. Fails, after writing the others, if a file would leak."""
-    enforce_no_leaks(mask_files(CsvFiles.from_folder(spark, args.input), MaskedFolder(spark, args.output)))
+    """Turn raw CSV files into masked ones. Fails, after writing the others, if a file would leak or lacks a column."""
+    enforce_no_leaks(mask_files(open_csv(spark, args.input), MaskedFolder(spark, args.output)))
 
 
-@command(_ENFORCE, masked=TABLE, source=TABLE, report=TABLE)
+@command(_ENFORCE, masked=FILE_ROWS, source=FILE_ROWS, report=TABLE)
 def check_leaks(spark: SparkSession, args: Namespace) -> None:
     """Compare masked rows with their source to find names and accounts left unchanged."""
     target = open_table(spark, args.report)
-    masked = open_table(spark, args.masked).read(FILE_TRANSACTION)
-    report("leak check", files_checked=target.replace(leak_report(masked, _file_rows(spark, args))))
+    masked, source = read_file_rows(spark, args.masked, with_unreadable=True), read_file_rows(spark, args.source)
+    report("leak check", files_checked=target.replace(leak_report(masked, source)))
     if args.enforce:
         enforce_no_leaks(target.read())
 
@@ -129,10 +170,10 @@ def rebuild(spark: SparkSession, args: Namespace) -> None:
     rebuild_analytics(open_table(spark, args.staging), _analytics(spark, args))
 
 
-@command(input=FOLDER, output=FOLDER, staging=TABLE, analytics=NAMESPACE)
+@command(input=CSV, output=FOLDER, staging=TABLE, analytics=NAMESPACE)
 def hourly(spark: SparkSession, args: Namespace) -> None:
     """Mask new files, rebuild the analytics tables and check quality. Fails if a run is left incomplete."""
-    raw, output = CsvFiles.from_folder(spark, args.input), MaskedFolder(spark, args.output)
+    raw, output = open_csv(spark, args.input), MaskedFolder(spark, args.output)
     runs = run_hourly_chain(raw, open_table(spark, args.staging), _analytics(spark, args), output)
     is_complete = F.col("status") == COMPLETE
     runs.orderBy(is_complete, "file_id").show(truncate=False)
@@ -140,19 +181,19 @@ def hourly(spark: SparkSession, args: Namespace) -> None:
         raise DataError(f"{incomplete} run(s) are not complete; {args.output}/journal lists every run")
 
 
-@command(source=TABLE, output=FOLDER, analytics=NAMESPACE)
+@command(source=FILE_ROWS, output=FOLDER, analytics=NAMESPACE)
 def governed(spark: SparkSession, args: Namespace) -> None:
     """Publish the analytics tables from the masked rows of the files that pass every check."""
     output = MaskedFolder(spark, args.output)
-    publish_sound_files(_file_rows(spark, args), _analytics(spark, args), output.csv_path, output.verdicts)
+    publish_sound_files(read_file_rows(spark, args.source), _analytics(spark, args), output.csv_path, output.verdicts)
 
 
-@command(source=TABLE, staging=TABLE, target=FOLDER)
+@command(source=FILE_ROWS, staging=TABLE, target=FOLDER)
 def merge_risk(spark: SparkSession, args: Namespace) -> None:
     """Merge file rows into the merchant risk table, which starts from staging on first use."""
     table = IncrementalMerchantRisk(spark, args.target)
     table.start(_staged(spark, args))
-    table.merge(_file_rows(spark, args))
+    table.merge(read_file_rows(spark, args.source))
 
 
 @command(staging=TABLE, target=FOLDER)
@@ -161,16 +202,10 @@ def refresh_dates(spark: SparkSession, args: Namespace) -> None:
     DatedTransactions(spark, args.target).catch_up(_staged(spark, args))
 
 
-@command(
-    option("features", choices=tuple(_TRAINERS), default="amount"),
-    option("size", choices=tuple(_MODEL_SIZES), default="full"),
-    source=ROWS,
-    model=FOLDER,
-)
+@command(option("features", choices=tuple(_TRAINERS), default="amount"), source=ROWS, model=FOLDER)
 def train(spark: SparkSession, args: Namespace) -> None:
     """Train and save a fraud model, and show its report on held-out rows."""
-    rows, settings = read_transactions(spark, args.source), _MODEL_SIZES[args.size]
-    classification_report(_TRAINERS[args.features](rows, args.model, settings)).show()
+    classification_report(_TRAINERS[args.features](read_transactions(spark, args.source), args.model)).show()
 
 
 @command(source=ROWS, model=FOLDER, target=TABLE)
@@ -179,6 +214,19 @@ def score(spark: SparkSession, args: Namespace) -> None:
     training.score_table(read_transactions(spark, args.source), args.model, open_table(spark, args.target))
 
 
+@command(source=ROWS, model=FOLDER, target=TABLE)
+def explain(spark: SparkSession, args: Namespace) -> None:
+    """List what drove the score of each transaction that a saved model flags."""
+    effects = explain_flagged(read_transactions(spark, args.source), args.model)
+    report("explanations", rows_written=open_table(spark, args.target).replace(effects))
+
+
+@command(staging=TABLE, model=FOLDER, target=TABLE)
+def review(spark: SparkSession, args: Namespace) -> None:
+    """Rank the accounts and days that the detectors or a saved model find suspicious, masked and with reasons."""
+    publish_review_queue(_staged(spark, args), args.model, open_table(spark, args.target))
+
+
 @stream_command(source=TOPIC, target=FOLDER, rejects=TABLE)
 def stream_feed(spark: SparkSession, args: Namespace) -> None:
     """Turn the topic into a feed of clean, masked and classified transactions."""
@@ -240,11 +288,19 @@ def stream_account_volume(spark: SparkSession, args: Namespace) -> None:
     totals.start_account_volume(rows, args.target, _progress(args)).awaitTermination()
 
 
-@stream_command(source=FOLDER, target=TABLE)
+@stream_command(source=FOLDER, target=FOLDER)
 def stream_bursts(spark: SparkSession, args: Namespace) -> None:
     """Keep alerts on bursts of payments as a staging folder grows."""
     rows = stream_folder(spark, args.source, STAGED_TRANSACTION, args.batch_size)
-    start_burst_alerts(rows, open_table(spark, args.target), _progress(args)).awaitTermination()
+    start_burst_alerts(rows, args.target, _progress(args)).awaitTermination()
+
+
+@command(option("of", choices=tuple(_RUNNING_TOTALS), required=True), source=FOLDER, target=TABLE)
+def snapshot(spark: SparkSession, args: Namespace) -> None:
+    """Replace a table with the totals or alerts that a stream, or merge-risk, keeps current in a folder."""
+    files.require(spark, f"{args.source}/_ledger", "running totals")
+    current = _RUNNING_TOTALS[args.of](spark, args.source)
+    report("snapshot", rows_written=open_table(spark, args.target).replace(current))
 
 
 @command(
@@ -275,12 +331,8 @@ def _progress(args: Namespace) -> Progress:
     return Progress(args.progress, args.interval)
 
 
-def _file_rows(spark: SparkSession, args: Namespace) -> DataFrame:
-    return open_table(spark, args.source).read(FILE_TRANSACTION)
-
-
 def _staged(spark: SparkSession, args: Namespace) -> DataFrame:
-    return open_table(spark, args.staging).read(STAGED_TRANSACTION)
+    return open_table(spark, args.staging).snapshot(STAGED_TRANSACTION)
 
 
 def _analytics(spark: SparkSession, args: Namespace) -> AnalyticsTables:

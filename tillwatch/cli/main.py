@@ -2,6 +2,7 @@
 
 import argparse
 import logging
+import re
 from collections.abc import Sequence
 from itertools import permutations
 from pathlib import PurePosixPath
@@ -49,7 +50,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _check_separate(locations: Sequence[str]) -> None:
     """Replacing a folder empties it, so no location of a command may lie inside another."""
-    paths = [PurePosixPath(location.removeprefix("csv:").removeprefix("export:")) for location in locations]
+    paths = [PurePosixPath(re.sub(r"^(csv|multiline-csv|export):", "", location)) for location in locations]
     for inner, outer in permutations(paths, 2):
         if inner.is_relative_to(outer):
             raise SetupError(f"Give each input and output a place of its own: {inner} is within {outer}")

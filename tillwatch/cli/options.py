@@ -9,13 +9,17 @@ from pyspark.sql import SparkSession
 
 FOLDER = "FOLDER"
 TABLE = "TABLE"
+CSV = "CSV"
 ROWS = "ROWS"
+FILE_ROWS = "FILE_ROWS"
 TOPIC = "TOPIC"
 NAMESPACE = "NAMESPACE"
 LOCATION_KINDS = {
     FOLDER: "a path",
     TABLE: "a Parquet folder, db:SCHEMA.NAME or catalog:NAME",
-    ROWS: "a TABLE, csv:PATH or export:PATH",
+    CSV: "a path with raw CSV files, or multiline-csv:PATH if their values may span lines",
+    ROWS: "a TABLE, csv:PATH, multiline-csv:PATH or export:PATH",
+    FILE_ROWS: "a TABLE with row_id and file_id, csv:PATH or multiline-csv:PATH",
     TOPIC: "kafka://SERVERS/NAME or a folder",
     NAMESPACE: "a folder, db:SCHEMA or catalog:DATABASE that holds tables",
 }
