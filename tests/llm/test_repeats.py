@@ -38,8 +38,9 @@ def test_copies_shared_passages_and_periodic_text(spark, bucket_bytes):
     rng = random.Random(1)
     passage, long_text = prose(rng, 60), prose(rng, 12_000)
     texts = [f"{prose(rng, 9)}{passage[rng.randrange(40) : rng.randrange(120, 300)]}{prose(rng, 9)}" for _ in range(60)]
-    texts += [passage, passage, edited(rng, passage, 2), "a" * 100, "b" * 101, "é😀" * 20_000, long_text + long_text[-900:]]
-    texts += ["<" + "0123456789" * 9 + "ABCDEFGHI>", "[" + "0123456789" * 9 + "ABCDEFGHI]", passage[:60], passage[60:120]]
+    texts += [passage, passage, edited(rng, passage, 2), "a" * 100, "b" * 101, "é😀" * 20_000]
+    one_byte_short = "0123456789" * 9 + "ABCDEFGHI"
+    texts += [long_text + long_text[-900:], f"<{one_byte_short}>", f"[{one_byte_short}]", passage[:60], passage[60:120]]
     rng.shuffle(texts)
     assert_exact(spark, [*enumerate(texts), *odd_documents(), (None, passage)], 100, bucket_bytes=bucket_bytes)
 
@@ -64,7 +65,7 @@ def test_the_query_sums_up_the_sample_corpus(spark, small_data):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from([b"\0", b"\xff", b"\0" * 9, b"abababab"]), min_size=1).map(b"".join), st.integers(8, 40))
+@given(st.lists(st.sampled_from([b"\0", b"\xff", bytes(9), b"ab" * 4]), min_size=1).map(b"".join), st.integers(8, 40))
 def test_pointers_order_the_suffixes_as_their_bytes_do(data, depth):
     room = len(data) - np.arange(len(data))
     pointers, suffixes = bucket_pointers(data, room, depth), np.flatnonzero(room >= depth)

@@ -7,7 +7,7 @@ q-gram (see ``suffixes.cut_by_anchor``). The anchors are therefore the initial b
    in its bucket can't be a repeat, which settles most of the corpus.
 2. The other pieces are cut from the texts, and identical ones are merged before the shuffle.
 3. Tasks sort the suffixes of their buckets by bucket-pointer refinement, and report which of them come first. A bucket
-   that is too large for one task is first split by longer q-grams, up to the whole ``min_bytes``.
+   that is too large for one task is first split by extending its q-gram, if need be to the whole ``min_bytes``.
 4. Every other suffix of those pieces starts a repeat.
 
 Hashes only decide where suffixes meet. Whether they are equal is decided on their bytes.
@@ -53,14 +53,13 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, bucket_bytes: int = 1
 @leaves_only_result
 def _repeat_marks(texts: DataFrame, depth: int, bucket_bytes: int) -> DataFrame:
     """Per ``doc``, runs of suffixes as ``marks``: with sign 1 those that may be repeats, with -1 those that aren't."""
-    grams = sorted({max(WORD_BYTES, depth * percent // 100) for percent in (32, 80, 100)})
-    candidates = _candidates(texts, depth, grams[0])
-    listed = texts.join(candidates, "doc").select("doc", "text", F.inline("pieces"))
+    gram = max(WORD_BYTES, depth // 3)
+    candidates = materialize(texts.dropDuplicates(["doc"]).join(_candidates(texts, depth, gram), "doc"))
+    listed = candidates.select("doc", "text", F.inline("pieces"))
     pieces = listed.select("anchor", "recurs", "doc", "start", _part("text", "start", "length").alias("bytes"))
-    originals = _originals(pieces, depth, grams[1:], bucket_bytes).withColumn("sign", F.lit(-1))
+    originals = _originals(pieces, depth, gram, bucket_bytes).withColumn("sign", F.lit(-1))
 
-    suspects = candidates.select("doc", F.inline("pieces"))
-    suspects = suspects.select("doc", "start", (F.col("length") - depth + 1).alias("count"), F.lit(1).alias("sign"))
+    suspects = listed.select("doc", "start", (F.col("length") - depth + 1).alias("count"), F.lit(1).alias("sign"))
     marks = F.collect_list(F.struct("start", "count", "sign")).alias("marks")
     return suspects.unionByName(originals).groupBy("doc").agg(marks)
 
@@ -71,7 +70,7 @@ def _candidates(texts: DataFrame, depth: int, gram: int) -> DataFrame:
     starts = F.explode(F.sequence(F.lit(0), F.length("text") - depth, F.lit(_SECTION_BYTES))).alias("start")
     sections = texts.where(F.length("text") >= depth).select("doc", "text", starts)
     section = _part("text", "start", F.lit(_SECTION_BYTES + depth - 1)).alias("bytes")
-    pieces = materialize(_cut(sections.select("doc", "start", section), depth, gram).drop("bytes"))
+    pieces = materialize(_cut(sections.select("doc", "start", section), depth, gram, depth - gram + 1).drop("bytes"))
 
     buckets = pieces.groupBy("anchor").agg(F.sum(F.col("recurs").cast("int") + 1).alias("occurrences"))
     shared = materialize(buckets.where(F.col("occurrences") > 1).select("anchor"))
@@ -79,10 +78,10 @@ def _candidates(texts: DataFrame, depth: int, gram: int) -> DataFrame:
     return candidates.groupBy("doc").agg(F.collect_set(F.struct("anchor", "recurs", "start", "length")).alias("pieces"))
 
 
-def _originals(pieces: DataFrame, depth: int, longer_grams: list[int], bucket_bytes: int) -> DataFrame:
+def _originals(pieces: DataFrame, depth: int, gram: int, bucket_bytes: int) -> DataFrame:
     """(``doc``, ``start``, ``count``) for each run of suffixes that are the first with their ``depth`` bytes."""
-    settled = []
-    for gram in longer_grams:
+    settled, reach = [], depth - gram + 1
+    while reach > 1:
         distinct, size = materialize_counted(_merge_identical(pieces))
         sizes = distinct.groupBy("anchor").agg(F.sum(F.length("bytes")).alias("overfull"))
         overfull, splits = materialize_counted(sizes.where(F.col("overfull") > bucket_bytes))
@@ -91,7 +90,9 @@ def _originals(pieces: DataFrame, depth: int, longer_grams: list[int], bucket_by
         (hot_anchors,) = find_hot_keys(distinct, ["anchor"], row_count=size)
         judged = hot_anchors.join(distinct, overfull, "left", salt_by="bytes")
         settled.append(judged.where(F.col("overfull").isNull()).drop("overfull"))
-        pieces = _cut(judged.where(F.col("overfull").isNotNull()), depth, gram)
+        # Half of a piece's suffixes extend the q-gram to the left, and the other half to the right.
+        reach = (reach + 1) // 2
+        pieces = _cut(judged.where(F.col("overfull").isNotNull()), depth, gram, reach)
     else:
         # The anchor is now the whole string, so a bucket holds just the distinct runs of one string.
         distinct = _merge_identical(pieces)
@@ -101,10 +102,12 @@ def _originals(pieces: DataFrame, depth: int, longer_grams: list[int], bucket_by
     return in_order.mapInArrow(partial(_refine_buckets, depth), runs.toNullable())
 
 
-def _cut(passages: DataFrame, depth: int, gram: int) -> DataFrame:
-    pieces = per_text(partial(cut_by_anchor, depth=depth, gram=gram), _PIECES, F.col("bytes"), _SECTION_BYTES // 2)
+def _cut(passages: DataFrame, depth: int, gram: int, reach: int) -> DataFrame:
+    cutter = partial(cut_by_anchor, depth=depth, gram=gram, reach=reach)
+    pieces = per_text(cutter, _PIECES, F.col("bytes"), _SECTION_BYTES // 2)
     cut = passages.select("doc", "start", "bytes", F.inline(pieces))
-    start, content = (F.col("start") + F.col("offset")).alias("start"), _part("bytes", "offset", "length").alias("bytes")
+    start = (F.col("start") + F.col("offset")).alias("start")
+    content = _part("bytes", "offset", "length").alias("bytes")
     return cut.select("anchor", "recurs", "doc", start, "length", content)
 
 

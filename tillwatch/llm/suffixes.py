@@ -9,24 +9,32 @@ from tillwatch.llm.batches import as_lists, offsets_of
 from tillwatch.llm.words import mix
 
 WORD_BYTES = 8
+# The low bits of a q-gram's hash make way for its position, so that the minimum also says where it is.
+_POSITION_BITS = 24
 
 
-def cut_by_anchor(passages: list[bytes], depth: int, gram: int) -> pa.ListArray:
+def cut_by_anchor(passages: list[bytes], depth: int, gram: int, reach: int) -> pa.ListArray:
     """Cut each passage, of at least ``depth`` bytes, into overlapping pieces whose suffixes share their anchor.
 
-    The anchor of a suffix is the least hash of any ``gram`` bytes among its first ``depth``, so suffixes that agree
-    that far have the same anchor, and neighbouring suffixes mostly do. A piece is given by its ``anchor``, ``offset``
-    and ``length``. Unless it is marked ``recurs``, it has its anchor only once and so can't repeat within itself.
+    A suffix's anchor is the hash of a q-gram that starts within its first ``reach`` bytes and is as long as ``depth``
+    then allows. Of those, it is the one that lies a multiple of ``reach`` before the ``gram`` bytes with the least
+    hash. So suffixes that agree up to ``depth`` have the same anchor, and so have up to ``reach`` neighbours.
+
+    A piece is given by its ``anchor``, ``offset`` and ``length``. It is marked ``recurs`` if its suffixes find the
+    anchor in more than one place; only then can it repeat within itself.
     """
     data, edges, room = _concatenate(passages)
-    hashes = mix(_widen(_words(data), WORD_BYTES, gram, lambda left, right: mix(left) + right))
-    anchors = _widen(hashes, 1, depth - gram + 1, np.minimum)[: len(data) - depth + 1]
-
-    complete = room[: len(anchors)] >= depth
-    firsts, lasts = _runs(complete, continues=anchors[1:] == anchors[:-1])
+    suffixes = np.arange(len(data) - depth + 1)
+    hashes = mix(_widen(_words(data), WORD_BYTES, gram, _hash_pair))
+    placed = hashes << _POSITION_BITS | np.arange(len(hashes), dtype=np.uint64)
+    least = _widen(placed, 1, depth - gram + 1, np.minimum)[: len(suffixes)].view(np.int64) & (1 << _POSITION_BITS) - 1
+    places = suffixes + (least - suffixes) % reach
+    anchors = _widen(hashes, gram, depth - reach + 1, _hash_pair)[places]
+
+    firsts, lasts = _runs(room[: len(suffixes)] >= depth, continues=anchors[1:] == anchors[:-1])
     owners, anchors = np.searchsorted(edges, firsts, side="right") - 1, anchors[firsts]
-    low = np.sort(hashes[hashes <= anchors.max()])
-    recurs = np.searchsorted(low, anchors, side="right") - np.searchsorted(low, anchors) > 1
+    moves = np.flatnonzero(places[1:] != places[:-1])
+    recurs = np.searchsorted(moves, firsts) < np.searchsorted(moves, lasts)
 
     offsets, lengths = (firsts - edges[owners]).astype(np.int32), (lasts - firsts + depth).astype(np.int32)
     fields = {"anchor": anchors.view(np.int64), "offset": offsets, "length": lengths, "recurs": recurs}
@@ -95,6 +103,10 @@ def _widen(values: np.ndarray, covered: int, wanted: int, combine: Callable[...,
     return values
 
 
+def _hash_pair(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return mix(left) + right
+
+
 def _runs(marked: np.ndarray, continues: np.ndarray | bool = True) -> tuple[np.ndarray, np.ndarray]:
     """The first and last index of each run of marked elements, broken wherever ``continues`` is false."""
     joined = np.concatenate([[False], marked[:-1] & marked[1:] & continues, [False]])
