@@ -93,5 +93,5 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def _store(rows: DataFrame, path: str) -> DataFrame:
     # Nothing reads the shuffle files behind a stored table, but they would stay until the next garbage collection.
     with setting(rows.sparkSession, _RELEASE_SHUFFLES, "true"):
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
