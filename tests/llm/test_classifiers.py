@@ -79,7 +79,7 @@ def test_toxicity_that_lies_in_pairs_of_words_is_learnt(spark):
 def test_the_machine_adds_one_dot_product_for_each_pair():
     rng = np.random.default_rng(0)
     machine, present = FactorizationMachine(0.3, rng.normal(size=6), rng.normal(size=(3, 6))), [0, 2, 3, 5]
-    pairs = sum(machine.factors[:, one] @ machine.factors[:, other] for one, other in itertools.combinations(present, 2))
+    pairs = sum(one @ other for one, other in itertools.combinations(machine.factors.T[present], 2))
     log_odds = np.array([0.3, 0.3 + machine.weights[present].sum() + pairs])
     found = machine.probabilities(SparseRows(2, np.ones(4, int), np.array(present)))
     assert found == pytest.approx(1 / (1 + np.exp(-log_odds)))

@@ -38,7 +38,7 @@ def assert_scores_follow_the_counts(rows, documents, training):
     for doc_id, text in documents:
         row = found[doc_id, len(tokens(text))]
         assert row.n_known == sum(token in counts for token in tokens(text))
-        assert row.base_score == pytest.approx(sum(math.log10((counts[token] + 1) / outcomes) for token in tokens(text)))
+        assert row.base_score == pytest.approx(sum(math.log10((counts[word] + 1) / outcomes) for word in tokens(text)))
         # The filter's false positives are all that may set the two apart.
         assert row.score == pytest.approx(sum(math.log10(probability(*pair)) for pair in pairs(text)), rel=0.01, abs=1)
 

@@ -45,7 +45,8 @@ def test_copies_near_copies_and_odd_documents(spark):
 
 
 def test_one_row_of_each_class_stays(spark):
-    docs = corpus(spark, [(3, "x y"), (2, "X y"), (2, "X y"), (2, "z"), (None, "x y"), (None, "w"), (5, None), (6, " ")])
+    copies = [(3, "x y"), (2, "X y"), (2, "X y"), (None, "x y")]
+    docs = corpus(spark, [*copies, (2, "z"), (None, "w"), (5, None), (6, " ")])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert_same_rows(kept.select("doc_id", "text").collect(), [(2, "X y"), (2, "z"), (None, "w"), (5, None)])
@@ -79,5 +80,6 @@ def test_a_distance_that_guarantees_no_shared_byte_is_refused(spark):
 
 
 def test_the_query_classifies_the_sample_corpus(spark, medium_data):
-    expected = [(doc_id, f"{bits:016x}", first) for doc_id, bits, first in by_brute_force(sample_documents(medium_data))]
+    classes = by_brute_force(sample_documents(medium_data))
+    expected = [(doc_id, f"{fingerprint:016x}", component) for doc_id, fingerprint, component in classes]
     assert_same_rows(near_duplicates(spark, medium_data).collect(), expected)

@@ -19,7 +19,8 @@ CLASHING_COLUMNS = (
 
 def prose(rng: random.Random, words: int) -> str:
     """One line of random words."""
-    return " ".join("".join(rng.choices(string.ascii_lowercase + "éß", k=rng.randint(2, 8))) for _ in range(words)) + "."
+    letters = string.ascii_lowercase + "éß"
+    return " ".join("".join(rng.choices(letters, k=rng.randint(2, 8))) for _ in range(words)) + "."
 
 
 def edited(rng: random.Random, text: str, edits: int, alphabet: str = "abé😀") -> str:

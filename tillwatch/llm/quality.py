@@ -26,6 +26,7 @@ _KIND_OF_BYTE = np.array(
     [next((kind for kind, members in enumerate(_BYTE_KINDS, 1) if chr(byte) in members), 0) for byte in range(256)]
 )
 _SENTENCE_ENDS = (b".", b"?", b'."', b".)", "。".encode())
+_LONG_LINE_BITS = 12
 _WORDING_FEATURES = 5
 _LINE_FEATURES = len(_BYTE_KINDS) + _WORDING_FEATURES
 _BATCH_DOCUMENTS = 400
@@ -122,7 +123,8 @@ def _wording(lines: list[bytes]) -> list[tuple[float, ...]]:
     for line in lines:
         words = line.split()
         variety, stutter = len(set(words)) / len(words), sum(map(eq, words, words[1:])) / len(words)
-        rows.append((min(len(line).bit_length(), 12) / 12, variety, stutter, line.endswith(_SENTENCE_ENDS), line in seen))
+        length = min(len(line).bit_length(), _LONG_LINE_BITS) / _LONG_LINE_BITS
+        rows.append((length, variety, stutter, line.endswith(_SENTENCE_ENDS), line in seen))
         seen.add(line)
     return rows
 

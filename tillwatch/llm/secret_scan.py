@@ -111,7 +111,7 @@ def has_random_window(run: Column, characters: CharacterClass) -> Column:
             total = before["total"] + terms[fewer - 1] - terms[fewer] + terms[more + 1] - terms[more]
             counts = F.transform(
                 before["counts"],
-                lambda count, symbol: F.when(symbol == entering, more + 1).when(symbol == leaving, fewer - 1).otherwise(count),
+                lambda count, symbol: count + (symbol == entering).cast("int") - (symbol == leaving).cast("int"),
             )
             after = state(counts, total, (index >= window - 1) & (total <= highest_sum))
             return F.when(before["found"], before).otherwise(after)
@@ -129,7 +129,9 @@ def _pattern_spans(text: Column, pattern: Pattern, rule: int) -> Column:
     return F.transform(F.filter(_matches(text, pattern.regex), long_enough), lambda match: _span(match, F.lit(rule)))
 
 
-def _entropy_spans(text: Column, classes: Sequence[CharacterClass], allow_list: Sequence[str], first_rule: int) -> Column:
+def _entropy_spans(
+    text: Column, classes: Sequence[CharacterClass], allow_list: Sequence[str], first_rule: int
+) -> Column:
     def is_random(token: Column, characters: CharacterClass) -> Column:
         runs = F.regexp_extract_all(token, F.lit(_run_of(characters.alphabet, characters.window)), 0)
         return F.exists(runs, lambda run: has_random_window(run, characters))

@@ -94,7 +94,8 @@ def _classes(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     documents = materialize(docs.select(document_key(), simhash("text", shingle_words).alias("member")))
     distinct = materialize(documents.groupBy("member").agg(F.min("doc").alias("first")))
     linked = earliest_of_groups(distinct, group_fingerprints(distinct, max_distance))
-    classes = distinct.join(linked, "member", "left").select("member", F.coalesce("earliest", "first").alias("earliest"))
+    earliest = F.coalesce("earliest", "first").alias("earliest")
+    classes = distinct.join(linked, "member", "left").select("member", earliest)
     return lookup(documents, classes, ["member"], salt_by="doc").withColumnRenamed("member", "fingerprint")
 
 
