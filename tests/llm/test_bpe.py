@@ -3,18 +3,20 @@ import random
 import string
 
 import pytest
+import regex
 import tiktoken
 from pyspark.sql import functions as F
 
 from tests.llm.texts import assert_same_rows, corpus, odd_documents, sample_documents
 from tillwatch.llm.bpe import decode, encode
 from tillwatch.llm.queries import standard_vocabulary, token_round_trip
+from tillwatch.llm.splitting import SPLIT_PATTERN, character_classes, split_words
 from tillwatch.llm.vocabulary import Vocabulary
 
 
 def library_encoder(vocabulary):
     ranks = {piece: rank for rank, piece in enumerate(vocabulary.pieces)}
-    encoding = tiktoken.Encoding("test", pat_str=vocabulary.pattern, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     return lambda text: encoding.encode_ordinary(text or "")
 
 
@@ -33,7 +35,19 @@ def test_odd_texts_are_encoded_as_tiktoken_does_and_decode_to_themselves(spark):
     texts = ["".join(rng.choices(alphabet, k=300)) for _ in range(40)]
     texts += ["I'll say it's <|endoftext|>, THEY'RE  done \n\n", "a" * 511, "a" * 100_001, " " * 3000 + "x"]
     texts += ["".join(rng.choices(string.ascii_letters, k=length)) for length in (512, 513, 20_000)]
-    assert_round_trip(spark, [*enumerate(texts), *odd_documents()], standard_vocabulary(), block_bytes=4000)
+    documents = [*enumerate(texts), *odd_documents()]
+    assert_round_trip(spark, documents, standard_vocabulary(), block_bytes=4000, sample_bytes=100_000)
+
+
+def test_words_are_the_matches_of_the_split_pattern():
+    rng, classes = random.Random(3), character_classes()
+    parts = [*"''strevmld   \n\t1.\x00\x1c\x85\xa0é²漢😀𝒜", "'ll", "'re"]
+    for _ in range(300):
+        texts = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(rng.randint(1, 80))]
+        words, counts = split_words([text.encode() for text in texts], classes)
+        matches = [regex.findall(SPLIT_PATTERN, text) for text in texts]
+        assert words.to_pylist() == [word.encode() for found in matches for word in found]
+        assert counts.tolist() == [len(found) for found in matches]
 
 
 def test_a_merge_may_make_way_for_one_of_lower_rank(spark):

@@ -1,44 +1,55 @@
 """Byte-level BPE encoding and decoding with Spark's higher-order functions.
 
-Documents are taken in blocks of some megabytes. A block is split into words, and becomes one row that holds each
-distinct word once, as an array of bytes. A fold applies the ranked merges to those arrays, looking pairs up in a map
-that is a literal of the plan. Then the words' tokens are laid out in the order of the texts. Nothing is shuffled, so
-neither frequent words nor the size of the corpus can overload a task.
+A fold applies the ranked merges to a word's array of bytes, looking pairs up in a map that is a literal of the plan.
+It runs on distinct words only. Those of a bounded sample are folded once and broadcast. The documents are then taken in
+blocks of some megabytes: a block becomes one row that holds each of its other words once, those are folded, and the
+tokens are laid out in the order of the texts. No document is shuffled, so frequent words can't overload a task.
 """
 
 import base64
 import json
-from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import cache, partial
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import let
-from tillwatch.llm.batches import as_lists, document_blocks, offsets_of
+from tillwatch.llm.batches import as_lists, document_blocks
 from tillwatch.llm.corpus import ids_and_bytes
+from tillwatch.llm.splitting import character_classes, split_words
 from tillwatch.llm.vocabulary import Vocabulary, merge_by_heap
+from tillwatch.llm.words import hash_words
 
-_BLOCK = "doc_ids array<bigint>, texts array<array<int>>, words array<array<int>>"
+_BLOCK = "doc_ids array<bigint>, texts array<array<int>>, settled array<array<int>>, words array<array<int>>"
+# These two bound the size of the broadcast.
+_MOST_COMMON_WORDS, _LONGEST_COMMON_WORD = 1_000_000, 24
 # The fold copies a word's array for every merge. A longer word is merged with a heap first, to the same tokens.
 _LONGEST_FOLDED_WORD = 512
-_DOCUMENTS_PER_BATCH = 256
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = 16 << 20) -> DataFrame:
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = 4 << 20, sample_bytes: int = 128 << 20
+) -> DataFrame:
     """Per document: ``doc_id`` and the ``token_ids`` of its whole text; none for a null or empty text.
 
     Each match of the vocabulary's pattern is encoded on its own, and no text is read as a special token. Larger blocks
-    take more memory and encode frequent words less often; the result doesn't depend on ``block_bytes``.
+    and samples take more memory and fold the same word less often. The result depends on neither.
     """
-    blocks = ids_and_bytes(docs).mapInArrow(partial(_split_into_words, vocabulary, block_bytes), _BLOCK)
-    merged = blocks.withColumn("words", F.transform("words", lambda word: fold_merges(word, vocabulary)))
-    return merged.mapInArrow(_lay_out, "doc_id bigint, token_ids array<int>")
+    texts = ids_and_bytes(docs)
+    common = docs.sparkSession.sparkContext.broadcast(_common_words(texts, vocabulary, block_bytes, sample_bytes))
+    blocks = texts.mapInArrow(partial(_pack_blocks, vocabulary, common, block_bytes), _BLOCK)
+    folded = F.transform("words", lambda word: fold_merges(word, vocabulary))
+
+    def lay_out(tokens: Column) -> Column:
+        in_order = F.transform("texts", lambda text: F.flatten(F.transform(text, lambda number: tokens[number])))
+        return F.arrays_zip("doc_ids", in_order)
+
+    return blocks.select(F.inline(let(F.concat("settled", folded), lay_out))).toDF("doc_id", "token_ids")
 
 
 def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -99,41 +110,69 @@ def _rank_lookup(vocabulary: Vocabulary) -> Callable[[Column, Column], Column]:
     return rank_of
 
 
-def _split_into_words(
-    vocabulary: Vocabulary, block_bytes: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """One row per block: its distinct ``words`` as ids of single bytes, and its ``texts`` as numbers of those words."""
-    pattern, byte_ids = regex.compile(vocabulary.pattern), np.array(vocabulary.byte_ids(), np.int32)
-    merges = cache(vocabulary.merges)
-
-    def starting_ids(words: list[bytes]) -> pa.ListArray:
-        arrays = as_lists(byte_ids[np.frombuffer(b"".join(words), np.uint8)], [len(word) for word in words])
-        overlong = np.flatnonzero(arrays.value_lengths().to_numpy() > _LONGEST_FOLDED_WORD)
-        merged = pa.array([merge_by_heap(arrays[number].as_py(), merges()) for number in overlong], arrays.type)
-        sources = np.arange(len(words))
-        sources[overlong] = len(words) + np.arange(len(overlong))
-        return pa.concat_arrays([arrays, merged]).take(sources)
+def _common_words(texts: DataFrame, vocabulary: Vocabulary, block_bytes: int, sample_bytes: int) -> pa.Table:
+    """Each short ``word`` of a sample of the texts with its ``hash`` and ``tokens``."""
+
+    def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classes = character_classes()
+        for _, block in document_blocks(batches, block_bytes):
+            yield pa.record_batch({"word": split_words(block, classes)[0].unique()})
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (words,) in (batch.columns for batch in batches):
+            yield pa.record_batch({"word": words, "hash": _hashes(words), "bytes": _byte_arrays(words, vocabulary)})
+
+    size = texts.agg(F.sum(F.length("text"))).first()[0] or 1
+    words = texts.sample(min(1.0, sample_bytes / size), seed=0).mapInArrow(list_words, "word binary")
+    chosen = words.where(F.length("word") <= _LONGEST_COMMON_WORD).distinct().limit(_MOST_COMMON_WORDS)
+    tasks = min(texts.sparkSession.sparkContext.defaultParallelism, 1 + min(size, sample_bytes) // block_bytes)
+    arrays = chosen.repartition(tasks).mapInArrow(describe, "word binary, hash bigint, bytes array<int>")
+    return arrays.select("word", "hash", fold_merges(F.col("bytes"), vocabulary).alias("tokens")).toArrow()
+
 
+def _pack_blocks(
+    vocabulary: Vocabulary, common: Broadcast, block_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """One row per block: the tokens of its ``settled`` words, its other ``words``, and ``texts`` that index both."""
+    classes, merges, look_up = character_classes(), cache(vocabulary.merges), _lookup_in(common.value)
     for doc_ids, texts in document_blocks(batches, block_bytes):
-        numbers = defaultdict(count().__next__)
-        numbered = [
-            np.fromiter(map(numbers.__getitem__, pattern.findall(text.decode(errors="surrogateescape"))), np.int32)
-            for text in texts
-        ]
+        in_order, counts = split_words(texts, classes)
+        numbered = in_order.dictionary_encode()
+        words = numbered.dictionary
+        is_common, known = look_up(words)
+        is_long = pc.binary_length(words).to_numpy() > _LONGEST_FOLDED_WORD
+        is_other = ~is_common & ~is_long
+
+        long = [merge_by_heap(word, merges()) for word in _byte_arrays(words.filter(is_long), vocabulary).to_pylist()]
+        new_numbers = np.argsort(np.nonzero([is_common, is_long, is_other])[1]).astype(np.int32)
         columns = {
             "doc_ids": doc_ids,
-            "texts": as_lists(np.concatenate(numbered), [len(words) for words in numbered]),
-            "words": starting_ids([word.encode(errors="surrogateescape") for word in numbers]),
+            "texts": as_lists(new_numbers[numbered.indices.to_numpy()], counts),
+            "settled": pa.concat_arrays([known, pa.array(long, known.type)]),
+            "words": _byte_arrays(words.filter(is_other), vocabulary),
         }
         yield pa.record_batch({name: as_lists(values, [len(values)]) for name, values in columns.items()})
 
 
-def _lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for doc_ids, texts, words in zip(*batch.columns):
-            for start in range(0, len(doc_ids), _DOCUMENTS_PER_BATCH):
-                rows = slice(start, start + _DOCUMENTS_PER_BATCH)
-                in_order = words.values.take(texts.values[rows].flatten())
-                edges = in_order.offsets.take(offsets_of(texts.values[rows].value_lengths().to_numpy()))
-                token_ids = pa.ListArray.from_arrays(edges, in_order.values)
-                yield pa.record_batch({"doc_id": doc_ids.values[rows], "token_ids": token_ids})
+def _lookup_in(common: pa.Table) -> Callable[[pa.Array], tuple[np.ndarray, pa.ListArray]]:
+    """A function that tells which of some words are common, and gives the tokens of those."""
+    whole, order = common.drop_columns("hash").combine_chunks(), np.argsort(common["hash"].to_numpy())
+    hashes = common["hash"].to_numpy()[order]
+
+    def look_up(words: pa.Array) -> tuple[np.ndarray, pa.ListArray]:
+        places = np.searchsorted(hashes, _hashes(words))
+        nearest = whole.take(pc.take(order, pa.array(places, mask=places == len(hashes))))
+        found = pc.equal(nearest["word"], words).fill_null(False)
+        return found.to_numpy(), nearest["tokens"].filter(found).combine_chunks()
+
+    return look_up
+
+
+def _hashes(words: pa.Array) -> np.ndarray:
+    return hash_words(words.to_pylist()).view(np.int64)
+
+
+def _byte_arrays(words: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
+    """Each word as the ids of its single bytes."""
+    joined = np.frombuffer(b"".join(words.to_pylist()), np.uint8)
+    return as_lists(np.array(vocabulary.byte_ids(), np.int32)[joined], pc.binary_length(words).to_numpy())

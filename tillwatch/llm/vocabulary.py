@@ -6,34 +6,30 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from pathlib import Path
 
-# The split pattern of the public 50,000-token vocabularies: contractions, letters, digits, other signs, white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 
 @dataclass(frozen=True)
 class Vocabulary:
     """The bytes of each token. A token's id is also its rank: tokens with lower ids are merged first."""
 
     pieces: Sequence[bytes]
-    pattern: str = SPLIT_PATTERN
 
     @classmethod
-    def read(cls, path: str, pattern: str = SPLIT_PATTERN) -> "Vocabulary":
+    def read(cls, path: str) -> "Vocabulary":
         """Read a file with one token in base64 and its rank on each line. Only the application itself opens it."""
         lines = [line.split() for line in Path(path).read_bytes().splitlines() if line.strip()]
         pieces = {int(rank): base64.b64decode(piece) for piece, rank in lines}
         if len({piece for piece in pieces.values() if len(piece) == 1}) < 256:
             raise ValueError(f"{path} lacks a token for some single byte, so it can't encode every text.")
-        return cls([pieces.get(rank, b"") for rank in range(max(pieces) + 1)], pattern)
+        return cls([pieces.get(rank, b"") for rank in range(max(pieces) + 1)])
 
     def byte_ids(self) -> list[int]:
         """The id of each single byte."""
-        ids = self._ids()
-        return [ids[bytes([byte])] for byte in range(256)]
+        singles = {piece[0]: token for token, piece in enumerate(self.pieces) if len(piece) == 1}
+        return [singles[byte] for byte in range(256)]
 
     def merges(self) -> dict[tuple[int, int], int]:
         """For every two tokens whose bytes together are a token, its id."""
-        ids = self._ids()
+        ids = {piece: token for token, piece in enumerate(self.pieces)}
         return {
             (ids[piece[:cut]], ids[piece[cut:]]): token
             for piece, token in ids.items()
@@ -41,9 +37,6 @@ class Vocabulary:
             if piece[:cut] in ids and piece[cut:] in ids
         }
 
-    def _ids(self) -> dict[bytes, int]:
-        return {piece: token for token, piece in enumerate(self.pieces)}
-
 
 def merge_by_heap(tokens: list[int], merges: Mapping[tuple[int, int], int]) -> list[int]:
     """Apply the lowest-ranked, then leftmost, merge until none is left, in n log n steps."""
