@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import wraps
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -18,6 +19,9 @@ _TEMPORARY_ROOT = "spark.tillwatch.temporaryRoot"
 _COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Kept per thread and not in the session, so that a step never discards the tables of a query that runs beside it.
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own process."""
@@ -38,9 +42,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder. It stays there unless it is taken within ``temporary_scratch``."""
+    """An unused path in the shared folder. It is temporary within ``temporary_scratch`` or ``leaves_only_result``."""
     lasting_root = f"{shared_folder(spark)}/tillwatch-{spark.sparkContext.applicationId}"
-    return f"{spark.conf.get(_TEMPORARY_ROOT, lasting_root)}/{purpose}-{uuid.uuid4().hex}"
+    root = _step_folder.get() or spark.conf.get(_TEMPORARY_ROOT, lasting_root)
+    return f"{root}/{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -71,9 +76,14 @@ def leaves_only_result(step: Callable[..., DataFrame]) -> Callable[..., DataFram
 
     @wraps(step)
     def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
-        path = new_folder(rows.sparkSession, "step")
-        with temporary_scratch(rows.sparkSession):
-            return _store(step(rows, *args, **kwargs), path)
+        spark = rows.sparkSession
+        path = new_folder(spark, "step")
+        with files.temporary_folder(spark, shared_folder(spark)) as folder:
+            outer = _step_folder.set(folder)
+            try:
+                return _store(step(rows, *args, **kwargs), path)
+            finally:
+                _step_folder.reset(outer)
 
     return run
 

@@ -36,5 +36,6 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     finally:
         if before is None:
             spark.conf.unset(name)
-        else:
+        # If the value was there already, it may be that of a block in another thread, which has ended meanwhile.
+        elif before != value:
             spark.conf.set(name, before)
