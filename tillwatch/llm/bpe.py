@@ -19,21 +19,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import let
-from tillwatch.llm.batches import as_lists, document_blocks
+from tillwatch.llm.batches import as_lists, document_blocks, offsets_of
 from tillwatch.llm.corpus import ids_and_bytes
 from tillwatch.llm.splitting import character_classes, split_words
 from tillwatch.llm.vocabulary import Vocabulary, merge_by_heap
 from tillwatch.llm.words import hash_words
+from tillwatch.scratch import materialize
 
-_BLOCK = "doc_ids array<bigint>, texts array<array<int>>, settled array<array<int>>, words array<array<int>>"
+_BLOCK = "doc_ids array<bigint>, texts array<array<int>>, runs array<array<int>>, words array<array<int>>"
 # These two bound the size of the broadcast.
 _MOST_COMMON_WORDS, _LONGEST_COMMON_WORD = 1_000_000, 24
 # The fold copies a word's array for every merge. A longer word is merged with a heap first, to the same tokens.
 _LONGEST_FOLDED_WORD = 512
+# Spreads the many pairs of low ids over the whole rank map.
+_SCATTER = 613
 
 
 def encode(
-    docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = 4 << 20, sample_bytes: int = 128 << 20
+    docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = 2 << 20, sample_bytes: int = 128 << 20
 ) -> DataFrame:
     """Per document: ``doc_id`` and the ``token_ids`` of its whole text; none for a null or empty text.
 
@@ -45,11 +48,11 @@ def encode(
     blocks = texts.mapInArrow(partial(_pack_blocks, vocabulary, common, block_bytes), _BLOCK)
     folded = F.transform("words", lambda word: fold_merges(word, vocabulary))
 
-    def lay_out(tokens: Column) -> Column:
-        in_order = F.transform("texts", lambda text: F.flatten(F.transform(text, lambda number: tokens[number])))
-        return F.arrays_zip("doc_ids", in_order)
+    def lay_out(parts: Column) -> Column:
+        return F.arrays_zip("doc_ids", F.transform("texts", lambda text: F.transform(text, lambda part: parts[part])))
 
-    return blocks.select(F.inline(let(F.concat("settled", folded), lay_out))).toDF("doc_id", "token_ids")
+    documents = blocks.select(F.inline(let(F.concat("runs", folded), lay_out)).alias("doc_id", "parts"))
+    return documents.select("doc_id", F.flatten("parts").alias("token_ids"))
 
 
 def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -66,48 +69,39 @@ def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
 def fold_merges(word: Column, vocabulary: Vocabulary) -> Column:
     """Turn an array of the ids of single bytes into tokens: each step merges the leftmost pair of the lowest rank.
 
-    The state has the ``tokens`` between two edge marks, the ``ranks`` of their neighbouring pairs (null where they
-    don't merge), and the ``place`` of the next merge, from 1. A merge changes only the two ranks beside it.
+    The state is one array in which every token is preceded by the rank of its pair with the token before. Ranks are
+    negative, so the array's minimum is the next merge, and null where two tokens don't merge.
     """
-    edge = F.array(F.lit(len(vocabulary.pieces)))
-    rank_of = _rank_lookup(vocabulary)
+    size, merges = len(vocabulary.pieces), vocabulary.merges()
+    byte_merges = {pair: token for pair, token in merges.items() if len(vocabulary.pieces[token]) == 2}
+    rank_of, rank_of_bytes = _rank_lookup(merges, size), _rank_lookup(byte_merges, size)
 
-    def state(tokens: Column, ranks: Column) -> Column:
-        def with_place(known: Column) -> Column:
-            place = F.array_position(known, F.array_min(known)).cast("int")
-            return F.struct(tokens.alias("tokens"), known.alias("ranks"), place.alias("place"))
+    def merge(cells: Column, _: Column) -> Column:
+        def splice(place: Column) -> Column:
+            merged = cells[place + 2] + size
+            middle = F.array(rank_of(F.get(cells, place - 1), merged), merged, rank_of(merged, F.get(cells, place + 5)))
+            return F.concat(F.slice(cells, 1, place), middle, F.slice(cells, place + 6, F.size(cells)))
 
-        return let(ranks, with_place)
+        # A merge replaces five cells from this index on: two tokens, and the ranks before, between and after them.
+        first_cell = F.array_position(cells, F.array_min(cells)).cast("int") - 3
+        return F.when(F.array_min(cells) < 0, let(first_cell, splice)).otherwise(cells)
 
-    def merge(before: Column, _: Column) -> Column:
-        tokens, ranks, place = before["tokens"], before["ranks"], before["place"]
-        merged = ranks[place - 1]
+    start = F.transform(word, lambda byte, index: F.array(rank_of_bytes(F.get(word, index - 1), byte), byte))
+    return F.aggregate(word, F.flatten(start), merge, lambda cells: F.filter(cells, lambda cell: cell >= 0))
 
-        def splice(array: Column, kept: Column, inserted: Column) -> Column:
-            return F.concat(F.slice(array, 1, kept), inserted, F.slice(array, place + 2, F.size(array)))
 
-        beside = F.zip_with(F.array(tokens[place - 2], merged), F.array(merged, tokens[place + 1]), rank_of)
-        after = state(splice(tokens, place - 1, F.array(merged)), splice(ranks, place - 2, beside))
-        return F.when(place.isNull(), before).otherwise(after)
+def _rank_lookup(merges: dict[tuple[int, int], int], size: int) -> Callable[[Column, Column], Column]:
+    """A function of two tokens: the id that they merge into less the vocabulary's ``size``, or null.
 
-    start = state(F.concat(edge, word, edge), F.zip_with(F.concat(edge, word), F.concat(word, edge), rank_of))
-    return F.aggregate(word, start, merge, lambda end: F.slice(end["tokens"], 2, F.size(end["tokens"]) - 2))
-
-
-def _rank_lookup(vocabulary: Vocabulary) -> Callable[[Column, Column], Column]:
-    """Spark searches a map entry by entry, so the literal is an array of many small maps, picked by the key."""
-    merges, base = vocabulary.merges(), len(vocabulary.pieces) + 1
-    buckets = [{} for _ in range(len(merges) // 3 | 1)]
-    for (left, right), rank in merges.items():
-        key = left * base + right
-        buckets[key % len(buckets)][key] = rank
-    ranks = F.from_json(F.lit(json.dumps(buckets)), "array<map<string, int>>").cast("array<map<bigint, int>>")
-
-    def rank_of(left: Column, right: Column) -> Column:
-        key = left.cast("bigint") * base + right
-        return ranks[(key % len(buckets)).cast("int")][key]
-
-    return rank_of
+    Spark searches a map entry by entry, so the literal is an array of many small maps. For one left token, no two
+    right ones pick the same map, so the left token suffices as the key.
+    """
+    mask = (1 << max((right for _, right in merges), default=0).bit_length()) - 1
+    buckets = [{} for _ in range(mask + 1)]
+    for (left, right), token in merges.items():
+        buckets[left * _SCATTER & mask ^ right][left] = token - size
+    ranks = F.from_json(F.lit(json.dumps(buckets)), "array<map<string, int>>").cast("array<map<int, int>>")
+    return lambda left, right: F.get(ranks, (left * _SCATTER).bitwiseAND(mask).bitwiseXOR(right))[left]
 
 
 def _common_words(texts: DataFrame, vocabulary: Vocabulary, block_bytes: int, sample_bytes: int) -> pa.Table:
@@ -126,14 +120,15 @@ def _common_words(texts: DataFrame, vocabulary: Vocabulary, block_bytes: int, sa
     words = texts.sample(min(1.0, sample_bytes / size), seed=0).mapInArrow(list_words, "word binary")
     chosen = words.where(F.length("word") <= _LONGEST_COMMON_WORD).distinct().limit(_MOST_COMMON_WORDS)
     tasks = min(texts.sparkSession.sparkContext.defaultParallelism, 1 + min(size, sample_bytes) // block_bytes)
-    arrays = chosen.repartition(tasks).mapInArrow(describe, "word binary, hash bigint, bytes array<int>")
+    # Stored first, so that the plan with the large literal has no shuffle and isn't planned anew after each.
+    arrays = materialize(chosen.repartition(tasks).mapInArrow(describe, "word binary, hash bigint, bytes array<int>"))
     return arrays.select("word", "hash", fold_merges(F.col("bytes"), vocabulary).alias("tokens")).toArrow()
 
 
 def _pack_blocks(
     vocabulary: Vocabulary, common: Broadcast, block_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """One row per block: the tokens of its ``settled`` words, its other ``words``, and ``texts`` that index both."""
+    """One row per block: ``runs`` of known tokens, the ``words`` still to be folded, and ``texts`` that index both."""
     classes, merges, look_up = character_classes(), cache(vocabulary.merges), _lookup_in(common.value)
     for doc_ids, texts in document_blocks(batches, block_bytes):
         in_order, counts = split_words(texts, classes)
@@ -144,16 +139,29 @@ def _pack_blocks(
         is_other = ~is_common & ~is_long
 
         long = [merge_by_heap(word, merges()) for word in _byte_arrays(words.filter(is_long), vocabulary).to_pylist()]
-        new_numbers = np.argsort(np.nonzero([is_common, is_long, is_other])[1]).astype(np.int32)
-        columns = {
-            "doc_ids": doc_ids,
-            "texts": as_lists(new_numbers[numbered.indices.to_numpy()], counts),
-            "settled": pa.concat_arrays([known, pa.array(long, known.type)]),
-            "words": _byte_arrays(words.filter(is_other), vocabulary),
-        }
+        numbers = np.argsort(np.nonzero([is_common, is_long, is_other])[1])[numbered.indices.to_numpy()]
+        runs, parts = _join_known_words(numbers, counts, pa.concat_arrays([known, pa.array(long, known.type)]))
+        others = _byte_arrays(words.filter(is_other), vocabulary)
+        columns = {"doc_ids": doc_ids, "texts": parts, "runs": runs, "words": others}
         yield pa.record_batch({name: as_lists(values, [len(values)]) for name, values in columns.items()})
 
 
+def _join_known_words(numbers: np.ndarray, counts: np.ndarray, known: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """The tokens of each run of known words, and each text as the numbers of its runs and other words.
+
+    ``numbers`` lists the words of the texts, which have ``counts`` words each. Words are numbered from the ``known``
+    ones on in the input, and from the runs on in the result.
+    """
+    is_other, text_edges = numbers >= len(known), offsets_of(counts)
+    is_edge = np.append(is_other, True) | np.append(True, is_other)
+    is_edge[text_edges] = True
+    edges, firsts = np.flatnonzero(is_edge), numbers[is_edge[:-1]]
+    tokens = known.take(pa.array(numbers, mask=is_other))
+    runs = pa.ListArray.from_arrays(tokens.offsets.take(edges), tokens.values)
+    parts = np.where(firsts < len(known), np.arange(len(runs)), firsts - len(known) + len(runs))
+    return runs, as_lists(parts.astype(np.int32), np.diff(np.searchsorted(edges, text_edges)))
+
+
 def _lookup_in(common: pa.Table) -> Callable[[pa.Array], tuple[np.ndarray, pa.ListArray]]:
     """A function that tells which of some words are common, and gives the tokens of those."""
     whole, order = common.drop_columns("hash").combine_chunks(), np.argsort(common["hash"].to_numpy())
