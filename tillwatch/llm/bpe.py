@@ -14,6 +14,7 @@ from functools import cache, partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +24,8 @@ from tillwatch.llm.batches import as_lists, document_blocks, offsets_of
 from tillwatch.llm.corpus import ids_and_bytes
 from tillwatch.llm.splitting import character_classes, split_words
 from tillwatch.llm.vocabulary import Vocabulary, merge_by_heap
-from tillwatch.llm.words import hash_words
-from tillwatch.scratch import materialize
+from tillwatch.llm.words import mix
+from tillwatch.scratch import leaves_only_result, materialize
 
 _BLOCK = "doc_ids array<bigint>, texts array<array<int>>, runs array<array<int>>, words array<array<int>>"
 # These two bound the size of the broadcast.
@@ -104,8 +105,8 @@ def _rank_lookup(merges: dict[tuple[int, int], int], size: int) -> Callable[[Col
     return lambda left, right: F.get(ranks, (left * _SCATTER).bitwiseAND(mask).bitwiseXOR(right))[left]
 
 
-def _common_words(texts: DataFrame, vocabulary: Vocabulary, block_bytes: int, sample_bytes: int) -> pa.Table:
-    """Each short ``word`` of a sample of the texts with its ``hash`` and ``tokens``."""
+def _common_words(texts: DataFrame, vocabulary: Vocabulary, block_bytes: int, sample_bytes: int) -> list[bytes]:
+    """Each short ``word`` of a sample of the texts with its ``tokens``, as Parquet files: a quarter of their size."""
 
     def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes = character_classes()
@@ -113,23 +114,31 @@ def _common_words(texts: DataFrame, vocabulary: Vocabulary, block_bytes: int, sa
             yield pa.record_batch({"word": split_words(block, classes)[0].unique()})
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        byte_ids = vocabulary.byte_ids()
         for (words,) in (batch.columns for batch in batches):
-            yield pa.record_batch({"word": words, "hash": _hashes(words), "bytes": _byte_arrays(words, vocabulary)})
+            yield pa.record_batch({"word": words, "bytes": _byte_arrays(words, byte_ids)})
 
     size = texts.agg(F.sum(F.length("text"))).first()[0] or 1
     words = texts.sample(min(1.0, sample_bytes / size), seed=0).mapInArrow(list_words, "word binary")
     chosen = words.where(F.length("word") <= _LONGEST_COMMON_WORD).distinct().limit(_MOST_COMMON_WORDS)
     tasks = min(texts.sparkSession.sparkContext.defaultParallelism, 1 + min(size, sample_bytes) // block_bytes)
-    # Stored first, so that the plan with the large literal has no shuffle and isn't planned anew after each.
-    arrays = materialize(chosen.repartition(tasks).mapInArrow(describe, "word binary, hash bigint, bytes array<int>"))
-    return arrays.select("word", "hash", fold_merges(F.col("bytes"), vocabulary).alias("tokens")).toArrow()
+
+    @leaves_only_result
+    def fold(words: DataFrame) -> DataFrame:
+        # Stored first, so that the plan with the large literal has no shuffle and isn't planned anew after each.
+        arrays = materialize(words.repartition(tasks).mapInArrow(describe, "word binary, bytes array<int>"))
+        return arrays.select("word", fold_merges(F.col("bytes"), vocabulary).alias("tokens"))
+
+    stored = texts.sparkSession.read.load(fold(chosen).inputFiles(), "binaryFile")
+    return [content for (content,) in stored.select("content").toLocalIterator()]
 
 
 def _pack_blocks(
     vocabulary: Vocabulary, common: Broadcast, block_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """One row per block: ``runs`` of known tokens, the ``words`` still to be folded, and ``texts`` that index both."""
-    classes, merges, look_up = character_classes(), cache(vocabulary.merges), _lookup_in(common.value)
+    classes, look_up = character_classes(), _lookup_in(common.value)
+    byte_ids, merges = vocabulary.byte_ids(), cache(vocabulary.merges)
     for doc_ids, texts in document_blocks(batches, block_bytes):
         in_order, counts = split_words(texts, classes)
         numbered = in_order.dictionary_encode()
@@ -138,10 +147,10 @@ def _pack_blocks(
         is_long = pc.binary_length(words).to_numpy() > _LONGEST_FOLDED_WORD
         is_other = ~is_common & ~is_long
 
-        long = [merge_by_heap(word, merges()) for word in _byte_arrays(words.filter(is_long), vocabulary).to_pylist()]
+        long = [merge_by_heap(word, merges()) for word in _byte_arrays(words.filter(is_long), byte_ids).to_pylist()]
         numbers = np.argsort(np.nonzero([is_common, is_long, is_other])[1])[numbered.indices.to_numpy()]
         runs, parts = _join_known_words(numbers, counts, pa.concat_arrays([known, pa.array(long, known.type)]))
-        others = _byte_arrays(words.filter(is_other), vocabulary)
+        others = _byte_arrays(words.filter(is_other), byte_ids)
         columns = {"doc_ids": doc_ids, "texts": parts, "runs": runs, "words": others}
         yield pa.record_batch({name: as_lists(values, [len(values)]) for name, values in columns.items()})
 
@@ -162,14 +171,19 @@ def _join_known_words(numbers: np.ndarray, counts: np.ndarray, known: pa.Array)
     return runs, as_lists(parts.astype(np.int32), np.diff(np.searchsorted(edges, text_edges)))
 
 
-def _lookup_in(common: pa.Table) -> Callable[[pa.Array], tuple[np.ndarray, pa.ListArray]]:
+def _lookup_in(files: list[bytes]) -> Callable[[pa.Array], tuple[np.ndarray, pa.ListArray]]:
     """A function that tells which of some words are common, and gives the tokens of those."""
-    whole, order = common.drop_columns("hash").combine_chunks(), np.argsort(common["hash"].to_numpy())
-    hashes = common["hash"].to_numpy()[order]
+    tables = (pq.ParquetFile(pa.BufferReader(file)).read(use_threads=False) for file in files)
+    common = pa.concat_tables(tables).combine_chunks()
+    hashes = np.concatenate([np.empty(0, np.int64), *(_hashes(part["word"]) for part in common.to_batches(1 << 14))])
+    order = np.argsort(hashes)
+    hashes = hashes[order]
 
     def look_up(words: pa.Array) -> tuple[np.ndarray, pa.ListArray]:
-        places = np.searchsorted(hashes, _hashes(words))
-        nearest = whole.take(pc.take(order, pa.array(places, mask=places == len(hashes))))
+        # A search for sorted values stays in the processor's cache.
+        sought, of_word = np.unique(_hashes(words), return_inverse=True)
+        places = np.searchsorted(hashes, sought)[of_word]
+        nearest = common.take(pc.take(order, pa.array(places, mask=places == len(hashes))))
         found = pc.equal(nearest["word"], words).fill_null(False)
         return found.to_numpy(), nearest["tokens"].filter(found).combine_chunks()
 
@@ -177,10 +191,19 @@ def _lookup_in(common: pa.Table) -> Callable[[pa.Array], tuple[np.ndarray, pa.Li
 
 
 def _hashes(words: pa.Array) -> np.ndarray:
-    return hash_words(words.to_pylist()).view(np.int64)
+    data, lengths = _joined(words)
+    starts = offsets_of(lengths)[:-1]
+    positions = np.arange(len(data)) - np.repeat(starts, lengths)
+    return np.add.reduceat(mix((positions << 8 | data).view(np.uint64)), starts).view(np.int64)
 
 
-def _byte_arrays(words: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
+def _byte_arrays(words: pa.Array, byte_ids: np.ndarray) -> pa.ListArray:
     """Each word as the ids of its single bytes."""
-    joined = np.frombuffer(b"".join(words.to_pylist()), np.uint8)
-    return as_lists(np.array(vocabulary.byte_ids(), np.int32)[joined], pc.binary_length(words).to_numpy())
+    data, lengths = _joined(words)
+    return as_lists(byte_ids[data], lengths)
+
+
+def _joined(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all words, and how many each has."""
+    (joined,) = pc.binary_join(as_lists(words, [len(words)]), b"")
+    return np.frombuffer(joined.as_py(), np.uint8), pc.binary_length(words).to_numpy()

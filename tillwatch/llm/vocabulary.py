@@ -6,6 +6,8 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from pathlib import Path
 
+import numpy as np
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -22,10 +24,10 @@ class Vocabulary:
             raise ValueError(f"{path} lacks a token for some single byte, so it can't encode every text.")
         return cls([pieces.get(rank, b"") for rank in range(max(pieces) + 1)])
 
-    def byte_ids(self) -> list[int]:
+    def byte_ids(self) -> np.ndarray:
         """The id of each single byte."""
         singles = {piece[0]: token for token, piece in enumerate(self.pieces) if len(piece) == 1}
-        return [singles[byte] for byte in range(256)]
+        return np.array([singles[byte] for byte in range(256)], np.int32)
 
     def merges(self) -> dict[tuple[int, int], int]:
         """For every two tokens whose bytes together are a token, its id."""
