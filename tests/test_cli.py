@@ -7,7 +7,9 @@ import pytest
 
 from tests.made_up import HEADER, csv_line, txn, write_csv_file
 from tillwatch.cli.main import main
+from tillwatch.session import setting
 from tillwatch.sources.dataset import load
+from tillwatch.sources.jdbc import Database
 
 
 @pytest.fixture
@@ -70,6 +72,18 @@ def test_real_files_feed_the_jobs_that_need_their_order(run, tmp_path, new_table
     assert run(f"{check} csv:@out/masked") == 1 and "1 masked row(s) have no source row" in caplog.text
 
 
+def test_a_database_is_loaded_and_rebuilt_by_one_command(run, spark, tmp_path, new_table):
+    write_csv_file(tmp_path / "raw" / "1.csv", [txn("a"), txn("a"), txn("b", is_fraud=1)])
+    lines = [
+        "publish --source csv:@raw --topic @topic",
+        "load-database --source @topic --progress @progress",
+        "copy --source db:analytics.merchant_risk --target @out",
+    ]
+    with setting(spark, "spark.tillwatch.jdbc.url", Database.embedded(spark).url):
+        assert [run(line) for line in lines] == [0] * len(lines)
+    assert new_table("out").read().first()[:4] == ("Corner Shop", 2, 1, 50.0)
+
+
 def test_an_export_can_be_read_as_a_source(run, spark, small_data, new_table):
     assert run("export-csv --source %raw_transactions.parquet --output @export") == 0
     assert run("copy --source export:@export --target @out") == 0
