@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.batches import per_text, whole_groups
+from tillwatch.llm.batches import batches_of_at_most, per_text, whole_groups
 from tillwatch.llm.corpus import document_key, utf8
 from tillwatch.llm.suffixes import WORD_BYTES, cut_by_anchor, first_occurrences
 from tillwatch.operators.skew import find_hot_keys, lookup, value_and_task
@@ -29,6 +29,8 @@ from tillwatch.scratch import leaves_only_result, materialize, materialize_count
 
 # Long texts are cut in overlapping sections, which bounds the arrays in a task and the length of a piece.
 _SECTION_BYTES = 1 << 16
+# Refinement takes several numbers for every byte, so it is given this many bytes at a time however long the pieces are.
+_REFINED_AT_ONCE = 2 << 20
 _PIECES = "array<struct<anchor: bigint, offset: int, length: int, recurs: boolean>>"
 _RESULT = "doc_id bigint, n_bytes bigint, removed array<struct<start: int, end: int>>, kept binary"
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
@@ -46,7 +48,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, bucket_bytes: int = 1
     if min_bytes < WORD_BYTES:
         raise ValueError(f"Repeats must be at least {WORD_BYTES} bytes long, not {min_bytes}.")
     texts = docs.select(document_key(), utf8().alias("text"))
-    marked = texts.join(_repeat_marks(texts, min_bytes, bucket_bytes), "doc", "left")
+    with batches_of_at_most(docs.sparkSession, _REFINED_AT_ONCE):
+        marked = texts.join(_repeat_marks(texts, min_bytes, bucket_bytes), "doc", "left")
     return marked.select("doc.doc_id", "text", "marks").mapInArrow(partial(_cut_out, min_bytes), _RESULT)
 
 
