@@ -25,7 +25,7 @@ from tillwatch.llm.corpus import ids_and_bytes
 from tillwatch.llm.splitting import character_classes, split_words
 from tillwatch.llm.vocabulary import Vocabulary, merge_by_heap
 from tillwatch.llm.words import mix
-from tillwatch.scratch import leaves_only_result, materialize
+from tillwatch.scratch import materialize
 
 _BLOCK = "doc_ids array<bigint>, texts array<array<int>>, runs array<array<int>>, words array<array<int>>"
 # These two bound the size of the broadcast.
@@ -47,12 +47,12 @@ def encode(
     texts = ids_and_bytes(docs)
     common = docs.sparkSession.sparkContext.broadcast(_common_words(texts, vocabulary, block_bytes, sample_bytes))
     blocks = texts.mapInArrow(partial(_pack_blocks, vocabulary, common, block_bytes), _BLOCK)
-    folded = F.transform("words", lambda word: fold_merges(word, vocabulary))
 
     def lay_out(parts: Column) -> Column:
         return F.arrays_zip("doc_ids", F.transform("texts", lambda text: F.transform(text, lambda part: parts[part])))
 
-    documents = blocks.select(F.inline(let(F.concat("runs", folded), lay_out)).alias("doc_id", "parts"))
+    folded = _fold_words(blocks, vocabulary)
+    documents = folded.select(F.inline(let(F.concat("runs", "words"), lay_out)).alias("doc_id", "parts"))
     return documents.select("doc_id", F.flatten("parts").alias("token_ids"))
 
 
@@ -67,15 +67,32 @@ def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
     return F.array_join(F.transform(token_ids, lambda token: F.get(pieces, token)), "").cast("binary")
 
 
-def fold_merges(word: Column, vocabulary: Vocabulary) -> Column:
+def _fold_words(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Replace each array of single bytes in the column ``words`` by its tokens."""
+    size = len(vocabulary.pieces)
+    mask = (1 << size.bit_length()) - 1
+    # Spark searches a map entry by entry, so the rank map is an array of many small ones. For one left token, no two
+    # right ones pick the same map, so the left token suffices as the key.
+    buckets = [[] for _ in range(mask + 1)]
+    for (left, right), token in vocabulary.merges().items():
+        buckets[left * _SCATTER & mask ^ right].append((left, token - size))
+    # As a literal row and not an expression, it isn't spelled out in every description of the plan.
+    literal = pa.table({"ranks": pa.array([buckets], pa.list_(pa.map_(pa.int32(), pa.int32())))})
+    with_ranks = rows.withColumn("ranks", rows.sparkSession.createDataFrame(literal).scalar())
+
+    def rank_of(left: Column, right: Column) -> Column:
+        return F.get("ranks", (left * _SCATTER).bitwiseAND(mask).bitwiseXOR(right))[left]
+
+    folded = F.transform("words", lambda word: _fold_merges(word, rank_of, size))
+    return with_ranks.withColumn("words", folded).drop("ranks")
+
+
+def _fold_merges(word: Column, rank_of: Callable[[Column, Column], Column], size: int) -> Column:
     """Turn an array of the ids of single bytes into tokens: each step merges the leftmost pair of the lowest rank.
 
-    The state is one array in which every token is preceded by the rank of its pair with the token before. Ranks are
-    negative, so the array's minimum is the next merge, and null where two tokens don't merge.
+    The state is one array in which every token is preceded by the rank of its pair with the token before. A rank is
+    the merged id less the vocabulary's ``size``, so the minimum is the next merge, and null if the two don't merge.
     """
-    size, merges = len(vocabulary.pieces), vocabulary.merges()
-    byte_merges = {pair: token for pair, token in merges.items() if len(vocabulary.pieces[token]) == 2}
-    rank_of, rank_of_bytes = _rank_lookup(merges, size), _rank_lookup(byte_merges, size)
 
     def merge(cells: Column, _: Column) -> Column:
         def splice(place: Column) -> Column:
@@ -87,24 +104,10 @@ def fold_merges(word: Column, vocabulary: Vocabulary) -> Column:
         first_cell = F.array_position(cells, F.array_min(cells)).cast("int") - 3
         return F.when(F.array_min(cells) < 0, let(first_cell, splice)).otherwise(cells)
 
-    start = F.transform(word, lambda byte, index: F.array(rank_of_bytes(F.get(word, index - 1), byte), byte))
+    start = F.transform(word, lambda byte, index: F.array(rank_of(F.get(word, index - 1), byte), byte))
     return F.aggregate(word, F.flatten(start), merge, lambda cells: F.filter(cells, lambda cell: cell >= 0))
 
 
-def _rank_lookup(merges: dict[tuple[int, int], int], size: int) -> Callable[[Column, Column], Column]:
-    """A function of two tokens: the id that they merge into less the vocabulary's ``size``, or null.
-
-    Spark searches a map entry by entry, so the literal is an array of many small maps. For one left token, no two
-    right ones pick the same map, so the left token suffices as the key.
-    """
-    mask = (1 << max((right for _, right in merges), default=0).bit_length()) - 1
-    buckets = [{} for _ in range(mask + 1)]
-    for (left, right), token in merges.items():
-        buckets[left * _SCATTER & mask ^ right][left] = token - size
-    ranks = F.from_json(F.lit(json.dumps(buckets)), "array<map<string, int>>").cast("array<map<int, int>>")
-    return lambda left, right: F.get(ranks, (left * _SCATTER).bitwiseAND(mask).bitwiseXOR(right))[left]
-
-
 def _common_words(texts: DataFrame, vocabulary: Vocabulary, block_bytes: int, sample_bytes: int) -> list[bytes]:
     """Each short ``word`` of a sample of the texts with its ``tokens``, as Parquet files: a quarter of their size."""
 
@@ -116,20 +119,15 @@ def _common_words(texts: DataFrame, vocabulary: Vocabulary, block_bytes: int, sa
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         byte_ids = vocabulary.byte_ids()
         for (words,) in (batch.columns for batch in batches):
-            yield pa.record_batch({"word": words, "bytes": _byte_arrays(words, byte_ids)})
+            yield _one_row({"spellings": words, "words": _byte_arrays(words, byte_ids)})
 
     size = texts.agg(F.sum(F.length("text"))).first()[0] or 1
     words = texts.sample(min(1.0, sample_bytes / size), seed=0).mapInArrow(list_words, "word binary")
     chosen = words.where(F.length("word") <= _LONGEST_COMMON_WORD).distinct().limit(_MOST_COMMON_WORDS)
     tasks = min(texts.sparkSession.sparkContext.defaultParallelism, 1 + min(size, sample_bytes) // block_bytes)
-
-    @leaves_only_result
-    def fold(words: DataFrame) -> DataFrame:
-        # Stored first, so that the plan with the large literal has no shuffle and isn't planned anew after each.
-        arrays = materialize(words.repartition(tasks).mapInArrow(describe, "word binary, bytes array<int>"))
-        return arrays.select("word", fold_merges(F.col("bytes"), vocabulary).alias("tokens"))
-
-    stored = texts.sparkSession.read.load(fold(chosen).inputFiles(), "binaryFile")
+    arrays = chosen.repartition(tasks).mapInArrow(describe, "spellings array<binary>, words array<array<int>>")
+    table = _fold_words(arrays, vocabulary).select(F.inline(F.arrays_zip("spellings", "words")).alias("word", "tokens"))
+    stored = texts.sparkSession.read.load(materialize(table).inputFiles(), "binaryFile")
     return [content for (content,) in stored.select("content").toLocalIterator()]
 
 
@@ -151,8 +149,11 @@ def _pack_blocks(
         numbers = np.argsort(np.nonzero([is_common, is_long, is_other])[1])[numbered.indices.to_numpy()]
         runs, parts = _join_known_words(numbers, counts, pa.concat_arrays([known, pa.array(long, known.type)]))
         others = _byte_arrays(words.filter(is_other), byte_ids)
-        columns = {"doc_ids": doc_ids, "texts": parts, "runs": runs, "words": others}
-        yield pa.record_batch({name: as_lists(values, [len(values)]) for name, values in columns.items()})
+        yield _one_row({"doc_ids": doc_ids, "texts": parts, "runs": runs, "words": others})
+
+
+def _one_row(columns: dict[str, pa.Array]) -> pa.RecordBatch:
+    return pa.record_batch({name: as_lists(values, [len(values)]) for name, values in columns.items()})
 
 
 def _join_known_words(numbers: np.ndarray, counts: np.ndarray, known: pa.Array) -> tuple[pa.Array, pa.Array]:
