@@ -12,6 +12,7 @@ from tillwatch.session import setting
 
 # Added to the size of every text, so that a block of empty texts is bounded too.
 _ROW_BYTES = 32
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def per_text(
@@ -38,7 +39,13 @@ def document_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iter
 
 def batches_of_at_most(spark: SparkSession, size_bytes: int) -> AbstractContextManager[None]:
     """For the length of a block, limit the Arrow batches that Python workers are sent, and so the memory they hold."""
-    return setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(size_bytes))
+    return setting(spark, _BATCH_BYTES, str(size_bytes))
+
+
+def prefer_batches_of(spark: SparkSession, size_bytes: int) -> None:
+    """Like ``batches_of_at_most``, for a plan that runs later. The limit stays, unless the session has its own."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, str(size_bytes))
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import let
-from tillwatch.llm.batches import as_lists, document_blocks, offsets_of
+from tillwatch.llm.batches import as_lists, document_blocks, offsets_of, prefer_batches_of
 from tillwatch.llm.corpus import ids_and_bytes
 from tillwatch.llm.splitting import character_classes, split_words
 from tillwatch.llm.vocabulary import Vocabulary, merge_by_heap
@@ -34,6 +34,7 @@ _MOST_COMMON_WORDS, _LONGEST_COMMON_WORD = 1_000_000, 24
 _LONGEST_FOLDED_WORD = 512
 # Spreads the many pairs of low ids over the whole rank map.
 _SCATTER = 613
+_BATCH_BYTES = 4 << 20
 
 
 def encode(
@@ -42,8 +43,10 @@ def encode(
     """Per document: ``doc_id`` and the ``token_ids`` of its whole text; none for a null or empty text.
 
     Each match of the vocabulary's pattern is encoded on its own, and no text is read as a special token. Larger blocks
-    and samples take more memory and fold the same word less often. The result depends on neither.
+    and samples take more memory and fold the same word less often. The result depends on neither. To spare the
+    workers' memory, this gives the session a limit on the size of Arrow batches if it has none.
     """
+    prefer_batches_of(docs.sparkSession, _BATCH_BYTES)
     texts = ids_and_bytes(docs)
     common = docs.sparkSession.sparkContext.broadcast(_common_words(texts, vocabulary, block_bytes, sample_bytes))
     blocks = texts.mapInArrow(partial(_pack_blocks, vocabulary, common, block_bytes), _BLOCK)
@@ -176,6 +179,8 @@ def _lookup_in(files: list[bytes]) -> Callable[[pa.Array], tuple[np.ndarray, pa.
     """A function that tells which of some words are common, and gives the tokens of those."""
     tables = (pq.ParquetFile(pa.BufferReader(file)).read(use_threads=False) for file in files)
     common = pa.concat_tables(tables).combine_chunks()
+    # Decoding takes several times the table's size, which Arrow would otherwise keep for the life of the worker.
+    pa.default_memory_pool().release_unused()
     hashes = np.concatenate([np.empty(0, np.int64), *(_hashes(part["word"]) for part in common.to_batches(1 << 14))])
     order = np.argsort(hashes)
     hashes = hashes[order]
