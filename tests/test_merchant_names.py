@@ -5,8 +5,10 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from tests.made_up import frame, txn
+from tillwatch.analytics import merchant_names
 from tillwatch.analytics.merchant_names import resolve_businesses
 from tillwatch.plans.merchants import merchant_fuzzy_groups, merchant_risk_normalized
+from tillwatch.scratch import materialize
 
 
 def businesses(spark, payments_per_spelling):
@@ -59,6 +61,23 @@ def test_variants_of_variants_reach_the_same_business(spark):
     assert businesses(spark, spellings) == {"northwick bakery": set(spellings)}
 
 
+def test_a_typo_between_equally_busy_businesses_joins_the_first_by_name(spark):
+    groups = businesses(spark, {"Hago Brothers": 20, "Haga Brothers": 20, "Hag Brothers": 1})
+    assert groups == {"haga brothers": {"Haga Brothers", "Hag Brothers"}, "hago brothers": {"Hago Brothers"}}
+
+
+def test_signatures_are_not_broadcast_however_few_the_names_are(spark, monkeypatch, capsys):
+    def explained(rows):
+        rows.explain()
+        return materialize(rows)
+
+    monkeypatch.setattr(merchant_names, "materialize", explained)
+    spellings = {"Northwick Bakery": 20, "Norhwick Bakery": 1}
+    assert businesses(spark, spellings) == {"northwick bakery": set(spellings)}
+    joins = [step for step in capsys.readouterr().out.splitlines() if "Join [signature" in step]
+    assert joins and all("SortMergeJoin" in join for join in joins)
+
+
 def test_merging_keeps_every_payment(spark, medium_data, empty_data):
     totals = [F.sum("spellings"), F.sum("txn_count"), F.sum("total_amount"), F.sum("fraud_count")]
     fuzzy, strict = merchant_fuzzy_groups(spark, medium_data), merchant_risk_normalized(spark, medium_data)

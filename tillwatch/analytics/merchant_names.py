@@ -64,10 +64,20 @@ def _report(spellings: DataFrame, key: str) -> DataFrame:
 
 
 def _parents(names: DataFrame, dominance: int) -> DataFrame:
-    """The name that each variant joins.
+    """The name that each variant joins."""
+    busiest_first = names.orderBy(F.desc("txn_count"), "name")
+    ranked = materialize(busiest_first.withColumn("rank", F.monotonically_increasing_id()))
+    links = materialize(_parent_ranks(ranked, dominance))
+    parents = ranked.select(F.col("rank").alias("parent_rank"), F.col("name").alias("parent"))
+    return lookup(links, parents, ["parent_rank"], salt_by="rank").join(ranked, "rank").select("name", "parent")
+
+
+def _parent_ranks(names: DataFrame, dominance: int) -> DataFrame:
+    """The ``rank`` of each variant, and the ``parent_rank`` of the name that it joins.
 
     Names meet on hashed signatures instead of being compared in pairs. Only the busiest name of a signature can
-    be anyone's parent, so the join has one row per signature on that side.
+    be anyone's parent, so the join has one row per signature on that side. A signature carries its name's rank and
+    not its text, which would cost the square of its length.
     """
     name, length = F.col("name"), F.length("name")
     described = names.withColumns({"digits": F.regexp_replace(name, r"\D", ""), "words": F.size(F.split(name, " "))})
@@ -80,18 +90,19 @@ def _parents(names: DataFrame, dominance: int) -> DataFrame:
         _stem_signatures(F.least(F.col("words") - 1, F.lit(most_words or 0))),
     )
 
-    busiest = F.min(F.struct((-F.col("txn_count")).alias("rank"), name, "txn_count")).alias("busiest")
     # A name becomes dozens of signatures, so tasks that Spark sizes by the names would be far too few.
     tasks = task_count(names.sparkSession)
     offers = established.repartition(tasks).withColumn("signature", F.explode(offered))
-    search = [*names.columns, F.explode(sought).alias("signature")]
+    busiest = offers.groupBy("signature").agg(F.min("rank").alias("parent_rank"), F.max("txn_count").alias("most"))
+    search = ["rank", "txn_count", F.explode(sought).alias("signature")]
     (hot_signatures,) = find_hot_keys(bounded_sample(described).select(*search), ["signature"])
     searches = described.repartition(tasks).select(*search)
+    # Spark takes either side to be as small as the names, and would broadcast all of its signatures.
     return (
-        hot_signatures.join(searches, offers.groupBy("signature").agg(busiest), salt_by="name")
-        .where(F.col("busiest.txn_count") >= dominance * F.col("txn_count"))
-        .groupBy("name")
-        .agg(F.min("busiest")["name"].alias("parent"))
+        hot_signatures.join(searches, busiest.hint("merge"), salt_by="rank")
+        .where(F.col("most") >= dominance * F.col("txn_count"))
+        .groupBy("rank")
+        .agg(F.min("parent_rank").alias("parent_rank"))
     )
 
 
