@@ -3,7 +3,7 @@
 import math
 from datetime import timedelta
 
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, physical_plan, rows_of
 from tests.made_up import NOON, frame, txn
 from tillwatch.analytics import merchants, networks, patterns
 from tillwatch.ml.evaluation import amount_drift
@@ -25,6 +25,23 @@ def test_a_standing_order_needs_two_renewals_in_a_row_within_the_slack(spark):
     assert rows_of(patterns.standing_orders(frame(spark, rows)).select("amount", "renewals")) == [(3, 2)]
 
 
+def test_standing_orders_do_not_multiply_the_payments_of_ordinary_accounts(spark):
+    rows = [txn(f"{amount}-{day}", amount, timestamp=after(days=day)) for amount in range(1, 21) for day in (0, 7, 14)]
+    orders = patterns.standing_orders(frame(spark, rows))
+    assert orders.count() == 20 and "Generate" not in physical_plan(orders)
+
+
+def test_recurring_payments_keep_all_that_repeats_and_standing_orders_match(spark):
+    weekly = [txn(f"week {week}", 20, timestamp=after(weeks=week)) for week in range(3)]
+    doubled = [txn("first", 30), txn("second", 30, timestamp=after(minutes=1))]
+    single = [txn("amount", 31), txn("shop", 30, merchant="Kiosk"), txn("account", 30, account_number="other")]
+    rows = frame(spark, weekly + doubled + single)
+    recurring = patterns.recurring_payments(rows)
+    assert {row.transaction_id for row in recurring.collect()} == {row["transaction_id"] for row in weekly + doubled}
+    for detect in (patterns.repeat_charges, patterns.standing_orders):
+        assert rows_of(detect(recurring)) == rows_of(detect(rows)) != []
+
+
 def test_a_card_test_is_a_tiny_payment_directly_before_a_large_one(spark):
     payments = {
         "on the edges": [(0, 5), (60, 500)],

@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, physical_plan, rows_of
 from tillwatch.operators import skew
-from tillwatch.operators.ordered import Change, accumulate, with_positions, with_previous, with_totals_as_of
+from tillwatch.operators.ordered import (
+    Change,
+    Trail,
+    accumulate,
+    with_positions,
+    with_previous,
+    with_totals_as_of,
+    with_trailing_totals,
+)
 
 ORDER = ["at", "id"]
 
@@ -67,6 +75,21 @@ def test_totals_as_of_equal_a_search_of_all_rows(rows, records):
     assert_same_rows(totals.select("id", "total").collect(), [(n, trailing(key, t)) for n, key, t, _ in records])
 
 
+def test_trailing_totals_equal_a_search_of_all_rows(rows, records):
+    at, value = F.when(F.col("id") % 7 > 0, F.col("at")), F.col("value")
+    trail = Trail(["key"], {-3: {"total": value}, 1: {"peak": value}, 11: {"total": -value}}, maxima=["peak"])
+    totals = with_trailing_totals(rows, at, trail, row_id="id").select("id", "total", "peak")
+
+    def searched(number, key, now):
+        if key is None or not number % 7:
+            return number, None, None
+        peers = [(t, v) for n, k, t, v in records if k == key and n % 7 and v is not None]
+        peak = max((v for t, v in peers if t < now), default=None)
+        return number, sum(v for t, v in peers if now - 10 <= t <= now + 3), peak
+
+    assert_same_rows(totals.collect(), [searched(*record[:3]) for record in records])
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_join(spark, rows, how):
     table = spark.createDataFrame([("hot", 1), ("3", 2), ("absent", 3), (None, 4)], "key string, extra int")

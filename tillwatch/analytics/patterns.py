@@ -1,5 +1,6 @@
 """Suspicious sequences of payments on one account."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -9,8 +10,10 @@ from tillwatch.analytics import measures
 from tillwatch.functions.predicates import has, is_payment
 from tillwatch.functions.tiers import HIGH_RISK_AMOUNT
 from tillwatch.functions.times import DAY_US, HOUR_US, MINUTE_US, date_of, epoch_micros
-from tillwatch.operators.ordered import Change, with_previous, with_totals_as_of
+from tillwatch.operators.ordered import Trail, with_previous, with_trailing_totals
+from tillwatch.operators.skew import rows_with_keys
 from tillwatch.schema import MONEY_TOTAL
+from tillwatch.scratch import materialize
 
 # A burst is worth an alert from this many payments, each within the gap of the one before.
 BURST_PAYMENTS, BURST_GAP_US = 4, 10 * MINUTE_US
@@ -27,6 +30,18 @@ def location_jumps(transactions: DataFrame, max_gap_us: int = HOUR_US) -> DataFr
     )
 
 
+def recurring_payments(transactions: DataFrame) -> DataFrame:
+    """A stored table with all that ``repeat_charges`` and ``standing_orders`` can match, for a job that runs both.
+
+    It holds the payments that share the hash of their account, merchant and amount with another.
+    """
+    alike = ["account_number", "merchant", "amount"]
+    payments = transactions.where(is_payment() & has("account_number", "merchant", "timestamp"))
+    hashed = payments.select(*alike, "transaction_id", "timestamp", F.xxhash64(*alike).alias("likeness"))
+    shared = materialize(hashed.groupBy("likeness").count().where(F.col("count") > 1).select("likeness"))
+    return materialize(rows_with_keys(hashed, shared, salt_by="transaction_id").drop("likeness"))
+
+
 def repeat_charges(transactions: DataFrame, max_gap_us: int = 5 * MINUTE_US) -> DataFrame:
     """Likely double charges: payments soon after one with the same account, merchant and amount but another id."""
     alike = ["account_number", "merchant", "amount"]
@@ -56,15 +71,12 @@ def standing_orders(transactions: DataFrame, period_us: int = 7 * DAY_US, slack_
     """
     alike = ["account_number", "merchant", "amount"]
     payments = transactions.where(is_payment() & has("account_number", "merchant", "timestamp"))
-    at = epoch_micros("timestamp")
-    changes = [
-        Change(at + shift + edge, {name: step})
-        for name, shift in (("predecessors", period_us), ("successors", -period_us))
-        for edge, step in ((-slack_us, 1), (slack_us + 1, -1))
-    ]
+    narrow, steps = payments.select(*alike, "transaction_id", "timestamp"), defaultdict(dict)
+    for name, shift in (("predecessors", period_us), ("successors", -period_us)):
+        steps[shift - slack_us][name], steps[shift + slack_us + 1][name] = 1, -1
     renews, is_renewed = F.col("predecessors") > 0, F.col("successors") > 0
     return (
-        with_totals_as_of(payments.select(*alike, "transaction_id", "timestamp"), alike, at, changes)
+        with_trailing_totals(narrow, epoch_micros("timestamp"), Trail(alike, steps))
         .where(renews | is_renewed)
         .groupBy(*alike)
         .agg(

@@ -62,18 +62,19 @@ def publish_review_queue(staged: DataFrame, model_path: str, queue: Table) -> Co
 
 
 def _reasons_of_payments(payments: DataFrame, flagged: DataFrame) -> DataFrame:
+    recurring = patterns.recurring_payments(payments)
     detected = {
         "card_test": patterns.card_tests(payments),
         "location_jump": patterns.location_jumps(payments),
         "amount_outlier": amount_outliers(payments),
-        "repeat_charge": patterns.repeat_charges(payments),
+        "repeat_charge": patterns.repeat_charges(recurring),
     }
     alerts = [found.select("transaction_id", *_reason(name)) for name, found in detected.items()]
     alerts.append(flagged.select("transaction_id", F.lit("model"), "fraud_probability"))
     suspects = payments.join(reduce(DataFrame.union, alerts), "transaction_id")
 
     (hot,) = find_hot_keys(payments, _LIKE_PAYMENTS)
-    matched = hot.join(suspects, patterns.standing_orders(payments), "left", salt_by="transaction_id")
+    matched = hot.join(suspects, patterns.standing_orders(recurring), "left", salt_by="transaction_id")
     discount = F.when(F.col("timestamp").between(F.col("first_at"), F.col("last_at")), STANDING_ORDER_DISCOUNT)
     return matched.select(*_case("timestamp"), "reason", (F.col("weight") * discount.otherwise(1)).alias("weight"))
 

@@ -11,6 +11,7 @@ from tillwatch.functions.predicates import has, is_labelled, is_payment
 from tillwatch.functions.times import DAY_US, HOUR_US, epoch_micros
 from tillwatch.operators.ordered import Change, with_totals_as_of
 from tillwatch.operators.skew import find_hot_keys, value_and_task
+from tillwatch.scratch import materialize
 
 NEVER_FEATURES = frozenset({"row_id", "file_id", "transaction_id", "user_name", "account_number", "is_fraud"})
 TYPE_COLUMN = "transaction_type"
@@ -138,11 +139,11 @@ def with_context(transactions: DataFrame) -> DataFrame:
     ``location_share`` is the share of the account's rows in the same city, which is low away from home.
     """
     located = transactions.where(has("account_number", "location"))
-    rows = transactions
-    counts = {("account_number",): "located_rows", ("account_number", "location"): "rows_here"}
-    for hot in find_hot_keys(transactions, *counts):
-        totals = located.groupBy(*hot.keys).agg(F.count("*").alias(counts[hot.keys]))
-        rows = hot.join(rows, totals, "left", salt_by=value_and_task("transaction_id"))
+    hot_accounts, hot_places = find_hot_keys(transactions, ["account_number"], ["account_number", "location"])
+    visits = materialize(located.groupBy(*hot_places.keys).agg(F.count("*").alias("rows_here")))
+    totals = visits.groupBy("account_number").agg(F.sum("rows_here").alias("located_rows"))
+    counts = hot_accounts.join(visits, totals, salt_by="location")
+    rows = hot_places.join(transactions, counts, "left", salt_by=value_and_task("transaction_id"))
     return rows.select(
         "transaction_id",
         "is_fraud",

@@ -8,7 +8,10 @@ The input is read more than once, so it should be a scan or a materialized table
 that together tell the rows of a key apart. With no ``keys``, all rows form one sequence.
 """
 
+import operator
+from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -16,7 +19,8 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import nearest_rank
 from tillwatch.functions.predicates import has
-from tillwatch.operators.skew import SLICE, bounded_sample, slice_hot_keys
+from tillwatch.operators.skew import SLICE, bounded_sample, find_hot_keys, slice_hot_keys
+from tillwatch.scratch import materialize
 
 _INHERITED = "_inherited"
 
@@ -28,6 +32,14 @@ class Change(NamedTuple):
     values: Mapping[str, Column | int]
 
 
+class Trail(NamedTuple):
+    """What each row adds to the totals of its ``keys``, by the fixed delay after its own instant."""
+
+    keys: Sequence[str]
+    values_by_delay: Mapping[int, Mapping[str, Column | int]]
+    maxima: Collection[str] = ()
+
+
 def with_positions(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add each row's ``position`` within its key, counting from 1, and the key's ``group_size``."""
     sliced, hot = slice_hot_keys(rows, keys, order)
@@ -124,6 +136,39 @@ def with_totals_as_of(
     return restored.select(*rows.columns, *[F.when(keyed & at.isNotNull(), F.col(name)).alias(name) for name in names])
 
 
+def with_trailing_totals(rows: DataFrame, at: Column, *trails: Trail, row_id: str = "transaction_id") -> DataFrame:
+    """``with_totals_as_of`` for changes that follow their row by a fixed delay, which may be negative.
+
+    Such totals are window frames, so a row is shuffled once and not once more for each change. Only hot keys, whose
+    frames would cross slices, have their changes written out. Later trails must include the keys of the first, and
+    share its shuffle.
+    """
+    (hot,) = find_hot_keys(rows, trails[0].keys)
+    ordinary, crowded = rows.where(~hot.matches), rows.where(hot.matches)
+    for trail in trails:
+        ordinary = _with_framed_totals(ordinary, at, trail)
+    if not hot.hashes:
+        return ordinary
+    for keys, values_by_delay, maxima in trails:
+        changes = [Change(at + delay, values) for delay, values in values_by_delay.items()]
+        crowded = with_totals_as_of(materialize(crowded), keys, at, changes, maxima=maxima, row_id=row_id)
+    return ordinary.unionByName(crowded)
+
+
+def _with_framed_totals(rows: DataFrame, at: Column, trail: Trail) -> DataFrame:
+    in_order = Window.partitionBy(*trail.keys).orderBy("_at")
+    parts = defaultdict(list)
+    for delay, values in trail.values_by_delay.items():
+        frame = in_order.rangeBetween(Window.unboundedPreceding, -delay)
+        for name, value in values.items():
+            timed = F.when(has("_at"), value)
+            part = F.max(timed).over(frame) if name in trail.maxima else F.coalesce(F.sum(timed).over(frame), F.lit(0))
+            parts[name].append(part)
+    totals = {name: reduce(F.greatest if name in trail.maxima else operator.add, parts[name]) for name in parts}
+    placed = {name: F.when(has(*trail.keys, "_at"), total) for name, total in totals.items()}
+    return rows.withColumn("_at", at).withColumns(placed).drop("_at")
+
+
 def _within_slice(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys, SLICE).orderBy(*order)
 

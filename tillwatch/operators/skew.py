@@ -45,6 +45,11 @@ class HotKeys:
     hashes: tuple[int, ...]
     ways: int
 
+    @property
+    def matches(self) -> Column:
+        """Whether a row has one of the hot values; never null."""
+        return _key_hash(self.keys).isin(*self.hashes)
+
     def join(self, rows: DataFrame, table: DataFrame, how: str = "inner", *, salt_by: Column | str) -> DataFrame:
         """Join ``rows`` to a ``table`` that has one row per key. Not for right or full outer joins.
 
@@ -52,7 +57,7 @@ class HotKeys:
         """
         if not self.hashes:
             return rows.join(table, list(self.keys), how)
-        hot = _key_hash(self.keys).isin(*self.hashes)
+        hot = self.matches
         salt = F.when(hot, F.pmod(F.xxhash64(salt_by), F.lit(self.ways)).cast("int")).otherwise(0)
         salts = F.explode(F.sequence(F.lit(0), F.when(hot, self.ways - 1).otherwise(0)))
         joined = rows.withColumn(_SALT, salt).join(table.withColumn(_SALT, salts), [*self.keys, _SALT], how)
