@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, physical_plan, rows_of
 from tests.made_up import NOON, file_rows, frame, txn
 from tillwatch.errors import DataError, MissingInputError
 from tillwatch.ml import anomalies, explanations, features, training, validation
@@ -163,6 +163,24 @@ def test_history_features_equal_a_search_of_the_earlier_payments(awkward):
     assert_same_rows(features.with_history(payments, F.lit(True)).collect(), expected)
 
 
+def test_history_of_pooled_and_ordinary_accounts_needs_no_join_by_id(spark):
+    accounts, cities = ["pooled"] * 60 + ["own"] * 8 + [None] * 2, ["Northwick", "Southwick", None]
+    times = [NOON + timedelta(hours=number * 7 % 40 * 6) if number % 11 else None for number in range(70)]
+    made = [
+        txn(str(n), n + 1, account_number=account, location=cities[n % 3], timestamp=times[n], ingested_at=NOON)
+        for n, account in enumerate(accounts)
+    ]
+    payments = frame(spark, made)
+    rows, history = payments.collect(), features.with_history(payments, F.lit(True))
+    searched = {row.transaction_id: searched_history(row, rows) for row in rows}
+    expected = [
+        (key, 0, *[float(found.get(name, features.UNKNOWN)) for name in features.HISTORY_FEATURES])
+        for key, found in searched.items()
+    ]
+    assert_same_rows(history.collect(), expected)
+    assert "Join [transaction_id" not in physical_plan(history, "simple")
+
+
 @pytest.mark.parametrize(
     ("train", "scorable"),
     [(training.train_on_history, "amount > 0"), (training.train_on_context, "amount IS NOT NULL")],

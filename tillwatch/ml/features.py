@@ -9,7 +9,7 @@ from pyspark.sql.types import NumericType
 from tillwatch.functions.numbers import ratio
 from tillwatch.functions.predicates import has, is_labelled, is_payment
 from tillwatch.functions.times import DAY_US, HOUR_US, epoch_micros
-from tillwatch.operators.ordered import Change, with_totals_as_of
+from tillwatch.operators.ordered import Change, Trail, with_totals_as_of, with_trailing_totals
 from tillwatch.operators.skew import find_hot_keys, value_and_task
 from tillwatch.scratch import materialize
 
@@ -101,36 +101,36 @@ def with_history(payments: DataFrame, usable_label: Column) -> DataFrame:
     rows. A label counts only once its payment has both happened and been stored, so never for that payment.
     """
     at, amount = F.col("at"), F.col("amount")
-    timed = payments.withColumn("at", epoch_micros("timestamp"))
-    account_changes = [
-        Change(at, {"txn_count_7d": 1, "amount_sum_7d": amount, "txn_count_1h": 1}),
-        Change(at + 1, {"prior_count": 1, "prior_amount": amount, "latest_at": at}),
-        Change(at + HOUR_US + 1, {"txn_count_1h": -1}),
-        Change(at + 7 * DAY_US + 1, {"txn_count_7d": -1, "amount_sum_7d": -amount}),
-    ]
     known_from = F.when(usable_label & has("at"), F.greatest(at, epoch_micros("ingested_at")) + 1)
-    label = Change(F.col("known_from"), {"merchant_labels": 1, "merchant_frauds": F.col("is_fraud")})
-
-    def totals(keys: list[str], changes: list[Change], *inputs: Column | str) -> DataFrame:
-        narrow = timed.select("transaction_id", *keys, "at", *inputs)
-        return with_totals_as_of(narrow, keys, at, changes, maxima=["latest_at"]).drop(*narrow.columns[1:])
-
-    joined = (
-        timed.join(totals(["account_number"], account_changes, "amount"), "transaction_id")
-        .join(totals(["account_number", "location"], [Change(at + 1, {"prior_visits": 1})]), "transaction_id")
-        .join(totals(["merchant"], [label], known_from.alias("known_from"), "is_fraud"), "transaction_id")
+    carried = ["transaction_id", "is_fraud", "merchant", "at", "known_from", "amount", "hour_of_day"]
+    timed = (
+        payments.withColumn("at", epoch_micros("timestamp"))
+        .withColumns({"known_from": known_from, "hour_of_day": F.hour("timestamp")})
+        .select(*carried, "account_number", "location")
     )
-    derived = joined.withColumns(
-        {
-            "gap_us": at - F.col("latest_at"),
-            "amount_ratio": ratio(amount * F.col("prior_count"), "prior_amount"),
-            "location_share": ratio("prior_visits", "prior_count"),
-            "hour_of_day": F.hour("timestamp"),
-            "merchant_fraud_rate": ratio("merchant_frauds", "merchant_labels"),
-        }
+    spending = {
+        0: {"txn_count_7d": 1, "amount_sum_7d": amount, "txn_count_1h": 1},
+        1: {"prior_count": 1, "prior_amount": amount, "latest_at": at},
+        HOUR_US + 1: {"txn_count_1h": -1},
+        7 * DAY_US + 1: {"txn_count_7d": -1, "amount_sum_7d": -amount},
+    }
+    account = Trail(["account_number"], spending, maxima=["latest_at"])
+    visits = Trail(["account_number", "location"], {1: {"prior_visits": 1}})
+    described = with_trailing_totals(timed, at, account, visits).select(
+        *carried,
+        "txn_count_7d",
+        "txn_count_1h",
+        feature_value("amount_sum_7d").alias("amount_sum_7d"),
+        (at - F.col("latest_at")).alias("gap_us"),
+        ratio(amount * F.col("prior_count"), "prior_amount").alias("amount_ratio"),
+        ratio("prior_visits", "prior_count").alias("location_share"),
     )
+
+    label = Change(F.col("known_from"), {"merchant_labels": 1, "merchant_frauds": F.col("is_fraud")})
+    totals = with_totals_as_of(materialize(described), ["merchant"], at, [label])
+    derived = totals.withColumn("merchant_fraud_rate", ratio("merchant_frauds", "merchant_labels"))
     values = [F.coalesce(feature_value(name), F.lit(UNKNOWN)).alias(name) for name in HISTORY_FEATURES]
-    return derived.select("transaction_id", "is_fraud", *values)
+    return derived.where(has("transaction_id")).select("transaction_id", "is_fraud", *values)
 
 
 def with_context(transactions: DataFrame) -> DataFrame:
