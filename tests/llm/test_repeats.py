@@ -8,9 +8,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.texts import assert_same_rows, corpus, edited, in_corpus_order, odd_documents, prose, sample_documents
+from tillwatch.llm import repeats
 from tillwatch.llm.queries import repeated_passages
 from tillwatch.llm.repeats import remove_repeats
-from tillwatch.llm.suffixes import bucket_pointers
+from tillwatch.llm.suffixes import bucket_pointers, cut_by_departure
+from tillwatch.scratch import materialize_counted
 
 
 def by_brute_force(documents, min_bytes):
@@ -52,6 +54,36 @@ def test_texts_of_two_letters_where_almost_everything_ties(spark, min_bytes, buc
     assert_exact(spark, list(enumerate(texts)), min_bytes, bucket_bytes=bucket_bytes)
 
 
+def test_the_buckets_of_a_common_passage_are_split_in_one_step(spark, monkeypatch):
+    overfull = []
+
+    def counted(rows):
+        stored, size = materialize_counted(rows)
+        if "overfull" in rows.columns:
+            overfull.append(size)
+        return stored, size
+
+    monkeypatch.setattr(repeats, "materialize_counted", counted)
+    rng = random.Random(2)
+    passage = prose(rng, 30)
+    texts = [passage + rng.randbytes(50).hex() for _ in range(400)]
+    assert_exact(spark, list(enumerate(texts)), 100, bucket_bytes=10_000)
+    assert overfull[0] > 0 and overfull[1:] == [0]
+
+
+def test_equal_suffixes_depart_alike_wherever_they_stand():
+    rng, departures = random.Random(3), {}
+    choices = [bytes(rng.choices(b"ab", k=60)) for _ in range(3)]
+    for size in (1, 2, 50, 300):
+        passages = [bytes(rng.choices(b"ab", k=rng.randrange(12, 40))) for _ in range(size)]
+        pivots = rng.choices(choices, k=size)
+        for passage, pivot, pieces in zip(passages, pivots, cut_by_departure(passages, pivots, 12, 8).to_pylist()):
+            starts = [(p["offset"] + shift, p["departure"]) for p in pieces for shift in range(p["length"] - 11)]
+            assert [start for start, _ in starts] == list(range(len(passage) - 11))
+            for start, departure in starts:
+                assert departures.setdefault((pivot, passage[start : start + 12]), departure) == departure
+
+
 def test_an_empty_table_has_no_repeats(spark):
     assert_exact(spark, [], 100)
 

@@ -7,7 +7,8 @@ q-gram (see ``suffixes.cut_by_anchor``). The anchors are therefore the initial b
    in its bucket can't be a repeat, which settles most of the corpus.
 2. The other pieces are cut from the texts, and identical ones are merged before the shuffle.
 3. Tasks sort the suffixes of their buckets by bucket-pointer refinement, and report which of them come first. A bucket
-   that is too large for one task is first split by extending its q-gram, if need be to the whole ``min_bytes``.
+   that is too large for one task is first split by where its pieces depart from one of them, the pivot. What stays too
+   large is split by extending its q-gram, if need be to the whole ``min_bytes``.
 4. Every other suffix of those pieces starts a repeat.
 
 Hashes only decide where suffixes meet. Whether they are equal is decided on their bytes.
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm.batches import batches_of_at_most, per_text, whole_groups
 from tillwatch.llm.corpus import document_key, utf8
-from tillwatch.llm.suffixes import WORD_BYTES, cut_by_anchor, first_occurrences
+from tillwatch.llm.suffixes import WORD_BYTES, cut_by_anchor, cut_by_departure, first_occurrences
 from tillwatch.operators.skew import find_hot_keys, lookup, value_and_task
 from tillwatch.scratch import leaves_only_result, materialize, materialize_counted
 
@@ -31,7 +32,11 @@ from tillwatch.scratch import leaves_only_result, materialize, materialize_count
 _SECTION_BYTES = 1 << 16
 # Refinement takes several numbers for every byte, so it is given this many bytes at a time however long the pieces are.
 _REFINED_AT_ONCE = 2 << 20
+# A pivot finds the end of a common passage at once, where an extended q-gram creeps up to it and doubles the pieces with
+# every step. But only extending is sure to end, so it takes over after this many pivots.
+_PIVOT_SPLITS = 4
 _PIECES = "array<struct<anchor: bigint, offset: int, length: int, recurs: boolean>>"
+_DEPARTURES = "array<struct<departure: bigint, offset: int, length: int>>"
 _RESULT = "doc_id bigint, n_bytes bigint, removed array<struct<start: int, end: int>>, kept binary"
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
@@ -93,9 +98,15 @@ def _originals(pieces: DataFrame, depth: int, gram: int, bucket_bytes: int) -> D
         (hot_anchors,) = find_hot_keys(distinct, ["anchor"], row_count=size)
         judged = hot_anchors.join(distinct, overfull, "left", salt_by="bytes")
         settled.append(judged.where(F.col("overfull").isNull()).drop("overfull"))
-        # Half of a piece's suffixes extend the q-gram to the left, and the other half to the right.
-        reach = (reach + 1) // 2
-        pieces = _cut(judged.where(F.col("overfull").isNotNull()), depth, gram, reach)
+        crowded = judged.where(F.col("overfull").isNotNull())
+        if len(settled) <= _PIVOT_SPLITS:
+            pivot = F.min_by(F.substring("bytes", 1, 2 * depth), F.xxhash64("anchor", "bytes")).alias("pivot")
+            pivots = materialize(crowded.groupBy("anchor").agg(pivot))
+            pieces = _cut_at_pivots(hot_anchors.join(distinct, pivots, salt_by="bytes"), depth, gram)
+        else:
+            # Half of a piece's suffixes extend the q-gram to the left, and the other half to the right.
+            reach = (reach + 1) // 2
+            pieces = _cut(crowded, depth, gram, reach)
     else:
         # The anchor is now the whole string, so a bucket holds just the distinct runs of one string.
         distinct = _merge_identical(pieces)
@@ -114,6 +125,17 @@ def _cut(passages: DataFrame, depth: int, gram: int, reach: int) -> DataFrame:
     return cut.select("anchor", "recurs", "doc", start, "length", content)
 
 
+def _cut_at_pivots(pieces: DataFrame, depth: int, gram: int) -> DataFrame:
+    @F.arrow_udf(_DEPARTURES)
+    def departures(passages: pa.Array, pivots: pa.Array) -> pa.Array:
+        return cut_by_departure(passages.to_pylist(), pivots.to_pylist(), depth, gram)
+
+    cut = pieces.select("anchor", "recurs", "doc", "start", "bytes", F.inline(departures("bytes", "pivot")))
+    anchor = F.xxhash64("anchor", "departure").alias("anchor")
+    start = (F.col("start") + F.col("offset")).alias("start")
+    return cut.select(anchor, "recurs", "doc", start, _part("bytes", "offset", "length").alias("bytes"))
+
+
 def _merge_identical(pieces: DataFrame) -> DataFrame:
     first = F.min(F.struct("doc", "start", "recurs")).alias("first")
     return pieces.groupBy("anchor", "bytes").agg(first).select("anchor", "bytes", "first.*")

@@ -5,7 +5,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 
-from tillwatch.llm.batches import as_lists, offsets_of
+from tillwatch.llm.batches import as_lists, offsets_of, owners_of
 from tillwatch.llm.words import mix
 
 WORD_BYTES = 8
@@ -25,7 +25,7 @@ def cut_by_anchor(passages: list[bytes], depth: int, gram: int, reach: int) -> p
     """
     data, edges, room = _concatenate(passages)
     suffixes = np.arange(len(data) - depth + 1)
-    hashes = mix(_widen(_words(data), WORD_BYTES, gram, _hash_pair))
+    hashes = _gram_hashes(data, gram)
     placed = hashes << _POSITION_BITS | np.arange(len(hashes), dtype=np.uint64)
     least = _widen(placed, 1, depth - gram + 1, np.minimum)[: len(suffixes)].view(np.int64) & (1 << _POSITION_BITS) - 1
     places = suffixes + (least - suffixes) % reach
@@ -42,6 +42,28 @@ def cut_by_anchor(passages: list[bytes], depth: int, gram: int, reach: int) -> p
     return as_lists(pieces, np.bincount(owners, minlength=len(passages)))
 
 
+def cut_by_departure(passages: list[bytes], pivots: list[bytes], depth: int, gram: int) -> pa.ListArray:
+    """Cut each passage into overlapping pieces whose suffixes depart from the passage's pivot in the same way.
+
+    A suffix's ``departure`` is the hash of its first two neighbouring q-grams of which the pivot has just one, or 0 if
+    there are none within ``depth``. So suffixes that agree up to ``depth`` and have one pivot have one departure.
+    """
+    data, edges, room = _concatenate(passages)
+    suffixes, hashes = np.arange(len(data) - depth + 1), _gram_hashes(data, gram)
+    known = _in_pivots(hashes, edges, pivots, gram)
+    turns = np.flatnonzero(known[1:] != known[:-1])
+    ahead = np.searchsorted(turns, suffixes)
+    in_reach = ahead < np.searchsorted(turns, suffixes + depth - gram)
+    departures = np.append(_hash_pair(hashes[turns], hashes[turns + 1]), np.uint64(0))[np.where(in_reach, ahead, -1)]
+
+    firsts, lasts = _runs(room[: len(suffixes)] >= depth, continues=departures[1:] == departures[:-1])
+    owners = np.searchsorted(edges, firsts, side="right") - 1
+    offsets, lengths = (firsts - edges[owners]).astype(np.int32), (lasts - firsts + depth).astype(np.int32)
+    fields = {"departure": departures[firsts].view(np.int64), "offset": offsets, "length": lengths}
+    pieces = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+    return as_lists(pieces, np.bincount(owners, minlength=len(passages)))
+
+
 def first_occurrences(pieces: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The suffixes whose first ``depth`` bytes start nowhere earlier, as runs: piece, first offset, number."""
     data, edges, room = _concatenate(pieces)
@@ -83,6 +105,22 @@ def _refine(pointers: np.ndarray, suffixes: np.ndarray, keys: np.ndarray) -> np.
     return suffixes[np.bincount(starts)[starts] > 1]
 
 
+def _in_pivots(hashes: np.ndarray, edges: np.ndarray, pivots: list[bytes], gram: int) -> np.ndarray:
+    """For each q-gram hash of several concatenated passages, whether its own passage's pivot has it too."""
+    numbers = {pivot: number for number, pivot in enumerate(dict.fromkeys(pivots))}
+    data, pivot_edges, room = _concatenate(list(numbers))
+    places = np.flatnonzero(room >= gram)
+    grams, ranks = np.unique(_gram_hashes(data, gram)[places], return_inverse=True)
+    held = owners_of(np.diff(pivot_edges))[places] * len(grams) + ranks
+    nearest = np.searchsorted(grams, hashes) % len(grams)
+    asked = np.repeat([numbers[pivot] for pivot in pivots], np.diff(edges))[: len(hashes)] * len(grams) + nearest
+    return (grams[nearest] == hashes) & np.isin(asked, held)
+
+
+def _gram_hashes(data: bytes, gram: int) -> np.ndarray:
+    return mix(_widen(_words(data), WORD_BYTES, gram, _hash_pair))
+
+
 def _concatenate(strings: list[bytes]) -> tuple[bytes, np.ndarray, np.ndarray]:
     """The joined strings, their edges, and for each byte how many are left until its string ends."""
     lengths = [len(string) for string in strings]
